@@ -59,7 +59,9 @@ def minutes_between_sql(start: str, end: str) -> str:
 
 def time_slot(time: str, seconds: int) -> Column:
     """The number of the fixed-length slot that holds the time, counted from 1970."""
-    return F.expr(f"floor(floor({seconds_between_sql(EPOCH, time)})::BIGINT / {seconds})")
+    # unix_timestamp is several times faster, but before 1970 it rounds fractions of a second up.
+    second = f"if({time} >= {EPOCH}, unix_timestamp({time}), floor({seconds_between_sql(EPOCH, time)})::BIGINT)"
+    return F.expr(f"floor({second} / {seconds})")
 
 
 def utc_wall_clock(instant: str) -> Column:

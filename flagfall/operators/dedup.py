@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.content import business_columns
 from flagfall.operators.ranking import ascending, first_per_group
+from flagfall.sources.workspace import materialize
 
 
 def columns_present(rows: DataFrame, wanted: Sequence[str]) -> list[str]:
@@ -29,7 +30,8 @@ def deduplicate(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ())
     """Keep one whole row per key. Nulls in the key are equal, and absent key columns are skipped.
 
     The survivor is lowest in ``prefer``, nulls last, and then in the other business columns, so a
-    rerun or a retried task picks the same one.
+    rerun or a retried task picks the same one. Each input task drops its own repeats before the
+    shuffle, so a row with a billion copies sends one from each task.
     """
     key = usable_key(rows, key)
     candidates = dict.fromkeys([*columns_present(rows, prefer), *business_columns(rows)])
@@ -45,3 +47,15 @@ def count_copies(rows: DataFrame, key: Sequence[str], carry: Sequence[str]) -> D
         .agg(F.count("*").alias("copies"), F.min(F.struct(*carry)).alias("_kept"))
         .select(*key, "copies", "_kept.*")
     )
+
+
+def possibly_repeated(rows: DataFrame, key: Sequence[Column | str], regardless: Column | None = None) -> DataFrame:
+    """All rows whose key occurs more than once or that meet ``regardless``, and hardly any others.
+
+    This narrows a costly comparison down to the few rows that need it. Only 8-byte hashes of the
+    keys are counted, and two keys with one hash merely let a row through that didn't need to be.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    wanted = (F.count("*") > 1) if regardless is None else (F.count("*") > 1) | F.bool_or(regardless)
+    repeated = hashed.groupBy("_key_hash").agg(wanted.alias("wanted")).where("wanted").select("_key_hash")
+    return hashed.join(materialize(repeated), "_key_hash", "semi").drop("_key_hash")

@@ -87,8 +87,7 @@ def record_quality(lake: Lake, metrics: DataFrame, run: Run) -> DataFrame:
 
 
 def _record(history: Table, entries: DataFrame, run_column: str, run: Run, key: Sequence[str]) -> DataFrame:
-    # As one file, a run's few entries appear together or not at all.
-    history.append_new(entries, [run_column, *key], files=1)
+    history.append_once(entries, [run_column, *key])
     return numbered(history.read(entries.schema).where(F.col(run_column) == run.id), key)
 
 

@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
 from flagfall.functions.content import quoted
 from flagfall.operators.joins import join_null_safe
-from flagfall.sources.files import Location
-from flagfall.sources.table import Table
+from flagfall.sources.table import NULL_PARTITION, Table
 from flagfall.sources.workspace import small_table
 
 TARGET_FILE_BYTES = 128 << 20
 
 
+class Footprint(NamedTuple):
+    files: int
+    size: int
+
+
+def footprints(table: Table) -> dict[str | None, Footprint]:
+    """The number and total bytes of the data files of each partition. No file is opened."""
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.path)
+    value = F.nullif(F.regexp_extract("path", "=([^/]*)/[^/]*$", 1), F.lit(NULL_PARTITION))
+    totals = listing.groupBy(value).agg(F.count("*"), F.sum("length"))
+    return {value: Footprint(files, size) for value, files, size in totals.collect()}
+
+
 def compact(source: Table, target: Table, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Copy a table with one partition column to a new path, in files of about ``file_bytes``.
 
@@ -31,40 +43,40 @@ def compact(source: Table, target: Table, file_bytes: int = TARGET_FILE_BYTES) -
     if target.exists():
         raise FileExistsError(f"{target.path} already holds a table")
     spark, column = source.spark, source.partition_column
-    schema = source.read().drop(column).schema
-    values = source.stored_partitions()
-    jobs = (partial(_compact_folder, source.partition(v), target.partition(v), schema, file_bytes) for v in values)
+    schema, before = together(spark, lambda: source.read().drop(column).schema, lambda: footprints(source))
+
+    def rewrite(value: str | None, last: Footprint) -> None:
+        files = max(1, min(last.files, round(last.size / file_bytes)))
+        rows = spark.read.schema(schema).parquet(source.partition(value).path).coalesce(files)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(target.partition(value).path)
+
+    # Small files compress badly, so their size overstates the result. A partition whose new files
+    # come out under half the target is done again, now that its true size is known.
+    unfinished = after = before
+    while unfinished:
+        together(spark, *(partial(rewrite, value, last) for value, last in unfinished.items()))
+        after = footprints(target)
+        unfinished = {value: new for value, new in after.items() if new.files > 1 + 2 * new.size / file_bytes}
+
     report = small_table(
         spark,
-        [(value, *counts) for value, counts in zip(values, together(spark, *jobs))],
+        [(value, before[value].files, *new) for value, new in after.items()],
         f"{column} STRING, files_before BIGINT, files_after BIGINT, bytes_after BIGINT",
     )
     return report.withColumn(column, F.col(column).cast(source.partitions[column]))
 
 
-def _compact_folder(source: Location, target: Location, schema: StructType, file_bytes: int) -> tuple[int, int, int]:
-    rows = source.spark.read.schema(schema).parquet(source.path)
-    before = sizes = source.file_sizes()
-    # Small files compress badly, so their size overstates the result. Redo a far too small result.
-    while True:
-        files = max(1, min(len(before), round(sum(sizes) / file_bytes)))
-        rows.coalesce(files).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(target.path)
-        sizes = target.file_sizes()
-        if len(sizes) <= 1 + 2 * sum(sizes) / file_bytes:
-            return len(before), len(sizes), sum(sizes)
-
-
 def with_contents(report: DataFrame, trips: Table) -> DataFrame:
     """Add each partition's rows, distinct rows and total amount to a report, to check the copy by."""
     rows, column = trips.read(), trips.partition_column
     contents = (
         rows.groupBy(*map(quoted, rows.columns))
-        .count()
+        .agg(F.count("*").alias("_copies"))
         .groupBy(column)
         .agg(
-            F.sum("count").alias("row_count"),
+            F.sum("_copies").alias("row_count"),
             F.count("*").alias("distinct_rows"),
-            amount_sum("total_amount", times="count").alias("total_amount_sum"),
+            amount_sum("total_amount", times="_copies").alias("total_amount_sum"),
         )
     )
     return join_null_safe(contents, report, [column])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,23 @@ from pyspark.sql.types import StructType
 from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
 from flagfall.operators.joins import stack
+from flagfall.operators.rules import RuleSet
 from flagfall.plans import bronze, gold, silver
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
 from flagfall.sources.landing import Landing
+from flagfall.trips import QUALITY_RULES
 
 log = logging.getLogger(__name__)
 
+# The steps of a stage read only what earlier stages stored, so they run side by side.
+STAGES = (
+    ("bronze_trips", "bronze_zones"),
+    ("ingestion_audit", "silver_valid", "silver_quarantine"),
+    ("quality_audit", "gold"),
+)
+STEPS = tuple(name for stage in STAGES for name in stage)
+
 # The tables that a full run writes, each with the column whose sum checks its contents.
 CONTROL_COLUMNS = {
     "bronze_trips": "total_amount",
@@ -39,36 +50,40 @@ def run_all(
     months: Sequence[str],
     run: Run,
     schema: StructType | None = None,
+    rules: RuleSet = QUALITY_RULES,
     stop_after: str | None = None,
 ) -> None:
     """Run bronze, silver and gold in turn, each reading what the one before stored.
 
     A step leaves a marker under ``runs/<run id>`` once its write is complete. Called again with the
-    same run id, the run skips the marked steps and repeats the first unmarked one from its start.
-    That is safe, because tables are replaced and an audit takes a run only once, and it means that
-    no step reads a half-written table. ``stop_after`` pauses the run, for a look before going on.
+    same run id, the run skips the marked steps and repeats the others from their start. That is
+    safe, because tables are replaced and an audit takes a run only once, and it means that no step
+    reads a half-written table. ``stop_after`` names one of `STEPS`, for a look before going on.
     """
-    steps = {
+    if stop_after not in (None, *STEPS):
+        raise ValueError(f"No step named {stop_after!r}; the steps are {STEPS}")
+    wanted = STEPS[: STEPS.index(stop_after) + 1] if stop_after else STEPS
+    actions = {
         "bronze_trips": lambda: bronze.load_trips(landing.require(months), lake, months, run, schema),
-        "bronze_zones": lambda: bronze.load_zones(landing, lake, run),
+        "bronze_zones": lambda: bronze.load_zones(landing.require(months), lake, run),
         "ingestion_audit": lambda: bronze.audit_stored(lake, months, run),
-        "silver_valid": lambda: silver.write_valid(lake, lake.bronze_trips.read(), run),
-        "silver_quarantine": lambda: silver.write_quarantine(lake, lake.bronze_trips.read(), run),
+        "silver_valid": lambda: silver.write_valid(lake, lake.bronze_trips.read(), run, rules),
+        "silver_quarantine": lambda: silver.write_quarantine(lake, lake.bronze_trips.read(), run, rules),
         "quality_audit": lambda: silver.audit_stored(lake, run),
         "gold": lambda: gold.build_gold(lake),
     }
-    if stop_after not in (None, *steps):
-        raise ValueError(f"No step named {stop_after!r}; the steps are {list(steps)}")
-    for name, step in steps.items():
+
+    def take_step(name: str) -> None:
         marker = lake.root / "runs" / run.id / name
         if marker.exists():
             log.info("Run %s: %s is already done", run.id, name)
-        else:
-            log.info("Run %s: %s", run.id, name)
-            step()
-            marker.write_text()
-        if name == stop_after:
             return
+        log.info("Run %s: %s", run.id, name)
+        actions[name]()
+        marker.write_text()
+
+    for stage in STAGES:
+        together(lake.spark, *(partial(take_step, name) for name in stage if name in wanted))
 
 
 def control_totals(lake: Lake) -> DataFrame:

@@ -45,7 +45,7 @@ def publish_with_gate(
     the decisions, each with the file's number of trips in silver.
     """
     decided = gate_decisions(bronze, max_invalid_share, rules).withColumns(run.stamp("run_id", "decided_at_utc"))
-    lake.gate_decisions.append_new(decided, ["run_id", SOURCE_FILE], files=1)
+    lake.gate_decisions.append_once(decided, ["run_id", SOURCE_FILE])
     decisions = lake.gate_decisions.read(decided.schema).where(F.col("run_id") == run.id)
 
     accepted = keep_listed(bronze, decisions.where(f"status = '{PUBLISHED}'"), SOURCE_FILE)

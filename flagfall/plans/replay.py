@@ -29,7 +29,7 @@ def replay_quarantine(
     the work without adding anything twice. Returns what happened to each file's rejects.
     """
     quarantine = lake.silver_quarantine
-    quarantine.finish_rewrites()
+    quarantine.finish_rewrite()
     stored = quarantine.read()
     repairable = F.expr(" OR ".join(f"NOT {name} <=> ({value})" for name, value in repairs.items()))
     rejects = (

@@ -58,7 +58,7 @@ def recompute_silver(
     withdrew, or loses one that a resent file now claims. Returns the rewritten months.
     """
     table = lake.silver_valid
-    table.finish_rewrites()
+    table.finish_rewrite()
     stored, valid = table.read(), rules.valid(bronze)
     affected = is_among(pickup_date(), _pickup_dates(_of_files(stored, files), _of_files(valid, files)))
     fresh = materialize(without_repeats(valid.where(affected)))
@@ -85,7 +85,7 @@ def upsert_silver(lake: Lake, delivery: DataFrame, run: Run, rules: RuleSet = QU
     ``_merge_action``. Only months with such a change are rewritten. Returns silver as read back.
     """
     table = lake.silver_valid
-    table.finish_rewrites()
+    table.finish_rewrite()
     stored, valid = table.read(), rules.valid(delivery)
     current = stored.where(is_among(pickup_date(), _pickup_dates(valid))).selectExpr(
         *SORT_KEY, f"struct({', '.join(RESTATABLE)}) AS _stated", f"{FILE_MONTH} AS _stored_month"
@@ -113,7 +113,7 @@ def refresh_quarantine(
     Other files are not validated again. Returns each code's stored rows before and after.
     """
     table = lake.silver_quarantine
-    table.finish_rewrites()
+    table.finish_rewrite()
     stored = table.read()
     before = materialize(_rows_per_code(stored, rules, "rows_before"))
     refreshed = with_files_replaced(stored, silver.quarantined(_of_files(bronze, files), run, rules), files)
@@ -132,12 +132,17 @@ def refresh_daily_revenue(lake: Lake, bronze: DataFrame, dates: Collection[date]
     Returns the table as read back, with each group's ``previous_trip_count``. That column is not
     stored, so refreshing twice stores the same as once.
     """
-    table = lake.daily_revenue
+    table, group = lake.daily_revenue, ["trip_date", "pulocationid"]
     fresh = _daily_revenue(bronze.where(is_among(pickup_date(), dates)))
-    group = ["trip_date", "pulocationid"]
-    previous = materialize(table.read(fresh.schema).selectExpr(*group, "trip_count AS previous_trip_count"))
+    refreshed = is_among("trip_date", dates)
+    previous = materialize(table.read(fresh.schema).where(refreshed).selectExpr(*group, "trip_count AS previous"))
     table.replace_partitions(fresh, dates)
-    return table.read(fresh.schema).join(previous, group, "left").fillna(0, ["previous_trip_count"])
+    previous_count = F.when(refreshed, F.expr("nvl(previous, 0)")).otherwise(F.col("trip_count"))
+    return (
+        table.read(fresh.schema)
+        .join(previous, group, "left")
+        .select(*fresh.columns, previous_count.alias("previous_trip_count"))
+    )
 
 
 def affected_dates(old: DataFrame, new: DataFrame, files: Collection[str]) -> list[date]:
@@ -146,7 +151,9 @@ def affected_dates(old: DataFrame, new: DataFrame, files: Collection[str]) -> li
 
 
 def _daily_revenue(bronze: DataFrame) -> DataFrame:
-    return daily_totals(clean_keys(bronze)).hint("rebalance", "trip_date")
+    """One file per date. Without a task count, Spark would leave all those small files to one task."""
+    tasks = bronze.sparkSession.sparkContext.defaultParallelism
+    return daily_totals(clean_keys(bronze)).repartition(tasks, "trip_date")
 
 
 def _of_files(rows: DataFrame, files: Collection[str]) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from flagfall.functions.content import business_columns, quoted
 from flagfall.functions.parsing import whole_number_in_double
 from flagfall.functions.wallclock import month_label, month_number_sql, month_start
-from flagfall.operators.joins import keep_listed, stack
+from flagfall.operators.dedup import columns_present, possibly_repeated
+from flagfall.operators.joins import keep_listed
 from flagfall.operators.schema import may_not_fit
 from flagfall.trips import PICKUP, QUALITY_RULES, SORT_KEY, SOURCE_FILE, TRIP_SCHEMA, file_month, valid_rows
 
@@ -24,21 +25,30 @@ def file_reconciliation(raw: DataFrame) -> DataFrame:
         F.count("*").alias("records_read"), F.count_if(~QUALITY_RULES.passes()).alias("invalid_records")
     )
     credited = F.col(SOURCE_FILE) == F.min(SOURCE_FILE).over(Window.partitionBy(*SORT_KEY))
-    trips_per_file = (
-        valid_rows(raw)
+    repeats_per_file = (
+        possibly_repeated(valid_rows(raw), SORT_KEY)
         .groupBy(*SORT_KEY, SOURCE_FILE)
         .agg(F.count("*").alias("copies"))
         .withColumn("credited", credited)
         .groupBy(SOURCE_FILE)
         .agg(
-            F.expr("count_if(credited) AS valid_records"),
             F.expr("sum(if(credited, 0, copies)) AS repeats_of_other_files"),
             F.expr("sum(if(credited, copies - 1, 0)) AS repeats_within_file"),
         )
     )
-    counts = rows_per_file.join(trips_per_file, SOURCE_FILE, "left").fillna(0)
-    return counts.select(
-        F.col(SOURCE_FILE).alias("source_file"), file_month().alias("source_year_month"), *counts.columns[1:]
+    return (
+        rows_per_file.join(repeats_per_file, SOURCE_FILE, "left")
+        .fillna(0)
+        .withColumn("source_year_month", file_month())
+        .selectExpr(
+            f"{SOURCE_FILE} AS source_file",
+            "source_year_month",
+            "records_read",
+            "invalid_records",
+            "records_read - invalid_records - repeats_of_other_files - repeats_within_file AS valid_records",
+            "repeats_of_other_files",
+            "repeats_within_file",
+        )
     )
 
 
@@ -48,15 +58,16 @@ def resend_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     Only files and columns that both sides have are compared. An edited row shows as its old content
     removed and its new content added.
     """
-    content = [SOURCE_FILE, *(quoted(name) for name in business_columns(old) if name in new.columns)]
-    both = stack(side.selectExpr(*content, f"{side is new} AS _is_new") for side in (old, new))
-    resent_files = both.groupBy(SOURCE_FILE).agg(F.expr("min(_is_new) != max(_is_new) AS resent")).where("resent")
+    content = [SOURCE_FILE, *map(quoted, columns_present(new, business_columns(old)))]
+    both = old.selectExpr(*content, "false AS _is_new").union(new.selectExpr(*content, "true"))
+    files = both.groupBy(SOURCE_FILE).agg(F.expr("bool_or(_is_new) AND bool_or(NOT _is_new) AS resent"))
+    change_type = "CASE WHEN old_copies = 0 THEN 'ADDED' WHEN new_copies = 0 THEN 'REMOVED' ELSE 'RECOUNTED' END"
     return (
-        keep_listed(both, resent_files, SOURCE_FILE)
+        keep_listed(both, files.where("resent"), SOURCE_FILE)
         .groupBy(*content)
         .agg(F.expr("count_if(NOT _is_new) AS old_copies"), F.expr("count_if(_is_new) AS new_copies"))
         .where("old_copies != new_copies")
-        .selectExpr("*", "CASE 0 WHEN old_copies THEN 'ADDED' WHEN new_copies THEN 'REMOVED' ELSE 'RECOUNTED' END AS change_type")
+        .withColumn("change_type", F.expr(change_type))
         .withColumnRenamed(SOURCE_FILE, "source_file")
     )
 
@@ -90,24 +101,26 @@ def schema_check(raw: DataFrame, expected: StructType = TRIP_SCHEMA) -> DataFram
     """
     found = {name.lower(): raw.schema[name] for name in business_columns(raw)}
     declared = {field.name.lower(): field for field in expected}
-    findings = []
-    for key, field in {**found, **declared}.items():
-        value = F.col(quoted(found[key].name)) if key in found else F.lit(None)
-        unfit = F.lit(0).cast("long")
-        if key not in found:
-            status = "MISSING"
-        elif key not in declared:
-            status = "EXTRA"
-        elif found[key].dataType == field.dataType:
-            status = "OK"
-        else:
-            status = "TYPE_DIFFERS"
-            if may_not_fit(found[key].dataType, field.dataType):
-                unfit = F.count(value) - F.count(whole_number_in_double(quoted(found[key].name)))
-        findings.append(F.struct(F.lit(field.name), F.lit(status), F.count(value), unfit))
+    findings = [_column_finding(found.get(name), declared.get(name)) for name in found | declared]
     return (
         raw.groupBy(F.col(SOURCE_FILE).alias("source_file"))
-        .agg(F.count("*").alias("row_count"), F.array(*findings).alias("findings"))
-        .selectExpr("source_file", "row_count", "inline(findings) AS (column_name, status, filled, unfit_rows)")
-        .selectExpr("source_file", "column_name", "status", "row_count", "row_count - filled AS null_rows", "unfit_rows")
+        .agg(F.array(*findings).alias("findings"))
+        .selectExpr("source_file", "inline(findings) AS (column_name, status, row_count, null_rows, unfit_rows)")
     )
+
+
+def _column_finding(found: StructField | None, declared: StructField | None) -> Column:
+    """Aggregate: one column's name, status, and its numbers of rows, nulls and unfit values."""
+    rows, filled = F.count("*"), F.count(quoted(found.name) if found else F.lit(None))
+    fitting = filled
+    if found is None:
+        status = "MISSING"
+    elif declared is None:
+        status = "EXTRA"
+    elif found.dataType == declared.dataType:
+        status = "OK"
+    else:
+        status = "TYPE_DIFFERS"
+        if may_not_fit(found.dataType, declared.dataType):
+            fitting = F.count(whole_number_in_double(quoted(found.name)))
+    return F.struct(F.lit((declared or found).name), F.lit(status), rows, rows - filled, filled - fitting)

@@ -8,11 +8,12 @@ decides whether two neighbouring cells are, and the groups are the connected com
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.wallclock import EPOCH, seconds_between_sql, time_slot
 from flagfall.operators.components import connected_components
+from flagfall.operators.dedup import possibly_repeated
 from flagfall.sources.workspace import materialize
 from flagfall.trips import DROPOFF, PICKUP, ROUTE, TRIP_KEY
 
@@ -20,54 +21,49 @@ SAME_RIDE = ("total_amount", "trip_distance", *ROUTE, "vendorid")
 
 # The steps in pickup and dropoff cell that reach each of a cell's eight neighbours from one side.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
-_CELLS_PER_STRETCH = 120
+_CELLS_PER_STRETCH = 240
 
 
-def near_duplicate_groups(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
-    """Every clean trip that a chain of links joins to another, with its group's size and leader.
+def near_duplicate_groups(valid: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """Every distinct trip that a chain of links joins to another, with its group's size and leader.
 
     The leader is the group's first trip by pickup, dropoff and payment type.
     """
-    points = materialize(_in_cells(trips.select(*TRIP_KEY), tolerance_seconds))
-    labels = connected_components(_linked_cells(points, tolerance_seconds)).withColumnRenamed("node", "cell")
+    points = materialize(_candidates(valid.select(*TRIP_KEY), tolerance_seconds))
+    labels = connected_components(_linked_cells(points, tolerance_seconds))
     members = materialize(
-        points.join(labels, "cell", "left").selectExpr(
-            *TRIP_KEY,
-            "coalesce(component, cell) AS component",
-            f"struct({PICKUP}, {DROPOFF}, payment_type IS NULL AS unpaid, payment_type) AS seniority",
-        )
+        points.withColumn("node", _cell("x", "y"))
+        .join(labels, "node", "left")
+        .selectExpr(*TRIP_KEY, "coalesce(component, node) AS component")
     )
-    groups = members.groupBy("component").agg(F.count("*").alias("group_size"), F.min("seniority").alias("leader"))
+    seniority = f"struct({PICKUP}, {DROPOFF}, payment_type IS NULL AS unpaid, payment_type)"
+    groups = members.groupBy("component").agg(F.expr("count(*) AS group_size"), F.expr(f"min({seniority}) AS leader"))
     return members.join(materialize(groups.where("group_size > 1")), "component").selectExpr(
         *TRIP_KEY,
         "group_size",
         f"leader.{PICKUP} AS leader_pickup",
         f"leader.{DROPOFF} AS leader_dropoff",
-        "seniority = leader AS is_leader",
+        f"{seniority} = leader AS is_leader",
     )
 
 
-def _in_cells(trips: DataFrame, tolerance: int) -> DataFrame:
-    """The trips that may have a link, with their cell's coordinates ``x`` and ``y`` and its id.
+def _cell(x: str, y: str) -> Column:
+    return F.expr(f"struct({x} AS x, {y} AS y, {', '.join(SAME_RIDE)})")
+
+
+def _candidates(keys: DataFrame, tolerance: int) -> DataFrame:
+    """The distinct trips that may have a link, with the coordinates ``x`` and ``y`` of their cell.
 
-    Most trips have no twin with a close pickup and drop out here. Twins are sought within short
-    stretches of time, so a very common ride spreads over many tasks. A trip at the edge of its
-    stretch is kept without looking.
+    Most trips are the only such ride within hours and drop out here. One at the edge of its stretch
+    of time is kept regardless, as its twin could lie in the next stretch.
     """
-    same_stretch = Window.partitionBy("stretch", *SAME_RIDE).orderBy(PICKUP, DROPOFF)
-    close = f"INTERVAL {tolerance} SECONDS"
-    candidates = (
-        trips.withColumn("x", time_slot(PICKUP, tolerance))
-        .withColumn("stretch", F.expr(f"x - pmod(x, {_CELLS_PER_STRETCH})"))
-        .withColumns({"earlier": F.lag(PICKUP).over(same_stretch), "later": F.lead(PICKUP).over(same_stretch)})
-        .where(
-            f"{PICKUP} - earlier <= {close} OR later - {PICKUP} <= {close}"
-            f" OR x - stretch IN (0, {_CELLS_PER_STRETCH - 1})"
-        )
-        .withColumns({"y": time_slot(DROPOFF, tolerance), "trip": F.monotonically_increasing_id()})
+    place = F.pmod("x", F.lit(_CELLS_PER_STRETCH))
+    crowded = possibly_repeated(
+        keys.withColumn("x", time_slot(PICKUP, tolerance)),
+        [F.col("x") - place, *SAME_RIDE],
+        regardless=place.isin(0, _CELLS_PER_STRETCH - 1),
     )
-    cell = F.min("trip").over(Window.partitionBy("x", "y", "stretch", *SAME_RIDE))
-    return candidates.select(*TRIP_KEY, "x", "y", cell.alias("cell"))
+    return crowded.distinct().withColumn("y", time_slot(DROPOFF, tolerance))
 
 
 def _linked_cells(points: DataFrame, tolerance: int) -> DataFrame:
@@ -76,35 +72,32 @@ def _linked_cells(points: DataFrame, tolerance: int) -> DataFrame:
     Measure each trip's offsets ``u`` and ``v`` within its cell along the direction of the step. A
     trip reaches one in the cell ahead exactly if that one's offsets are both no larger than its
     own. So, in order of ``u``, it is enough to know the least ``v`` seen so far in the cell ahead.
+    The sweep sees one row per distinct offset, however crowded the cells are.
     """
     steps = ", ".join(f"({dx}, {dy}, {ahead})" for dx, dy in _DIRECTIONS for ahead in (0, 1))
-    sides = points.selectExpr(
-        *SAME_RIDE,
-        "x",
-        "y",
-        "cell",
-        f"pmod({seconds_between_sql(EPOCH, PICKUP)}, {tolerance}) AS x_offset",
-        f"pmod({seconds_between_sql(EPOCH, DROPOFF)}, {tolerance}) AS y_offset",
-    ).selectExpr("*", f"inline(array({steps})) AS (dx, dy, ahead)")
-    sweep = Window.partitionBy("x", "y", "dx", "dy", *SAME_RIDE).orderBy("u")
-    return (
-        sides.selectExpr(
+    sides = (
+        points.withColumns({"x_offset": _offset(PICKUP, tolerance), "y_offset": _offset(DROPOFF, tolerance)})
+        .selectExpr("*", f"inline(array({steps})) AS (dx, dy, ahead)")
+        .selectExpr(
             *SAME_RIDE,
             "x - ahead * dx AS x",
             "y - ahead * dy AS y",
-            "dx * CAST(x_offset AS DOUBLE) AS u",
-            "dy * CAST(y_offset AS DOUBLE) AS v",
             "dx",
             "dy",
             "ahead",
-            "cell",
+            "dx * x_offset AS u",
+            "dy * y_offset AS v",
         )
-        .withColumns(
-            {
-                "least_v_ahead": F.expr("min(if(ahead = 1, v, NULL))").over(sweep),
-                "cell_ahead": F.expr("min(if(ahead = 1, cell, NULL))").over(sweep),
-            }
-        )
-        .where("ahead = 0 AND least_v_ahead <= v")
-        .select("cell", "cell_ahead")
     )
+    pair = ["x", "y", "dx", "dy", *SAME_RIDE]
+    return (
+        sides.groupBy(*pair, "u")
+        .agg(F.expr("min(if(ahead = 1, v, NULL)) AS v_ahead"), F.expr("max(if(ahead = 0, v, NULL)) AS v_behind"))
+        .withColumn("least_v_ahead", F.min("v_ahead").over(Window.partitionBy(*pair).orderBy("u")))
+        .where("least_v_ahead <= v_behind")
+        .select(_cell("x", "y"), _cell("x + dx", "y + dy"))
+    )
+
+
+def _offset(time: str, tolerance: int) -> Column:
+    return F.expr(f"CAST(pmod({seconds_between_sql(EPOCH, time)}, {tolerance}) AS DOUBLE)")

@@ -76,7 +76,7 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that were resubmitted with times up to a minute apart, in groups."""
-    return near_duplicates.near_duplicate_groups(extract.clean_trips(spark, data_dir))
+    return near_duplicates.near_duplicate_groups(extract.valid_trips(spark, data_dir))
 
 
 def zone_lookup_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,24 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.content import business_columns, quoted
-from flagfall.operators.joins import join_null_safe
-from flagfall.sources.workspace import materialize
-from flagfall.trips import DROPOFF, PICKUP, QUALITY_RULES, ROUTE, SORT_KEY, SOURCE_FILE, TRIP_KEY
+from flagfall.operators.dedup import possibly_repeated
+from flagfall.trips import DROPOFF, PICKUP, QUALITY_RULES, ROUTE, SOURCE_FILE, TRIP_KEY
 
 # What a reversal has in common with the charge that it cancels.
-CHARGE_KEY = ("vendorid", PICKUP, DROPOFF, *ROUTE, "amount")
+RIDE = ("vendorid", PICKUP, DROPOFF, *ROUTE)
+CHARGE_KEY = (*RIDE, "amount")
 
 
 def duplicate_keys(valid: DataFrame) -> DataFrame:
-    """One row per repeated trip: its copies, how many different contents they have, and their files.
-
-    Repeated keys are found from the key columns alone. Only their rows, a small part of the table,
-    go through the costly distinct counts.
-    """
-    repeated = materialize(valid.groupBy(*TRIP_KEY).count().where("count > 1").drop("count"))
+    """One row per repeated trip: its copies, how many different contents they have, and their files."""
     details = [quoted(name) for name in business_columns(valid) if name.lower() not in TRIP_KEY]
     return (
-        join_null_safe(valid, repeated, SORT_KEY, "semi")
+        possibly_repeated(valid, TRIP_KEY)
         .groupBy(*TRIP_KEY, *details, SOURCE_FILE)
         .count()
         .groupBy(*TRIP_KEY)
@@ -36,6 +31,7 @@ def duplicate_keys(valid: DataFrame) -> DataFrame:
             F.min("tip_amount").alias("min_tip"),
             F.max("tip_amount").alias("max_tip"),
         )
+        .where("copies > 1")
     )
 
 
@@ -43,7 +39,7 @@ def charges_and_reversals(raw: DataFrame) -> DataFrame:
     """The valid rows and the negative totals that could cancel one, with the `CHARGE_KEY` columns."""
     reversal = F.expr(" AND ".join(["total_amount < 0", *(f"{c} IS NOT NULL" for c in (PICKUP, DROPOFF, *ROUTE))]))
     return raw.where(QUALITY_RULES.passes() | reversal).selectExpr(
-        *CHARGE_KEY[:-1], "abs(total_amount) AS amount", "total_amount < 0 AS is_reversal", SOURCE_FILE
+        *RIDE, "abs(total_amount) AS amount", "total_amount < 0 AS is_reversal", SOURCE_FILE
     )
 
 

@@ -7,28 +7,28 @@ under its name in the lake, so every job takes an extract's rows and a bronze ta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flagfall.operators.schema import with_wall_clock_times
-from flagfall.trips import SOURCE_FILE, clean_keys, valid_rows
+from flagfall.trips import SOURCE_FILE, TRIP_SCHEMA, clean_keys, valid_rows
+from flagfall.zones import LINE_SCHEMA, ZONE_SCHEMA
 
-
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").withColumnRenamed("source_file", SOURCE_FILE)
+_DECLARED_TRIPS = StructType([StructField("source_file", StringType()), *TRIP_SCHEMA])
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of the current deliveries."""
+    """The raw rows of the current deliveries, with whatever columns they have."""
     return with_wall_clock_times(_table(spark, data_dir, "trips"))
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `trips` that pass every rule, repeats included."""
-    return valid_rows(trips(spark, data_dir))
+    """The declared columns of the `trips` that pass every rule, repeats included."""
+    return valid_rows(_table(spark, data_dir, "trips", _DECLARED_TRIPS))
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key columns of `valid_trips`, once per trip."""
-    return clean_keys(trips(spark, data_dir))
+    return clean_keys(_table(spark, data_dir, "trips", _DECLARED_TRIPS))
 
 
 def resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current zone lookup."""
-    return _table(spark, data_dir, "zone_lookup")
+    return _table(spark, data_dir, "zone_lookup", ZONE_SCHEMA)
 
 
 def zone_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV lines of dated editions of the lookup."""
-    return _table(spark, data_dir, "zone_csv_lines")
+    return _table(spark, data_dir, "zone_csv_lines", LINE_SCHEMA)
 
 
 def ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,8 @@ def ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality audit of earlier runs."""
     return _table(spark, data_dir, "quality_log")
+
+
+def _table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet").withColumnRenamed("source_file", SOURCE_FILE)

@@ -1,4 +1,4 @@
-"""Listings and small marker files on the file system that Spark uses for a path."""
+"""Listings, moves and small marker files on the file system that Spark uses for a path."""
 
 from __future__ import annotations
 
@@ -36,14 +36,21 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder that Spark would read, or none if it doesn't exist."""
-        return sorted(filter(_is_data, (status.getPath().getName() for status in self._statuses())))
+        statuses = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return sorted(filter(_is_data, (status.getPath().getName() for status in statuses)))
 
-    def file_sizes(self) -> list[int]:
-        """The size in bytes of each data file directly in this folder."""
-        return [s.getLen() for s in self._statuses() if _is_data(s.getPath().getName()) and s.isFile()]
+    def total_bytes(self) -> int:
+        """The size of this file, or of all files under this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
-    def _statuses(self):
-        return self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+    def make_folder(self) -> Location:
+        self.file_system.mkdirs(self.hadoop_path)
+        return self
+
+    def move_to(self, target: Location) -> None:
+        """Rename this to a path that is still free, in a folder that exists."""
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def write_text(self, text: str = "") -> None:
         stream = self.file_system.create(self.hadoop_path, True)

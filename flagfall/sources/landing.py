@@ -6,12 +6,11 @@ start with ``.`` or ``_`` are not seen, so an upload can be renamed into view wh
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,38 +45,27 @@ class Landing:
         """The months whose file has landed."""
         return [month for name in self.deliveries() if (month := month_of_file(name))]
 
-    def trip_paths(self, months: Sequence[str]) -> list[str]:
-        """The files of the months. Fails, naming all that are missing, unless each has landed."""
-        if not months:
-            raise ValueError("List at least one month")
-        return _required([self.trip_folder / monthly_file(month) for month in sorted(set(months))])
-
-    def zone_path(self) -> str:
-        """The lookup file. Fails unless it has landed."""
-        return _required([self.zone_folder / LOOKUP_FILE])[0]
-
     def require(self, months: Sequence[str]) -> Landing:
-        """Fail unless the months' files and the lookup have all landed."""
-        self.trip_paths(months)
-        self.zone_path()
+        """Fail, naming all that are missing, unless the months' files and the lookup have landed."""
+        _require_landed([*self._trip_files(months).values(), self.zone_folder / LOOKUP_FILE])
         return self
 
     def read_trips(self, months: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """All rows and columns of the months' files, each row with the name of its delivery.
 
-        Without a schema the files may differ in their columns but not in a column's type. With one,
-        the files of each layout are scanned together and converted to it.
+        Each delivery is read in its own layout, and columns are matched by name. Without a schema, a
+        column whose type has changed takes the widest one. With a schema, it is converted to that.
         """
-        paths = self.trip_paths(months)
-        if schema is None:
-            return self._named(self.spark.read.option("mergeSchema", True).parquet(*paths))
-        layouts = defaultdict(list)
-        for path, rows in zip(paths, together(self.spark, *(partial(self.spark.read.parquet, p) for p in paths))):
-            layouts[rows.schema.toDDL()].append(path)
-        scans = (self._named(self.spark.read.schema(layout).parquet(*same)) for layout, same in layouts.items())
-        return stack(conform(scan, schema) for scan in scans)
-
-    def stream_trips(self, schema: StructType = TRIP_SCHEMA, bytes_per_batch: int = 64 << 30) -> DataFrame:
+        files = self._trip_files(months)
+        _require_landed(files.values())
+
+        def read(name: str) -> DataFrame:
+            rows = with_wall_clock_times(self.spark.read.parquet(files[name].path))
+            return (conform(rows, schema) if schema else rows).withColumn(SOURCE_FILE, F.lit(name))
+
+        return stack(together(self.spark, *(partial(read, name) for name in files)))
+
+    def stream_trips(self, schema: StructType = TRIP_SCHEMA, bytes_per_batch: int = 256 << 30) -> DataFrame:
         """Every delivery's rows as a stream, oldest files first, in batches of bounded size."""
         reader = self.spark.readStream.schema(schema).options(
             recursiveFileLookup=True,
@@ -86,25 +74,29 @@ class Landing:
             # Spark would otherwise ignore a file that is moved in with a date over a week old.
             maxFileAge="36500d",
         )
-        return self._named(reader.parquet(self.trip_folder.path))
+        return reader.parquet(self.trip_folder.path).withColumn(SOURCE_FILE, self._delivery_name())
 
     def read_zones(self) -> DataFrame:
         """One row per non-blank data line of the lookup, with text exactly as written."""
+        file = self.zone_folder / LOOKUP_FILE
+        _require_landed([file])
         reader = self.spark.read.schema(text_schema(ZONE_COLUMNS)).options(header=True, **CSV_DIALECT)
-        return with_numeric_id(reader.csv(self.zone_path()).withColumn(SOURCE_FILE, F.col("_metadata.file_name")))
+        return with_numeric_id(reader.csv(file.path)).withColumn(SOURCE_FILE, F.lit(LOOKUP_FILE))
+
+    def _trip_files(self, months: Sequence[str]) -> dict[str, Location]:
+        if not months:
+            raise ValueError("List at least one month")
+        return {name: self.trip_folder / name for name in sorted(map(monthly_file, months))}
 
-    def _named(self, scan: DataFrame) -> DataFrame:
-        """Add the delivery's name: the part of the row's path that lies directly in the trip folder."""
+    def _delivery_name(self) -> Column:
+        """The part of a scanned row's path that lies directly in the trip folder."""
         within_folder = F.substring_index("_metadata.file_path", f"{self.trip_folder.uri_path}/", -1)
         encoded = F.substring_index(within_folder, "/", 1)
         # A plus sign in a path is itself, but url_decode would read it as a space.
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-        return with_wall_clock_times(scan.withColumn(SOURCE_FILE, name))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _required(files: Sequence[Location]) -> list[str]:
-    missing = [file.path for file in files if not file.exists()]
-    if missing:
+def _require_landed(files: Iterable[Location]) -> None:
+    if missing := [file.path for file in files if not file.exists()]:
         raise FileNotFoundError(f"Not landed: {', '.join(missing)}")
-    return [file.path for file in files]

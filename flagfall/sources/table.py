@@ -5,16 +5,15 @@ A table has one writer at a time. No method depends on the session's overwrite s
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagfall.operators.joins import is_among, join_null_safe
+from flagfall.operators.joins import join_null_safe
 from flagfall.operators.ranking import POSITION
 from flagfall.sources.files import Location
 
@@ -23,7 +22,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnfinishedRewrite(RuntimeError):
-    """The table is between two versions. `Table.finish_rewrites` completes the newer one."""
+    """The table is between two versions. `Table.finish_rewrite` completes the newer one."""
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,8 @@ class Table:
 
     def stored_partitions(self) -> list[str | None]:
         """The value, as text, of every partition folder."""
-        values = (name.partition("=")[2] for name in self.location.names())
+        prefix = f"{self.partition_column}="
+        values = (name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix))
         return [None if value == NULL_PARTITION else value for value in values]
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -70,7 +70,7 @@ class Table:
 
         With a schema no footers are read, and a table that was never written has no rows.
         """
-        if self._unfinished_rewrites():
+        if self._pending.exists():
             raise UnfinishedRewrite(f"A rewrite of {self.path} was stopped; run its job again")
         if schema is not None:
             paths = [self.path] if self.location.exists() else []
@@ -81,9 +81,15 @@ class Table:
         return rows.withColumns(casts) if casts else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table and return them as read back. No rows leave it readable."""
-        self._overwrite(rows, "static").parquet(self.path)
-        self._keep_readable(rows)
+        """Make the rows the whole table and return them as read back. No rows leave it readable.
+
+        A partitioned table keeps its old contents until all the new ones are written.
+        """
+        if self.partitions:
+            self.finish_rewrite()
+            self.replace_partitions(rows, self.stored_partitions())
+        else:
+            rows.write.mode("overwrite").parquet(self.path)
         return self.read(rows.schema)
 
     def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> None:
@@ -94,50 +100,58 @@ class Table:
         """
         folders = [self.partition(value) for value in values]
         old_files = [(folder, folder / name) for folder in folders for name in folder.names()[:1]]
-        self._overwrite(rows, "dynamic").parquet(self.path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partitions).parquet(self.path)
         for folder, old_file in old_files:
             if old_file.exists():
                 self._write_no_rows(rows, folder)
         self._keep_readable(rows)
 
     def rewrite_partitions(self, rows: DataFrame, values: Collection) -> None:
-        """Like `replace_partitions`, but a stop at any moment loses nothing.
+        """Make the rows the contents of the listed partitions, so that a stop at any moment loses nothing.
 
-        The new contents are first written in full to a hidden folder in the table. If the swap is
-        then interrupted, readers get an error, and `finish_rewrites` redoes it from that copy.
+        The new partitions are written in full under ``_rewrites`` and then renamed into place. If
+        that is interrupted, readers get an error until `finish_rewrite` has done the remaining
+        renames. The old partitions are kept in ``_rewrites/<id>/replaced``, to be put back if need be.
         """
         if not values:
-            self._keep_readable(rows)
             return
-        staged = self.location / "_rewrites" / uuid.uuid4().hex
-        rows.write.parquet((staged / "rows").path)
-        manifest = {"partitions": list(values), "schema": rows.schema.jsonValue()}
-        (staged / "manifest.json").write_text(json.dumps(manifest, default=str))
-        (staged / "READY").write_text()
-        self._swap_in(staged)
-        for own_file in (staged / "READY", staged):
-            own_file.file_system.delete(own_file.hadoop_path, True)
-
-    def finish_rewrites(self) -> None:
-        """Complete a rewrite that was stopped. A job that rewrites a table starts with this."""
-        for staged in self._unfinished_rewrites():
-            self._swap_in(staged)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by a key that fixes their partition. The rows are read three times."""
-        self.finish_rewrites()
-        touched = self.partitions_of(rows)
-        stored = self.read(rows.schema).where(is_among(self.partition_column, touched))
-        self.rewrite_partitions(rows.unionByName(join_null_safe(stored, rows, key, "anti")), touched)
+        rewrite_id = uuid.uuid4().hex
+        staged = Table(self._rewrites / rewrite_id / "staged", self.partitions)
+        staged.append(rows)
+        for value in values:
+            if self.partition(value).exists() and not staged.partition(value).exists():
+                self._write_no_rows(rows, staged.partition(value))
+        # From the moment that this marker is in place, the rewrite counts as made.
+        marker = self._rewrites / rewrite_id / "marker"
+        marker.write_text(rewrite_id)
+        marker.move_to(self._pending)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was stopped, if there is one. A job that rewrites a table starts with this."""
+        if not self._pending.exists():
+            return
+        rewrite = self._rewrites / self._pending.read_text()
+        staged, replaced = rewrite / "staged", (rewrite / "replaced").make_folder()
+        for name in staged.names():
+            live = self.location / name
+            if live.exists():
+                live.move_to(replaced / name)
+            (staged / name).move_to(live)
+        self._pending.move_to(rewrite / "finished")
 
     def append(self, rows: DataFrame) -> None:
         rows.write.mode("append").partitionBy(*self.partitions).parquet(self.path)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], files: int | None = None) -> None:
-        """Append the rows whose key isn't stored yet, so that doing it again adds nothing."""
+    def append_once(self, entries: DataFrame, key: Sequence[str]) -> None:
+        """Add a run's few log entries, except those whose key is already stored.
+
+        They go into one file, so they appear together or not at all.
+        """
         if self.exists():
-            rows = join_null_safe(rows, self.read(rows.schema).select(*key), key, "anti")
-        self.append(rows.coalesce(files) if files else rows)
+            entries = join_null_safe(entries, self.read(entries.schema).select(*key), key, "anti")
+        self.append(entries.coalesce(1))
 
     def publish(self, ordered: DataFrame) -> DataFrame:
         """Replace the table with one file that holds a small sorted result; see `read_in_order`."""
@@ -148,9 +162,13 @@ class Table:
         """A published result, with each row's ``position`` in its file counted from 1."""
         return self.read(schema).withColumn(POSITION, F.expr("CAST(_metadata.row_index + 1 AS INT)"))
 
-    def _overwrite(self, rows: DataFrame, extent: str) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", extent)
-        return writer.partitionBy(*self.partitions)
+    @property
+    def _rewrites(self) -> Location:
+        return self.location / "_rewrites"
+
+    @property
+    def _pending(self) -> Location:
+        return self._rewrites / "pending"
 
     def _keep_readable(self, like: DataFrame) -> None:
         """A partitioned write of no rows leaves no file to take the columns from, so add one."""
@@ -160,14 +178,3 @@ class Table:
 
     def _write_no_rows(self, like: DataFrame, folder: Location) -> None:
         like.drop(*self.partitions).limit(0).write.mode("overwrite").parquet(folder.path)
-
-    def _unfinished_rewrites(self) -> list[Location]:
-        rewrites = self.location / "_rewrites"
-        folders = (rewrites / name for name in rewrites.names())
-        return [staged for staged in folders if (staged / "READY").exists() and not (staged / "DONE").exists()]
-
-    def _swap_in(self, staged: Location) -> None:
-        manifest = json.loads((staged / "manifest.json").read_text())
-        rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet((staged / "rows").path)
-        self.replace_partitions(rows, manifest["partitions"])
-        (staged / "DONE").write_text()

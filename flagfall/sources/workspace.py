@@ -16,6 +16,9 @@ from flagfall.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Up to this size on disk, one task gets through a table sooner than a shuffle could be scheduled.
+ONE_TASK_BYTES = 1 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a single-machine session may go without one."""
@@ -33,21 +36,24 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """A path in the shared folder that nothing has used before."""
-    return Location(spark, shared_folder(spark)) / f"flagfall-{purpose}-{uuid.uuid4().hex}"
+    """Make an empty folder with a new name in the shared folder. It is removed when the application ends."""
+    folder = (Location(spark, shared_folder(spark)) / f"flagfall-{purpose}-{uuid.uuid4().hex}").make_folder()
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table that lasts until the application ends, and read them back.
+    """Compute the rows once, into a table in a `new_folder`, and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors. It also tells Spark the true
-    size, so a later join broadcasts the table only if it has turned out small.
+    This cuts the lineage in a way that survives the loss of executors. It also measures the result:
+    a later join broadcasts it only if it has turned out small, and a tiny one is read as a single
+    partition, which Spark then groups and sorts without a shuffle.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder.path)
-    folder.file_system.deleteOnExit(folder.hadoop_path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    return stored.coalesce(1) if folder.total_bytes() <= ONE_TASK_BYTES else stored
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

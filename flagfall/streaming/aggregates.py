@@ -1,62 +1,51 @@
-"""Jobs that keep a summary table current. A batch rewrites only the months that it changes."""
+"""Jobs whose whole result is a few rows per day, which Spark's state store keeps for them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from flagfall.functions.wallclock import hour_start, month_start
+from flagfall.functions.wallclock import month_start
 from flagfall.operators.ranking import numbered
 from flagfall.plans.reports import WINNER_TIE_BREAK, dearest_day_first
 from flagfall.sources.files import Location
-from flagfall.streaming.job import StreamJob
-from flagfall.streaming.matching import first_sightings
-from flagfall.totals import trip_totals
+from flagfall.sources.table import Table
+from flagfall.streaming.job import BY_MONTH, MONTH, StreamJob
 from flagfall.trips import PICKUP, QUALITY_RULES, TRIP_KEY, pickup_date, valid_rows
-from flagfall.zones import with_zone
 
+# Rows are combined before the shuffle, so the state needs few partitions however large the batches.
+STATE_PARTITIONS = 4
 
-class UpdatedSummary(StreamJob):
-    """Stores an aggregation by its ``key``, whose first column is a time.
 
-    A batch carries the new totals of the groups that it changed, so storing it twice does no harm.
-    """
+class RunningSummary(StreamJob):
+    """Stores a streaming aggregation after each batch, by the month of its first column."""
 
-    output_mode = "update"
-    key: tuple[str, ...]
+    output_mode = "complete"
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.summary = self.table("summary", {"month": "date"})
+        self.summary = Table(folder / "summary", BY_MONTH)
+
+    def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+        # The state gets as many partitions as the session shuffles into at the moment of the start.
+        settings, name = raw.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, STATE_PARTITIONS)
+        try:
+            return super().start(raw, every)
+        finally:
+            settings.set(name, usual)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.summary.upsert(batch.withColumn("month", month_start(self.key[0])), self.key)
+        self.summary.replace_partitions(batch.withColumn(MONTH, month_start(batch.columns[0])))
 
     def read(self) -> DataFrame:
-        return self.summary.read().drop("month")
+        return self.summary.read().drop(MONTH)
 
 
-class HourlyZoneRevenue(UpdatedSummary):
-    """Trips and revenue by pickup hour and zone, counting each trip once however late its repeats come."""
-
-    key = ("hour_start", "zone", "borough")
-
-    def __init__(self, folder: Location, zones: DataFrame) -> None:
-        super().__init__(folder)
-        self.zones = zones
-
-    def transform(self, raw: DataFrame) -> DataFrame:
-        return (
-            with_zone(first_sightings(raw), self.zones, "pickup")
-            .groupBy(hour_start(PICKUP).alias("hour_start"), "zone", "borough")
-            .agg(*trip_totals())
-        )
-
-
-class DailyWinners(UpdatedSummary):
-    """Each day's most expensive trip. Ties are settled as in the batch report, never by arrival."""
-
-    key = ("trip_date",)
+class DailyWinners(RunningSummary):
+    """Keeps each day's most expensive trip. Ties are settled as in the batch report, never by arrival."""
 
     def transform(self, raw: DataFrame) -> DataFrame:
         # The lowest standing wins. The flags put NaN totals first and null values last.
@@ -73,13 +62,16 @@ class DailyWinners(UpdatedSummary):
         return numbered(self.read(), dearest_day_first())
 
 
-class RejectRates(UpdatedSummary):
-    """Each vendor's share of rejected rows in sliding windows of pickup time, with an alarm."""
-
-    key = ("window_start", "vendorid")
+class RejectRates(RunningSummary):
+    """Keeps each vendor's share of rejected rows in sliding windows of pickup time, with an alarm."""
 
     def __init__(
-        self, folder: Location, length: str = "6 hours", slide: str = "2 hours", alarm_pct: int = 20, alarm_rows: int = 2
+        self,
+        folder: Location,
+        length: str = "6 hours",
+        slide: str = "2 hours",
+        alarm_pct: int = 20,
+        alarm_rows: int = 2,
     ) -> None:
         super().__init__(folder)
         self.length, self.slide = length, slide

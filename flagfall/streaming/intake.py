@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
 from flagfall.functions.wallclock import month_label, month_start
 from flagfall.operators.joins import stack
@@ -13,25 +14,24 @@ from flagfall.plans import audit
 from flagfall.plans.bronze import as_bronze_trips
 from flagfall.plans.run import Run
 from flagfall.sources.files import Location
-from flagfall.streaming.job import BATCH, StreamJob, append_batch
+from flagfall.sources.table import Table
+from flagfall.streaming.job import BATCH, BY_BATCH, StreamJob, append_batch, with_batch
 from flagfall.trips import FILE_MONTH, PICKUP, QUALITY_RULES, SOURCE_FILE, file_month
 
-_BY_BATCH = {BATCH: "bigint"}
-
 
 class BronzeIngest(StreamJob):
     """Appends every landed row to a bronze table with lineage, and audits each batch by file."""
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.bronze = self.table("trips", {FILE_MONTH: "string", **_BY_BATCH})
-        self.audit = self.table("audit", _BY_BATCH)
+        self.bronze = Table(folder / "trips", {FILE_MONTH: "string"} | BY_BATCH)
+        self.audit = Table(folder / "audit", BY_BATCH)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         run = Run.start()
-        rows = as_bronze_trips(batch, run)
-        append_batch(self.bronze, rows, batch_id)
-        append_batch(self.audit, audit.file_counts(rows, run), batch_id)
+        append_batch(self.bronze, as_bronze_trips(batch, run), batch_id)
+        lineage = self.bronze.read(f"_dataset STRING, {SOURCE_FILE} STRING, {BATCH} BIGINT")
+        append_batch(self.audit, audit.file_counts(lineage.where(F.col(BATCH) == batch_id), run), batch_id)
 
     def summary(self) -> DataFrame:
         """Each file's rows and total in bronze, beside the rows that the audit has for it."""
@@ -40,7 +40,11 @@ class BronzeIngest(StreamJob):
             .groupBy(SOURCE_FILE, F.col(FILE_MONTH).alias("source_year_month"))
             .agg(F.count("*").alias("bronze_rows"), amount_sum("total_amount").alias("total_amount_sum"))
         )
-        audited = self.audit.read(audit.INGESTION_SCHEMA).groupBy(SOURCE_FILE).agg(F.sum("records_read").alias("audited_rows"))
+        audited = (
+            self.audit.read(audit.INGESTION_SCHEMA)
+            .groupBy(SOURCE_FILE)
+            .agg(F.sum("records_read").alias("audited_rows"))
+        )
         return stored.join(audited, SOURCE_FILE, "left").withColumnRenamed(SOURCE_FILE, "source_file")
 
 
@@ -50,12 +54,15 @@ class Validation(StreamJob):
     def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES) -> None:
         super().__init__(folder)
         self.rules = rules
-        self.valid = self.table("valid", _BY_BATCH)
-        self.quarantine = self.table("quarantine", {ERROR_TYPE: "string", **_BY_BATCH})
+        self.valid = Table(folder / "valid", BY_BATCH)
+        self.quarantine = Table(folder / "quarantine", {ERROR_TYPE: "string"} | BY_BATCH)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(self.valid, self.rules.valid(batch), batch_id)
-        append_batch(self.quarantine, one_row_per_error(self.rules.rejected(batch)), batch_id)
+        together(
+            self.spark,
+            lambda: append_batch(self.valid, self.rules.valid(batch), batch_id),
+            lambda: append_batch(self.quarantine, one_row_per_error(self.rules.rejected(batch)), batch_id),
+        )
 
     def summary(self) -> DataFrame:
         """The stored rows of each file by ``destination``, which is ``VALID`` or an error code."""
@@ -80,46 +87,28 @@ class LateTrips(StreamJob):
     def __init__(self, folder: Location, grace_hours: int = 72) -> None:
         super().__init__(folder)
         self.grace_hours = grace_hours
-        self.on_time = self.table("on_time", _BY_BATCH)
-        self.diverted = self.table("diverted", {"reason": "string", **_BY_BATCH})
-        self.progress = self.table("progress", _BY_BATCH)
+        self.on_time = Table(folder / "on_time", BY_BATCH)
+        self.diverted = Table(folder / "diverted", {"reason": "string"} | BY_BATCH)
+        self.progress = Table(folder / "progress", BY_BATCH)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         append_batch(self.progress, self._progress(batch, batch_id), batch_id)
-        cutoffs = self.progress.read(self._PROGRESS).where(f"{BATCH} = {batch_id}").select(SOURCE_FILE, "cutoff")
+        cutoffs = self.progress.read(self._PROGRESS).where(F.col(BATCH) == batch_id).select(SOURCE_FILE, "cutoff")
         judged = batch.join(cutoffs, SOURCE_FILE).select(
             *batch.columns,
             F.expr(f"CASE WHEN {PICKUP} IS NULL THEN 'UNDATED' WHEN {PICKUP} < cutoff THEN 'LATE' END AS reason"),
         )
-        append_batch(self.on_time, judged.where("reason IS NULL").drop("reason"), batch_id)
-        append_batch(self.diverted, judged.where("reason IS NOT NULL"), batch_id)
-
-    def _progress(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """A row for each file in the batch: its latest trusted pickup and its cutoff."""
-        arrived = (
-            batch.groupBy(SOURCE_FILE, month_start(PICKUP).alias("month"))
-            .agg(F.max(PICKUP).alias("latest"))
-            .select(
-                SOURCE_FILE,
-                F.when(month_label("month") == file_month(), F.col("latest")).alias("latest_trusted"),
-                F.lit(batch_id).alias(BATCH),
-            )
-        )
-        earlier_files = Window.orderBy(SOURCE_FILE).rowsBetween(Window.unboundedPreceding, -1)
-        grace = F.expr(f"INTERVAL {self.grace_hours} HOURS")
-        return (
-            stack([self.progress.read(self._PROGRESS).where(f"{BATCH} < {batch_id}"), arrived])
-            .groupBy(SOURCE_FILE)
-            .agg(F.max("latest_trusted").alias("latest_trusted"), F.max(BATCH).alias(BATCH))
-            .withColumn("cutoff", F.max("latest_trusted").over(earlier_files) - grace)
-            .where(f"{BATCH} = {batch_id}")
+        together(
+            self.spark,
+            lambda: append_batch(self.on_time, judged.where("reason IS NULL").drop("reason"), batch_id),
+            lambda: append_batch(self.diverted, judged.where("reason IS NOT NULL"), batch_id),
         )
 
     def summary(self) -> DataFrame:
         """Each file's cutoff and its stored rows that were on time, late and undated."""
         cutoffs = self.progress.read(self._PROGRESS).groupBy(SOURCE_FILE).agg(F.max("cutoff").alias("cutoff"))
         counts = (
-            stack([self.on_time.read(f"{SOURCE_FILE} STRING"), self.diverted.read(f"{SOURCE_FILE} STRING, reason STRING")])
+            stack(table.read(f"{SOURCE_FILE} STRING, reason STRING") for table in (self.on_time, self.diverted))
             .groupBy(SOURCE_FILE)
             .agg(
                 F.expr("count_if(reason IS NULL) AS on_time_rows"),
@@ -128,3 +117,21 @@ class LateTrips(StreamJob):
             )
         )
         return cutoffs.join(counts, SOURCE_FILE).withColumnRenamed(SOURCE_FILE, "source_file")
+
+    def _progress(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """A row for each file in the batch: its latest trusted pickup and its cutoff."""
+        arrived = (
+            batch.groupBy(SOURCE_FILE, month_start(PICKUP).alias("month"))
+            .agg(F.max(PICKUP).alias("latest"))
+            .select(SOURCE_FILE, F.when(month_label("month") == file_month(), F.col("latest")).alias("latest_trusted"))
+        )
+        earlier_batches = self.progress.read(self._PROGRESS).where(F.col(BATCH) < batch_id)
+        earlier_files = Window.orderBy(SOURCE_FILE).rowsBetween(Window.unboundedPreceding, -1)
+        grace = F.expr(f"INTERVAL {self.grace_hours} HOURS")
+        return (
+            stack([earlier_batches, with_batch(arrived, batch_id)])
+            .groupBy(SOURCE_FILE)
+            .agg(F.max("latest_trusted").alias("latest_trusted"), F.max(BATCH).alias(BATCH))
+            .withColumn("cutoff", F.max("latest_trusted").over(earlier_files) - grace)
+            .where(F.col(BATCH) == batch_id)
+        )

@@ -3,25 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 
+# Partition columns: the batch that stored a row, and the first date of the month that it is about.
 BATCH = "_batch_id"
-
-# Used unless the session sets them itself.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+MONTH = "_month"
+BY_BATCH = {BATCH: "bigint"}
+BY_MONTH = {MONTH: "date"}
 
 
 class StreamJob(ABC):
@@ -37,56 +31,35 @@ class StreamJob(ABC):
         self.folder = folder
         self.spark = folder.spark
 
-    def table(self, name: str, partitions: dict[str, str] | None = None) -> Table:
-        return Table(self.folder / name, partitions or {})
-
     def transform(self, raw: DataFrame) -> DataFrame:
+        """The rows and columns that `store` needs. Only filters given here reach the file scan."""
         return raw
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch, which is cached and may be read more than once."""
+        """Write one batch."""
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has landed and then end, or keep polling ``every`` interval, such as "5 minutes"."""
-        writer = self._writer(raw).option("checkpointLocation", (self.folder / "_checkpoint").path)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_defaults(raw.sparkSession):
-            return writer.start()
+        """Process what has landed and then end, or keep polling ``every`` interval, such as "1 hour"."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.transform(raw)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", (self.folder / "_checkpoint").path)
+            .trigger(**trigger)
+            .foreachBatch(self.store)
+            .start()
+        )
 
     def catch_up(self, raw: DataFrame) -> None:
         """Process what has landed, and return when it is stored."""
         self.start(raw).awaitTermination()
 
-    def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        return self.transform(raw).writeStream.outputMode(self.output_mode).foreachBatch(self._store_cached)
-
-    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Add rows to a table whose innermost partition is `BATCH`, so a repeat replaces its first try."""
-    table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("long")))
-
-
-def comparable(name: str) -> str:
-    """SQL for a double as a state key. State compares bytes, which tell -0.0 from 0.0 and NaNs apart."""
-    return f"nanvl({name} + 0D, double('NaN')) AS {name}"
+    table.replace_partitions(with_batch(rows, batch_id))
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only until then."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))

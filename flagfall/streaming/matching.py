@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.quality.repeats import CHARGE_KEY, charges_and_reversals
+from flagfall.functions.wallclock import hour_start
+from flagfall.quality.repeats import CHARGE_KEY, RIDE, charges_and_reversals
 from flagfall.sources.files import Location
-from flagfall.streaming.job import BATCH, StreamJob, append_batch, comparable
-from flagfall.trips import TRIP_KEY, schema_of, valid_rows
-
-
-def first_sightings(raw: DataFrame) -> DataFrame:
-    """The key of each valid trip, in the first batch that holds it."""
-    key = [comparable(name) if name in ("trip_distance", "total_amount") else name for name in TRIP_KEY]
-    return valid_rows(raw).selectExpr(*key).dropDuplicates()
+from flagfall.sources.table import Table
+from flagfall.streaming.job import BATCH, BY_BATCH, BY_MONTH, MONTH, StreamJob, append_batch
+from flagfall.streaming.seen import SeenKeys
+from flagfall.totals import trip_totals
+from flagfall.trips import PICKUP, TRIP_KEY, schema_of, valid_rows
+from flagfall.zones import with_zone
 
 
 class UniqueTrips(StreamJob):
@@ -22,42 +21,62 @@ class UniqueTrips(StreamJob):
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.trips = self.table("trips", {BATCH: "bigint"})
+        self.trips = SeenKeys(folder / "trips", schema_of(*TRIP_KEY))
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return first_sightings(raw)
+        return valid_rows(raw).select(*TRIP_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(self.trips, batch, batch_id)
+        self.trips.add(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.trips.read(schema_of(*TRIP_KEY)).drop(BATCH)
+        return self.trips.read().select(*TRIP_KEY)
 
 
-class ReversalAlerts(StreamJob):
-    """Appends one alert for a charge once both it and its reversal have been seen, in either order.
+class HourlyZoneRevenue(UniqueTrips):
+    """Keeps trips and revenue by pickup hour and zone, counting each trip once however late its repeats come.
 
-    The state is two flags per charge. A repeat of either side brings the pair up again, so alerts
-    that are already stored are left out.
+    The months that a batch touches are summed afresh from the unique trips. Unlike adding the batch
+    to stored totals, that can safely be done twice.
     """
 
-    output_mode = "update"
+    def __init__(self, folder: Location, zones: DataFrame) -> None:
+        super().__init__(folder)
+        self.zones = zones
+        self.summary = Table(folder / "summary", BY_MONTH)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        months = self.trips.add(batch, batch_id)
+        self.summary.replace_partitions(
+            with_zone(self.trips.read(months), self.zones, "pickup")
+            .groupBy(MONTH, hour_start(PICKUP).alias("hour_start"), "zone", "borough")
+            .agg(*trip_totals())
+        )
+
+    def read(self) -> DataFrame:
+        return self.summary.read().drop(MONTH)
+
+
+class ReversalAlerts(StreamJob):
+    """Appends one alert for a charge in the batch that brings the second of it and its reversal."""
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.alerts = self.table("alerts")
+        self.sides = SeenKeys(folder / "sides", schema_of(*RIDE).add("amount", "double").add("is_reversal", "boolean"))
+        self.alerts = Table(folder / "alerts", BY_BATCH)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return (
-            charges_and_reversals(raw)
-            .groupBy(*CHARGE_KEY)
-            .agg(F.expr("bool_or(is_reversal) AND bool_or(NOT is_reversal) AS complete"))
-            .where("complete")
-            .drop("complete")
-        )
+        return charges_and_reversals(raw).select(*self.sides.key.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append_new(batch, CHARGE_KEY)
+        months = self.sides.add(batch, batch_id)
+        completed = (
+            self.sides.read(months)
+            .groupBy(*CHARGE_KEY)
+            .agg(F.count("*").alias("sides"), F.max(BATCH).alias(BATCH))
+            .where(f"sides = 2 AND {BATCH} = {batch_id}")
+        )
+        append_batch(self.alerts, completed.select(*CHARGE_KEY), batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read(schema_of(*CHARGE_KEY[:-1]).add("amount", "double"))
+        return self.alerts.read(self.sides.key).select(*CHARGE_KEY)

@@ -2,44 +2,48 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
 from flagfall.functions.wallclock import month_start, time_slot
 from flagfall.operators.intervals import merge_intervals
 from flagfall.operators.joins import is_among, stack
 from flagfall.sources.files import Location
-from flagfall.streaming.job import BATCH, StreamJob
+from flagfall.sources.table import Table
+from flagfall.streaming.job import BATCH, BY_MONTH, MONTH, StreamJob, with_batch
 from flagfall.trips import PICKUP, valid_rows
 
-_SPELL = "pulocationid BIGINT, spell_start TIMESTAMP_NTZ, spell_end TIMESTAMP_NTZ, row_count BIGINT, total_amount_sum DOUBLE"
+_STORED = (
+    "pulocationid BIGINT, spell_start TIMESTAMP_NTZ, spell_end TIMESTAMP_NTZ, row_count BIGINT,"
+    f" total_amount_sum DOUBLE, {BATCH} BIGINT, {MONTH} DATE"
+)
 
 
 class BusySpells(StreamJob):
     """Keeps a table of spells, in which no pickup comes more than the gap after the one before.
 
-    Spark's session windows need a watermark and sort all of a location's rows in one task. Here a
-    batch is first reduced to one piece per location and time slot as long as the gap, since pickups
-    in one slot always share a spell. The pieces are then merged with the stored spells around them,
-    so a late trip can bridge two spells.
+    Spark's session windows sort all of a location's rows in one task. Here a batch is first reduced
+    to one piece per location and time slot as long as the gap, since pickups in one slot always
+    share a spell. The pieces are then merged with the stored spells around them, so a late trip can
+    bridge two spells. A spell is stored under the month in which it starts.
     """
 
     def __init__(self, folder: Location, max_gap_seconds: int = 15 * 60) -> None:
         super().__init__(folder)
         self.max_gap_seconds = max_gap_seconds
-        self.spells = self.table("spells", {"month": "date"})
+        self.spells = Table(folder / "spells", BY_MONTH)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return valid_rows(raw).select("pulocationid", PICKUP, "total_amount")
+        return valid_rows(raw).select("pulocationid", PICKUP, "total_amount", month_start(PICKUP).alias(MONTH))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.spells.finish_rewrites()
-        stored = self.spells.read(f"{_SPELL}, {BATCH} BIGINT, month DATE")
-        # Rewritten spells carry the id of their batch, which shows whether this one is already in.
-        if not stored.where(f"{BATCH} = {batch_id}").isEmpty():
-            return
-        months = self._months_to_rewrite(stored, batch)
+        self.spells.finish_rewrite()
+        stored = self.spells.read(_STORED)
+        months = self._months_to_rewrite(stored, batch, batch_id)
         pieces = batch.groupBy("pulocationid", time_slot(PICKUP, self.max_gap_seconds).alias("slot")).agg(
             F.min(PICKUP).alias("spell_start"),
             F.max(PICKUP).alias("spell_end"),
@@ -47,27 +51,31 @@ class BusySpells(StreamJob):
             amount_sum("total_amount").alias("total_amount_sum"),
         )
         merged = merge_intervals(
-            stack([stored.where(is_among("month", months)), pieces]),
+            stack([stored.where(is_among(MONTH, months)), pieces]),
             ["pulocationid"],
             "spell_start",
             "spell_end",
             self.max_gap_seconds,
             [F.sum("row_count").alias("row_count"), amount_sum("total_amount_sum").alias("total_amount_sum")],
-        )
-        self.spells.rewrite_partitions(
-            merged.withColumns({BATCH: F.lit(batch_id).cast("long"), "month": month_start("spell_start")}), months
-        )
+        ).withColumn(MONTH, month_start("spell_start"))
+        self.spells.rewrite_partitions(with_batch(merged, batch_id), months)
 
     def read(self) -> DataFrame:
-        return self.spells.read(_SPELL).drop("month")
+        return self.spells.read(_STORED).drop(BATCH, MONTH)
 
-    def _months_to_rewrite(self, stored: DataFrame, batch: DataFrame) -> list:
-        """The months of the new pickups, and those in which a spell begins that comes close to one."""
+    def _months_to_rewrite(self, stored: DataFrame, batch: DataFrame, batch_id: int) -> set[date]:
+        """The months of the new pickups and of the spells that may reach them; none if the batch is already in."""
         gap = f"INTERVAL {self.max_gap_seconds} SECONDS"
-        arrived = batch.select(month_start(PICKUP).alias("near")).distinct()
-        reach = (
-            stored.groupBy("month")
-            .agg(month_start(f"min(spell_start) - {gap}").alias("first"), month_start(f"max(spell_end) + {gap}").alias("last"))
-            .selectExpr("month", "explode(sequence(first, last, INTERVAL 1 MONTH)) AS near")
+        reach = stored.groupBy(F.col(MONTH).alias("month")).agg(
+            month_start(f"min(spell_start) - {gap}").alias("first_reached"),
+            month_start(f"max(spell_end) + {gap}").alias("last_reached"),
+            F.max(BATCH).alias("batch_id"),
         )
-        return self.spells.partitions_of(reach.join(arrived, "near", "right").selectExpr("explode(array(near, nvl(month, near))) AS month"))
+        partitions, arrived = together(self.spark, reach.collect, lambda: self.spells.partitions_of(batch))
+        if any(partition.batch_id == batch_id for partition in partitions):
+            return set()
+        return set(arrived) | {
+            partition.month
+            for partition in partitions
+            if any(partition.first_reached <= month <= partition.last_reached for month in arrived)
+        }

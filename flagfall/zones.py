@@ -13,6 +13,10 @@ LOOKUP_FILE = "taxi_zone_lookup.csv"
 
 ZONE_NAMES = ("borough", "zone", "service_zone")
 ZONE_COLUMNS = ("locationid", *ZONE_NAMES)
+ZONE_SCHEMA = "locationid BIGINT, borough STRING, zone STRING, service_zone STRING"
+
+# Raw editions of the lookup: each line of the CSV file, with the date on which the edition takes effect.
+LINE_SCHEMA = "edition_date DATE, line_no BIGINT, line_text STRING"
 
 # The two ends of a trip and the trip column that holds each one's location id.
 TRIP_ENDS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
@@ -51,7 +55,7 @@ def with_numeric_id(fields: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split raw editions of the lookup (``edition_date``, ``line_no``, ``line_text``) into fields.
+    """Split raw editions of the lookup (see `LINE_SCHEMA`) into fields.
 
     Headers and blank lines are left out. Faulty lines stay, with their ``field_count``.
     """
