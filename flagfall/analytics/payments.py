@@ -41,7 +41,7 @@ def tip_rate_distribution(trips: DataFrame, zones: DataFrame) -> DataFrame:
     short of 20%. So the nearest edge is found first, and the trip is compared with it exactly.
     """
     nearest_edge = f"least(rint(100 * tip_amount / fare_amount / {TIP_BAND_PCT}) * {TIP_BAND_PCT}, {TOP_TIP_BAND_PCT})"
-    below_edge = exceeds_sql({"fare_amount": "edge"}, {"tip_amount": 100})
+    below_edge = exceeds_sql("edge * {fare_amount}", "100 * {tip_amount}", ["fare_amount", "tip_amount"])
     by_location = (
         card_fares(trips)
         .where(is_finite("fare_amount") & is_finite("tip_amount"))

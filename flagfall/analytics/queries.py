@@ -41,7 +41,7 @@ def payment_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_rate_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of card tip rates in each dropoff borough."""
-    trips = clean_card_trips(extract.trips(spark, data_dir))
+    trips = clean_card_trips(extract.valid_trips(spark, data_dir))
     return payments.tip_rate_distribution(trips, extract.zones(spark, data_dir))
 
 

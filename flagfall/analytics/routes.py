@@ -80,8 +80,9 @@ def route_price_outliers(trips: DataFrame, spreads: int = 3, min_trips: int = 8)
     """
     places = {"q1_amount": "(group_size + 3) DIV 4", "q3_amount": "(3 * group_size + 3) DIV 4"}
     quartiles = materialize(values_at(trips, ROUTE, "total_amount", places).where(f"group_size >= {min_trips}"))
+    limit = f"{{q3_amount}} + {spreads} * ({{q3_amount}} - {{q1_amount}})"
     return (
         trips.join(quartiles, list(ROUTE))
-        .where(exceeds_sql({"total_amount": 1}, {"q3_amount": 1 + spreads, "q1_amount": -spreads}))
+        .where(exceeds_sql("{total_amount}", limit, ["total_amount", *places]))
         .selectExpr(*TRIP_KEY, "group_size AS route_trips", *places)
     )

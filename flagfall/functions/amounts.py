@@ -8,7 +8,7 @@ exactly, and a remainder, which is zero for any ordinary amount.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def amount_sum(amount: str, times: str = "1", over: WindowSpec | None = None) ->
     Like ``sum`` it skips nulls, is null without values and spreads NaN. It can be applied again to
     its own subtotals. Each amount counts ``times`` times, and ``over`` makes it a window function.
     """
-    cents, remainder = (f"sum({part(amount)} * {times})" for part in (_cents, _remainder))
+    cents, remainder = (f"sum({part(amount)} * ({times}))" for part in (_cents, _remainder))
     if over is None:
         return F.expr(f"{cents} / 100 + {remainder}")
     return F.expr(cents).over(over) / 100 + F.expr(remainder).over(over)
@@ -56,21 +56,18 @@ def rounded_ratio(ratio: str) -> Column:
     return F.expr(f"round(round({ratio}, 10), 2)")
 
 
-def exceeds_sql(left: Mapping[str, int | str], right: Mapping[str, int | str]) -> str:
-    """SQL for "the left sum is greater than the right sum", reading values as printed decimals.
+def exceeds_sql(left: str, right: str, columns: Sequence[str]) -> str:
+    """SQL for ``left > right``, reading the named columns as the decimals that they print as.
 
-    Each side maps a value to its weight, a whole number below 10,000. Doubles decide clear cases, and
-    only rows within rounding error of the border pay for decimals. NaN is above every number.
+    Each side is a formula of sums and small whole multiples, with those columns in braces, such as
+    ``3 * {fare} - {tip}``. Only rows close to the border pay for decimals. Doubles decide the rest,
+    and values of a billion or more. NaN is above every number.
     """
 
-    def weighted(side: Mapping[str, int | str], term: str) -> str:
-        return "(" + " + ".join(term.format(value=v, weight=w) for v, w in side.items()) + ")"
+    def sides(template: str) -> list[str]:
+        values = {name: template.format(name) for name in columns}
+        return [f"({side.format(**values)})" for side in (left, right)]
 
-    rough = "CAST({value} AS DOUBLE) * ({weight})"
-    exact = "try_cast({value} AS DECIMAL(27, 18)) * try_cast({weight} AS DECIMAL(4, 0))"
-    size = f"({weighted(left, f'abs({rough})')} + {weighted(right, f'abs({rough})')})"
-    near_border = f"abs({weighted(left, rough)} - {weighted(right, rough)}) < 1e-13 * {size}"
-    return (
-        f"coalesce(if({near_border}, {weighted(left, exact)} > {weighted(right, exact)}, NULL),"
-        f" {weighted(left, rough)} > {weighted(right, rough)})"
-    )
+    rough, exact = sides("CAST({} AS DOUBLE)"), sides("try_cast({} AS DECIMAL(27, 18))")
+    near_border = f"abs({' - '.join(rough)}) < 1e-3"
+    return f"coalesce(if({near_border}, {' > '.join(exact)}, NULL), {' > '.join(rough)})"

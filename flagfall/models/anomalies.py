@@ -50,7 +50,7 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
         of_aspect = surprises.where(f"aspect = {number}").selectExpr(
             f"setting AS {aspect}_setting", f"bin AS {aspect}_bin", f"bits AS {aspect}"
         )
-        binned = binned.join(of_aspect, [f"{aspect}_setting", f"{aspect}_bin"])
+        binned = binned.join(of_aspect, [f"{aspect}_setting", f"{aspect}_bin"], "left")
     reasons = " ".join(f"WHEN {aspect} THEN '{aspect}'" for aspect in ASPECTS)
     return binned.selectExpr(
         *trips.columns,
@@ -75,5 +75,6 @@ def _surprises(binned: DataFrame) -> DataFrame:
         counts.join(city_wide, ["aspect", "bin"])
         # A trip doesn't count as evidence that it is itself normal.
         .withColumn("others", F.expr(f"count - 1 + {_PRIOR_TRIPS} * city_share"))
-        .selectExpr("aspect", "setting", "bin", "log2(max(others) OVER (PARTITION BY aspect, setting) / others) AS bits")
+        .withColumn("most_common", F.expr("max(others) OVER (PARTITION BY aspect, setting)"))
+        .selectExpr("aspect", "setting", "bin", "log2(most_common / others) AS bits")
     )

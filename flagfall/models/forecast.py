@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.sources.workspace import materialize
 from flagfall.trips import pickup_date
 
-# How many trips' worth of weight a location's overall share has against its share on one kind of day.
-_PRIOR_TRIPS = 30
+# A location's share on a kind of day starts from its share on a wider kind, which has the weight of
+# this many trips. Weekends differ from working days far more than Mondays do from Tuesdays.
+_PRIOR_TRIPS = {"is_weekend": 30, "weekday": 1000}
+
+_GROWTH_LAG_DAYS = 28
+_MAX_DAILY_GROWTH = 0.005
 
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
@@ -22,38 +26,23 @@ def daily_pickups(trips: DataFrame) -> DataFrame:
 def forecast_pickups(daily: DataFrame, start: date, days: int = 7, weeks: int = 8) -> DataFrame:
     """``forecast_trips`` for some days from ``start``, for every location with pickups before then.
 
-    One location's past counts are mostly noise, so the forecast is the city's usual count for the
-    weekday times the location's share of the city, both over the last ``weeks``. The city's count is
-    a median, which ignores storms and holidays. Shares differ between working days and weekends as
-    far as there are trips to show it. The result is the median of a Poisson count with that mean,
-    the guess with the least absolute error.
+    One location's past counts are mostly noise, so the expected count is the city's count for the
+    day times the location's share of the city, both learnt from the last ``weeks``. The forecast is
+    the median of a Poisson count with that mean, which is the guess with the least absolute error.
     """
-    history = daily.where(F.col("trip_date") < start).selectExpr(
-        "pulocationid", "trip_date", f"if(trip_date >= DATE'{start}' - {7 * weeks}, trips, 0) AS trips"
-    )
-    usual_days = (
-        history.groupBy("trip_date")
-        .agg(F.sum("trips").alias("trips"))
-        .where("trips > 0")
-        .groupBy(F.weekday("trip_date").alias("weekday"))
-        .agg(F.median("trips").alias("city_usual"), F.sum("trips").alias("trips"))
-        .selectExpr(
-            "weekday",
-            "city_usual",
-            "sum(trips) OVER () AS city_trips",
-            "sum(trips) OVER (PARTITION BY weekday >= 5) AS city_trips_alike",
-        )
+    history = (
+        daily.withColumns({"day": F.datediff("trip_date", F.lit(start)), "weekday": F.weekday("trip_date")})
+        .where("day < 0")
+        .withColumn("trips", F.expr(f"if(day >= {-7 * weeks}, trips, 0)"))
     )
-    share = f"(trips_alike + {_PRIOR_TRIPS}) * trips / (city_trips_alike / 1D * trips + {_PRIOR_TRIPS} * city_trips)"
     return (
-        history.groupBy("pulocationid")
-        .agg(F.expr("sum(trips) / 1D AS trips"), F.expr("sum(if(weekday(trip_date) >= 5, trips, 0)) AS weekend_trips"))
-        .selectExpr("*", f"explode(sequence(DATE'{start}', DATE'{start}' + {days - 1})) AS trip_date")
-        .withColumn("weekday", F.weekday("trip_date"))
-        .join(usual_days, "weekday", "left")
-        .withColumn("trips_alike", F.expr("if(weekday >= 5, weekend_trips, trips - weekend_trips)"))
-        .withColumn("mean", F.expr(f"city_usual * {share}"))
-        .selectExpr("pulocationid", "trip_date", "if(mean > ln(2), floor(mean + 1 / 3 - 0.02 / mean), 0D) AS forecast_trips")
+        _location_shares(history)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("trip_date", F.date_add(F.lit(start), "day"))
+        .where("weekday = weekday(trip_date)")
+        .join(_city_levels(history), "weekday", "left")
+        .withColumn("mean", F.expr("share * level * exp(growth * day)"))
+        .select("pulocationid", "trip_date", _poisson_median("mean").alias("forecast_trips"))
     )
 
 
@@ -68,3 +57,43 @@ def backtest(trips: DataFrame, start: date) -> DataFrame:
         .fillna(0, ["actual_trips", "last_week_trips"])
         .select(*day, "actual_trips", "last_week_trips", "forecast_trips")
     )
+
+
+def _city_levels(history: DataFrame) -> DataFrame:
+    """The city's daily ``growth`` rate, and its ``level`` of trips for each weekday as of day 0.
+
+    Both are medians over a few weeks of daily totals, so storms and holidays don't move them.
+    """
+    weeks_earlier = Window.orderBy("day").rangeBetween(-_GROWTH_LAG_DAYS, -_GROWTH_LAG_DAYS)
+    growth = f"nvl(median(ln(trips / earlier_trips)) OVER () / {_GROWTH_LAG_DAYS}, 0)"
+    return (
+        history.where("trips > 0")
+        .groupBy("day", "weekday")
+        .agg(F.sum("trips").alias("trips"))
+        .withColumn("earlier_trips", F.first("trips").over(weeks_earlier))
+        .withColumn("growth", F.expr(f"greatest(least({growth}, {_MAX_DAILY_GROWTH}), {-_MAX_DAILY_GROWTH})"))
+        .groupBy("weekday", "growth")
+        .agg(F.expr("median(trips / exp(growth * day)) AS level"))
+    )
+
+
+def _location_shares(history: DataFrame) -> DataFrame:
+    """Each location's ``share`` of the city's trips on each of the seven weekdays."""
+    week = F.array(*(F.expr(f"sum(if(weekday = {weekday}, trips, 0))") for weekday in range(7)))
+    shares = (
+        history.groupBy("pulocationid")
+        .agg(week.alias("week"), F.sum("trips").alias("trips"))
+        .withColumn("share", F.expr("try_divide(trips, sum(trips) OVER ())"))
+        .selectExpr("pulocationid", "share", "posexplode(week) AS (weekday, trips)")
+        .withColumn("is_weekend", F.expr("weekday >= 5"))
+    )
+    for kind_of_day, prior in _PRIOR_TRIPS.items():
+        observed = F.sum("trips").over(Window.partitionBy(kind_of_day, "pulocationid"))
+        expected = F.col("share") * F.sum("trips").over(Window.partitionBy(kind_of_day))
+        shares = shares.withColumn("share", F.col("share") * (observed + prior) / (expected + prior))
+    return shares
+
+
+def _poisson_median(mean: str) -> Column:
+    """The usual closed-form approximation. A null mean gives 0."""
+    return F.expr(f"CAST(if({mean} > ln(2), floor({mean} + 1 / 3 - 0.02 / {mean}), 0) AS DOUBLE)")

@@ -40,7 +40,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str, score_from: date = S
 
 def tip_likelihood_model(spark: SparkSession, data_dir: str, score_from: date = SCORE_FROM) -> DataFrame:
     """Whether each later card fare was tipped, and how likely that was."""
-    history, later = _split(card_fares(extract.valid_trips(spark, data_dir)).where("tip_amount IS NOT NULL"), score_from)
+    fares = card_fares(extract.valid_trips(spark, data_dir)).where("tip_amount IS NOT NULL")
+    history, later = _split(fares, score_from)
     return trip_models.predict_tipping(history, later, extract.zones(spark, data_dir)).selectExpr(
         PICKUP, DROPOFF, *ROUTE, "trip_distance", "fare_amount", "tip_amount > 0 AS tipped", "tip_probability"
     )

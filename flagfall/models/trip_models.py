@@ -67,7 +67,8 @@ def predict_duration(history: DataFrame, trips: DataFrame, zones: DataFrame) ->
 
 def predict_tipping(history: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``tip_probability``, from the duration, time of day, rate and boroughs. No amount is used."""
-    scored = predict_chance(with_both_zones(history, zones), with_both_zones(trips, zones), TIP_FEATURES, "tip_amount > 0")
+    known = with_both_zones(history.where("tip_amount IS NOT NULL"), zones)
+    scored = predict_chance(known, with_both_zones(trips, zones), TIP_FEATURES, "tip_amount > 0")
     return scored.select(*trips.columns, F.col("chance").alias("tip_probability"))
 
 

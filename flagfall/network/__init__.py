@@ -1,5 +1,5 @@
 """The city as a graph whose nodes are locations and whose edges are routes.
 
-Trips are read once and reduced to a stored table of routes. The iterations are joins and groupings
-on that table, and only a few numbers that decide whether to go on leave the cluster.
+Trips are read once and reduced to a stored table of routes. The iterations work on that table,
+and only a few numbers that decide whether to go on leave the cluster.
 """

@@ -17,10 +17,11 @@ def route_legs(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFr
     durations = trips.where("pulocationid != dolocationid").select(
         *ROUTE, F.ceil(seconds_between(PICKUP, DROPOFF)).cast("long").alias("duration")
     )
-    legs = values_at(durations, ROUTE, "duration", {"seconds": "(group_size + 1) DIV 2"})
+    medians = values_at(durations, ROUTE, "duration", {"seconds": "(group_size + 1) DIV 2"})
+    legs = medians.where(f"group_size >= {min_trips}")
     for end, column in TRIP_ENDS.items():
         legs = legs.join(zones_for(zones, end), column, "semi")
-    return legs.where(f"group_size >= {min_trips}").selectExpr("pulocationid AS from_id", "dolocationid AS to_id", "seconds")
+    return legs.selectExpr("pulocationid AS from_id", "dolocationid AS to_id", "seconds")
 
 
 def fastest_paths(legs: DataFrame) -> DataFrame:
@@ -33,10 +34,12 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     # Time and leg count share one number, so that a plain minimum compares them in that order.
     base = 2 * legs.count() + 2
     best = legs.selectExpr("from_id", "to_id", f"seconds * {base} + 1 AS cost")
-    covered = 1
+    tasks, covered = legs.sparkSession.sparkContext.defaultParallelism, 1
     while not (longest := best.where(f"cost % {base} = {covered}")).isEmpty():
+        # The join multiplies rows by up to the number of zones, so even a small input is spread out.
         extended = (
-            longest.selectExpr("from_id", "to_id AS via", "cost AS head")
+            longest.repartition(tasks, "from_id")
+            .selectExpr("from_id", "to_id AS via", "cost AS head")
             .join(best.selectExpr("from_id AS via", "to_id", "cost AS tail"), "via")
             .where("from_id != to_id")
             .selectExpr("from_id", "to_id", "head + tail AS cost")

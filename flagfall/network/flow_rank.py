@@ -1,66 +1,76 @@
-"""PageRank of locations: where a cab that follows the trip flows would spend its stops."""
+"""PageRank of locations: where a cab that follows the trip flows would spend its stops.
+
+Every jump starts the walk afresh at a random location. So a location's rank is in proportion to its
+expected visits by cabs that start one from each location and stop at their first jump.
+
+Moving those cabs one trip per shuffle would take over a hundred shuffles. Instead the locations are
+split into blocks of bounded size. A pass settles all moves within each block at once, by solving a
+small linear system, and shuffles only the cabs that cross into another block.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.sources.workspace import materialize
+from flagfall.trips import ROUTE
 
+# A block's matrix takes about 8 MB.
+BLOCK_SIZE = 1000
 
-def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-9, steps_per_check: int = 8) -> DataFrame:
+
+def flow_rank(
+    trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each location's trips out and in, and its long-run share of the stops of a random walk.
 
     With chance ``follow`` the walk takes one of its location's outgoing trips. Otherwise, and always
-    at a dead end, it jumps to any location. The walk goes on until the shares move by less than
-    ``tolerance`` in total between two checks.
+    at a dead end, it jumps to any location. At most a ``tolerance`` of all stops goes uncounted.
     """
     if not 0 <= follow < 1:
         raise ValueError("The walk only settles if follow is at least 0 and below 1")
-    routes = materialize(trips.groupBy(F.col("pulocationid").alias("locationid"), "dolocationid").count())
-    locations = materialize(
-        routes.selectExpr("stack(2, locationid, count, 0L, dolocationid, 0L, count) AS (locationid, out, in)")
+    routes = materialize(trips.groupBy(*ROUTE).count().toDF("locationid", "target", "trips"))
+    locations = (
+        routes.selectExpr("stack(2, locationid, trips, 0L, target, 0L, trips) AS (locationid, leaving, entering)")
         .groupBy("locationid")
-        .agg(F.sum("out").alias("trips_out"), F.sum("in").alias("trips_in"))
+        .agg(F.sum("leaving").alias("trips_out"), F.sum("entering").alias("trips_in"))
+    )
+    moves = routes.join(locations, "locationid").selectExpr(
+        "locationid", "target", f"{follow}D * trips / trips_out AS chance"
     )
-    size = max(locations.count(), 1)
-    moves = materialize(_moves(routes, locations, follow, size))
+    blocks = locations.count() // block_size + 1
+    block, target_block = (F.pmod(F.xxhash64(name), F.lit(blocks)) for name in ("locationid", "target"))
 
-    shares = locations.selectExpr("locationid", f"1D / {size} AS share")
+    cabs = locations.selectExpr("locationid", "0D AS visits", "1D AS arriving")
     while True:
-        before = shares
-        for _ in range(steps_per_check):
-            shares = (
-                shares.join(moves, F.expr("locationid <=> origin"))
-                .groupBy(F.col("target").alias("locationid"))
-                .agg(F.expr("sum(share * chance) AS share"))
-            )
-        shares = materialize(shares)
-        moved, at_locations = (
-            shares.selectExpr("locationid", "share", "share AS gain")
-            .union(before.selectExpr("locationid", "0D", "-share"))
+        settled = materialize(_settle(cabs, moves.where(block == target_block), block))
+        crossing = settled.join(moves.where(block != target_block), "locationid")
+        cabs = (
+            settled.selectExpr("locationid", "visits + new_visits AS visits", "0D AS arriving")
+            .union(crossing.selectExpr("target", "0D", "new_visits * chance"))
             .groupBy("locationid")
-            .agg(F.expr("abs(sum(gain)) AS moved"), F.expr("sum(share) AS share"))
-            .selectExpr("nvl(sum(moved), 0)", "sum(share) FILTER (WHERE locationid IS NOT NULL)")
-            .first()
+            .agg(F.sum("visits").alias("visits"), F.sum("arriving").alias("arriving"))
         )
-        if moved < tolerance:
-            ranks = shares.select("locationid", (F.col("share") / F.lit(at_locations)).alias("flow_rank"))
+        counted, under_way = cabs.selectExpr("nvl(sum(visits), 1)", "nvl(sum(arriving), 0)").first()
+        if under_way / (1 - follow) <= tolerance * counted:
+            ranks = cabs.select("locationid", (F.col("visits") / counted).alias("flow_rank"))
             return locations.join(ranks, "locationid")
 
 
-def _moves(routes: DataFrame, locations: DataFrame, follow: float, size: int) -> DataFrame:
-    """The chance of each move from an ``origin`` to a ``target``.
+def _settle(cabs: DataFrame, moves_within: DataFrame, block: Column) -> DataFrame:
+    """Add the ``new_visits`` that the arriving cabs make before they stop or leave their block."""
 
-    Jumps pass through one extra state, the null location. That takes two moves per location instead
-    of one per pair, and leaves the proportions between the real locations as they are. The walk may
-    linger in that state, or it could swing to and fro in a graph of mostly dead ends.
-    """
-    linger = 0.25
-    along_trips = routes.join(locations, "locationid").selectExpr(
-        "locationid AS origin", "dolocationid AS target", f"{follow}D * count / trips_out AS chance"
-    )
-    jumps = locations.selectExpr(
-        f"stack(2, locationid, NULL, if(trips_out > 0, 1 - {follow}D, 1), NULL, locationid, (1 - {linger}D) / {size})"
+    def solve(places: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(places["locationid"])
+        system = np.identity(len(index))
+        system[index.get_indexer(moves["target"]), index.get_indexer(moves["locationid"])] -= moves["chance"].to_numpy()
+        return places[["locationid", "visits"]].assign(new_visits=np.linalg.solve(system, places["arriving"]))
+
+    return (
+        cabs.groupBy(block)
+        .cogroup(moves_within.groupBy(block))
+        .applyInPandas(solve, "locationid BIGINT, visits DOUBLE, new_visits DOUBLE")
     )
-    return along_trips.union(jumps).union(locations.limit(1).selectExpr("NULL", "NULL", f"{linger}D"))

@@ -26,10 +26,12 @@ class RuleSet:
         if not self.violations or not all(code.isidentifier() for code in self.violations):
             raise ValueError("A rule set needs rules whose codes are letters, digits and underscores")
 
-    def __add__(self, other: RuleSet) -> RuleSet:
-        return RuleSet({**self.violations, **other.violations})
+    def plus(self, violations: Mapping[str, str]) -> RuleSet:
+        """These rules followed by further ones. A code that is already here gets the new condition."""
+        return RuleSet({**self.violations, **violations})
 
     def without(self, *codes: str) -> RuleSet:
+        """These rules but for some."""
         return RuleSet({code: violation for code, violation in self.violations.items() if code not in codes})
 
     @property

@@ -87,13 +87,12 @@ def run_all(
 
 
 def control_totals(lake: Lake) -> DataFrame:
-    """The row count and control total of each table of a full run, for comparing lakes or runs."""
-    tables = together(lake.spark, *(lake.table(name).read for name in CONTROL_COLUMNS))
-    return stack(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            amount_sum(f"CAST({column or 'NULL'} AS DOUBLE)").alias("control_total"),
-        )
-        for rows, (name, column) in zip(tables, CONTROL_COLUMNS.items())
-    )
+    """The row count and control total of each table that a full run has written, for comparing lakes or runs."""
+
+    def totals(name: str, column: str | None) -> DataFrame:
+        control_total = amount_sum(f"CAST({column or 'NULL'} AS DOUBLE)").alias("control_total")
+        rows = lake.table(name).read()
+        return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), control_total)
+
+    written = {name: column for name, column in CONTROL_COLUMNS.items() if lake.table(name).exists()}
+    return stack(together(lake.spark, *(partial(totals, name, column) for name, column in written.items())))

@@ -97,7 +97,7 @@ def top_expensive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_tip_by_dropoff_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the average card tip and tip rate of each dropoff borough."""
-    trips = clean_card_trips(extract.trips(spark, data_dir))
+    trips = clean_card_trips(extract.valid_trips(spark, data_dir))
     return gold.publish_report(Lake.new(spark), "avg_tip_by_dropoff_borough", trips, extract.zones(spark, data_dir))
 
 

@@ -7,17 +7,20 @@ Only lists of dates and partitions, which the calendar bounds, leave the cluster
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import together
 from flagfall.operators.joins import is_among, join_null_safe, stack
 from flagfall.operators.rules import RuleSet
-from flagfall.plans import silver
+from flagfall.plans import gold, silver
+from flagfall.plans.bronze import load_months
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
+from flagfall.sources.landing import Landing
 from flagfall.sources.workspace import materialize
 from flagfall.totals import daily_totals
 from flagfall.trips import (
@@ -27,8 +30,8 @@ from flagfall.trips import (
     SOURCE_FILE,
     clean_keys,
     month_in_name,
+    monthly_file,
     pickup_date,
-    valid_rows,
     without_repeats,
 )
 
@@ -39,6 +42,29 @@ INSERTED, UPDATED, UNCHANGED = "INSERTED", "UPDATED", "UNCHANGED"
 RESTATABLE = ("fare_amount", "tip_amount")
 
 
+def apply_resend(
+    landing: Landing, lake: Lake, months: Sequence[str], run: Run, rules: RuleSet = QUALITY_RULES
+) -> DataFrame:
+    """Reload some months into a built lake and update all that depends on them. Returns the quality audit rows.
+
+    After a stop, call it again. The daily revenue goes before silver, because until then silver
+    still shows which dates the old versions of the files had trips on.
+    """
+    files = [monthly_file(month) for month in months]
+    load_months(landing, lake, months, run)
+    bronze = lake.bronze_trips.read()
+    lake.silver_valid.finish_rewrite()
+    if lake.daily_revenue.exists():
+        refresh_daily_revenue(lake, bronze, affected_dates(lake.silver_valid.read(), bronze, files, rules), rules)
+    together(
+        lake.spark,
+        lambda: recompute_silver(lake, bronze, files, run, rules),
+        lambda: refresh_quarantine(lake, bronze, files, run, rules),
+    )
+    gold.build_gold(lake)
+    return silver.audit_stored(lake, run)
+
+
 def file_names(delivery: DataFrame) -> list[str]:
     """The names of the files in a delivery."""
     return sorted(row[0] for row in delivery.select(SOURCE_FILE).distinct().collect())
@@ -59,9 +85,9 @@ def recompute_silver(
     """
     table = lake.silver_valid
     table.finish_rewrite()
-    stored, valid = table.read(), rules.valid(bronze)
-    affected = is_among(pickup_date(), _pickup_dates(_of_files(stored, files), _of_files(valid, files)))
-    fresh = materialize(without_repeats(valid.where(affected)))
+    stored = table.read()
+    affected = is_among(pickup_date(), affected_dates(stored, bronze, files, rules))
+    fresh = materialize(without_repeats(rules.valid(bronze).where(affected)))
 
     months = {month_in_name(name) for name in files}
     before, after = (
@@ -121,19 +147,21 @@ def refresh_quarantine(
     return before.join(_rows_per_code(table.read(refreshed.schema), rules, "rows_after"), "error_type")
 
 
-def build_daily_revenue(lake: Lake, bronze: DataFrame) -> DataFrame:
+def build_daily_revenue(lake: Lake, bronze: DataFrame, rules: RuleSet = QUALITY_RULES) -> DataFrame:
     """Store the trips and revenue of every pickup date and location, a partition for each date."""
-    return lake.daily_revenue.replace(_daily_revenue(bronze))
+    return lake.daily_revenue.replace(_daily_revenue(bronze, rules))
 
 
-def refresh_daily_revenue(lake: Lake, bronze: DataFrame, dates: Collection[date]) -> DataFrame:
+def refresh_daily_revenue(
+    lake: Lake, bronze: DataFrame, dates: Collection[date], rules: RuleSet = QUALITY_RULES
+) -> DataFrame:
     """Recompute some dates of the daily revenue table from ``bronze``; see `affected_dates`.
 
     Returns the table as read back, with each group's ``previous_trip_count``. That column is not
     stored, so refreshing twice stores the same as once.
     """
     table, group = lake.daily_revenue, ["trip_date", "pulocationid"]
-    fresh = _daily_revenue(bronze.where(is_among(pickup_date(), dates)))
+    fresh = _daily_revenue(bronze.where(is_among(pickup_date(), dates)), rules)
     refreshed = is_among("trip_date", dates)
     previous = materialize(table.read(fresh.schema).where(refreshed).selectExpr(*group, "trip_count AS previous"))
     table.replace_partitions(fresh, dates)
@@ -145,15 +173,17 @@ def refresh_daily_revenue(lake: Lake, bronze: DataFrame, dates: Collection[date]
     )
 
 
-def affected_dates(old: DataFrame, new: DataFrame, files: Collection[str]) -> list[date]:
-    """The pickup dates of the valid rows in the old or the new bronze version of the named files."""
-    return _pickup_dates(*(valid_rows(_of_files(version, files)) for version in (old, new)))
+def affected_dates(
+    old: DataFrame, new: DataFrame, files: Collection[str], rules: RuleSet = QUALITY_RULES
+) -> list[date]:
+    """The pickup dates of the valid rows in the old or the new version of the named files."""
+    return _pickup_dates(*(rules.valid(_of_files(version, files)) for version in (old, new)))
 
 
-def _daily_revenue(bronze: DataFrame) -> DataFrame:
+def _daily_revenue(bronze: DataFrame, rules: RuleSet) -> DataFrame:
     """One file per date. Without a task count, Spark would leave all those small files to one task."""
     tasks = bronze.sparkSession.sparkContext.defaultParallelism
-    return daily_totals(clean_keys(bronze)).repartition(tasks, "trip_date")
+    return daily_totals(clean_keys(bronze, rules)).repartition(tasks, "trip_date")
 
 
 def _of_files(rows: DataFrame, files: Collection[str]) -> DataFrame:

@@ -1,2 +1,2 @@
 SELECT *, (row_number() OVER (ORDER BY avg_tip_rate_pct DESC NULLS LAST, borough))::INT AS position
-FROM $agg_borough_tips
+FROM $borough_tips

@@ -1,3 +1,3 @@
 SELECT 'green_taxi_trips' AS dataset, 'silver' AS layer, metric_name, error_type, metric_value,
     (row_number() OVER (ORDER BY metric_name, error_type))::INT AS position
-FROM (FROM $audit_quality_counts UNION ALL BY NAME FROM $audit_error_counts)
+FROM (FROM $row_counts UNION ALL BY NAME FROM $error_counts)

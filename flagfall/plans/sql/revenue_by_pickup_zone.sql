@@ -1,3 +1,3 @@
 SELECT *, (row_number() OVER (ORDER BY total_revenue DESC, zone, borough))::INT AS position
-FROM $agg_zone_revenue
+FROM $zone_revenue
 QUALIFY position <= 10

@@ -16,24 +16,16 @@ from flagfall.trips import PICKUP, QUALITY_RULES, SORT_KEY, SOURCE_FILE, TRIP_SC
 
 
 def file_reconciliation(raw: DataFrame) -> DataFrame:
-    """Account for every row of every file as rejected, kept or removed as a repeat.
-
-    As in silver, a trip is credited to the lowest file name that holds it. Copies are counted per
-    file before they are compared, so a trip takes one row per file however often it repeats.
-    """
+    """Account for every row of every file as rejected, kept or removed as a repeat."""
     rows_per_file = raw.groupBy(SOURCE_FILE).agg(
         F.count("*").alias("records_read"), F.count_if(~QUALITY_RULES.passes()).alias("invalid_records")
     )
-    credited = F.col(SOURCE_FILE) == F.min(SOURCE_FILE).over(Window.partitionBy(*SORT_KEY))
     repeats_per_file = (
-        possibly_repeated(valid_rows(raw), SORT_KEY)
-        .groupBy(*SORT_KEY, SOURCE_FILE)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("credited", credited)
+        _credits(valid_rows(raw))
         .groupBy(SOURCE_FILE)
         .agg(
-            F.expr("sum(if(credited, 0, copies)) AS repeats_of_other_files"),
-            F.expr("sum(if(credited, copies - 1, 0)) AS repeats_within_file"),
+            F.expr(f"sum(if(credited_file = {SOURCE_FILE}, 0, copies)) AS repeats_of_other_files"),
+            F.expr(f"sum(if(credited_file = {SOURCE_FILE}, copies - 1, 0)) AS repeats_within_file"),
         )
     )
     return (
@@ -52,6 +44,34 @@ def file_reconciliation(raw: DataFrame) -> DataFrame:
     )
 
 
+def file_overlap(valid: DataFrame) -> DataFrame:
+    """Which files repeat trips that are credited to which others, and what share of their valid rows that is.
+
+    A file whose shares add up to 1 is a copy that brings nothing new.
+    """
+    shared = (
+        _credits(valid)
+        .where(f"credited_file != {SOURCE_FILE}")
+        .groupBy(SOURCE_FILE, "credited_file")
+        .agg(F.count("*").alias("shared_trips"), F.sum("copies").alias("repeating_rows"))
+    )
+    return (
+        shared.join(valid.groupBy(SOURCE_FILE).count(), SOURCE_FILE)
+        .selectExpr(*shared.columns, "repeating_rows / count AS file_share")
+        .withColumnRenamed(SOURCE_FILE, "source_file")
+    )
+
+
+def _credits(valid: DataFrame) -> DataFrame:
+    """Each repeated trip's ``copies`` in each file, and the file that silver credits it to: the lowest name."""
+    return (
+        possibly_repeated(valid, SORT_KEY)
+        .groupBy(*SORT_KEY, SOURCE_FILE)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("credited_file", F.min(SOURCE_FILE).over(Window.partitionBy(*SORT_KEY)))
+    )
+
+
 def resend_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that new versions of files add, withdraw or hold a different number of times.
 

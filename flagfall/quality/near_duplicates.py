@@ -48,7 +48,8 @@ def near_duplicate_groups(valid: DataFrame, tolerance_seconds: int = 60) -> Data
 
 
 def _cell(x: str, y: str) -> Column:
-    return F.expr(f"struct({x} AS x, {y} AS y, {', '.join(SAME_RIDE)})")
+    """The name of the cell at the coordinates, in the plane of the row's ride."""
+    return F.expr(f"CAST(struct({x}, {y}, {', '.join(SAME_RIDE)}) AS STRING)")
 
 
 def _candidates(keys: DataFrame, tolerance: int) -> DataFrame:

@@ -10,24 +10,21 @@ from flagfall.functions.wallclock import seconds_between
 from flagfall.operators.rules import RuleSet
 from flagfall.trips import DROPOFF, PICKUP, SOURCE_FILE, TOTAL_PARTS, TRIP_KEY
 
-MAX_MILES_PER_HOUR = 80
+MAX_MPH = 80
 MAX_HOURS = 6
 TOTAL_TOLERANCE = "0.005"
 
-
-def _total_is_off(direction: int) -> str:
-    parts = {f"coalesce({part}, 0)": -direction for part in TOTAL_PARTS}
-    return exceeds_sql({"total_amount": direction, **parts}, {TOTAL_TOLERANCE: 1})
-
+_AMOUNTS = ("total_amount", *TOTAL_PARTS)
+_UNEXPLAINED = " - ".join(f"nvl({{{amount}}}, 0)" for amount in _AMOUNTS)
 
 # The conditions need the trip's duration in a column named seconds.
 WARNINGS = RuleSet(
     {
-        "TOO_FAST": exceeds_sql({"trip_distance": 3600}, {"seconds": MAX_MILES_PER_HOUR}),
+        "TOO_FAST": exceeds_sql("3600 * {trip_distance}", f"{MAX_MPH} * {{seconds}}", ["trip_distance", "seconds"]),
         "TOO_LONG": f"seconds > {MAX_HOURS * 3600}",
         "BAD_FARE": "fare_amount IS NULL OR fare_amount <= 0",
         "NEGATIVE_TIP": "tip_amount < 0",
-        "TOTAL_MISMATCH": f"{_total_is_off(1)} OR {_total_is_off(-1)}",
+        "TOTAL_MISMATCH": exceeds_sql(f"abs({_UNEXPLAINED})", TOTAL_TOLERANCE, _AMOUNTS),
     }
 )
 

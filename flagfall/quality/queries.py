@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import stack
-from flagfall.quality import deliveries, lookup, near_duplicates, plausibility, profile, rejects, repeats
+from flagfall.quality import deliveries, lookup, near_duplicates, plausibility, profile, rejects, repeats, revenue
 from flagfall.sources import extract
 
 
@@ -15,6 +15,22 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.file_reconciliation(extract.trips(spark, data_dir))
 
 
+def file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files repeat the trips of which others."""
+    return deliveries.file_overlap(extract.valid_trips(spark, data_dir))
+
+
+def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's delivered totals, less rejects, repeats and reversed charges."""
+    return revenue.revenue_waterfall(extract.trips(spark, data_dir))
+
+
+def resend_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each zone's revenue and rank would change if the resends were accepted."""
+    old, new = extract.trips(spark, data_dir), extract.resends(spark, data_dir)
+    return revenue.resend_impact(old, new, extract.zones(spark, data_dir))
+
+
 def resend_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the resent files add or withdraw."""
     return deliveries.resend_diff(extract.trips(spark, data_dir), extract.resends(spark, data_dir))
@@ -49,6 +65,11 @@ def vendor_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.vendor_daily_quality(extract.trips(spark, data_dir))
 
 
+def error_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's rejects by the set of rules that they fail."""
+    return rejects.error_combinations(extract.trips(spark, data_dir))
+
+
 def reject_rate_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error code's rate against its history."""
     return rejects.reject_rate_alarms(extract.trips(spark, data_dir), extract.quality_log(spark, data_dir))

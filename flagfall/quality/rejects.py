@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.amounts import amount_sum
 from flagfall.functions.wallclock import seconds_between, time_slot
 from flagfall.operators.rules import ERROR_TYPE, RuleSet
 from flagfall.plans.audit import PER_ERROR, TOTAL
@@ -30,6 +31,20 @@ def vendor_daily_quality(raw: DataFrame, rules: RuleSet = QUALITY_RULES) -> Data
     )
 
 
+def error_combinations(raw: DataFrame, rules: RuleSet = QUALITY_RULES) -> DataFrame:
+    """Each vendor's rejects by their exact set of codes, with the revenue that they hold back.
+
+    Counts per code hide that one meter fault can raise several codes, and that repairing one column
+    releases only the rows with no other fault.
+    """
+    return (
+        raw.where(~rules.passes())
+        .groupBy("vendorid", rules.error_text().alias("errors"))
+        .agg(F.count("*").alias("row_count"), amount_sum("greatest(total_amount, 0)").alias("held_revenue"))
+        .withColumn("vendor_share", F.expr("row_count / sum(row_count) OVER (PARTITION BY vendorid)"))
+    )
+
+
 def reject_rate_alarms(
     raw: DataFrame, quality_audit: DataFrame, deviations: float = 3, rules: RuleSet = QUALITY_RULES
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.content import business_columns, quoted
 from flagfall.operators.dedup import possibly_repeated
+from flagfall.operators.rules import RuleSet
 from flagfall.trips import DROPOFF, PICKUP, QUALITY_RULES, ROUTE, SOURCE_FILE, TRIP_KEY
 
 # What a reversal has in common with the charge that it cancels.
@@ -35,10 +36,10 @@ def duplicate_keys(valid: DataFrame) -> DataFrame:
     )
 
 
-def charges_and_reversals(raw: DataFrame) -> DataFrame:
+def charges_and_reversals(raw: DataFrame, rules: RuleSet = QUALITY_RULES) -> DataFrame:
     """The valid rows and the negative totals that could cancel one, with the `CHARGE_KEY` columns."""
     reversal = F.expr(" AND ".join(["total_amount < 0", *(f"{c} IS NOT NULL" for c in (PICKUP, DROPOFF, *ROUTE))]))
-    return raw.where(QUALITY_RULES.passes() | reversal).selectExpr(
+    return raw.where(rules.passes() | reversal).selectExpr(
         *RIDE, "abs(total_amount) AS amount", "total_amount < 0 AS is_reversal", SOURCE_FILE
     )
 

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.wallclock import month_start
 from flagfall.operators.ranking import numbered
+from flagfall.operators.rules import RuleSet
 from flagfall.plans.reports import WINNER_TIE_BREAK, dearest_day_first
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.streaming.job import BY_MONTH, MONTH, StreamJob
-from flagfall.trips import PICKUP, QUALITY_RULES, TRIP_KEY, pickup_date, valid_rows
+from flagfall.trips import PICKUP, QUALITY_RULES, TRIP_KEY, pickup_date
 
 # Rows are combined before the shuffle, so the state needs few partitions however large the batches.
 STATE_PARTITIONS = 4
@@ -23,8 +24,8 @@ class RunningSummary(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES) -> None:
+        super().__init__(folder, rules)
         self.summary = Table(folder / "summary", BY_MONTH)
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -51,7 +52,7 @@ class DailyWinners(RunningSummary):
         # The lowest standing wins. The flags put NaN totals first and null values last.
         standing = ["NOT isnan(total_amount)", "-total_amount", *(f"{c} IS NULL, {c}" for c in WINNER_TIE_BREAK)]
         return (
-            valid_rows(raw)
+            self.rules.valid(raw)
             .groupBy(pickup_date().alias("trip_date"))
             .agg(F.expr(f"min(struct({', '.join(standing)}, total_amount)) AS winner"))
             .select("trip_date", *(f"winner.{name}" for name in TRIP_KEY))
@@ -68,18 +69,19 @@ class RejectRates(RunningSummary):
     def __init__(
         self,
         folder: Location,
+        rules: RuleSet = QUALITY_RULES,
         length: str = "6 hours",
         slide: str = "2 hours",
         alarm_pct: int = 20,
         alarm_rows: int = 2,
     ) -> None:
-        super().__init__(folder)
+        super().__init__(folder, rules)
         self.length, self.slide = length, slide
         self.alarm = f"invalid_rows >= {alarm_rows} AND 100 * invalid_rows > {alarm_pct} * row_count"
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return (
-            raw.select(PICKUP, "vendorid", QUALITY_RULES.passes().alias("is_valid"))
+            raw.select(PICKUP, "vendorid", self.rules.passes().alias("is_valid"))
             .groupBy(F.window(PICKUP, self.length, self.slide), "vendorid")
             .agg(F.expr("count(*) AS row_count"), F.expr("count_if(NOT is_valid) AS invalid_rows"))
             .selectExpr(

@@ -52,8 +52,7 @@ class Validation(StreamJob):
     """Appends rows that pass the rules to one table, and the others to a quarantine once per error."""
 
     def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES) -> None:
-        super().__init__(folder)
-        self.rules = rules
+        super().__init__(folder, rules)
         self.valid = Table(folder / "valid", BY_BATCH)
         self.quarantine = Table(folder / "quarantine", {ERROR_TYPE: "string"} | BY_BATCH)
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.operators.rules import RuleSet
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
+from flagfall.trips import QUALITY_RULES
 
 # Partition columns: the batch that stored a row, and the first date of the month that it is about.
 BATCH = "_batch_id"
@@ -27,8 +29,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES) -> None:
         self.folder = folder
+        self.rules = rules
         self.spark = folder.spark
 
     def transform(self, raw: DataFrame) -> DataFrame:

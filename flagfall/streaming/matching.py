@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.wallclock import hour_start
+from flagfall.operators.rules import RuleSet
 from flagfall.quality.repeats import CHARGE_KEY, RIDE, charges_and_reversals
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.streaming.job import BATCH, BY_BATCH, BY_MONTH, MONTH, StreamJob, append_batch
 from flagfall.streaming.seen import SeenKeys
 from flagfall.totals import trip_totals
-from flagfall.trips import PICKUP, TRIP_KEY, schema_of, valid_rows
+from flagfall.trips import PICKUP, QUALITY_RULES, TRIP_KEY, schema_of
 from flagfall.zones import with_zone
 
 
 class UniqueTrips(StreamJob):
     """Appends the key of each valid trip when it is first seen."""
 
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES) -> None:
+        super().__init__(folder, rules)
         self.trips = SeenKeys(folder / "trips", schema_of(*TRIP_KEY))
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return valid_rows(raw).select(*TRIP_KEY)
+        return self.rules.valid(raw).select(*TRIP_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.trips.add(batch, batch_id)
@@ -40,8 +41,8 @@ class HourlyZoneRevenue(UniqueTrips):
     to stored totals, that can safely be done twice.
     """
 
-    def __init__(self, folder: Location, zones: DataFrame) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, zones: DataFrame, rules: RuleSet = QUALITY_RULES) -> None:
+        super().__init__(folder, rules)
         self.zones = zones
         self.summary = Table(folder / "summary", BY_MONTH)
 
@@ -60,13 +61,13 @@ class HourlyZoneRevenue(UniqueTrips):
 class ReversalAlerts(StreamJob):
     """Appends one alert for a charge in the batch that brings the second of it and its reversal."""
 
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES) -> None:
+        super().__init__(folder, rules)
         self.sides = SeenKeys(folder / "sides", schema_of(*RIDE).add("amount", "double").add("is_reversal", "boolean"))
         self.alerts = Table(folder / "alerts", BY_BATCH)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return charges_and_reversals(raw).select(*self.sides.key.names)
+        return charges_and_reversals(raw, self.rules).select(*self.sides.key.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         months = self.sides.add(batch, batch_id)

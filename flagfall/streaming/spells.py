@@ -12,10 +12,11 @@ from flagfall.functions.amounts import amount_sum
 from flagfall.functions.wallclock import month_start, time_slot
 from flagfall.operators.intervals import merge_intervals
 from flagfall.operators.joins import is_among, stack
+from flagfall.operators.rules import RuleSet
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.streaming.job import BATCH, BY_MONTH, MONTH, StreamJob, with_batch
-from flagfall.trips import PICKUP, valid_rows
+from flagfall.trips import PICKUP, QUALITY_RULES
 
 _STORED = (
     "pulocationid BIGINT, spell_start TIMESTAMP_NTZ, spell_end TIMESTAMP_NTZ, row_count BIGINT,"
@@ -32,13 +33,13 @@ class BusySpells(StreamJob):
     bridge two spells. A spell is stored under the month in which it starts.
     """
 
-    def __init__(self, folder: Location, max_gap_seconds: int = 15 * 60) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES, max_gap_seconds: int = 15 * 60) -> None:
+        super().__init__(folder, rules)
         self.max_gap_seconds = max_gap_seconds
         self.spells = Table(folder / "spells", BY_MONTH)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return valid_rows(raw).select("pulocationid", PICKUP, "total_amount", month_start(PICKUP).alias(MONTH))
+        return self.rules.valid(raw).select("pulocationid", PICKUP, "total_amount", month_start(PICKUP).alias(MONTH))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.spells.finish_rewrite()

@@ -145,17 +145,17 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return deduplicate(rows, SORT_KEY, SURVIVOR_ORDER)
 
 
-def clean_keys(raw: DataFrame) -> DataFrame:
+def clean_keys(raw: DataFrame, rules: RuleSet = QUALITY_RULES) -> DataFrame:
     """The key columns of the clean trips. With no survivor to choose, no rows need sorting."""
-    return valid_rows(raw).select(*TRIP_KEY).distinct()
+    return rules.valid(raw).select(*TRIP_KEY).distinct()
 
 
-def clean_card_trips(raw: DataFrame) -> DataFrame:
+def clean_card_trips(valid: DataFrame) -> DataFrame:
     """The clean trips paid by card, with fare and tip.
 
     The payment type is part of the key, so other trips can be left out before the shuffle.
     """
-    return without_repeats(valid_rows(raw).where(f"payment_type = {CARD}").select(*TRIP_KEY, *SURVIVOR_ORDER))
+    return without_repeats(valid.where(f"payment_type = {CARD}").select(*TRIP_KEY, *SURVIVOR_ORDER))
 
 
 def card_fares(trips: DataFrame) -> DataFrame:
