@@ -15,9 +15,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from flagfall.trips import DROPOFF, PICKUP, SOURCE_FILE, TRIP_COLUMNS, monthly_file
-from tests.builders import APRIL, FEBRUARY, FILE_LAYOUT, INFINITY, JANUARY, MARCH, NAN, ZONE_LAYOUT, arrow_table, trip
+from tests.builders import (
+    APRIL,
+    FEBRUARY,
+    FILE_LAYOUT,
+    INFINITY,
+    JANUARY,
+    LOOKUP_HEADER,
+    MARCH,
+    NAN,
+    ZONE_LAYOUT,
+    arrow_table,
+    trip,
+)
 
 FILES = [monthly_file("2025-11"), JANUARY, JANUARY, FEBRUARY, FEBRUARY, MARCH, f"old_{MARCH}", "50% + é (1).parquet"]
+OLD_FILES = [monthly_file("2025-10"), monthly_file("2025-11"), "misc.parquet"]
 BIG_ID = 2**53 + 1
 LOCATIONS = [1, 1, 1, 2, 3, 4, 5, 6, 0, -7, BIG_ID]
 MOMENTS = [
@@ -43,13 +56,12 @@ ZONES = [
     (9, "West", "Unused", "inner"),
     (BIG_ID, "North", "Café", "outer"),
 ]
-HEADER = "LocationID,Borough,Zone,service_zone"
 EDITIONS = {
-    date(2026, 1, 1): [HEADER, "1,North,Harbor,outer", '2,East,"Market, ""New""",outer', "3,East,,", "+4,a, b ,c"],
-    date(2026, 1, 12): [HEADER, '"1","North","Harbor","outer"', "  ", "", '3,East,"",""', "3,East", " 4,a,b,c", "x,y"],
-    date(2026, 2, 9): [HEADER],
-    date(2026, 3, 1): [HEADER, "1,North,Harbor,outer,extra", "01,North,harbor,outer", ",,,", f"{2**63},a,b,c", HEADER],
-    date(2026, 3, 9): [HEADER, "1,North,Harbor,outer", "-7,#Far,Away\\,", "2.0,a,b,c", "   ", '3,"",c', "1,North,Harbor,outer"],
+    date(2026, 1, 1): ["1,North,Harbor,outer", '2,East,"Market, ""New""",outer', "3,East,,", "+4,a, b ,c"],
+    date(2026, 1, 12): ['"1","North","Harbor","outer"', "  ", "", '3,East,"",""', "3,East", " 4,a,b,c", "x,y"],
+    date(2026, 2, 9): [],
+    date(2026, 3, 1): ["1,North,Harbor,outer,extra", "01,North,harbor,outer", ",,,", f"{2**63},a,b,c", LOOKUP_HEADER],
+    date(2026, 3, 9): ["1,North,Harbor,outer", "-7,#Far,Away\\,", "2.0,a,b,c", "   ", '3,"",c', "1,North,Harbor,outer"],
 }
 
 
@@ -63,7 +75,8 @@ def awkward_trips(draw: random.Random, count: int, files: list[str]) -> list[dic
 
 def _new_trip(draw: random.Random) -> dict:
     delay = timedelta(minutes=15 * draw.choice([0, 1, 2, 3, 4, 16, 29]), seconds=draw.choice([0, 0, 0, 0.25, 59, 60]))
-    fare, tip = draw.choice([14.0, 14.0, 8.0, 1.005, 33.3, 0.0, -3.0]), draw.choice([2.8, 1.01, 0.7, 0.0, -0.0, -1.0, 9.0])
+    fare = draw.choice([14.0, 14.0, 8.0, 1.005, 33.3, 0.0, -3.0])
+    tip = draw.choice([2.8, 1.01, 0.7, 0.0, -0.0, -1.0, 9.0])
     row = trip(
         datetime.fromisoformat(draw.choice(MOMENTS)) + delay,
         draw.choice([900, 900, 900, 1800, 99, 0.5, 61.75, 21600, 21601, 200_000, 0, -60]),
@@ -87,9 +100,8 @@ def _new_trip(draw: random.Random) -> dict:
 
 def _echo(draw: random.Random, row: dict) -> dict:
     """A copy, restatement, reversal or resubmission of an earlier row."""
-    drift = {
-        time: row[time] and row[time] + timedelta(seconds=draw.choice([-60, -30, 45, 60, 60.25])) for time in (PICKUP, DROPOFF)
-    }
+    shifts = [timedelta(seconds=seconds) for seconds in (-60, -30, 45, 60, 60.25)]
+    drift = {time: row[time] and row[time] + draw.choice(shifts) for time in (PICKUP, DROPOFF)}
     reversal = {"total_amount": row["total_amount"] and -row["total_amount"]}
     return row | draw.choice([{}, {"tip_amount": None}, {"fare_amount": 13.0}, {"payment_type": None}, reversal, drift])
 
@@ -104,18 +116,19 @@ def write_extract(folder: Path, trip_count: int, seed: int = 0) -> str:
     ]
     archive = [
         row | {"passenger_count": draw.choice([1.0, 2.5, NAN, INFINITY, 2.0**63, -(2.0**63), -0.0, None])}
-        for row in awkward_trips(draw, trip_count // 5, [monthly_file("2025-10"), monthly_file("2025-11"), "misc.parquet"])
+        for row in awkward_trips(draw, trip_count // 5, OLD_FILES)
     ]
     layout = FILE_LAYOUT.insert(0, pa.field(SOURCE_FILE, pa.string()))
     old_types = {"passenger_count": pa.float64(), "ratecodeid": pa.float64(), "payment_type": pa.int32()}
-    old_fields = [f.with_type(old_types.get(f.name, f.type)) for f in layout if f.name not in ("vendorid", "surcharge_amount")]
+    added_later = ("vendorid", "surcharge_amount")
+    old_fields = [f.with_type(old_types.get(f.name, f.type)) for f in layout if f.name not in added_later]
     tables = {
         "trips": pa.Table.from_pylist(trips, layout),
         "trip_resends": pa.Table.from_pylist(resends, layout.append(pa.field("congestion_fee", pa.float64()))),
         "trip_archive": pa.Table.from_pylist(archive, pa.schema([*reversed(old_fields), ("ehail_fee", pa.float64())])),
         "zone_lookup": arrow_table(ZONES, ZONE_LAYOUT),
         "zone_csv_lines": arrow_table(
-            [(edition, n, line) for edition, lines in EDITIONS.items() for n, line in enumerate(lines, 1)],
+            [(day, n, line) for day, lines in EDITIONS.items() for n, line in enumerate([LOOKUP_HEADER, *lines], 1)],
             pa.schema({"edition_date": pa.date32(), "line_no": pa.int64(), "line_text": pa.string()}),
         ),
         "ingestion_log": _ingestion_log(),

@@ -10,17 +10,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
+from flagfall.plans.bronze import as_bronze_trips
+from flagfall.plans.run import Run
 from flagfall.trips import DROPOFF, PICKUP, SOURCE_FILE, TRIP_SCHEMA, monthly_file
+from flagfall.zones import LOOKUP_FILE, ZONE_NAMES
 
 JANUARY, FEBRUARY, MARCH, APRIL = (monthly_file(f"2026-0{month}") for month in (1, 2, 3, 4))
 NAN, INFINITY = float("nan"), float("inf")
+FIRST_RUN, SECOND_RUN = Run.resume("20260401T000000Z"), Run.resume("20260402T000000Z")
 
+LOOKUP_HEADER = "LocationID,Borough,Zone,service_zone"
 FILE_LAYOUT = to_arrow_schema(TRIP_SCHEMA)
-ZONE_LAYOUT = pa.schema({"locationid": pa.int64(), "borough": pa.string(), "zone": pa.string(), "service_zone": pa.string()})
+ZONE_LAYOUT = pa.schema({"locationid": pa.int64()} | dict.fromkeys(ZONE_NAMES, pa.string()))
 
 
-def trip(pickup: str | datetime | None = "2026-01-05 08:00", seconds: float = 600, file: str = JANUARY, **columns) -> dict:
+def trip(
+    pickup: str | datetime | None = "2026-01-05 08:00", seconds: float = 600, file: str = JANUARY, **columns
+) -> dict:
     """A valid trip, but for the columns given."""
     start = datetime.fromisoformat(pickup) if isinstance(pickup, str) else pickup
     return {
@@ -46,8 +54,12 @@ def trip(pickup: str | datetime | None = "2026-01-05 08:00", seconds: float = 60
 
 
 def raw_rows(spark: SparkSession, trips: Iterable[dict]) -> DataFrame:
-    layout = FILE_LAYOUT.insert(0, pa.field(SOURCE_FILE, pa.string()))
-    return spark.createDataFrame(pa.Table.from_pylist(list(trips), layout))
+    schema = StructType([StructField(SOURCE_FILE, StringType()), *TRIP_SCHEMA])
+    return spark.createDataFrame(pa.Table.from_pylist(list(trips), to_arrow_schema(schema)), schema)
+
+
+def bronze_rows(spark: SparkSession, trips: Iterable[dict]) -> DataFrame:
+    return as_bronze_trips(raw_rows(spark, trips), FIRST_RUN)
 
 
 def zone_rows(spark: SparkSession, zones: Iterable[tuple]) -> DataFrame:
@@ -67,6 +79,12 @@ def land(folder: str, trips: Iterable[dict], layout: pa.Schema = FILE_LAYOUT) ->
         pq.write_table(pa.Table.from_pylist([row for row in trips if row[SOURCE_FILE] == name], layout), file)
 
 
+def land_lookup(folder: str, *lines: str) -> None:
+    """Write the zone lookup, with its header before the lines."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    Path(folder, LOOKUP_FILE).write_text("\n".join([LOOKUP_HEADER, *lines]) + "\n", encoding="utf-8")
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of the rows, sorted with nulls last."""
     values = (tuple(row) for row in (rows.selectExpr(*columns) if columns else rows).collect())

@@ -1,4 +1,4 @@
-"""Comparison of Spark's results with DuckDB's."""
+"""Comparison of Spark's results with DuckDB's, or with each other."""
 
 from __future__ import annotations
 
@@ -8,24 +8,37 @@ from functools import cache
 import duckdb
 import pyarrow as pa
 
+from flagfall import crosscheck
+
 TABLES = ("trips", "trip_resends", "trip_archive", "zone_lookup", "zone_csv_lines", "ingestion_log", "quality_log")
+STATEMENTS = crosscheck.statements()
 
 
 @cache
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the tables of an extract."""
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:
         connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [f"{data_dir}/{table}.parquet"])
+    for view in ("delivered_rows", "valid_rows", "clean_trips", "quarantine_rows", "route_legs"):
+        connection.execute(f"CREATE VIEW {view} AS {STATEMENTS[view]}")
     return connection
 
 
+def answer(data_dir: str, sql: str) -> pa.Table:
+    """The result of SQL in an in-process DuckDB that has the extract's tables and a few views of them."""
+    return _database(data_dir).sql(sql).to_arrow_table()
+
+
+def answer_rows(data_dir: str, sql: str) -> list[tuple]:
+    return _database(data_dir).sql(sql).fetchall()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by rounding error."""
     assert [(f.name, str(f.type)) for f in actual.schema] == [(f.name, str(f.type)) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, got.values(), wanted.values())), f"{got} instead of {wanted}"
+        assert got == wanted or all(map(_same, got.values(), wanted.values())), f"{got} instead of {wanted}"
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
