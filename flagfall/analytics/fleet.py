@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.wallclock import calendar_date, hour_start, seconds_between_sql, time_slot
-from flagfall.operators.running import running_sum
+from flagfall.functions.wallclock import MICROSECONDS, calendar_date, hour_start, microseconds_sql, time_at
+from flagfall.operators.running import running_total
 from flagfall.trips import DROPOFF, PICKUP
 from flagfall.zones import with_zone
 
@@ -17,10 +17,6 @@ def trip_ends(trips: DataFrame, *carried: str) -> DataFrame:
     return trips.selectExpr(*carried, ends)
 
 
-def _end_counts(pickups: str = "pickups", dropoffs: str = "dropoffs") -> list:
-    return [F.expr(f"count_if(is_pickup) AS {pickups}"), F.expr(f"count_if(NOT is_pickup) AS {dropoffs}")]
-
-
 def hourly_net_flow(trips: DataFrame) -> DataFrame:
     """Arrivals minus departures at each location in each hour, and the balance since midnight."""
     day_so_far = Window.partitionBy("locationid", calendar_date("hour_start")).orderBy("hour_start")
@@ -39,63 +35,50 @@ def peak_concurrent_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     The number under way is a running sum of pickups minus dropoffs, so a trip is two rows however
     long it lasts.
     """
-    moments = (
-        trip_ends(with_zone(trips, zones, "pickup"), "borough")
-        .groupBy("borough", "time")
-        .agg(*_end_counts())
-        .withColumn("change", F.expr("pickups - dropoffs"))
-    )
+    moments = _moments(trip_ends(with_zone(trips, zones, "pickup"), "borough"), "borough")
+    changes = moments.selectExpr("borough", "moment", "pickups", "pickups - dropoffs AS change")
     return (
-        running_sum(moments, ["borough"], "time", "change", time_slot("time", 3600))
+        running_total(changes, ["borough"], "moment", "change")
         .where("pickups > 0")
+        .withColumn("time", time_at("moment"))
         .groupBy(calendar_date("time").alias("trip_date"), "borough")
-        .agg(F.expr("sum(pickups) AS trip_count"), F.expr("min(struct(-running_sum AS negated, time)) AS peak"))
-        .selectExpr("borough", "trip_date", "trip_count", "-peak.negated AS peak_trips", "peak.time AS peak_time")
+        .agg(F.expr("sum(pickups) AS trip_count"), F.expr("max(struct(so_far, -moment, time)) AS peak"))
+        .selectExpr("borough", "trip_date", "trip_count", "peak.so_far AS peak_trips", "peak.time AS peak_time")
     )
 
 
 def wait_for_next_pickup(trips: DataFrame, max_wait_seconds: int = 3600) -> DataFrame:
     """For each dropoff location: how often and how soon the same vendor next picks up there.
 
-    This is an as-of join done by sorting, so dropoffs and pickups are never paired. Each stretch of
-    time is sorted on its own, and pickups early in a stretch are also lent to the one before.
+    This is an as-of join that never pairs dropoffs with pickups: going backwards in time, the next
+    pickup is the earliest one seen so far.
     """
-    stretch_seconds = 8 * max_wait_seconds
-    moments = (
-        trip_ends(trips, "vendorid")
-        .groupBy("locationid", "vendorid", "time")
-        .agg(*_end_counts())
-        .withColumns(
-            {
-                "own_stretch": time_slot("time", stretch_seconds),
-                "reaches_back_to": time_slot(f"time - INTERVAL {max_wait_seconds} SECONDS", stretch_seconds),
-            }
-        )
-        .selectExpr("*", "explode(sequence(if(pickups > 0, reaches_back_to, own_stretch), own_stretch)) AS stretch")
-        .selectExpr(
-            "stretch",
-            "locationid",
-            "vendorid",
-            "time",
-            "pickups > 0 AND vendorid IS NOT NULL AS is_pickup",
-            "if(stretch = own_stretch, dropoffs, 0) AS dropoffs",
-        )
-    )
-    from_now_on = (
-        Window.partitionBy("stretch", "locationid", "vendorid")
-        .orderBy(F.desc("time"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moments = _moments(trip_ends(trips, "vendorid"), "locationid", "vendorid").selectExpr(
+        "locationid",
+        "vendorid",
+        "-moment AS backwards",
+        "dropoffs",
+        "if(pickups > 0 AND vendorid IS NOT NULL, moment, NULL) AS pickup",
     )
     return (
-        moments.withColumn("next_pickup", F.expr("min(if(is_pickup, time, NULL))").over(from_now_on))
+        running_total(moments, ["locationid", "vendorid"], "backwards", "pickup", F.min)
         .where("dropoffs > 0")
-        .withColumn("wait", F.expr(f"CAST({seconds_between_sql('time', 'next_pickup')} AS DOUBLE)"))
-        .withColumn("wait", F.expr(f"if(wait <= {max_wait_seconds}, wait, NULL)"))
+        .withColumn("wait", F.expr(f"(so_far + backwards) / {MICROSECONDS}"))
+        .withColumn("followed", F.expr(f"if(wait <= {max_wait_seconds}, dropoffs, 0)"))
         .groupBy(F.col("locationid").alias("dolocationid"))
         .agg(
             F.expr("sum(dropoffs) AS dropoffs"),
-            F.expr("sum(if(wait IS NULL, 0, dropoffs)) AS followed"),
-            F.expr("try_divide(sum(wait * dropoffs), sum(if(wait IS NULL, 0, dropoffs))) AS avg_wait_seconds"),
-            F.expr("max(wait) AS max_wait_seconds"),
+            F.expr("sum(followed) AS followed"),
+            F.expr("try_divide(sum(wait * followed), sum(followed)) AS avg_wait_seconds"),
+            F.expr("max(if(followed > 0, wait, NULL)) AS max_wait_seconds"),
         )
     )
+
+
+def _moments(ends: DataFrame, *keys: str) -> DataFrame:
+    """Each group's ``pickups`` and ``dropoffs`` at each ``moment``, in microseconds."""
+    return ends.groupBy(*keys, F.expr(microseconds_sql("time")).alias("moment")).agg(*_end_counts())
+
+
+def _end_counts(pickups: str = "pickups", dropoffs: str = "dropoffs") -> list[Column]:
+    return [F.expr(f"count_if(is_pickup) AS {pickups}"), F.expr(f"count_if(NOT is_pickup) AS {dropoffs}")]

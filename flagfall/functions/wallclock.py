@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+MICROSECONDS = 1_000_000
 
 
 def calendar_date(time: str) -> Column:
@@ -42,6 +43,21 @@ def month_number_sql(label: str) -> str:
     return f"(12 * try_cast(split_part({label}, '-', 1) AS INT) + try_cast(split_part({label}, '-', 2) AS INT))"
 
 
+def microseconds_sql(time: str) -> str:
+    """SQL for the time as whole microseconds since 1970, in which durations are exact and cheap.
+
+    ``unix_timestamp`` reads a wall-clock time as it stands, but drops any fraction of a second.
+    """
+    second = f"unix_timestamp({time})"
+    fraction = f"({time} - {EPOCH} - CAST({second} AS INTERVAL SECOND))"
+    return f"({second} * {MICROSECONDS} + CAST({fraction} * {MICROSECONDS} AS BIGINT))"
+
+
+def time_at(microseconds: str) -> Column:
+    """The wall-clock time that lies some microseconds after the start of 1970."""
+    return F.expr(f"{EPOCH} + ({microseconds}) * INTERVAL '0.000001' SECOND")
+
+
 def seconds_between_sql(start: str, end: str) -> str:
     """`seconds_between` as SQL text."""
     return f"CAST({end} - {start} AS DECIMAL(18, 6))"
@@ -59,11 +75,11 @@ def minutes_between_sql(start: str, end: str) -> str:
 
 def time_slot(time: str, seconds: int) -> Column:
     """The number of the fixed-length slot that holds the time, counted from 1970."""
-    # unix_timestamp is several times faster, but before 1970 it rounds fractions of a second up.
+    # Dropping the fraction of a second would move a time before 1970 forwards.
     second = f"if({time} >= {EPOCH}, unix_timestamp({time}), floor({seconds_between_sql(EPOCH, time)})::BIGINT)"
     return F.expr(f"floor({second} / {seconds})")
 
 
 def utc_wall_clock(instant: str) -> Column:
     """What a clock in UTC shows at an instant (``timestamp``)."""
-    return F.expr(f"{EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND")
+    return time_at(f"unix_micros({instant})")

@@ -1,59 +1,67 @@
-"""Running sums and exact order statistics that never sort a whole group in one task."""
+"""Running totals and exact order statistics that never sort a large group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.sources.workspace import materialize
 
-def running_sum(rows: DataFrame, keys: Sequence[str], order: str, amount: str, bucket: Column) -> DataFrame:
-    """Add the ``running_sum`` of a whole-number amount within each group, and the ``group_sum``.
+ROWS_PER_SLICE = 250_000
+MAX_SLICES = 20_000
+_SAMPLES_PER_SLICE = 20
 
-    The rows are unique by keys and order, and ``bucket`` never falls as ``order`` rises. Each bucket
-    is summed on its own, starting from an extra row that holds the balance of all earlier buckets.
-    So the most that one task sees is one bucket's rows, or one group's list of buckets.
+
+def running_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    combine: Callable[[str], Column] = F.sum,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Add the values of each row's group combined ``so_far``, up to and with the row, and ``overall``.
+
+    The rows are unique by keys and ``order``, which is a number and never null. ``combine`` is sum,
+    min or max. If a group is too large for one task, the rows are cut into equally large slices of
+    the order. Each task sorts one slice, behind an extra row that sums up the earlier slices.
     """
-    bucketed = rows.withColumn("_bucket", bucket)
-    group = Window.partitionBy(*keys)
-    openings = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(F.sum(amount).alias("_subtotal"))
-        .select(
-            *keys,
-            "_bucket",
-            (F.sum("_subtotal").over(group.orderBy("_bucket")) - F.col("_subtotal")).alias(amount),
-            F.sum("_subtotal").over(group).alias("_opening_total"),
-        )
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(F.asc_nulls_last("_opening_total"), order)
+    rows = materialize(rows)
+    cuts = _even_cuts(rows, keys, order, rows_per_slice)
+    if not cuts:
+        return _with_totals(rows, keys, order, value, combine, Window.currentRow)
+
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_slice", handleInvalid="keep")
+    sliced = slicer.transform(rows).withColumn("_slice", F.col("_slice").cast("int"))
+    subtotals = sliced.groupBy(*keys, "_slice").agg(combine(value).alias(value))
+    openings = _with_totals(subtotals, keys, "_slice", value, combine, last_row=-1)
+    within_slice = (
+        Window.partitionBy("_slice", *keys)
+        .orderBy(F.asc_nulls_first(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        bucketed.unionByName(openings, allowMissingColumns=True)
-        .withColumns({"running_sum": F.sum(amount).over(so_far), "group_sum": F.max("_opening_total").over(so_far)})
-        .where("_opening_total IS NULL")
-        .drop("_bucket", "_opening_total")
+        sliced.unionByName(openings.withColumn(value, F.col("so_far")), allowMissingColumns=True)
+        .repartitionById(len(cuts) + 1, "_slice")
+        .withColumns({"so_far": combine(value).over(within_slice), "overall": F.first("overall").over(within_slice)})
+        .where(F.col(order).isNotNull())
+        .drop("_slice")
     )
 
 
 def value_places(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with the places that it takes in ascending order.
+    """One row per group and distinct number, with the places that it takes in ascending order.
 
     ``first_place`` and ``last_place`` count from 1 up to ``group_size``. Equal values are counted
-    before the shuffle, and the distinct ones are split into buckets about 3% wide. The values must
-    be positive numbers or NaN.
+    before the shuffle, so only distinct ones are ever sorted.
     """
-    copies = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    return running_sum(copies, keys, value, "_copies", F.expr(f"rint(32 * ln({value}))")).selectExpr(
-        *keys,
-        value,
-        "running_sum - _copies + 1 AS first_place",
-        "running_sum AS last_place",
-        "group_sum AS group_size",
+    copies = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    return running_total(copies, keys, value, "copies").selectExpr(
+        *keys, value, "so_far - copies + 1 AS first_place", "so_far AS last_place", "overall AS group_size"
     )
 
 
@@ -67,3 +75,23 @@ def values_at(rows: DataFrame, keys: Sequence[str], value: str, places: Mapping[
         for name, place in places.items()
     ]
     return value_places(rows, keys, value).groupBy(*keys, "group_size").agg(*picks)
+
+
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, combine: Callable[[str], Column], last_row: int
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(order)
+    frame_ends = {"so_far": last_row, "overall": Window.unboundedFollowing}
+    frames = {name: group.rowsBetween(Window.unboundedPreceding, end) for name, end in frame_ends.items()}
+    return rows.withColumns({name: combine(value).over(frame) for name, frame in frames.items()})
+
+
+def _even_cuts(rows: DataFrame, keys: Sequence[str], order: str, rows_per_slice: int) -> list[float]:
+    """Where to cut the order, judged from a sample of bounded size. No cuts if every group is small."""
+    largest, total = rows.groupBy(*keys).count().selectExpr("nvl(max(count), 0)", "sum(count)").first()
+    if largest <= rows_per_slice:
+        return []
+    samples = _SAMPLES_PER_SLICE * min(total // rows_per_slice + 1, MAX_SLICES)
+    drawn = rows.select(F.col(order).cast("double")).sample(min(samples / total, 1.0), seed=0).collect()
+    positions = sorted(position for (position,) in drawn if math.isfinite(position))
+    return sorted(set(positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]))

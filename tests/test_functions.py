@@ -1,7 +1,7 @@
 import hashlib
 import math
 import random
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -93,6 +93,14 @@ def test_time_slots_are_equally_long_before_1970_and_when_clocks_change(spark):
     assert_maps(spark, wallclock.time_slot("t", 60), "t TIMESTAMP_NTZ", cases)
 
 
+def test_times_convert_to_microseconds_and_back_exactly(spark):
+    times = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 5), datetime(2026, 3, 8, 2, 30, 0, 1), datetime.max]
+    cases = {time: (time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in times}
+    assert_maps(spark, F.expr(wallclock.microseconds_sql("t")), "t TIMESTAMP_NTZ", cases)
+    back = {microseconds: str(time).rstrip("0") for time, microseconds in cases.items() if time.microsecond}
+    assert_maps(spark, wallclock.time_at("n").cast("string"), "n BIGINT", back)
+
+
 def test_instants_become_utc_wall_clock_times(spark):
     cases = {datetime(2026, 3, 8, 2, 30, 0, 7, tzinfo=UTC): datetime(2026, 3, 8, 2, 30, 0, 7)}
     assert_maps(spark, wallclock.utc_wall_clock("t"), "t TIMESTAMP", cases)

@@ -1,3 +1,4 @@
+import operator
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -50,7 +51,7 @@ def test_the_screen_for_repeats_treats_equal_doubles_and_nulls_as_equal(spark):
     values = [0.0, -0.0, NAN, -NAN, None, None, 1.0, 2.0]
     rows = small_table(spark, list(enumerate(values)), "n INT, x DOUBLE")
     kept = dedup.possibly_repeated(rows, ["x"], regardless=F.col("x") == 2)
-    assert [n for n, in tuples(kept, "n")] == [0, 1, 2, 3, 4, 5, 7]
+    assert [n for (n,) in tuples(kept, "n")] == [0, 1, 2, 3, 4, 5, 7]
 
 
 @pytest.mark.parametrize("max_values", [1, 100])
@@ -60,18 +61,27 @@ def test_a_list_filters_alike_whether_or_not_it_is_short_enough_to_collect(spark
     assert tuples(joins.keep_listed(rows, listed, "x", max_values)) == [(1,), (1,), (3,), (None,)]
 
 
-def test_running_sums_carry_over_between_buckets(spark):
-    draw = random.Random(2)
-    rows = [(key, place, draw.randrange(-5, 6)) for key in ("a", None) for place in range(60)]
-    summed = running.running_sum(
-        small_table(spark, rows, "key STRING, place INT, n BIGINT"), ["key"], "place", "n", F.expr("place DIV 7")
-    )
-    expected = [
-        (key, place, so_far, sum(n for *_, n in group))
-        for group in (rows[:60], rows[60:])
-        for (key, place, _), so_far in zip(group, accumulate(n for *_, n in group))
-    ]
-    assert tuples(summed, "key", "place", "running_sum", "group_sum") == expected
+@pytest.mark.parametrize("rows_per_slice", [30, 1000])
+@pytest.mark.parametrize(("combine", "plainly"), [(F.sum, operator.add), (F.min, min)])
+def test_running_totals_are_the_same_with_and_without_slices(spark, combine, plainly, rows_per_slice):
+    draw, places = random.Random(2), [-INFINITY, *map(float, range(150)), INFINITY, NAN]
+    groups = [[(key, n, place, draw.randrange(-n - 1, 99)) for n, place in enumerate(places)] for key in ("a", None)]
+    rows = small_table(spark, groups[0] + groups[1], "key STRING, n INT, place DOUBLE, value BIGINT")
+    totals = running.running_total(rows, ["key"], "place", "value", combine, rows_per_slice)
+    expected = []
+    for group in groups:
+        so_far = list(accumulate((value for *_, value in group), plainly))
+        expected += [(key, n, so_far[n], so_far[-1]) for key, n, *_ in group]
+    assert tuples(totals, "key", "n", "so_far", "overall") == expected
+
+
+def test_a_group_crowded_into_a_narrow_range_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(60_000).selectExpr("1 AS key", "if(id < 50000, id, id * id * id) AS place", "1L AS value")
+    totals = running.running_total(rows, ["key"], "place", "value", rows_per_slice=1000)
+    tasks = totals.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("so_far").alias("rows"))
+    assert tuples(tasks, "sum(rows)", "max(rows) < 20000") == [(60_000, True)]
 
 
 def test_order_statistics_equal_those_of_a_plain_sort(spark):
