@@ -18,7 +18,10 @@ def _hour_of_week(time: str) -> str:
 
 
 def hour_of_week_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each pickup borough's full grid of weekdays and hours, with zeros in the hours without trips."""
+    """Each pickup borough's full grid of weekdays and hours, with zeros in the hours without trips.
+
+    The gaps are filled from a map of the borough's totals, which has at most 168 entries.
+    """
     by_location = trips.groupBy("pulocationid", F.expr(f"{_hour_of_week(PICKUP)} AS hour")).agg(*trip_totals())
     return (
         with_zone(by_location, zones, "pickup")

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flagfall.sources.workspace import materialize
@@ -74,10 +74,11 @@ def predict_chance(history: DataFrame, rows: DataFrame, features: Features, even
     return scored.withColumn("chance", vector_to_array(F.col("probability"))[1]).drop("features", "probability")
 
 
-def _weight():
+def _weight() -> Column:
     return F.expr("CAST(count(*) AS DOUBLE) AS weight")
 
 
-def _label_summary(cells: DataFrame):
+def _label_summary(cells: DataFrame) -> Row:
     """The number of trips, their mean label, and whether there is any variation to learn from."""
-    return cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)", "max(label) - min(label) > 1e-9").first()
+    mean, varies = "sum(weight * label) / sum(weight)", "max(label) - min(label) > 1e-9"
+    return cells.selectExpr("sum(weight)", mean, varies).first()

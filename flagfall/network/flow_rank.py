@@ -32,7 +32,8 @@ def flow_rank(
     """
     if not 0 <= follow < 1:
         raise ValueError("The walk only settles if follow is at least 0 and below 1")
-    routes = materialize(trips.groupBy(*ROUTE).count().toDF("locationid", "target", "trips"))
+    ends = [F.col(name).cast("long") for name in ROUTE]
+    routes = materialize(trips.groupBy(*ends).count().toDF("locationid", "target", "trips"))
     locations = (
         routes.selectExpr("stack(2, locationid, trips, 0L, target, 0L, trips) AS (locationid, leaving, entering)")
         .groupBy("locationid")

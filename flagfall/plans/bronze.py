@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from flagfall import trips, zones
 from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
+from flagfall.operators.joins import stack
 from flagfall.plans import audit
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
@@ -93,6 +94,18 @@ def load_new_files(landing: Landing, lake: Lake, run: Run, schema: StructType |
     return statuses
 
 
+def file_inventory(lake: Lake, runs: Sequence[Run]) -> DataFrame:
+    """For each file that the runs loaded: its rows in bronze and the audit rows that they added for it."""
+    ids = [run.id for run in runs]
+    stored = lake.bronze_trips.read(f"{SOURCE_FILE} STRING, _ingestion_run_id STRING")
+    audited = lake.ingestion_audit.read(f"{SOURCE_FILE} STRING, ingestion_run_id STRING")
+    return (
+        stack([stored.where(F.col("_ingestion_run_id").isin(ids)), audited.where(F.col("ingestion_run_id").isin(ids))])
+        .groupBy(F.col(SOURCE_FILE).alias("source_file"))
+        .agg(F.count("_ingestion_run_id").alias("bronze_rows"), F.count("ingestion_run_id").alias("new_audit_rows"))
+    )
+
+
 def month_inventory(lake: Lake, optional_columns: Sequence[str] = ()) -> DataFrame:
     """For each month of bronze: the run that loaded it, its control totals and its audit history.
 

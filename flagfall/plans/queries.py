@@ -23,6 +23,7 @@ from flagfall.trips import (
     TRIP_KEY,
     clean_card_trips,
     clean_keys,
+    file_month,
     without_repeats,
 )
 
@@ -113,11 +114,12 @@ def enrich_trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the zones and what gold needs of silver, run the gold job and return its reports stacked."""
-    lake, run = Lake.new(spark), Run.start()
-    clean = without_repeats(extract.valid_trips(spark, data_dir).select(*TRIP_KEY, *SURVIVOR_ORDER))
+    lake, valid = Lake.new(spark), extract.valid_trips(spark, data_dir)
+    months = lake.silver_valid.partitions_of(valid.withColumn(FILE_MONTH, file_month()))
+    clean = without_repeats(valid.select(*TRIP_KEY, *SURVIVOR_ORDER)).withColumn(FILE_MONTH, file_month())
     together(
         spark,
-        lambda: lake.silver_valid.replace(silver.grouped_by_day(as_bronze_trips(clean, run))),
+        lambda: lake.silver_valid.replace(silver.gathered_by_month(clean, months)),
         lambda: lake.bronze_zones.replace(extract.zones(spark, data_dir)),
     )
     return gold.stacked(gold.build_gold(lake))

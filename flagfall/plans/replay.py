@@ -41,7 +41,7 @@ def replay_quarantine(
     new_trips = materialize(_not_yet_in(lake.silver_valid.read(), rules.valid(repaired)))
     ledger = materialize(_ledger(rejects, new_trips, rules))
 
-    lake.silver_valid.append(silver.as_silver(new_trips, run))
+    lake.silver_valid.append(silver.as_silver(new_trips, run, lake.silver_valid.stored_partitions()))
     still_rejected = silver.quarantined(repaired, run, rules)
     codes = quarantine.partitions_of(stack([stored.where(repairable), still_rejected]))
     untouched = stored.where(is_among(ERROR_TYPE, codes) & ~repairable)

@@ -2,7 +2,7 @@
 
 The pickup time is part of the trip key, so all repeats of a trip share a pickup date whatever files
 they are in. Recomputing the dates that a resend touches therefore gives the same as a full rebuild.
-Only lists of dates and partitions, which the calendar bounds, leave the cluster.
+Only lists of file names, dates and partitions are ever collected.
 """
 
 from __future__ import annotations
@@ -98,9 +98,8 @@ def recompute_silver(
     months.update(table.partitions_of(moved.where("gain != 0")))
 
     rewritten = is_among(FILE_MONTH, months)
-    table.rewrite_partitions(
-        stack([stored.where(rewritten & ~affected), silver.as_silver(fresh.where(rewritten), run)]), months
-    )
+    recomputed = silver.as_silver(fresh.where(rewritten), run, months)
+    table.rewrite_partitions(stack([stored.where(rewritten & ~affected), recomputed]), months)
     return sorted(months, key=str)
 
 
@@ -126,7 +125,7 @@ def upsert_silver(lake: Lake, delivery: DataFrame, run: Run, rules: RuleSet = QU
 
     months = table.partitions_of(changes.select(FILE_MONTH).union(superseded.select(FILE_MONTH)))
     kept = join_null_safe(stored.where(is_among(FILE_MONTH, months)), superseded.drop(FILE_MONTH), SORT_KEY, "anti")
-    merged = stack([kept, silver.as_silver(changes.drop("_stored_month"), run)])
+    merged = stack([kept, silver.as_silver(changes.drop("_stored_month"), run, months)])
     table.rewrite_partitions(merged, months)
     return table.read(merged.schema)
 
@@ -147,9 +146,9 @@ def refresh_quarantine(
     return before.join(_rows_per_code(table.read(refreshed.schema), rules, "rows_after"), "error_type")
 
 
-def build_daily_revenue(lake: Lake, bronze: DataFrame, rules: RuleSet = QUALITY_RULES) -> DataFrame:
+def build_daily_revenue(lake: Lake, bronze: DataFrame, rules: RuleSet = QUALITY_RULES) -> None:
     """Store the trips and revenue of every pickup date and location, a partition for each date."""
-    return lake.daily_revenue.replace(_daily_revenue(bronze, rules))
+    lake.daily_revenue.replace_partitions(_daily_revenue(bronze, rules), lake.daily_revenue.stored_partitions())
 
 
 def refresh_daily_revenue(

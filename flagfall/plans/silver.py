@@ -6,6 +6,8 @@ bad row never displaces a good one.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from flagfall.plans.run import Run
 from flagfall.trips import FILE_MONTH, PICKUP, QUALITY_RULES, pickup_date, without_repeats
 
 RECORD_HASH = "_record_hash"
+MAX_MONTHS_PER_TASK = 8
 
 
 def with_record_hash(rows: DataFrame) -> DataFrame:
@@ -31,41 +34,37 @@ def with_quality_run(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumns(run.stamp("_quality_run_id", "_processed_at_utc"))
 
 
-def grouped_by_day(clean: DataFrame) -> DataFrame:
-    """Lay trips out for writing by month.
+def gathered_by_month(clean: DataFrame, months: Collection) -> DataFrame:
+    """Prepare trips of the given file months for writing.
 
-    Deduplication scatters each month over all tasks, which would give a file per task and month.
-    Regrouping gives large files with narrow time ranges, and Spark splits any day that is too big.
+    Deduplication scatters each month over all tasks, which gives a file per task and month. With a
+    few months those are still large. With many, a second shuffle costs less than the small files.
     """
-    return clean.withColumn("_day", pickup_date()).hint("rebalance", "_day").drop("_day")
+    return clean if len(months) <= MAX_MONTHS_PER_TASK else clean.hint("rebalance", FILE_MONTH)
 
 
-def as_silver(clean: DataFrame, run: Run) -> DataFrame:
-    """Clean bronze rows as silver stores them.
+def as_silver(clean: DataFrame, run: Run, months: Collection) -> DataFrame:
+    """Clean bronze rows of the given file months as silver stores them.
 
     The hash comes last, so it is neither shuffled nor computed for discarded repeats.
     """
-    hashed = with_record_hash(grouped_by_day(clean))
+    hashed = with_record_hash(gathered_by_month(clean, months))
     return with_quality_run(hashed.withColumn(ERRORS, F.array().cast("array<string>")), run)
 
 
-def valid_trips(bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
-    """One row per trip among the rows that pass the rules, across all files."""
-    return as_silver(without_repeats(rules.valid(bronze)), run)
-
-
 def quarantined(bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
     """Each rejected row once per rule that it fails, so each kind of fault can be read on its own."""
     return one_row_per_error(with_quality_run(rules.rejected(with_record_hash(bronze)), run))
 
 
 def write_valid(lake: Lake, bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
-    """Rebuild the valid table and return it as read back. A month with no trips left disappears."""
-    return lake.silver_valid.replace(valid_trips(bronze, run, rules))
+    """Rebuild the valid table, with one row per trip across all files, and return it as read back."""
+    months = lake.bronze_trips.stored_partitions() or lake.bronze_trips.partitions_of(bronze)
+    return lake.silver_valid.replace(as_silver(without_repeats(rules.valid(bronze)), run, months))
 
 
 def write_quarantine(lake: Lake, bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
-    """Rebuild the quarantine and return it as read back. A code that no longer occurs disappears."""
+    """Rebuild the quarantine and return it as read back. A code that no longer occurs is emptied."""
     return lake.silver_quarantine.replace(quarantined(bronze, run, rules))
 
 
@@ -90,7 +89,8 @@ def write_by_pickup_date(lake: Lake, clean: DataFrame) -> DataFrame:
 
     Returns the control totals of each stored partition.
     """
-    stored = lake.silver_by_date.replace(clean.withColumn("pickup_date", pickup_date()).hint("rebalance", "pickup_date"))
+    dated = clean.withColumn("pickup_date", pickup_date())
+    stored = lake.silver_by_date.replace(dated.hint("rebalance", "pickup_date"))
     return stored.groupBy("pickup_date").agg(
         F.count("*").alias("trip_count"),
         amount_sum("total_amount").alias("total_revenue"),

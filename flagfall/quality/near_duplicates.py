@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.wallclock import EPOCH, seconds_between_sql, time_slot
+from flagfall.functions.wallclock import MICROSECONDS, microseconds_sql, time_slot
 from flagfall.operators.components import connected_components
 from flagfall.operators.dedup import possibly_repeated
 from flagfall.sources.workspace import materialize
@@ -73,32 +73,29 @@ def _linked_cells(points: DataFrame, tolerance: int) -> DataFrame:
     Measure each trip's offsets ``u`` and ``v`` within its cell along the direction of the step. A
     trip reaches one in the cell ahead exactly if that one's offsets are both no larger than its
     own. So, in order of ``u``, it is enough to know the least ``v`` seen so far in the cell ahead.
-    The sweep sees one row per distinct offset, however crowded the cells are.
+    Of trips with one pickup offset only the extremes matter, so a crowded cell makes no long sweep.
     """
-    steps = ", ".join(f"({dx}, {dy}, {ahead})" for dx, dy in _DIRECTIONS for ahead in (0, 1))
-    sides = (
-        points.withColumns({"x_offset": _offset(PICKUP, tolerance), "y_offset": _offset(DROPOFF, tolerance)})
-        .selectExpr("*", f"inline(array({steps})) AS (dx, dy, ahead)")
-        .selectExpr(
-            *SAME_RIDE,
-            "x - ahead * dx AS x",
-            "y - ahead * dy AS y",
-            "dx",
-            "dy",
-            "ahead",
-            "dx * x_offset AS u",
-            "dy * y_offset AS v",
-        )
+    extremes = points.groupBy("x", "y", *SAME_RIDE, _offset(PICKUP, tolerance).alias("x_offset")).agg(
+        F.min(_offset(DROPOFF, tolerance)).alias("low"), F.max(_offset(DROPOFF, tolerance)).alias("high")
     )
-    pair = ["x", "y", "dx", "dy", *SAME_RIDE]
+    steps = ", ".join(f"({dx}, {dy}, {ahead})" for dx, dy in _DIRECTIONS for ahead in (False, True))
+    sides = extremes.selectExpr("*", f"inline(array({steps})) AS (dx, dy, ahead)").selectExpr(
+        *SAME_RIDE,
+        "if(ahead, x - dx, x) AS x",
+        "if(ahead, y - dy, y) AS y",
+        "dx",
+        "dy",
+        "dx * x_offset AS u",
+        "if(ahead, least(dy * low, dy * high), NULL) AS v_ahead",
+        "if(ahead, NULL, greatest(dy * low, dy * high)) AS v_behind",
+    )
+    sweep = Window.partitionBy("x", "y", "dx", "dy", *SAME_RIDE).orderBy("u")
     return (
-        sides.groupBy(*pair, "u")
-        .agg(F.expr("min(if(ahead = 1, v, NULL)) AS v_ahead"), F.expr("max(if(ahead = 0, v, NULL)) AS v_behind"))
-        .withColumn("least_v_ahead", F.min("v_ahead").over(Window.partitionBy(*pair).orderBy("u")))
+        sides.withColumn("least_v_ahead", F.min("v_ahead").over(sweep))
         .where("least_v_ahead <= v_behind")
         .select(_cell("x", "y"), _cell("x + dx", "y + dy"))
     )
 
 
 def _offset(time: str, tolerance: int) -> Column:
-    return F.expr(f"CAST(pmod({seconds_between_sql(EPOCH, time)}, {tolerance}) AS DOUBLE)")
+    return F.expr(f"pmod({microseconds_sql(time)}, {tolerance * MICROSECONDS})")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.content import business_columns, quoted
@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 2000
 def column_cardinality(raw: DataFrame) -> DataFrame:
     """For each file and delivered column: its exact filled rows and estimated distinct values."""
 
-    def estimate(name: str):
+    def estimate(name: str) -> Column:
         hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
         distinct = F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {HLL_LOG_BUCKETS}))")
         return F.struct(F.lit(name), F.count(quoted(name)), distinct)

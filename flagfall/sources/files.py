@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -14,9 +14,10 @@ class Location:
 
     spark: SparkSession
     path: str
+    parent: Location | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @cached_property
     def hadoop_path(self):
@@ -24,6 +25,8 @@ class Location:
 
     @cached_property
     def file_system(self):
+        if self.parent:
+            return self.parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     @property

@@ -2,6 +2,8 @@
 
 A *delivery* is one name in the trip folder. It may be a Parquet file or a folder of them. Names that
 start with ``.`` or ``_`` are not seen, so an upload can be renamed into view when it is complete.
+A folder ``_source_file=<name>``, as Spark's ``partitionBy`` writes it, is the delivery of that name,
+whatever the name starts with.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,8 @@ from flagfall.sources.files import Location
 from flagfall.trips import SOURCE_FILE, TRIP_SCHEMA, month_of_file, monthly_file
 from flagfall.zones import LOOKUP_FILE, ZONE_COLUMNS, with_numeric_id
 
+_NAMED = f"{SOURCE_FILE}="
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -39,7 +44,8 @@ class Landing:
 
     def deliveries(self) -> list[str]:
         """The names of all landed trip deliveries, monthly or not."""
-        return [name for name in self.trip_folder.names() if name != LOOKUP_FILE]
+        names = (name for name in self.trip_folder.names() if name != LOOKUP_FILE)
+        return [unquote(name.removeprefix(_NAMED)) if name.startswith(_NAMED) else name for name in names]
 
     def months(self) -> list[str]:
         """The months whose file has landed."""
@@ -86,15 +92,22 @@ class Landing:
     def _trip_files(self, months: Sequence[str]) -> dict[str, Location]:
         if not months:
             raise ValueError("List at least one month")
-        return {name: self.trip_folder / name for name in sorted(map(monthly_file, months))}
+        return {name: self._locate(name) for name in sorted(map(monthly_file, months))}
+
+    def _locate(self, name: str) -> Location:
+        named_folder = self.trip_folder / f"{_NAMED}{name}"
+        return named_folder if named_folder.exists() else self.trip_folder / name
 
     def _delivery_name(self) -> Column:
         """The part of a scanned row's path that lies directly in the trip folder."""
         within_folder = F.substring_index("_metadata.file_path", f"{self.trip_folder.uri_path}/", -1)
-        encoded = F.substring_index(within_folder, "/", 1)
-        # A plus sign in a path is itself, but url_decode would read it as a space.
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+        entry = _unescaped(F.substring_index(within_folder, "/", 1))
+        return F.when(entry.startswith(_NAMED), _unescaped(F.substring_index(entry, "=", -1))).otherwise(entry)
+
+
+def _unescaped(text: Column) -> Column:
+    """A plus sign in a path is itself, but ``url_decode`` would read it as a space."""
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def _require_landed(files: Iterable[Location]) -> None:

@@ -29,7 +29,8 @@ from tests.builders import (
     trip,
 )
 
-FILES = [monthly_file("2025-11"), JANUARY, JANUARY, FEBRUARY, FEBRUARY, MARCH, f"old_{MARCH}", "50% + é (1).parquet"]
+ODD_NAMES = [f"old_{MARCH}", "50% + é (1).parquet", "_recovered [a=b] 10:30+"]
+FILES = [monthly_file("2025-11"), JANUARY, JANUARY, FEBRUARY, FEBRUARY, MARCH, *ODD_NAMES]
 OLD_FILES = [monthly_file("2025-10"), monthly_file("2025-11"), "misc.parquet"]
 BIG_ID = 2**53 + 1
 LOCATIONS = [1, 1, 1, 2, 3, 4, 5, 6, 0, -7, BIG_ID]

@@ -12,7 +12,7 @@ from flagfall.plans import bronze, reports, silver
 from flagfall.sources import extract
 from flagfall.sources.files import Location
 from flagfall.streaming.seen import SeenKeys
-from flagfall.trips import PICKUP, TRIP_KEY, schema_of
+from flagfall.trips import PICKUP, TRIP_KEY, schema_of, without_repeats
 from tests.builders import FEBRUARY, FIRST_RUN, land, raw_rows, trip
 
 # The JVM interprets longer methods instead of compiling them, which is several times slower.
@@ -54,9 +54,12 @@ def test_bronze_and_the_quarantine_need_no_shuffle(landing, inbox, plan_of):
     assert "regexp_extract" not in plan_of(rows)
 
 
-def test_silver_drops_copies_before_its_shuffle_and_hashes_after_it(spark, sample, plan_of):
-    plan = plan_of(silver.valid_trips(extract.trips(spark, sample), FIRST_RUN))
-    assert operators(plan).index("WindowGroupLimit") < operators(plan).index("Exchange")
+@pytest.mark.parametrize(("months", "shuffles"), [(3, 1), (120, 2)])
+def test_silver_drops_copies_before_shuffling_and_hashes_afterwards(spark, sample, plan_of, months, shuffles):
+    clean = without_repeats(bronze.as_bronze_trips(extract.valid_trips(spark, sample), FIRST_RUN))
+    plan = plan_of(silver.as_silver(clean, FIRST_RUN, range(months)))
+    steps = operators(plan)
+    assert steps.count("Exchange") == shuffles and steps.index("WindowGroupLimit") < steps.index("Exchange")
     assert plan.rindex("Exchange") < plan.index("sha2")
 
 

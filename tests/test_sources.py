@@ -11,7 +11,7 @@ from flagfall.sources import workspace
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table, UnfinishedRewrite
 from flagfall.trips import DROPOFF, PICKUP, SOURCE_FILE, TRIP_SCHEMA
-from tests.builders import FEBRUARY, FILE_LAYOUT, JANUARY, MARCH, data_files, land, land_lookup, trip, tuples
+from tests.builders import FEBRUARY, FILE_LAYOUT, JANUARY, MARCH, data_files, land, land_lookup, raw_rows, trip, tuples
 
 ORIGINAL = [(1, "a"), (2, "b"), (3, "c"), (4, None)]
 
@@ -90,6 +90,12 @@ def test_only_listed_months_are_read_and_all_missing_inputs_are_named(landing, i
         landing.require(["2026-01", "2026-03"])
 
 
+def test_partition_folders_written_by_spark_are_deliveries_of_their_names(spark, landing, inbox):
+    raw_rows(spark, [trip(), trip(file="_50%=half")]).write.partitionBy(SOURCE_FILE).parquet(inbox)
+    assert landing.deliveries() == ["_50%=half", JANUARY]
+    assert tuples(landing.read_trips(landing.months()), SOURCE_FILE, "total_amount") == [(JANUARY, 12.0)]
+
+
 def test_layouts_may_change_between_deliveries(landing, inbox):
     instant = pa.timestamp("us", "UTC")
     old_layout = pa.schema({"passenger_count": pa.float64(), "VendorID": pa.int32(), PICKUP: instant, DROPOFF: instant})
