@@ -1,5 +1,5 @@
 """Analyses of clean trips beyond the published reports. All take silver rows and store nothing.
 
 Windows run over totals by location, day or hour, whose number the calendar and the map bound, and
-not over trips. Where single trips must be put in order, they are first split into short stretches.
+not over trips. Where single trips must be put in order, a large group is cut into slices.
 """

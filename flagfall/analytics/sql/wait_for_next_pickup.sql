@@ -1,10 +1,10 @@
-SELECT dolocationid, count(*) AS dropoffs, count(wait) AS followed, avg(wait) AS avg_wait_seconds,
-    max(wait) AS max_wait_seconds
+SELECT dolocationid, count(*) AS dropoffs, count(*) FILTER (wait <= 3600) AS followed,
+    avg(wait) FILTER (wait <= 3600) AS avg_wait_seconds, max(wait) FILTER (wait <= 3600) AS max_wait_seconds
 FROM (
-    SELECT t.dolocationid, (epoch_us(min(n.lpep_pickup_datetime)) - epoch_us(t.lpep_dropoff_datetime)) / 1e6 AS wait
-    FROM $clean_trips t
-    LEFT JOIN $clean_trips n ON n.vendorid = t.vendorid AND n.pulocationid = t.dolocationid
-        AND n.lpep_pickup_datetime BETWEEN t.lpep_dropoff_datetime AND t.lpep_dropoff_datetime + INTERVAL 60 MINUTES
-    GROUP BY t.trip_key, t.dolocationid, t.lpep_dropoff_datetime
+    SELECT ended.dolocationid, (epoch_us(begun.lpep_pickup_datetime) - epoch_us(ended.lpep_dropoff_datetime)) / 1e6 AS wait
+    FROM $clean_trips ended
+    ASOF LEFT JOIN $clean_trips begun
+        ON begun.vendorid = ended.vendorid AND begun.pulocationid = ended.dolocationid
+        AND begun.lpep_pickup_datetime >= ended.lpep_dropoff_datetime
 )
-GROUP BY ALL
+GROUP BY dolocationid

@@ -41,7 +41,7 @@ class LakeCommands:
         self.options = options
         self.settings = Settings.load(options.config)
         self.landing, self.lake = self.settings.landing(spark), self.settings.lake(spark)
-        self.rules = self.settings.quality_rules()
+        self.rules, self.schema = self.settings.quality_rules(), self.settings.trip_schema()
         self.run = Run.resume(options.run_id) if options.run_id else Run.start()
 
     @property
@@ -55,16 +55,16 @@ class LakeCommands:
     def run_all(self) -> DataFrame:
         """Take landed files through bronze and silver to the reports. Repeat a run id to resume that run."""
         stop_after = self.options.stop_after
-        full_run.run_all(self.landing, self.lake, self.months, self.run, rules=self.rules, stop_after=stop_after)
+        full_run.run_all(self.landing, self.lake, self.months, self.run, self.schema, self.rules, stop_after)
         return full_run.control_totals(self.lake)
 
     def bronze(self) -> DataFrame:
         """Load monthly trip files and the zone lookup with lineage, and audit each file."""
-        return bronze.build_bronze(self.landing, self.lake, self.months, self.run)
+        return bronze.build_bronze(self.landing, self.lake, self.months, self.run, self.schema)
 
     def new_files(self) -> None:
         """Load the monthly files that have landed but were never loaded."""
-        for name, status in bronze.load_new_files(self.landing, self.lake, self.run).items():
+        for name, status in bronze.load_new_files(self.landing, self.lake, self.run, self.schema).items():
             print(f"{status:8}{name}")
 
     def silver(self) -> DataFrame:
@@ -83,7 +83,7 @@ class LakeCommands:
 
     def resend(self) -> DataFrame:
         """Load new versions of some months and update only what they affect in silver and gold."""
-        return resends.apply_resend(self.landing, self.lake, self.options.months, self.run, self.rules)
+        return resends.apply_resend(self.landing, self.lake, self.options.months, self.run, self.schema, self.rules)
 
     def replay(self) -> DataFrame:
         """Repair negative distances in the quarantine and release the rows that then pass."""

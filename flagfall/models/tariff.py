@@ -14,9 +14,8 @@ def metered_rides(valid: DataFrame) -> DataFrame:
     """Vendor, ``fare``, ``miles`` and ``minutes`` of the plausible rides at the standard rate."""
     return (
         valid.where(f"ratecodeid = {STANDARD_RATE}")
-        .selectExpr(
-            "vendorid", "fare_amount AS fare", "trip_distance AS miles", f"{minutes_between_sql(PICKUP, DROPOFF)} AS minutes"
-        )
+        .withColumn("minutes", F.expr(minutes_between_sql(PICKUP, DROPOFF)))
+        .selectExpr("vendorid", "fare_amount AS fare", "trip_distance AS miles", "minutes")
         .where(is_finite("fare"))
         .where("fare > 0 AND miles > 0 AND miles <= 100 AND minutes BETWEEN 1 AND 180")
     )

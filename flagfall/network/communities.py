@@ -51,7 +51,12 @@ def communities(valid: DataFrame, zones: DataFrame, min_gain: float = 9e-5) -> D
 
 
 def _assess(division: DataFrame, links: DataFrame, all_ends: int) -> tuple[DataFrame, Row]:
-    """The division with each location's best move and its gain, and a summary of them."""
+    """The division with each location's best move and its gain, and a summary of them.
+
+    All quantities are shares of all trip ends. A community's ``pull`` on a location is the traffic
+    between them, and the location's ``fit`` there is that pull less what their sizes alone would
+    give. A move changes the modularity by twice the difference in fit.
+    """
     pulls = (
         links.join(division.selectExpr("locationid AS other", "community AS target"), "other")
         .select("locationid", "target", "count")
@@ -77,7 +82,9 @@ def _assess(division: DataFrame, links: DataFrame, all_ends: int) -> tuple[DataF
         )
     )
     summary = assessed.selectExpr(
-        "nvl(sum(modularity), 0) AS modularity", "nvl(max(gain), 0) AS best_gain", f"count_if(gain > {_NOISE}) AS movers"
+        "nvl(sum(modularity), 0) AS modularity",
+        "nvl(max(gain), 0) AS best_gain",
+        f"count_if(gain > {_NOISE}) AS movers",
     )
     return assessed, summary.first()
 

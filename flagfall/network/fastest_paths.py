@@ -28,7 +28,8 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     """For each pair that a chain of legs joins: its least time, and the fewest legs with that time.
 
     A best chain of more than n legs begins with a best chain of exactly n. So each pass extends only
-    those, by every chain known so far, and doubles the length that is covered.
+    those, by every chain known so far, and doubles the length that is covered. Legs join only listed
+    zones, so the work depends on the size of the lookup and not on the number of trips.
     """
     legs = materialize(legs)
     # Time and leg count share one number, so that a plain minimum compares them in that order.

@@ -35,7 +35,8 @@ def deduplicate(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ())
     """
     key = usable_key(rows, key)
     candidates = dict.fromkeys([*columns_present(rows, prefer), *business_columns(rows)])
-    order = [name for name in candidates if name not in key]
+    unsortable = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
+    order = [name for name in candidates if name not in key and name not in unsortable]
     return first_per_group(rows, key, ascending(*order)) if order else rows.dropDuplicates(key)
 
 

@@ -17,9 +17,10 @@ def merge_intervals(
     """
     in_order = Window.partitionBy(*keys).orderBy(start, end)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.expr(f"{start} - _reached > INTERVAL {max_gap_seconds} SECONDS")
     return (
         rows.withColumn("_reached", reached)
-        .withColumn("_chain", F.expr(f"count_if({start} - _reached > INTERVAL {max_gap_seconds} SECONDS)").over(in_order))
+        .withColumn("_chain", F.count_if(after_gap).over(in_order))
         .groupBy(*keys, "_chain")
         .agg(F.min(start).alias(start), F.max(end).alias(end), *totals)
         .drop("_chain")

@@ -7,6 +7,7 @@ measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles oth
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def is_among(column: Column | str, values: Collection) -> Column:
     """Like ``isin``, but null can be one of the values and the answer is never null."""
     column = F.col(column) if isinstance(column, str) else column
-    listed = column.isNotNull() & column.isin([value for value in values if value is not None])
+    # A date literal would pass through Java's Julian calendar, which refuses some dates of wrong clocks.
+    literals = [value.isoformat() if isinstance(value, date) else value for value in values if value is not None]
+    listed = column.isNotNull() & column.isin(literals)
     return listed | column.isNull() if None in values else listed
 
 

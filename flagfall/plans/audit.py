@@ -20,10 +20,6 @@ INGESTION_SCHEMA = (
     "dataset STRING, _source_file STRING, source_year_month STRING, records_read BIGINT, layer STRING,"
     " ingestion_run_id STRING, audited_at_utc TIMESTAMP"
 )
-QUALITY_SCHEMA = (
-    "dataset STRING, layer STRING, metric_name STRING, error_type STRING, metric_value BIGINT,"
-    " quality_run_id STRING, audited_at_utc TIMESTAMP"
-)
 
 # What tells a run's audit rows apart, which is also the order in which they are shown.
 INGESTION_KEY = ("dataset", SOURCE_FILE)

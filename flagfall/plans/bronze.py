@@ -43,7 +43,7 @@ def load_trips(
     """
     rows = as_bronze_trips(landing.read_trips(months, schema), run)
     lake.bronze_trips.replace_partitions(rows, months)
-    return lake.bronze_trips.read(rows.schema).where(F.col(FILE_MONTH).isin(*months))
+    return lake.bronze_trips.read_partitions(months, rows.schema)
 
 
 def load_zones(landing: Landing, lake: Lake, run: Run) -> DataFrame:
@@ -61,7 +61,7 @@ def load_months(
 def audit_stored(lake: Lake, months: Sequence[str], run: Run) -> DataFrame:
     """Audit what bronze now holds for the months and the zones. Returns the audit rows."""
     lineage = f"_dataset STRING, {SOURCE_FILE} STRING"
-    loaded = lake.bronze_trips.read(f"{lineage}, {FILE_MONTH} STRING").where(F.col(FILE_MONTH).isin(*months))
+    loaded = lake.bronze_trips.read_partitions(months, lineage)
     stored = loaded.drop(FILE_MONTH).unionByName(lake.bronze_zones.read(lineage))
     return audit.record_ingestion(lake, audit.file_counts(stored, run), run)
 

@@ -32,15 +32,15 @@ STEPS = tuple(name for stage in STAGES for name in stage)
 
 # The tables that a full run writes, each with the column whose sum checks its contents.
 CONTROL_COLUMNS = {
-    "bronze_trips": "total_amount",
+    "bronze_trips": "total_amount DOUBLE",
     "bronze_zones": None,
-    "ingestion_audit": "records_read",
-    "silver_valid": "total_amount",
-    "silver_quarantine": "total_amount",
-    "quality_audit": "metric_value",
-    "revenue_by_pickup_zone": "total_revenue",
-    "top_expensive_trips": "total_amount",
-    "avg_tip_by_dropoff_borough": "trip_count",
+    "ingestion_audit": "records_read BIGINT",
+    "silver_valid": "total_amount DOUBLE",
+    "silver_quarantine": "total_amount DOUBLE",
+    "quality_audit": "metric_value BIGINT",
+    "revenue_by_pickup_zone": "total_revenue DOUBLE",
+    "top_expensive_trips": "total_amount DOUBLE",
+    "avg_tip_by_dropoff_borough": "trip_count BIGINT",
 }
 
 
@@ -90,9 +90,8 @@ def control_totals(lake: Lake) -> DataFrame:
     """The row count and control total of each table that a full run has written, for comparing lakes or runs."""
 
     def totals(name: str, column: str | None) -> DataFrame:
-        control_total = amount_sum(f"CAST({column or 'NULL'} AS DOUBLE)").alias("control_total")
-        rows = lake.table(name).read()
-        return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), control_total)
+        rows = lake.table(name).read(column)
+        control_total = amount_sum(f"CAST({rows.columns[0] if column else 'NULL'} AS DOUBLE)")
+        return rows.agg(F.lit(name), F.count("*"), control_total).toDF("table_name", "row_count", "control_total")
 
-    written = {name: column for name, column in CONTROL_COLUMNS.items() if lake.table(name).exists()}
-    return stack(together(lake.spark, *(partial(totals, name, column) for name, column in written.items())))
+    return stack(totals(name, column) for name, column in CONTROL_COLUMNS.items() if lake.table(name).exists())

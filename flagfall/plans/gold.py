@@ -39,7 +39,7 @@ def build_gold(lake: Lake) -> dict[str, DataFrame]:
 
 def read_reports(lake: Lake) -> dict[str, DataFrame]:
     """The stored reports by name, with each row's position."""
-    return {name: lake.table(name).read_in_order() for name in REPORTS}
+    return dict(zip(REPORTS, together(lake.spark, *(lake.table(name).read_in_order for name in REPORTS))))
 
 
 def stacked(published: Mapping[str, DataFrame]) -> DataFrame:

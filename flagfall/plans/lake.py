@@ -54,7 +54,7 @@ class Lake:
 
     @classmethod
     def new(cls, spark: SparkSession) -> Lake:
-        """An empty lake in the cluster's shared folder."""
+        """An empty lake in the cluster's shared folder, which lasts until the application ends."""
         return cls.at(spark, new_folder(spark, "lake").path)
 
     @property

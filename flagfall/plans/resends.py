@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flagfall.concurrency import together
 from flagfall.operators.joins import is_among, join_null_safe, stack
@@ -43,7 +44,12 @@ RESTATABLE = ("fare_amount", "tip_amount")
 
 
 def apply_resend(
-    landing: Landing, lake: Lake, months: Sequence[str], run: Run, rules: RuleSet = QUALITY_RULES
+    landing: Landing,
+    lake: Lake,
+    months: Sequence[str],
+    run: Run,
+    schema: StructType | None = None,
+    rules: RuleSet = QUALITY_RULES,
 ) -> DataFrame:
     """Reload some months into a built lake and update all that depends on them. Returns the quality audit rows.
 
@@ -51,7 +57,7 @@ def apply_resend(
     still shows which dates the old versions of the files had trips on.
     """
     files = [monthly_file(month) for month in months]
-    load_months(landing, lake, months, run)
+    load_months(landing, lake, months, run, schema)
     bronze = lake.bronze_trips.read()
     lake.silver_valid.finish_rewrite()
     if lake.daily_revenue.exists():
@@ -81,7 +87,8 @@ def recompute_silver(
     """Make silver equal to a rebuild from ``bronze``, in which the named files have been replaced.
 
     Besides the files' own months, a month is rewritten only if it gains a trip that a resent file
-    withdrew, or loses one that a resent file now claims. Returns the rewritten months.
+    withdrew, or loses one that a resent file now claims. Trips on other dates keep their run stamps
+    and hashes, even if bronze has gained a column since. Returns the rewritten months.
     """
     table = lake.silver_valid
     table.finish_rewrite()

@@ -62,7 +62,7 @@ def unmatched_locations(raw: DataFrame, zones: DataFrame) -> DataFrame:
             F.max(PICKUP).alias("last_pickup"),
         )
     )
-    listed = zones.select(F.explode(F.lit(list(TRIP_ENDS))).alias("trip_end"), "locationid", F.lit(True).alias("listed"))
+    listed = zones.selectExpr("locationid", "true AS listed").withColumn("trip_end", F.explode(F.lit(list(TRIP_ENDS))))
     return (
         used.join(listed, ["trip_end", "locationid"], "full")
         .where("listed IS NULL OR row_count IS NULL")

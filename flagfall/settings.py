@@ -8,21 +8,23 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from flagfall.operators.rules import RuleSet
 from flagfall.plans.lake import Lake
 from flagfall.sources.landing import Landing
-from flagfall.trips import QUALITY_RULES
+from flagfall.trips import QUALITY_RULES, TRIP_SCHEMA
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``tables`` moves single tables away from the lake's root, and ``rules`` adds to the built-in ones."""
+    """The example file explains each setting."""
 
     lake_root: str
     trip_folder: str
     zone_folder: str | None = None
     months: Sequence[str] = ()
+    declared_types: bool = False
     tables: Mapping[str, str] = field(default_factory=dict)
     rules: Mapping[str, str] = field(default_factory=dict)
 
@@ -42,3 +44,6 @@ class Settings:
 
     def quality_rules(self) -> RuleSet:
         return QUALITY_RULES.plus(self.rules)
+
+    def trip_schema(self) -> StructType | None:
+        return TRIP_SCHEMA if self.declared_types else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -39,8 +40,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder that Spark would read, or none if it doesn't exist."""
-        statuses = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
-        return sorted(filter(_is_data, (status.getPath().getName() for status in statuses)))
+        return sorted(self._listing())
+
+    def any_name(self) -> str | None:
+        """One of the `names`, found without going through a large folder."""
+        return next(self._listing(), None)
 
     def total_bytes(self) -> int:
         """The size of this file, or of all files under this folder."""
@@ -69,6 +73,13 @@ class Location:
         finally:
             stream.close()
 
+    def _listing(self) -> Iterator[str]:
+        if self.exists():
+            entries = self.file_system.listStatusIterator(self.hadoop_path)
+            while entries.hasNext():
+                if _is_data(name := entries.next().getPath().getName()):
+                    yield name
+
 
 def _is_data(name: str) -> bool:
     """Spark skips names that start with ``.`` or ``_``, except partition folders such as ``_x=1``."""

@@ -71,15 +71,16 @@ class Landing:
 
         return stack(together(self.spark, *(partial(read, name) for name in files)))
 
-    def stream_trips(self, schema: StructType = TRIP_SCHEMA, bytes_per_batch: int = 256 << 30) -> DataFrame:
-        """Every delivery's rows as a stream, oldest files first, in batches of bounded size."""
+    def stream_trips(self, schema: StructType = TRIP_SCHEMA, bytes_per_batch: int | None = 256 << 30) -> DataFrame:
+        """Every delivery's rows as a stream, oldest files first. A file is read once, even if it is replaced."""
         reader = self.spark.readStream.schema(schema).options(
             recursiveFileLookup=True,
             pathGlobFilter="*.parquet",
-            maxBytesPerTrigger=bytes_per_batch,
             # Spark would otherwise ignore a file that is moved in with a date over a week old.
             maxFileAge="36500d",
         )
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         return reader.parquet(self.trip_folder.path).withColumn(SOURCE_FILE, self._delivery_name())
 
     def read_zones(self) -> DataFrame:

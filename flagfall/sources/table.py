@@ -6,7 +6,7 @@ A table has one writer at a time. No method depends on the session's overwrite s
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,7 @@ class Table:
         return next(iter(self.partitions))
 
     def exists(self) -> bool:
-        return bool(self.location.names())
+        return self.location.any_name() is not None
 
     def partition(self, value: object) -> Location:
         """The folder of one partition."""
@@ -70,16 +70,25 @@ class Table:
 
         With a schema no footers are read, and a table that was never written has no rows.
         """
-        if self._pending.exists():
-            raise UnfinishedRewrite(f"A rewrite of {self.path} was stopped; run its job again")
         if schema is not None:
-            paths = [self.path] if self.location.exists() else []
-            return self.spark.read.schema(schema).parquet(*paths)
+            return self.read_folders([self.location], schema)
+        self._require_finished()
         rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
         guessed = dict(rows.dtypes)
         casts = {name: F.col(name).cast(kind) for name, kind in self.partitions.items() if guessed[name] != kind}
         return rows.withColumns(casts) if casts else rows
 
+    def read_partitions(self, values: Iterable, schema: StructType | str) -> DataFrame:
+        """The rows of some partitions. Unlike a filter on `read`, this doesn't even list the others."""
+        return self.read_folders({self.partition(value) for value in values}, schema)
+
+    def read_folders(self, folders: Iterable[Location], schema: StructType | str) -> DataFrame:
+        """The rows under some of the table's folders, which need not exist."""
+        self._require_finished()
+        paths = sorted(folder.path for folder in folders if folder.exists())
+        reader = self.spark.read.schema(schema)
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table and return them as read back. No rows leave it readable.
 
@@ -99,7 +108,7 @@ class Table:
         keep its old ones. Use `rewrite_partitions` for rows that derive from this table itself.
         """
         folders = [self.partition(value) for value in values]
-        old_files = [(folder, folder / name) for folder in folders for name in folder.names()[:1]]
+        old_files = [(folder, folder / name) for folder in folders if (name := folder.any_name())]
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partitions).parquet(self.path)
         for folder, old_file in old_files:
@@ -170,6 +179,10 @@ class Table:
     def _pending(self) -> Location:
         return self._rewrites / "pending"
 
+    def _require_finished(self) -> None:
+        if self._pending.exists():
+            raise UnfinishedRewrite(f"A rewrite of {self.path} was stopped; run its job again")
+
     def _keep_readable(self, like: DataFrame) -> None:
         """A partitioned write of no rows leaves no file to take the columns from, so add one."""
         if not self.exists():

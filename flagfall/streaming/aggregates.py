@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from flagfall.functions.wallclock import month_start
 from flagfall.operators.ranking import numbered
@@ -13,7 +14,7 @@ from flagfall.plans.reports import WINNER_TIE_BREAK, dearest_day_first
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.streaming.job import BY_MONTH, MONTH, StreamJob
-from flagfall.trips import PICKUP, QUALITY_RULES, TRIP_KEY, pickup_date
+from flagfall.trips import PICKUP, QUALITY_RULES, TRIP_KEY, pickup_date, schema_of
 
 # Rows are combined before the shuffle, so the state needs few partitions however large the batches.
 STATE_PARTITIONS = 4
@@ -23,6 +24,7 @@ class RunningSummary(StreamJob):
     """Stores a streaming aggregation after each batch, by the month of its first column."""
 
     output_mode = "complete"
+    schema: StructType | str
 
     def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES) -> None:
         super().__init__(folder, rules)
@@ -42,12 +44,14 @@ class RunningSummary(StreamJob):
         self.summary.replace_partitions(batch.withColumn(MONTH, month_start(batch.columns[0])))
 
     def read(self) -> DataFrame:
-        return self.summary.read().drop(MONTH)
+        return self.summary.read(self.schema).drop(MONTH)
 
 
 class DailyWinners(RunningSummary):
     """Keeps each day's most expensive trip. Ties are settled as in the batch report, never by arrival."""
 
+    schema = StructType([StructField("trip_date", DateType()), *schema_of(*TRIP_KEY)])
+
     def transform(self, raw: DataFrame) -> DataFrame:
         # The lowest standing wins. The flags put NaN totals first and null values last.
         standing = ["NOT isnan(total_amount)", "-total_amount", *(f"{c} IS NULL, {c}" for c in WINNER_TIE_BREAK)]
@@ -66,6 +70,11 @@ class DailyWinners(RunningSummary):
 class RejectRates(RunningSummary):
     """Keeps each vendor's share of rejected rows in sliding windows of pickup time, with an alarm."""
 
+    schema = (
+        "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, vendorid BIGINT, row_count BIGINT,"
+        " invalid_rows BIGINT, invalid_share DOUBLE, alarm BOOLEAN"
+    )
+
     def __init__(
         self,
         folder: Location,

@@ -30,8 +30,9 @@ class BronzeIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         run = Run.start()
         append_batch(self.bronze, as_bronze_trips(batch, run), batch_id)
-        lineage = self.bronze.read(f"_dataset STRING, {SOURCE_FILE} STRING, {BATCH} BIGINT")
-        append_batch(self.audit, audit.file_counts(lineage.where(F.col(BATCH) == batch_id), run), batch_id)
+        folders = (self.bronze.partition(month) / f"{BATCH}={batch_id}" for month in self.bronze.stored_partitions())
+        stored = self.bronze.read_folders(folders, f"_dataset STRING, {SOURCE_FILE} STRING")
+        append_batch(self.audit, audit.file_counts(stored, run), batch_id)
 
     def summary(self) -> DataFrame:
         """Each file's rows and total in bronze, beside the rows that the audit has for it."""
@@ -92,7 +93,7 @@ class LateTrips(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         append_batch(self.progress, self._progress(batch, batch_id), batch_id)
-        cutoffs = self.progress.read(self._PROGRESS).where(F.col(BATCH) == batch_id).select(SOURCE_FILE, "cutoff")
+        cutoffs = self.progress.read_partitions([batch_id], self._PROGRESS).select(SOURCE_FILE, "cutoff")
         judged = batch.join(cutoffs, SOURCE_FILE).select(
             *batch.columns,
             F.expr(f"CASE WHEN {PICKUP} IS NULL THEN 'UNDATED' WHEN {PICKUP} < cutoff THEN 'LATE' END AS reason"),

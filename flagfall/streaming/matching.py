@@ -55,7 +55,8 @@ class HourlyZoneRevenue(UniqueTrips):
         )
 
     def read(self) -> DataFrame:
-        return self.summary.read().drop(MONTH)
+        schema = "hour_start TIMESTAMP_NTZ, zone STRING, borough STRING, trip_count BIGINT, total_revenue DOUBLE"
+        return self.summary.read(schema).drop(MONTH)
 
 
 class ReversalAlerts(StreamJob):

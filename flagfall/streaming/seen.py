@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.functions.wallclock import month_start
-from flagfall.operators.joins import is_among
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.streaming.job import BATCH, BY_BATCH, BY_MONTH, MONTH, append_batch, with_batch
@@ -47,5 +46,5 @@ class SeenKeys:
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The keys of some months or of all, each with its `MONTH` and `BATCH`."""
-        keys = self.table.read(f"{self.key.toDDL()}, {MONTH} DATE, {BATCH} BIGINT")
-        return keys if months is None else keys.where(is_among(MONTH, months))
+        schema = f"{self.key.toDDL()}, {MONTH} DATE, {BATCH} BIGINT"
+        return self.table.read(schema) if months is None else self.table.read_partitions(months, schema)

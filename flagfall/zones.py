@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flagfall.functions.parsing import csv_field_count, csv_fields, whole_number_in_text
 from flagfall.operators.ranking import ascending, first_per_group

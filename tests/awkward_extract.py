@@ -1,8 +1,8 @@
 """A made-up extract that is dense in the cases where a query is most likely to go wrong.
 
 Values are drawn from short lists, so ties, repeats and rows exactly at a limit are common. The lists
-hold nulls, NaN, infinity, negative zero, half cents, fractions of seconds and the hours in which
-clocks change.
+hold nulls, NaN, infinity, negative zero, half cents, fractions of seconds, absurd dates and the
+hours in which clocks change.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ OLD_FILES = [monthly_file("2025-10"), monthly_file("2025-11"), "misc.parquet"]
 BIG_ID = 2**53 + 1
 LOCATIONS = [1, 1, 1, 2, 3, 4, 5, 6, 0, -7, BIG_ID]
 MOMENTS = [
+    "0002-01-01 00:00",
     "1969-12-31 23:30",
     "2025-12-31 23:30",
     "2026-01-05 07:30",

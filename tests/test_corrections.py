@@ -42,8 +42,8 @@ def test_a_recompute_moves_trips_between_months_and_rewrites_no_other(spark, lak
 
     updated = bronze_rows(spark, [*unchanged, ride(1, FEBRUARY), ride(3, FEBRUARY)])
     assert resends.recompute_silver(lake, updated, [FEBRUARY], SECOND_RUN) == ["2026-02", "2026-03", "2026-04"]
-    assert dict(tuples(lake.silver_valid.read(), "vendorid", SOURCE_FILE)) == {1: JANUARY, 2: MARCH, 3: FEBRUARY, 4: MAY}
-    assert lake.silver_valid.read().count() == 4
+    credited = tuples(lake.silver_valid.read(), "vendorid", SOURCE_FILE)
+    assert credited == [(1, JANUARY), (2, MARCH), (3, FEBRUARY), (4, MAY)]
     assert {month: data_files(lake.silver_valid.partition(month).path) for month in untouched} == untouched
 
 
@@ -141,8 +141,8 @@ def test_editions_can_be_merged_in_any_order_and_again(spark, lake):
 
 def test_compaction_reaches_the_target_size_and_keeps_every_row_and_old_file(spark, tmp_path):
     source, target = (Table(Location(spark, str(tmp_path / name)), {"part": "int"}) for name in ("old", "new"))
-    rows = spark.range(40_000, numPartitions=40)
-    source.replace(rows.selectExpr("xxhash64(id DIV 2) AS noise", "1D AS total_amount", "if(id < 3000, NULL, 1) AS part"))
+    columns = ["xxhash64(id DIV 2) AS noise", "1D AS total_amount", "if(id < 3000, NULL, 1) AS part"]
+    source.replace(spark.range(40_000, numPartitions=40).selectExpr(*columns))
     old_files, file_bytes = data_files(source.path), 60_000
 
     report = compaction.with_contents(compaction.compact(source, target, file_bytes), target)

@@ -38,8 +38,8 @@ def test_deduplication_keeps_the_same_whole_row_in_any_order(spark):
     rows = [(None, "b", 1, "x"), (None, "a", 9, "z"), (None, "a", 9, "y"), (None, None, 0, "w"), (1, "c", 5, "v")]
     for order in (rows, rows[::-1]):
         table = small_table(spark, order, "Key INT, file STRING, fare INT, flag STRING")
-        kept = dedup.deduplicate(table, ["key", "absent"], prefer=["file"])
-        assert tuples(kept) == [(1, "c", 5, "v"), (None, "a", 9, "y")]
+        kept = dedup.deduplicate(table.selectExpr("*", "map(flag, fare) AS notes"), ["key", "absent"], prefer=["file"])
+        assert tuples(kept) == [(1, "c", 5, "v", {"v": 5}), (None, "a", 9, "y", {"y": 9})]
 
 
 def test_deduplication_refuses_a_key_that_is_wholly_absent(spark):

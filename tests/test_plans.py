@@ -106,8 +106,8 @@ def test_reading_one_pickup_date_opens_only_its_partition(spark, lake, plan_of):
     assert re.search(r"PartitionFilters: .*pickup_date#\d+ = 2026-01-05", plan_of(one_day))
 
 
-def test_a_stream_looks_for_repeats_only_in_the_months_of_its_batch(spark, tmp_path, plan_of):
+def test_a_stream_looks_for_repeats_only_in_the_months_of_its_batch(spark, tmp_path):
     seen = SeenKeys(Location(spark, str(tmp_path)), schema_of(PICKUP))
     seen.add(raw_rows(spark, [trip("2026-01-05")]).select(PICKUP), 0)
     months = seen.add(raw_rows(spark, [trip("2026-02-05")]).select(PICKUP), 1)
-    assert re.search(r"PartitionFilters: .*_month#\d+ = 2026-02-01", plan_of(seen.read(months)))
+    assert ["_month=2026-02-01" in file for file in seen.read(months).inputFiles()] == [True]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import date
 
 import pyarrow as pa
-import pyarrow.csv
+from pyarrow import csv
 
 from flagfall.trips import DROPOFF, PICKUP, SOURCE_FILE, monthly_file
 from tests.builders import land, land_lookup
@@ -67,10 +67,10 @@ CONTROL_TOTALS = {
 
 
 def land_example(folder: str) -> None:
-    table = pa.csv.read_csv(
+    table = csv.read_csv(
         pa.py_buffer(TRIPS.encode()),
-        pa.csv.ReadOptions(column_names=["month", *LAYOUT.names, "purpose"]),
-        convert_options=pa.csv.ConvertOptions(column_types=LAYOUT),
+        csv.ReadOptions(column_names=["month", *LAYOUT.names, "purpose"]),
+        convert_options=csv.ConvertOptions(column_types=LAYOUT),
     )
     land(folder, [row | {SOURCE_FILE: monthly_file(row["month"])} for row in table.to_pylist()], LAYOUT)
     land_lookup(folder, *ZONES)
