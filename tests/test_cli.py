@@ -7,7 +7,7 @@ from flagfall import cli
 from flagfall.catalog import QUERIES
 from flagfall.settings import Settings
 from tests import worked_example as example
-from tests.builders import tuples
+from tests.builders import land, trip, tuples
 
 
 @pytest.fixture
@@ -43,6 +43,15 @@ def test_a_run_can_be_paused_resumed_and_followed_by_a_resend(flagfall, lake):
     assert tuples(audited) == [("20260401T000000Z", 4), ("20260402T000000Z", 1)]
 
 
+def test_declared_types_let_separate_runs_load_months_whose_types_differ(flagfall, inbox, lake, tmp_path):
+    config = tmp_path / "lake.toml"
+    config.write_text(config.read_text() + "\ndeclared_types = true")
+    flagfall("new-files")
+    land(inbox, [trip(vendorid=2**40)])
+    flagfall("new-files")
+    assert tuples(lake.bronze_trips.read(), "count(*)", "max(vendorid)") == [(14, 2**40)]
+
+
 def test_a_stream_catches_up_with_the_landed_files(spark, flagfall, lake):
     flagfall("stream", "hourly-revenue")
     summary = spark.read.parquet(f"{lake.root.path}/streams/hourly-revenue/summary")

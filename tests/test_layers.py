@@ -141,6 +141,7 @@ def test_a_scheduled_load_takes_each_monthly_file_once(landing, inbox, lake):
         ("2026-01", FIRST_RUN.id, 1, 12.0, 0, 1, 1),
         ("2026-02", SECOND_RUN.id, 2, 24.0, 0, 1, 2),
     ]
+    assert tuples(bronze.file_inventory(lake, [SECOND_RUN])) == [(FEBRUARY, 2, 1)]
 
 
 def test_a_new_column_reaches_silver_and_enters_the_hash(landing, inbox, lake):

@@ -132,6 +132,7 @@ def test_only_a_tiny_intermediate_result_is_left_to_one_task(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
+    # The addresses are made up for the test, and nothing connects to them.
     session = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
