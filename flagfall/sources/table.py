@@ -5,6 +5,7 @@ A table has one writer at a time. No method depends on the session's overwrite s
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -53,7 +54,7 @@ class Table:
 
     def partition(self, value: object) -> Location:
         """The folder of one partition."""
-        return self.location / f"{self.partition_column}={NULL_PARTITION if value is None else value}"
+        return self.location / self._folder_name(value)
 
     def stored_partitions(self) -> list[str | None]:
         """The value, as text, of every partition folder."""
@@ -128,6 +129,8 @@ class Table:
         rewrite_id = uuid.uuid4().hex
         staged = Table(self._rewrites / rewrite_id / "staged", self.partitions)
         staged.append(rows)
+        if unlisted := set(staged.location.names()) - set(map(self._folder_name, values)):
+            raise ValueError(f"The rows would also replace {sorted(unlisted)} in {self.path}")
         for value in values:
             if self.partition(value).exists() and not staged.partition(value).exists():
                 self._write_no_rows(rows, staged.partition(value))
@@ -151,7 +154,13 @@ class Table:
         self._pending.move_to(rewrite / "finished")
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy(*self.partitions).parquet(self.path)
+        """Add the rows to the table.
+
+        Appends normally share one working folder, so one would also commit whatever a killed one left
+        there. An attempt number of its own gives each a separate folder.
+        """
+        writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.partitionBy(*self.partitions).parquet(self.path)
 
     def append_once(self, entries: DataFrame, key: Sequence[str]) -> None:
         """Add a run's few log entries, except those whose key is already stored.
@@ -179,6 +188,9 @@ class Table:
     def _pending(self) -> Location:
         return self._rewrites / "pending"
 
+    def _folder_name(self, value: object) -> str:
+        return f"{self.partition_column}={NULL_PARTITION if value is None else value}"
+
     def _require_finished(self) -> None:
         if self._pending.exists():
             raise UnfinishedRewrite(f"A rewrite of {self.path} was stopped; run its job again")

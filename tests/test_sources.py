@@ -75,6 +75,21 @@ def test_a_rewrite_stopped_at_any_move_is_either_not_begun_or_can_be_finished(ta
     assert tuples(table.read()) == [(1, "b"), (2, "b"), (3, "c"), (4, None)]
 
 
+def test_a_rewrite_refuses_rows_for_a_partition_that_is_not_listed(spark, table):
+    with pytest.raises(ValueError, match="part=c"):
+        table.rewrite_partitions(rows_of(spark, (9, "a"), (9, "c")), ["a"])
+    assert tuples(table.read()) == ORIGINAL
+
+
+def test_an_append_takes_in_nothing_that_a_killed_append_left_behind(spark, tmp_path):
+    log = Table(Location(spark, str(tmp_path / "log")))
+    entries = rows_of(spark, (1, "a"))
+    # Where a task's output lies when the application dies between the task's commit and the job's.
+    entries.write.parquet(f"{log.path}/_temporary/0/task_20260401000000_0001_m_000000")
+    log.append_once(entries, ["n"])
+    assert tuples(log.read()) == [(1, "a")]
+
+
 def test_a_published_table_is_one_file_in_order(spark, tmp_path):
     table = Table(Location(spark, str(tmp_path / "report")))
     published = table.publish(spark.range(100, numPartitions=5).orderBy("id", ascending=False).limit(3))
