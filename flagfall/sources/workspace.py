@@ -16,9 +16,6 @@ from flagfall.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Up to this size on disk, one task gets through a table sooner than a shuffle could be scheduled.
-ONE_TASK_BYTES = 1 << 20
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a single-machine session may go without one."""
@@ -42,18 +39,16 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute the rows once, into a table in a `new_folder`, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also measures the result:
-    a later join broadcasts it only if it has turned out small, and a tiny one is read as a single
-    partition, which Spark then groups and sorts without a shuffle.
+    a later join broadcasts it only if it has turned out small. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.mode("append").parquet(folder.path)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
-    return stored.coalesce(1) if folder.total_bytes() <= ONE_TASK_BYTES else stored
+    rows.write.mode("append").options(**options).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

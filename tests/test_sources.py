@@ -138,13 +138,6 @@ def test_intermediate_results_are_stored_in_the_shared_folder(spark):
     assert files and all(Path(workspace.shared_folder(spark)).name in file for file in files)
 
 
-def test_only_a_tiny_intermediate_result_is_left_to_one_task(spark):
-    def partitions(rows):
-        return workspace.materialize(spark.range(rows).selectExpr("xxhash64(id) AS x")).rdd.getNumPartitions()
-
-    assert partitions(1000) == 1 < partitions(1_000_000)
-
-
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     # The addresses are made up for the test, and nothing connects to them.
