@@ -22,6 +22,8 @@ DEFAULT_FILE = "word_bpe_49k.json"
 ENCODER_BYTES = 32 << 20
 
 _WORDS_PER_CALL = 256
+# A word of one token that texts hardly ever hold. Where they do, words are tokenized one by one.
+_MARKER = "\x01"
 _SPACING_PROBE = " It's  one,\ttwo\r\n\nThree 45 \x0b\x0c(six) "
 
 
@@ -61,18 +63,22 @@ class Encoder:
     def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         """The ids of each UTF-8 text, followed by the end id."""
         if self._tokenizer is None:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._vocabulary.definition.value)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        if self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split())):
-            encoded = self._ids_by_word(texts)
-        else:
-            encoded = (self._ids(text.decode(errors="replace")) for text in texts.to_pylist())
+        by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
+        encoded = self._ids_by_word(texts) if by_word else self._ids_one_by_one(texts)
         end = np.array(self._vocabulary.end_id, self._id_type).tobytes()
         return [ids + end for ids in encoded]
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._id_type).tobytes()
+        [tokens] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(tokens.ids, self._id_type).tobytes()
+
+    def _ids_one_by_one(self, texts: pa.BinaryArray) -> Iterator[bytes]:
+        return (self._ids(text.as_py().decode(errors="replace")) for text in texts)
 
     def _ids_by_word(self, texts: pa.BinaryArray) -> Iterator[bytes]:
         slices = [pc.ascii_split_whitespace(texts[first:end].view(pa.string())) for first, end in slice_bounds(texts)]
@@ -83,15 +89,18 @@ class Encoder:
             yield from pc.binary_join(by_text, b"").to_pylist()
 
     def _word_ids(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        """Tokenize many words per call, and tell by the tokens' offsets which word each belongs to."""
-        ids, counts = [], [[0]]
+        """Tokenize many words per call, each followed by a marker at which the ids are cut again."""
+        marker = np.frombuffer(self._ids(_MARKER), self._id_type)
+        parts = []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL].to_pylist()]
-            tokens = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in some])
-            owners = np.searchsorted(word_ends, [end for _, end in tokens.offsets], "right")
-            ids.append(np.array(tokens.ids, self._id_type))
-            counts.append(np.bincount(owners, minlength=len(some)))
-        data = np.concatenate(ids)
-        bounds = np.cumsum(np.concatenate(counts) * data.itemsize, dtype=np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+            some = words[first : first + _WORDS_PER_CALL]
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), f" {_MARKER} ".encode())
+            ids = np.frombuffer(self._ids(f"{joined[0].as_py().decode(errors='replace')} {_MARKER}"), self._id_type)
+            marks = np.flatnonzero(ids == marker) if len(marker) == 1 else ()
+            if len(marks) == len(some):
+                bounds = np.append(0, marks - np.arange(len(marks))).astype(np.int32) * ids.itemsize
+                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.delete(ids, marks))]
+                parts.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
+            else:
+                parts.append(pa.array(self._ids_one_by_one(some), pa.binary()))
+        return pa.concat_arrays(parts)

@@ -35,7 +35,8 @@ def ids_of(vocabulary):
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(spark, file):
     path, draw = os.path.join(os.environ["TOKENIZER_DIR"], file), random.Random(0)
-    texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(5000)] + [" " * 3_000_000, ""]
+    texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(5000)]
+    texts += [" " * 3_000_000, "\x01 a"]
     tokenizer, encoder = Tokenizer.from_file(path), Encoder(Vocabulary.load(spark, path, end_id=7), 4)
     found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.binary()))]
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
