@@ -16,9 +16,10 @@ SLICE_BYTES = 2 << 20
 
 
 def slice_bounds(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges that each hold at most ``slice_bytes`` and one further text. No text is ever cut."""
+    """Even row ranges that each hold at most ``slice_bytes`` and one further text. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    return pairwise([*run_starts((np.cumsum(sizes) - sizes) // slice_bytes).tolist(), len(texts)])
+    even_bytes = sizes.sum() // (sizes.sum() // slice_bytes + 1) + 1
+    return pairwise([*run_starts((np.cumsum(sizes) - sizes) // even_bytes).tolist(), len(texts)])
 
 
 def map_texts(
@@ -31,6 +32,8 @@ def map_texts(
         for batch in batches:
             for first, end in slice_bounds(batch["text"], slice_bytes):
                 yield pa.record_batch(list(convert(batch[first:end])), schema=fields)
+                # Python workers outlive their tasks, and would each keep their peak for good.
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(convert_partition, schema)
 

@@ -19,7 +19,7 @@ from flagfall.llm.batches import slice_bounds
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # How much text to give an encoder at once. The more it gets, the more often its words repeat.
-ENCODER_BYTES = 32 << 20
+ENCODER_BYTES = 20 << 20
 
 _WORDS_PER_CALL = 256
 # A word of one token that texts hardly ever hold. Where they do, words are tokenized one by one.

@@ -19,18 +19,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm import corpus
 from flagfall.llm.batches import map_texts
 from flagfall.llm.corpus import KEY
-from flagfall.llm.expressions import sum_before
+from flagfall.llm.expressions import indexes, let, sum_before
 from flagfall.llm.feistel import FeistelPermutation
 from flagfall.llm.staging import release_shuffles, stage
 from flagfall.llm.tokenization import ENCODER_BYTES, Encoder, Vocabulary
 from flagfall.sources.files import Location
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import materialize, small_table
 
 # Lets a reader notice a wrong offset, and keeps ids of either width aligned.
 RECORD_END = "EOS\n"
@@ -112,11 +112,21 @@ def read_layout(folder: Location) -> ShardLayout:
 def read_sequences(folder: Location) -> DataFrame:
     """Every stored record: ``slot``, ``shard``, ``byte_offset`` in its file, ``sequence_id`` and ``ids``."""
     layout = read_layout(folder)
-    schema = "slot long, shard int, byte_offset long, sequence_id long, ids binary"
-    if not layout.n_shards:
-        return folder.spark.createDataFrame([], schema)
-    files = folder.spark.read.format("binaryFile").load((folder / "tokens").path)
-    return map_texts(files.selectExpr("shard", "content AS text"), partial(_split_files, layout=layout), schema)
+    spark, stride = folder.spark, layout.record.itemsize
+    if layout.n_shards:
+        files = spark.read.format("binaryFile").load((folder / "tokens").path)
+    else:
+        files = small_table(spark, [], "shard INT, content BINARY")
+
+    def records(content: Column) -> Column:
+        places = indexes((F.length(content) / stride).cast("int"))
+        return F.transform(places, lambda place: F.substring(content, place * stride + 1, stride - len(RECORD_END)))
+
+    sequence_of = F.arrow_udf(lambda slots: pa.array(layout.slots.inverse(slots)), "long")
+    slotted = files.select("shard", F.posexplode(let(F.col("content"), records)).alias("place", "ids")).selectExpr(
+        f"shard * {layout.shard_sequences}L + place AS slot", "shard", f"place * {stride}L AS byte_offset", "ids"
+    )
+    return slotted.withColumn("sequence_id", sequence_of("slot"))
 
 
 def read_provenance(folder: Location) -> DataFrame:
@@ -203,12 +213,3 @@ def _records(pieces: DataFrame, layout: ShardLayout) -> DataFrame:
     filling = F.lit(layout.end_id.to_bytes(layout.id_bytes, "little"))
     record = F.rpad("ids", layout.sequence_tokens * layout.id_bytes, filling).cast("string")
     return joined.sortWithinPartitions("shard", "slot").select("shard", record.alias("record"))
-
-
-def _split_files(files: pa.RecordBatch, layout: ShardLayout) -> list:
-    records = [np.frombuffer(content.as_buffer(), layout.record) for content in files["text"]]
-    shards = np.repeat(files["shard"].to_numpy(), list(map(len, records)))
-    places = np.concatenate([np.arange(len(own)) for own in records])
-    slots = shards.astype(np.int64) * layout.shard_sequences + places
-    ids = [sequence.tobytes() for own in records for sequence in own["ids"]]
-    return [slots, shards, places * layout.record.itemsize, layout.slots.inverse(slots), ids]
