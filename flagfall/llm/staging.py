@@ -22,7 +22,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished writes now.
 
     It does so when their plans are garbage collected, which it otherwise forces only every half hour.
+    Its file writer holds on to the latest plan, so an empty write first takes that place.
     """
+    materialize(spark.range(0))
     spark._jvm.System.gc()
 
 
