@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.operators.joins import join_summary
 from flagfall.sources.workspace import materialize
 
 
@@ -30,10 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node in its neighbourhood."""
     lowest = neighbourhoods.selectExpr("node AS other", "lowest")
-    return links.join(lowest, "other").selectExpr("node", "lowest AS other")
+    return join_summary(links, lowest, ["other"]).selectExpr("node", "lowest AS other")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest"))
-    return links.join(lowest, "node").selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
+    joined = join_summary(links, lowest, ["node"])
+    return joined.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")

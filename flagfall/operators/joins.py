@@ -28,6 +28,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a grouping by the same keys, in such a way that Spark can split a key with very many rows.
+
+    It splits a join only if both sides come straight from a shuffle, and a plain join would reuse the
+    grouping's partitions. A null-safe one shuffles the summary once more.
+    """
+    return join_null_safe(rows, summary, keys, how)
+
+
 def is_among(column: Column | str, values: Collection) -> Column:
     """Like ``isin``, but null can be one of the values and the answer is never null."""
     column = F.col(column) if isinstance(column, str) else column
