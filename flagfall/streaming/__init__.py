@@ -6,5 +6,5 @@ of raw rows, and a later start on the same folder carries on where the last one
 No job sets a watermark. Repeats and reversals come months late, and one meter with a clock set to
 next year would push a watermark past every honest trip. As nothing ever expires, Spark's state store
 holds only totals by day or hour. What grows with the trips is kept in Parquet tables by pickup
-month, of which a batch reads only the months that it touches.
+date, of which a batch reads only the dates that it touches.
 """

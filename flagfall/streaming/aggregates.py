@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,15 +32,11 @@ class RunningSummary(StreamJob):
         super().__init__(folder, rules)
         self.summary = Table(folder / "summary", BY_MONTH)
 
-    def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        # The state gets as many partitions as the session shuffles into at the moment of the start.
-        settings, name = raw.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(name)
-        settings.set(name, STATE_PARTITIONS)
-        try:
-            return super().start(raw, every)
-        finally:
-            settings.set(name, usual)
+    def start(
+        self, raw: DataFrame, every: str | None = None, state_partitions: int = STATE_PARTITIONS
+    ) -> StreamingQuery:
+        """The first start fixes the number of ``state_partitions``."""
+        return super().start(_in_own_session(raw, state_partitions), every)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.summary.replace_partitions(batch.withColumn(MONTH, month_start(batch.columns[0])))
@@ -103,3 +101,17 @@ class RejectRates(RunningSummary):
                 f"{self.alarm} AS alarm",
             )
         )
+
+
+def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
+    """The state gets as many partitions as its session shuffles into, and the caller's session must stay as it is."""
+    caller, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    session = caller.newSession()
+    for name, value in (caller.conf.getAll | {"spark.sql.shuffle.partitions": shuffle_partitions}).items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{caller.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        caller.catalog.dropGlobalTempView(view)

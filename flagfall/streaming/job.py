@@ -13,10 +13,12 @@ from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.trips import QUALITY_RULES
 
-# Partition columns: the batch that stored a row, and the first date of the month that it is about.
+# Partition columns: the batch that stored a row, and the date or the first date of the month that it is about.
 BATCH = "_batch_id"
+DATE = "_date"
 MONTH = "_month"
 BY_BATCH = {BATCH: "bigint"}
+BY_DATE = {DATE: "date"}
 BY_MONTH = {MONTH: "date"}
 
 
@@ -64,5 +66,10 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(with_batch(rows, batch_id))
 
 
+def one_file_per_date(summary: DataFrame) -> DataFrame:
+    """For a few rows per date. Without a task count, Spark would leave all those small files to one task."""
+    return summary.repartition(summary.sparkSession.sparkContext.defaultParallelism, DATE)
+
+
 def with_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.wallclock import hour_start
+from flagfall.operators.joins import join_null_safe
 from flagfall.operators.rules import RuleSet
 from flagfall.quality.repeats import CHARGE_KEY, RIDE, charges_and_reversals
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
-from flagfall.streaming.job import BATCH, BY_BATCH, BY_MONTH, MONTH, StreamJob, append_batch
+from flagfall.streaming.job import BATCH, BY_BATCH, BY_DATE, DATE, StreamJob, append_batch, one_file_per_date
 from flagfall.streaming.seen import SeenKeys
-from flagfall.totals import trip_totals
+from flagfall.totals import combined_totals, trip_totals
 from flagfall.trips import PICKUP, QUALITY_RULES, TRIP_KEY, schema_of
 from flagfall.zones import with_zone
 
@@ -37,26 +38,24 @@ class UniqueTrips(StreamJob):
 class HourlyZoneRevenue(UniqueTrips):
     """Keeps trips and revenue by pickup hour and zone, counting each trip once however late its repeats come.
 
-    The months that a batch touches are summed afresh from the unique trips. Unlike adding the batch
+    The dates that a batch touches are summed afresh from the unique trips. Unlike adding the batch
     to stored totals, that can safely be done twice.
     """
 
     def __init__(self, folder: Location, zones: DataFrame, rules: RuleSet = QUALITY_RULES) -> None:
         super().__init__(folder, rules)
         self.zones = zones
-        self.summary = Table(folder / "summary", BY_MONTH)
+        self.summary = Table(folder / "summary", BY_DATE)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.trips.add(batch, batch_id)
-        self.summary.replace_partitions(
-            with_zone(self.trips.read(months), self.zones, "pickup")
-            .groupBy(MONTH, hour_start(PICKUP).alias("hour_start"), "zone", "borough")
-            .agg(*trip_totals())
-        )
+        trips = self.trips.read(self.trips.add(batch, batch_id))
+        by_location = trips.groupBy(DATE, hour_start(PICKUP).alias("hour_start"), "pulocationid").agg(*trip_totals())
+        named = one_file_per_date(with_zone(by_location, self.zones, "pickup"))
+        self.summary.replace_partitions(named.groupBy(DATE, "hour_start", "zone", "borough").agg(*combined_totals()))
 
     def read(self) -> DataFrame:
         schema = "hour_start TIMESTAMP_NTZ, zone STRING, borough STRING, trip_count BIGINT, total_revenue DOUBLE"
-        return self.summary.read(schema).drop(MONTH)
+        return self.summary.read(schema).drop(DATE)
 
 
 class ReversalAlerts(StreamJob):
@@ -71,14 +70,10 @@ class ReversalAlerts(StreamJob):
         return charges_and_reversals(raw, self.rules).select(*self.sides.key.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.sides.add(batch, batch_id)
-        completed = (
-            self.sides.read(months)
-            .groupBy(*CHARGE_KEY)
-            .agg(F.count("*").alias("sides"), F.max(BATCH).alias(BATCH))
-            .where(f"sides = 2 AND {BATCH} = {batch_id}")
-        )
-        append_batch(self.alerts, completed.select(*CHARGE_KEY), batch_id)
+        sides, key = self.sides.read(self.sides.add(batch, batch_id)), self.sides.key.names
+        awaited = sides.where(F.col(BATCH) == batch_id).withColumn("is_reversal", ~F.col("is_reversal"))
+        completed = join_null_safe(sides, awaited.select(*key), key, "semi")
+        append_batch(self.alerts, completed.select(*CHARGE_KEY).distinct(), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read(self.sides.key).select(*CHARGE_KEY)

@@ -9,42 +9,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagfall.functions.wallclock import month_start
+from flagfall.operators.joins import join_null_safe
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
-from flagfall.streaming.job import BATCH, BY_BATCH, BY_MONTH, MONTH, append_batch, with_batch
-from flagfall.trips import PICKUP
+from flagfall.streaming.job import BATCH, BY_BATCH, BY_DATE, DATE, append_batch
+from flagfall.trips import pickup_date
 
 
 class SeenKeys:
     """Each distinct key once, under the batch that first held it.
 
-    The key includes the pickup time, so a repeat can only be in the partition of its own month.
+    The key includes the pickup time, so a repeat can only be in the partition of its own date.
     """
 
     def __init__(self, location: Location, key: StructType) -> None:
-        self.table = Table(location, BY_MONTH | BY_BATCH)
+        self.table = Table(location, BY_DATE | BY_BATCH)
         self.key = key
 
     def add(self, keys: DataFrame, batch_id: int) -> list[date]:
-        """Store those of a batch's keys that no earlier batch held. Returns the months of the batch.
+        """Store those of a batch's keys that no earlier batch held. Returns the pickup dates of the batch.
 
-        One grouping removes repeats within the batch and across batches, however often a key comes.
+        The stored keys of those dates are looked up in the batch, so a small batch spares them a shuffle.
         """
-        arrived = with_batch(keys, batch_id).withColumn(MONTH, month_start(PICKUP))
-        months = self.table.partitions_of(arrived)
-        first_sightings = (
-            self.read(months)
-            .where(F.col(BATCH) < batch_id)
-            .unionByName(arrived)
-            .groupBy(*self.key.names, MONTH)
-            .agg(F.min(BATCH).alias(BATCH))
-            .where(F.col(BATCH) == batch_id)
-        )
-        append_batch(self.table, first_sightings, batch_id)
-        return months
-
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The keys of some months or of all, each with its `MONTH` and `BATCH`."""
-        schema = f"{self.key.toDDL()}, {MONTH} DATE, {BATCH} BIGINT"
-        return self.table.read(schema) if months is None else self.table.read_partitions(months, schema)
+        arrived = keys.distinct().withColumn(DATE, pickup_date())
+        dates = self.table.partitions_of(keys.withColumn(DATE, pickup_date()))
+        repeated = join_null_safe(self.read(dates).where(F.col(BATCH) < batch_id), arrived, self.key.names, "semi")
+        new = join_null_safe(arrived, repeated, self.key.names, "anti")
+        append_batch(self.table, new.hint("rebalance", DATE), batch_id)
+        return dates
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The keys of some pickup dates or of all, each with its `DATE` and `BATCH`."""
+        schema = f"{self.key.toDDL()}, {DATE} DATE, {BATCH} BIGINT"
+        return self.table.read(schema) if dates is None else self.table.read_partitions(dates, schema)

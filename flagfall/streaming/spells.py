@@ -2,81 +2,57 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
-from flagfall.functions.wallclock import month_start, time_slot
+from flagfall.functions.wallclock import time_slot
 from flagfall.operators.intervals import merge_intervals
-from flagfall.operators.joins import is_among, stack
 from flagfall.operators.rules import RuleSet
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
-from flagfall.streaming.job import BATCH, BY_MONTH, MONTH, StreamJob, with_batch
-from flagfall.trips import PICKUP, QUALITY_RULES
+from flagfall.streaming.job import BY_BATCH, BY_DATE, DATE, StreamJob, append_batch, one_file_per_date
+from flagfall.trips import PICKUP, QUALITY_RULES, pickup_date
 
 _STORED = (
     "pulocationid BIGINT, spell_start TIMESTAMP_NTZ, spell_end TIMESTAMP_NTZ, row_count BIGINT,"
-    f" total_amount_sum DOUBLE, {BATCH} BIGINT, {MONTH} DATE"
+    f" total_amount_sum DOUBLE, {DATE} DATE"
 )
 
 
 class BusySpells(StreamJob):
-    """Keeps a table of spells, in which no pickup comes more than the gap after the one before.
+    """Keeps the spells in which no pickup comes more than the gap after the one before.
 
-    Spark's session windows sort all of a location's rows in one task. Here a batch is first reduced
-    to one piece per location and time slot as long as the gap, since pickups in one slot always
-    share a spell. The pieces are then merged with the stored spells around them, so a late trip can
-    bridge two spells. A spell is stored under the month in which it starts.
+    Spark's session windows sort all of a location's rows in one task. Here a batch is reduced to one
+    piece per location and time slot as long as the gap, since pickups in one slot always share a spell.
+    The dates that it touches are merged afresh from all their pieces, so a late trip can bridge two
+    spells and a batch can safely be stored twice. Spells are stored by day, and joined across midnight
+    when they are read: a batch never has to touch another date, however long a spell gets.
     """
 
     def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES, max_gap_seconds: int = 15 * 60) -> None:
         super().__init__(folder, rules)
         self.max_gap_seconds = max_gap_seconds
-        self.spells = Table(folder / "spells", BY_MONTH)
+        self.pieces = Table(folder / "pieces", BY_DATE | BY_BATCH)
+        self.daily_spells = Table(folder / "daily_spells", BY_DATE)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return self.rules.valid(raw).select("pulocationid", PICKUP, "total_amount", month_start(PICKUP).alias(MONTH))
+        return self.rules.valid(raw).select("pulocationid", PICKUP, "total_amount", pickup_date().alias(DATE))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.spells.finish_rewrite()
-        stored = self.spells.read(_STORED)
-        months = self._months_to_rewrite(stored, batch, batch_id)
-        pieces = batch.groupBy("pulocationid", time_slot(PICKUP, self.max_gap_seconds).alias("slot")).agg(
+        pieces = batch.groupBy(DATE, "pulocationid", time_slot(PICKUP, self.max_gap_seconds).alias("slot")).agg(
             F.min(PICKUP).alias("spell_start"),
             F.max(PICKUP).alias("spell_end"),
             F.count("*").alias("row_count"),
             amount_sum("total_amount").alias("total_amount_sum"),
         )
-        merged = merge_intervals(
-            stack([stored.where(is_among(MONTH, months)), pieces]),
-            ["pulocationid"],
-            "spell_start",
-            "spell_end",
-            self.max_gap_seconds,
-            [F.sum("row_count").alias("row_count"), amount_sum("total_amount_sum").alias("total_amount_sum")],
-        ).withColumn(MONTH, month_start("spell_start"))
-        self.spells.rewrite_partitions(with_batch(merged, batch_id), months)
+        append_batch(self.pieces, one_file_per_date(pieces.drop("slot")), batch_id)
+        touched = self.pieces.read_partitions(self.pieces.partitions_of(batch), _STORED)
+        self.daily_spells.replace_partitions(self._merged(one_file_per_date(touched), DATE, "pulocationid"))
 
     def read(self) -> DataFrame:
-        return self.spells.read(_STORED).drop(BATCH, MONTH)
+        return self._merged(self.daily_spells.read(_STORED), "pulocationid")
 
-    def _months_to_rewrite(self, stored: DataFrame, batch: DataFrame, batch_id: int) -> set[date]:
-        """The months of the new pickups and of the spells that may reach them; none if the batch is already in."""
-        gap = f"INTERVAL {self.max_gap_seconds} SECONDS"
-        reach = stored.groupBy(F.col(MONTH).alias("month")).agg(
-            month_start(f"min(spell_start) - {gap}").alias("first_reached"),
-            month_start(f"max(spell_end) + {gap}").alias("last_reached"),
-            F.max(BATCH).alias("batch_id"),
-        )
-        partitions, arrived = together(self.spark, reach.collect, lambda: self.spells.partitions_of(batch))
-        if any(partition.batch_id == batch_id for partition in partitions):
-            return set()
-        return set(arrived) | {
-            partition.month
-            for partition in partitions
-            if any(partition.first_reached <= month <= partition.last_reached for month in arrived)
-        }
+    def _merged(self, pieces: DataFrame, *keys: str) -> DataFrame:
+        totals = [F.sum("row_count").alias("row_count"), amount_sum("total_amount_sum").alias("total_amount_sum")]
+        return merge_intervals(pieces, keys, "spell_start", "spell_end", self.max_gap_seconds, totals)
