@@ -1,77 +1,58 @@
 """PageRank of locations: where a cab that follows the trip flows would spend its stops.
 
-Every jump starts the walk afresh at a random location. So a location's rank is in proportion to its
-expected visits by cabs that start one from each location and stop at their first jump.
-
-Moving those cabs one trip per shuffle would take over a hundred shuffles. Instead the locations are
-split into blocks of bounded size. A pass settles all moves within each block at once, by solving a
-small linear system, and shuffles only the cabs that cross into another block.
+A step of the walk is one join with the route table and one sum. Jumps would link every location to every other,
+so they go through a *depot*, the null location, from which a cab leaves for any location with equal chance.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.operators.joins import join_null_safe
 from flagfall.sources.workspace import materialize
 from flagfall.trips import ROUTE
 
-# A block's matrix takes about 8 MB.
-BLOCK_SIZE = 1000
+# Steps that run as one query before the shares are stored and compared.
+STEPS_PER_PASS = 8
 
 
-def flow_rank(
-    trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-10, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each location's trips out and in, and its long-run share of the stops of a random walk.
 
-    With chance ``follow`` the walk takes one of its location's outgoing trips. Otherwise, and always
-    at a dead end, it jumps to any location. At most a ``tolerance`` of all stops goes uncounted.
+    With chance ``follow`` the walk takes one of its location's outgoing trips. Otherwise, and always at a dead
+    end, it jumps to any location. It ends when a pass changes no share by more than ``tolerance`` of itself.
     """
     if not 0 <= follow < 1:
         raise ValueError("The walk only settles if follow is at least 0 and below 1")
     ends = [F.col(name).cast("long") for name in ROUTE]
-    routes = materialize(trips.groupBy(*ends).count().toDF("locationid", "target", "trips"))
-    locations = (
+    routes = materialize(trips.groupBy(*ends).count().toDF("locationid", "target", "trips").dropna())
+    locations = materialize(
         routes.selectExpr("stack(2, locationid, trips, 0L, target, 0L, trips) AS (locationid, leaving, entering)")
         .groupBy("locationid")
         .agg(F.sum("leaving").alias("trips_out"), F.sum("entering").alias("trips_in"))
     )
-    moves = routes.join(locations, "locationid").selectExpr(
-        "locationid", "target", f"{follow}D * trips / trips_out AS chance"
-    )
-    blocks = locations.count() // block_size + 1
-    block, target_block = (F.pmod(F.xxhash64(name), F.lit(blocks)) for name in ("locationid", "target"))
+    moves = materialize(_moves(routes, locations, follow))
 
-    cabs = locations.selectExpr("locationid", "0D AS visits", "1D AS arriving")
+    shares = locations.selectExpr("locationid", "1D AS share")
     while True:
-        settled = materialize(_settle(cabs, moves.where(block == target_block), block))
-        crossing = settled.join(moves.where(block != target_block), "locationid")
-        cabs = (
-            settled.selectExpr("locationid", "visits + new_visits AS visits", "0D AS arriving")
-            .union(crossing.selectExpr("target", "0D", "new_visits * chance"))
-            .groupBy("locationid")
-            .agg(F.sum("visits").alias("visits"), F.sum("arriving").alias("arriving"))
-        )
-        counted, under_way = cabs.selectExpr("nvl(sum(visits), 1)", "nvl(sum(arriving), 0)").first()
-        if under_way / (1 - follow) <= tolerance * counted:
-            ranks = cabs.select("locationid", (F.col("visits") / counted).alias("flow_rank"))
+        before = shares
+        for _ in range(STEPS_PER_PASS):
+            moved = join_null_safe(shares, moves, ["locationid"])
+            shares = moved.groupBy(F.col("target").alias("locationid")).agg(F.expr("sum(share * chance) AS share"))
+        shares = materialize(shares)
+        compared = shares.join(before.toDF("locationid", "before"), "locationid")
+        total, change = compared.selectExpr("nvl(sum(share), 1)", "nvl(max(abs(before / share - 1)), 0)").first()
+        if change <= tolerance:
+            ranks = shares.select("locationid", (F.col("share") / total).alias("flow_rank"))
             return locations.join(ranks, "locationid")
 
 
-def _settle(cabs: DataFrame, moves_within: DataFrame, block: Column) -> DataFrame:
-    """Add the ``new_visits`` that the arriving cabs make before they stop or leave their block."""
-
-    def solve(places: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(places["locationid"])
-        system = np.identity(len(index))
-        system[index.get_indexer(moves["target"]), index.get_indexer(moves["locationid"])] -= moves["chance"].to_numpy()
-        return places[["locationid", "visits"]].assign(new_visits=np.linalg.solve(system, places["arriving"]))
-
-    return (
-        cabs.groupBy(block)
-        .cogroup(moves_within.groupBy(block))
-        .applyInPandas(solve, "locationid BIGINT, visits DOUBLE, new_visits DOUBLE")
-    )
+def _moves(routes: DataFrame, locations: DataFrame, follow: float) -> DataFrame:
+    """The ``chance`` of each step. Half of the cabs at the depot wait there, or the walk could swing to and fro."""
+    each = 0.5 / max(1, locations.count())
+    on_trips = routes.join(locations, "locationid").selectExpr("locationid", "target", f"{follow}D * trips / trips_out")
+    to_depot = locations.selectExpr("locationid", "NULL", f"if(trips_out > 0, 1 - {follow}D, 1)")
+    from_depot = locations.selectExpr("NULL", "locationid", f"{each}D")
+    waiting = routes.sparkSession.sql("SELECT NULL, NULL, 0.5D")
+    return on_trips.union(to_depot).union(from_depot).union(waiting).toDF("locationid", "target", "chance")
