@@ -16,6 +16,8 @@ _PRIOR_TRIPS = {"is_weekend": 30, "weekday": 1000}
 
 _GROWTH_LAG_DAYS = 28
 _MAX_DAILY_GROWTH = 0.005
+# An older day's total is brought up to date as if it were this old.
+_MAX_GROWTH_DAYS = 365
 
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
@@ -23,20 +25,21 @@ def daily_pickups(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pulocationid", pickup_date().alias("trip_date")).agg(F.count("*").alias("trips"))
 
 
-def forecast_pickups(daily: DataFrame, start: date, days: int = 7, weeks: int = 8) -> DataFrame:
+def forecast_pickups(daily: DataFrame, start: date, days: int = 7, half_life_days: int = 56) -> DataFrame:
     """``forecast_trips`` for some days from ``start``, for every location with pickups before then.
 
     One location's past counts are mostly noise, so the expected count is the city's count for the
-    day times the location's share of the city, both learnt from the last ``weeks``. The forecast is
-    the median of a Poisson count with that mean, which is the guess with the least absolute error.
+    day times the location's share of the city, both learnt from all history. A day's weight halves
+    every ``half_life_days`` of its age. The forecast is the median of a Poisson count with that mean,
+    which is the guess with the least absolute error.
     """
     history = (
         daily.withColumns({"day": F.datediff("trip_date", F.lit(start)), "weekday": F.weekday("trip_date")})
         .where("day < 0")
-        .withColumn("trips", F.expr(f"if(day >= {-7 * weeks}, trips, 0)"))
+        .withColumn("weight", F.expr(f"pow(2, day / {half_life_days})"))
     )
     return (
-        _location_shares(history)
+        _location_shares(history.withColumn("trips", F.expr("trips * weight")))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("trip_date", F.date_add(F.lit(start), "day"))
         .where("weekday = weekday(trip_date)")
@@ -62,18 +65,22 @@ def backtest(trips: DataFrame, start: date) -> DataFrame:
 def _city_levels(history: DataFrame) -> DataFrame:
     """The city's daily ``growth`` rate, and its ``level`` of trips for each weekday as of day 0.
 
-    Both are medians over a few weeks of daily totals, so storms and holidays don't move them.
+    Both are weighted medians of the daily totals, so storms, holidays and wrong clocks don't move them.
     """
+
+    def weighted_median(value: str) -> str:
+        return f"percentile({value}, 0.5, floor(1e6 * weight) + 1)"
+
     weeks_earlier = Window.orderBy("day").rangeBetween(-_GROWTH_LAG_DAYS, -_GROWTH_LAG_DAYS)
-    growth = f"nvl(median(ln(trips / earlier_trips)) OVER () / {_GROWTH_LAG_DAYS}, 0)"
+    growth = f"nvl({weighted_median('ln(trips / earlier_trips)')} OVER () / {_GROWTH_LAG_DAYS}, 0)"
     return (
         history.where("trips > 0")
-        .groupBy("day", "weekday")
+        .groupBy("day", "weekday", "weight")
         .agg(F.sum("trips").alias("trips"))
         .withColumn("earlier_trips", F.first("trips").over(weeks_earlier))
         .withColumn("growth", F.expr(f"greatest(least({growth}, {_MAX_DAILY_GROWTH}), {-_MAX_DAILY_GROWTH})"))
         .groupBy("weekday", "growth")
-        .agg(F.expr("median(trips / exp(growth * day)) AS level"))
+        .agg(F.expr(weighted_median(f"trips * exp(growth * least(-day, {_MAX_GROWTH_DAYS}))")).alias("level"))
     )
 
 
