@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.content import business_columns, quoted
 from flagfall.operators.dedup import possibly_repeated
 from flagfall.operators.rules import RuleSet
+from flagfall.sources.workspace import materialize
 from flagfall.trips import DROPOFF, PICKUP, QUALITY_RULES, ROUTE, SOURCE_FILE, TRIP_KEY
 
 # What a reversal has in common with the charge that it cancels.
@@ -47,10 +48,12 @@ def charges_and_reversals(raw: DataFrame, rules: RuleSet = QUALITY_RULES) -> Dat
 def match_reversals(raw: DataFrame) -> DataFrame:
     """One row per reversed charge, saying whether the charge is there, and so counted as revenue.
 
-    Both sides are counted in one grouping, so repeats on either side never multiply.
+    Only charges that share a key hash with one of the few reversals go on. Both sides are then counted
+    in one grouping, so repeats on either side never multiply.
     """
+    sides = charges_and_reversals(raw).withColumn("_key_hash", F.xxhash64(*CHARGE_KEY))
     return (
-        charges_and_reversals(raw)
+        sides.join(materialize(sides.where("is_reversal").select("_key_hash").distinct()), "_key_hash", "semi")
         .groupBy(PICKUP, *(name for name in CHARGE_KEY if name != PICKUP))
         .agg(
             F.expr("count_if(is_reversal) AS reversal_rows"),

@@ -19,31 +19,33 @@ def revenue_waterfall(raw: DataFrame) -> DataFrame:
 
     ``delivered_amount`` less ``rejected_amount`` and ``repeated_amount`` is the ``reported_revenue``.
     That still holds trips whose reversal was rejected for its negative total; ``net_revenue`` doesn't.
+    Each distinct reversal cancels at most one trip.
     """
     charges = (
         raw.groupBy(*TRIP_KEY)
         .agg(F.count("*").alias("copies"))
         .withColumn("is_valid", QUALITY_RULES.passes())
-        .groupBy(*RIDE, F.abs("total_amount"))
+        .groupBy(*RIDE, F.abs("total_amount").alias("amount"))
         .agg(
             amount_sum("total_amount", times="copies").alias("delivered"),
             amount_sum("if(is_valid, NULL, total_amount)", times="copies").alias("rejected"),
             amount_sum("if(is_valid AND copies > 1, total_amount, NULL)", times="copies - 1").alias("repeated"),
             amount_sum("if(is_valid, total_amount, NULL)").alias("reported"),
-            F.expr("bool_or(total_amount < 0) AS is_reversed"),
+            F.expr("count_if(is_valid) AS trips"),
+            F.expr("least(count_if(is_valid), count_if(total_amount < 0)) AS cancelled"),
         )
     )
     amounts = {
-        "delivered_amount": "delivered",
-        "rejected_amount": "rejected",
-        "repeated_amount": "repeated",
-        "reported_revenue": "reported",
-        "reversed_amount": "if(is_reversed, reported, NULL)",
-        "net_revenue": "if(is_reversed, NULL, reported)",
+        "delivered_amount": amount_sum("delivered"),
+        "rejected_amount": amount_sum("rejected"),
+        "repeated_amount": amount_sum("repeated"),
+        "reported_revenue": amount_sum("reported"),
+        "reversed_amount": amount_sum("if(cancelled > 0, amount, NULL)", times="cancelled"),
+        "net_revenue": amount_sum("if(trips > cancelled, amount, NULL)", times="trips - cancelled"),
     }
     return (
         charges.groupBy(month_start(PICKUP).alias("month"))
-        .agg(*(F.coalesce(amount_sum(amount), F.lit(0.0)).alias(name) for name, amount in amounts.items()))
+        .agg(*(F.coalesce(amount, F.lit(0.0)).alias(name) for name, amount in amounts.items()))
         .select(month_label("month").alias("pickup_month"), *amounts)
     )
 
