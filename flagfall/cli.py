@@ -5,18 +5,20 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.catalog import QUERIES
-from flagfall.plans import bronze, compaction, full_run, gate, gold, replay, resends, silver
+from flagfall.plans import bronze, compaction, full_run, gate, gold, replay, resends, silver, upkeep, zone_history
 from flagfall.plans.run import Run
 from flagfall.settings import Settings
+from flagfall.quality import integrity
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.streaming import aggregates, intake, matching, spells
-from flagfall.zones import require_unique_ids
+from flagfall.zones import as_edition, require_unique_ids
 
 SHOWN_ROWS = 50
 
@@ -77,9 +79,35 @@ class LakeCommands:
 
     def gold(self) -> None:
         """Publish the three reports."""
-        for name, report in gold.build_gold(self.lake).items():
-            print(name)
-            report.show(SHOWN_ROWS, truncate=False)
+        _show_reports(gold.build_gold(self.lake))
+
+    def update(self) -> None:
+        """Find new and replaced files and carry them through bronze, silver, the tables by date and the reports."""
+        changed = upkeep.update_lake(self.landing, self.lake, self.run, self.schema, self.rules)
+        print("\n".join(changed) or "Nothing has changed")
+
+    def lookup(self) -> None:
+        """Load a redelivered zone lookup and publish the reports again, without reloading trips."""
+        _show_reports(upkeep.roll_out_lookup(self.landing, self.lake, self.run))
+
+    def zone_history(self) -> DataFrame:
+        """Add the landed lookup to the history of zone names, as the edition that takes effect on a date."""
+        return zone_history.merge_editions(self.lake, as_edition(self.zones, self.options.date))
+
+    def by_date(self) -> DataFrame:
+        """Build the trips by pickup date and the daily revenue from silver. Resends then keep them current."""
+        trips = self.lake.silver_valid.read()
+        resends.build_daily_revenue(self.lake, trips)
+        return silver.write_by_pickup_date(self.lake, trips)
+
+    def upsert(self) -> DataFrame:
+        """Merge landed months into silver by trip key, without loading them into bronze or deleting a trip."""
+        delivery = bronze.as_bronze_trips(self.landing.read_trips(self.options.months, self.schema), self.run)
+        return resends.upsert_silver(self.lake, delivery, self.run, self.rules).groupBy(resends.MERGE_ACTION).count()
+
+    def check(self) -> DataFrame:
+        """Compare silver, the quarantine and the daily revenue with bronze, and show the parts that differ."""
+        return integrity.check_lake(self.lake, self.rules).where("NOT consistent").orderBy("table_name", "table_part")
 
     def resend(self) -> DataFrame:
         """Load new versions of some months and update only what they affect in silver and gold."""
@@ -98,7 +126,12 @@ class LakeCommands:
         """Feed landed files to a streaming job, which keeps its tables under streams/ in the lake."""
         kind, needs = STREAMS[self.options.job]
         job = kind(self.lake.root / "streams" / self.options.job, **{name: getattr(self, name) for name in needs})
-        job.start(self.landing.stream_trips(), self.options.every).awaitTermination()
+        schema = self.settings.stream_schema()
+        job.start(self.landing.require_layout(schema).stream_trips(schema), self.options.every).awaitTermination()
+
+    def convert(self) -> None:
+        """Land a copy of a delivery with the declared column types, which streams then read in its place."""
+        print(self.landing.convert(self.options.name, self.settings.stream_schema()))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -116,6 +149,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
+def _show_reports(reports: Mapping[str, DataFrame]) -> None:
+    for name, report in reports.items():
+        print(name)
+        report.show(SHOWN_ROWS, truncate=False)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     result = QUERIES[options.name](spark, options.extract)
     if options.output is None:
@@ -145,6 +184,13 @@ def _parser() -> ArgumentParser:
     lake_command("gate", LakeCommands.gate)
     lake_command("gold", LakeCommands.gold)
     lake_command("resend", LakeCommands.resend).add_argument("months", **months)
+    lake_command("upsert", LakeCommands.upsert).add_argument("months", **months)
+    lake_command("update", LakeCommands.update)
+    lake_command("by-date", LakeCommands.by_date)
+    lake_command("lookup", LakeCommands.lookup)
+    lake_command("zone-history", LakeCommands.zone_history).add_argument("date", type=date.fromisoformat)
+    lake_command("check", LakeCommands.check)
+    lake_command("convert", LakeCommands.convert).add_argument("name", help="a file or folder in the trip folder")
     lake_command("replay", LakeCommands.replay)
     compact = lake_command("compact", LakeCommands.compact)
     compact.add_argument("table", help="a table of the lake, such as silver_valid")

@@ -22,7 +22,26 @@ def business_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if not name.startswith("_")]
 
 
-def content_hash(columns: Sequence[str]) -> Column:
-    """Hex SHA-256 of the columns as text, equal for equal rows in any file, layer or run."""
-    texts = ", ".join(f"coalesce(CAST({quoted(name)} AS STRING), '{HASH_NULL}')" for name in columns)
-    return F.expr(f"sha2(concat_ws('{HASH_SEPARATOR}', {texts}), 256)")
+def content_hash(rows: DataFrame) -> Column:
+    """Hex SHA-256 of the business columns as text, equal for equal rows in any file, layer or run."""
+    kinds = dict(rows.dtypes)
+    texts = (
+        _shortest_decimal(quoted(name)) if kinds[name] == "double" else f"CAST({quoted(name)} AS STRING)"
+        for name in business_columns(rows)
+    )
+    fields = ", ".join(f"coalesce({text}, '{HASH_NULL}')" for text in texts)
+    return F.expr(f"sha2(concat_ws('{HASH_SEPARATOR}', {fields}), 256)")
+
+
+def _shortest_decimal(double: str) -> str:
+    """SQL for the shortest text that reads back as the double.
+
+    Before Java 19 a cast gives some very large and very small values needless digits, such as
+    1.9999999999999998E23 for 2.0E23. Only those magnitudes pay for trying one length after another.
+    """
+    size = f"abs({double})"
+    is_extreme = f"{size} >= 1e15 AND {size} < double('Infinity') OR {size} < 1e-3 AND {size} > 0"
+    lengths = f"transform(sequence(0, 16), _places -> format_string(concat('%#.', _places, 'E'), {double}))"
+    shortest = f"get(filter({lengths}, _text -> double(_text) = {double}), 0)"
+    tidy = rf"regexp_replace(replace({shortest}, '.E', '.0E'), r'E\+?(-?)0*', 'E$1')"
+    return f"coalesce(if({is_extreme}, {tidy}, NULL), CAST({double} AS STRING))"

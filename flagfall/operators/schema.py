@@ -10,6 +10,40 @@ from flagfall.functions.content import business_columns, quoted
 from flagfall.functions.parsing import whole_number_in_double
 from flagfall.functions.wallclock import utc_wall_clock
 
+# The types that hold every value of another, and that Spark's Parquet reader converts it to.
+_WIDER_TYPES = {
+    "tinyint": {"smallint", "int", "bigint", "double"},
+    "smallint": {"int", "bigint", "double"},
+    "int": {"bigint", "double"},
+    "float": {"double"},
+}
+
+
+def always_fits(found: DataType, wanted: DataType) -> bool:
+    """Whether every value of one type is also a value of the other."""
+    return found == wanted or wanted.simpleString() in _WIDER_TYPES.get(found.simpleString(), ())
+
+
+def type_clashes(found: StructType, wanted: StructType) -> list[str]:
+    """A description of each column that both have, in any case, and whose values might not fit the wanted type."""
+    types = {field.name.lower(): field.dataType for field in wanted.toNullable()}
+    return [
+        f"{field.name} is {field.dataType.simpleString()}, not {kind.simpleString()}"
+        for field in found.toNullable()
+        if not always_fits(field.dataType, kind := types.get(field.name.lower(), field.dataType))
+    ]
+
+
+def adapt(rows: DataFrame, stored: StructType) -> DataFrame:
+    """Give the columns that a stored table also has its spelling and types. Others, and the order, stay.
+
+    Parquet files with different types for a column can't be read together, so this fails if one might not fit.
+    """
+    if clashes := type_clashes(rows.schema, stored):
+        raise ValueError(f"Unlike in the stored table, {'; '.join(clashes)}. Load all months again with declared types")
+    wanted = {field.name.lower(): field for field in stored}
+    return rows.select(*(_as_declared(field, wanted.get(field.name.lower(), field)) for field in rows.schema))
+
 
 def may_not_fit(found: DataType, declared: DataType) -> bool:
     """Whether a column holds fractions and NaN where whole numbers are declared."""

@@ -1,10 +1,10 @@
-"""The two audit histories: rows read from each file, and what validation made of them."""
+"""The audit histories: rows read from each file, and what validation made of them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall import trips
@@ -30,8 +30,18 @@ TOTAL = "TOTAL_RECORDS"
 VALID = "VALID_RECORDS"
 INVALID = "INVALID_RECORDS"
 DUPLICATES = "DUPLICATES_REMOVED"
+HELD = "HELD_RECORDS"
 PER_ERROR = "ERROR_RECORDS_BY_TYPE"
 
+# The counts of the file audit, each with the metric that is its total.
+_OUTCOMES = {
+    "records_read": TOTAL,
+    "invalid_records": INVALID,
+    "valid_records": VALID,
+    "duplicates_removed": DUPLICATES,
+    "held_records": HELD,
+}
+
 
 def file_counts(bronze: DataFrame, run: Run) -> DataFrame:
     """An ingestion audit row for each file that has rows in a bronze table."""
@@ -57,6 +67,25 @@ def row_counts(raw: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataF
     )
 
 
+def file_outcomes(raw: DataFrame, clean: DataFrame, quarantine: DataFrame, is_held: Column) -> DataFrame:
+    """Each file's rows, split into the invalid, those in silver, repeats, and valid ones that a gate holds."""
+    counted = {"records_read": raw, "invalid_records": quarantine.where(is_first_error()), "valid_records": clean}
+    others = F.expr("records_read - invalid_records - valid_records")
+    return (
+        stack(rows.groupBy(SOURCE_FILE).agg(F.count("*").alias(name)) for name, rows in counted.items())
+        .groupBy(SOURCE_FILE)
+        .agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in counted))
+        .withColumn("duplicates_removed", F.when(is_held, 0).otherwise(others))
+        .withColumn("held_records", F.when(is_held, others).otherwise(0))
+    )
+
+
+def outcome_totals(files: DataFrame) -> DataFrame:
+    """`row_counts` from `file_outcomes`, with a count of held rows if there are any."""
+    totals = files.selectExpr(*(f"nvl(sum({count}), 0) AS {metric}" for count, metric in _OUTCOMES.items()))
+    return totals.unpivot([], None, "metric_name", "metric_value").where(f"metric_name != '{HELD}' OR metric_value > 0")
+
+
 def error_counts(quarantine: DataFrame) -> DataFrame:
     """The number of rows for each error code that occurs."""
     return quarantine.groupBy(F.lit(PER_ERROR).alias("metric_name"), ERROR_TYPE).agg(F.count("*").alias("metric_value"))
@@ -64,9 +93,13 @@ def error_counts(quarantine: DataFrame) -> DataFrame:
 
 def quality_metrics(raw: DataFrame, clean: DataFrame, quarantine: DataFrame, run: Run) -> DataFrame:
     """The quality audit rows of a run that turned ``raw`` into ``clean`` and ``quarantine``."""
+    return with_error_counts(row_counts(raw, clean, quarantine), quarantine, run)
+
+
+def with_error_counts(totals: DataFrame, quarantine: DataFrame, run: Run) -> DataFrame:
+    """A run's quality audit rows: its totals and the rows of each error code."""
     return (
-        row_counts(raw, clean, quarantine)
-        .unionByName(error_counts(quarantine), allowMissingColumns=True)
+        totals.unionByName(error_counts(quarantine), allowMissingColumns=True)
         .selectExpr(f"'{trips.DATASET}' AS dataset", "'silver' AS layer", *QUALITY_KEY, "metric_value")
         .withColumns(run.stamp("quality_run_id", "audited_at_utc"))
     )
@@ -82,6 +115,12 @@ def record_quality(lake: Lake, metrics: DataFrame, run: Run) -> DataFrame:
     return _record(lake.quality_audit, metrics, "quality_run_id", run, QUALITY_KEY)
 
 
+def record_files(lake: Lake, outcomes: DataFrame, run: Run) -> DataFrame:
+    """Append a run's `file_outcomes` to the history, once, and return them as read back and numbered."""
+    entries = outcomes.withColumns(run.stamp("quality_run_id", "audited_at_utc"))
+    return _record(lake.file_audit, entries, "quality_run_id", run, [SOURCE_FILE])
+
+
 def _record(history: Table, entries: DataFrame, run_column: str, run: Run, key: Sequence[str]) -> DataFrame:
     history.append_once(entries, [run_column, *key])
     return numbered(history.read(entries.schema).where(F.col(run_column) == run.id), key)

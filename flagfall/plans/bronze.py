@@ -12,6 +12,7 @@ from flagfall import trips, zones
 from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
 from flagfall.operators.joins import stack
+from flagfall.operators.schema import adapt
 from flagfall.plans import audit
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
@@ -39,16 +40,32 @@ def load_trips(
     """Replace the listed months of bronze with their landed files, and return them as read back.
 
     Nothing is shuffled, and other months stay as they are. Give a schema if column types have
-    changed between the files.
+    changed between the files. Types that bronze couldn't be read with are refused before any write.
     """
+    return _store_trips(lake, _storable_trips(landing, lake, months, run, schema), months)
+
+
+def _storable_trips(
+    landing: Landing, lake: Lake, months: Sequence[str], run: Run, schema: StructType | None
+) -> DataFrame:
     rows = as_bronze_trips(landing.read_trips(months, schema), run)
+    staying = set(lake.bronze_trips.stored_partitions()) - set(months)
+    return adapt(rows, lake.bronze_trips.stored_schema(staying)) if staying else rows
+
+
+def _store_trips(lake: Lake, rows: DataFrame, months: Sequence[str]) -> DataFrame:
     lake.bronze_trips.replace_partitions(rows, months)
     return lake.bronze_trips.read_partitions(months, rows.schema)
 
 
 def load_zones(landing: Landing, lake: Lake, run: Run) -> DataFrame:
     """Replace the bronze zones with the landed lookup, and return them as read back."""
-    return lake.bronze_zones.replace(with_lineage(landing.read_zones(), zones.DATASET, run))
+    return store_zones(lake, landing.read_zones(), run)
+
+
+def store_zones(lake: Lake, lookup: DataFrame, run: Run) -> DataFrame:
+    """`load_zones` for a lookup that has already been read and checked."""
+    return lake.bronze_zones.replace(with_lineage(lookup, zones.DATASET, run))
 
 
 def load_months(
@@ -71,10 +88,11 @@ def build_bronze(
 ) -> DataFrame:
     """The bronze job: load the months and the lookup under one run id. Returns the audit rows.
 
-    A missing input fails the job before anything is written.
+    A missing or unusable input fails the job before anything is written.
     """
     landing.require(months)
-    together(lake.spark, lambda: load_trips(landing, lake, months, run, schema), lambda: load_zones(landing, lake, run))
+    rows, lookup = together(lake.spark, lambda: _storable_trips(landing, lake, months, run, schema), landing.read_zones)
+    together(lake.spark, lambda: _store_trips(lake, rows, months), lambda: store_zones(lake, lookup, run))
     return audit_stored(lake, months, run)
 
 

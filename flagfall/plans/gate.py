@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import keep_listed
 from flagfall.operators.rules import RuleSet
 from flagfall.plans import silver
+from flagfall.plans.holds import Holds
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
 from flagfall.trips import QUALITY_RULES, SOURCE_FILE
@@ -41,15 +42,12 @@ def publish_with_gate(
 ) -> DataFrame:
     """Record a decision on every file, then rebuild silver's valid table from the published ones.
 
-    Held files are left out before repeats are removed, so they displace no published trip. Returns
-    the decisions, each with the file's number of trips in silver.
+    Held files are left out before repeats are removed, so they displace no published trip. The gate stays
+    in force for resends until silver is rebuilt without it. Returns the decisions, each with the file's
+    number of trips in silver.
     """
-    decided = gate_decisions(bronze, max_invalid_share, rules).withColumns(run.stamp("run_id", "decided_at_utc"))
-    lake.gate_decisions.append_once(decided, ["run_id", SOURCE_FILE])
-    decisions = lake.gate_decisions.read(decided.schema).where(F.col("run_id") == run.id)
-
-    accepted = keep_listed(bronze, decisions.where(f"status = '{PUBLISHED}'"), SOURCE_FILE)
-    stored = silver.write_valid(lake, accepted, run, rules)
+    decisions = _decide(lake, bronze, run, max_invalid_share, rules)
+    stored = silver.write_valid(lake, bronze, run, rules, Holds(max_invalid_share, _held_files(decisions)))
     published = stored.groupBy(SOURCE_FILE).agg(F.count("*").alias("published_trips"))
     return (
         decisions.drop("run_id", "decided_at_utc")
@@ -57,3 +55,21 @@ def publish_with_gate(
         .fillna(0, ["published_trips"])
         .withColumnRenamed(SOURCE_FILE, "source_file")
     )
+
+
+def judge_again(lake: Lake, rows: DataFrame, files: Collection[str], run: Run, rules: RuleSet = QUALITY_RULES) -> None:
+    """If a gate is in force, hold or release the named files by ``rows``, their new versions."""
+    holds = Holds.of(lake)
+    if holds.max_invalid_share is not None:
+        held = _held_files(_decide(lake, rows, run, holds.max_invalid_share, rules))
+        Holds(holds.max_invalid_share, holds.files.difference(files) | held).store(lake)
+
+
+def _decide(lake: Lake, bronze: DataFrame, run: Run, max_invalid_share: Decimal, rules: RuleSet) -> DataFrame:
+    decided = gate_decisions(bronze, max_invalid_share, rules).withColumns(run.stamp("run_id", "decided_at_utc"))
+    lake.gate_decisions.append_once(decided, ["run_id", SOURCE_FILE])
+    return lake.gate_decisions.read(decided.schema).where(F.col("run_id") == run.id)
+
+
+def _held_files(decisions: DataFrame) -> frozenset[str]:
+    return frozenset(row[SOURCE_FILE] for row in decisions.where(f"status = '{HELD}'").collect())

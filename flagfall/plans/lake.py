@@ -26,7 +26,7 @@ class Lake:
     zone_editions: Table = _stored("bronze/zone_editions", {"edition_date": "date"})
 
     silver_valid: Table = _stored("silver/trips", {FILE_MONTH: "string"})
-    silver_quarantine: Table = _stored("silver/quarantine", {ERROR_TYPE: "string"})
+    silver_quarantine: Table = _stored("silver/quarantine", {ERROR_TYPE: "string", FILE_MONTH: "string"})
     silver_by_date: Table = _stored("silver/trips_by_date", {"pickup_date": "date"})
     zone_history: Table = _stored("silver/zone_history")
     known_trips: Table = _stored("silver/known_trips")
@@ -39,8 +39,12 @@ class Lake:
 
     ingestion_audit: Table = _stored("audit/ingestion")
     quality_audit: Table = _stored("audit/quality")
+    file_audit: Table = _stored("audit/files")
     gate_decisions: Table = _stored("audit/gate")
 
+    bronze_dates: Table = _stored("state/bronze_dates", {FILE_MONTH: "string"})
+    silver_dates: Table = _stored("state/silver_dates", {FILE_MONTH: "string"})
+
     @classmethod
     def at(cls, spark: SparkSession, root: str, **paths: str) -> Lake:
         """The lake under a root folder. Name a table with a path to keep it somewhere else."""

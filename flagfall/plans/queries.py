@@ -12,7 +12,9 @@ from flagfall.plans import audit, gate, gold, replay, reports, resends, silver,
 from flagfall.plans.bronze import as_bronze_trips
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
+from flagfall.quality import integrity
 from flagfall.sources import extract
+from flagfall.sources.workspace import materialize
 from flagfall.trips import (
     FILE_MONTH,
     PICKUP,
@@ -23,7 +25,6 @@ from flagfall.trips import (
     TRIP_KEY,
     clean_card_trips,
     clean_keys,
-    file_month,
     without_repeats,
 )
 
@@ -55,8 +56,7 @@ def dedup_with_absent_key_column(spark: SparkSession, data_dir: str) -> DataFram
 
 def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips as bronze, run the silver job and return its valid table."""
-    lake, run = Lake.new(spark), Run.start()
-    lake.bronze_trips.replace(as_bronze_trips(extract.trips(spark, data_dir), run))
+    lake, run, _ = _lake_with_bronze(spark, data_dir)
     silver.build_silver(lake, run)
     return lake.silver_valid.read().select(*TRIP_COLUMNS, SOURCE_FILE, silver.RECORD_HASH, *_QUALITY_RUN, FILE_MONTH)
 
@@ -113,13 +113,11 @@ def enrich_trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the zones and what gold needs of silver, run the gold job and return its reports stacked."""
-    lake, valid = Lake.new(spark), extract.valid_trips(spark, data_dir)
-    months = lake.silver_valid.partitions_of(valid.withColumn(FILE_MONTH, file_month()))
-    clean = without_repeats(valid.select(*TRIP_KEY, *SURVIVOR_ORDER)).withColumn(FILE_MONTH, file_month())
+    """Store silver and the zones, run the gold job and return its reports stacked."""
+    lake, run = Lake.new(spark), Run.start()
     together(
         spark,
-        lambda: lake.silver_valid.replace(silver.gathered_by_month(clean, months)),
+        lambda: silver.write_valid(lake, as_bronze_trips(extract.trips(spark, data_dir), run), run),
         lambda: lake.bronze_zones.replace(extract.zones(spark, data_dir)),
     )
     return gold.stacked(gold.build_gold(lake))
@@ -138,10 +136,11 @@ def publish_with_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_month_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, let the resends replace their files, and return silver brought up to date."""
-    lake, run = Lake.new(spark), Run.start()
-    bronze, updated, files = _bronze_before_and_after_resends(spark, data_dir, run)
+    lake, run, bronze = _lake_with_bronze(spark, data_dir)
     silver.write_valid(lake, bronze, run)
-    resends.recompute_silver(lake, updated, files, run)
+    files = _resend_into_bronze(lake, data_dir, run)
+    dates = resends.affected_dates(lake, files)
+    resends.recompute_silver(lake, materialize(resends.clean_trips_on(lake, dates)), dates, files, run)
     return lake.silver_valid.read().select(*TRIP_KEY, *resends.RESTATABLE, SOURCE_FILE, FILE_MONTH)
 
 
@@ -151,19 +150,17 @@ def silver_upsert_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.write_valid(lake, as_bronze_trips(extract.trips(spark, data_dir), run), run)
     merged = resends.upsert_silver(lake, as_bronze_trips(extract.resends(spark, data_dir), run), run)
     return merged.selectExpr(
-        *TRIP_KEY,
-        *resends.RESTATABLE,
-        f"{SOURCE_FILE} AS source_file",
-        f"coalesce({resends.MERGE_ACTION}, '{resends.UNCHANGED}') AS merge_action",
+        *TRIP_KEY, *resends.RESTATABLE, f"{SOURCE_FILE} AS source_file", f"{resends.MERGE_ACTION} AS merge_action"
     )
 
 
 def quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the quarantine, refresh it after the resends, and return each code's rows before and after."""
-    lake, run = Lake.new(spark), Run.start()
-    bronze, updated, files = _bronze_before_and_after_resends(spark, data_dir, run)
+    lake, run, bronze = _lake_with_bronze(spark, data_dir)
     silver.write_quarantine(lake, bronze, run)
-    return resends.refresh_quarantine(lake, updated, files, run)
+    before = resends.rows_per_code(lake, "rows_before")
+    resends.refresh_quarantine(lake, _resend_into_bronze(lake, data_dir, run), run)
+    return before.join(resends.rows_per_code(lake, "rows_after"), ERROR_TYPE)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +173,40 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily revenue table, refresh the dates that the resends affect, and return it."""
-    lake = Lake.new(spark)
-    bronze, updated, files = _bronze_before_and_after_resends(spark, data_dir, Run.start())
-    resends.build_daily_revenue(lake, bronze)
-    return resends.refresh_daily_revenue(lake, updated, resends.affected_dates(bronze, updated, files))
+    lake, run, bronze = _lake_with_bronze(spark, data_dir)
+    first = resends.build_daily_revenue(lake, clean_keys(bronze))
+    previous = materialize(first.selectExpr("trip_date", "pulocationid", "trip_count AS previous_trip_count"))
+    dates = resends.affected_dates(lake, resends.file_names(extract.resends(spark, data_dir)))
+    dates |= resends.affected_dates(lake, _resend_into_bronze(lake, data_dir, run))
+    resends.refresh_daily_revenue(lake, resends.clean_trips_on(lake, dates), dates)
+    refreshed = lake.daily_revenue.read(first.schema).join(previous, ["trip_date", "pulocationid"], "left")
+    return refreshed.fillna(0, ["previous_trip_count"])
+
+
+def silver_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the silver job before and after the resends, and return what each run made of each file's rows."""
+    lake, first, _ = _lake_with_bronze(spark, data_dir)
+    silver.build_silver(lake, first)
+    second = Run.start(after=first)
+    _resend_into_bronze(lake, data_dir, second)
+    silver.build_silver(lake, second)
+    return lake.file_audit.read().selectExpr(
+        f"if(quality_run_id = '{first.id}', 1, 2) AS run_no",
+        f"{SOURCE_FILE} AS source_file",
+        *("records_read", "invalid_records", "valid_records", "duplicates_removed", "quality_run_id"),
+    )
+
+
+def lake_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake, let the resends reach only bronze, and show which stored parts no longer agree with it."""
+    lake, run, bronze = _lake_with_bronze(spark, data_dir)
+    together(
+        spark,
+        lambda: resends.build_daily_revenue(lake, silver.write_valid(lake, bronze, run)),
+        lambda: silver.write_quarantine(lake, bronze, run),
+    )
+    _resend_into_bronze(lake, data_dir, run)
+    return integrity.check_lake(lake)
 
 
 def zone_lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,11 +214,14 @@ def zone_lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_history.merge_editions(Lake.new(spark), extract.zone_lines(spark, data_dir))
 
 
-def _bronze_before_and_after_resends(
-    spark: SparkSession, data_dir: str, run: Run
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Also returns the names of the resent files."""
-    bronze = as_bronze_trips(extract.trips(spark, data_dir), run)
-    delivery = as_bronze_trips(extract.resends(spark, data_dir), run)
+def _lake_with_bronze(spark: SparkSession, data_dir: str) -> tuple[Lake, Run, DataFrame]:
+    lake, run = Lake.new(spark), Run.start()
+    return lake, run, lake.bronze_trips.replace(as_bronze_trips(extract.trips(spark, data_dir), run))
+
+
+def _resend_into_bronze(lake: Lake, data_dir: str, run: Run) -> list[str]:
+    """Returns the names of the resent files."""
+    delivery = as_bronze_trips(extract.resends(lake.spark, data_dir), run)
     files = resends.file_names(delivery)
-    return bronze, resends.with_files_replaced(bronze, delivery, files), files
+    resends.replace_in_bronze(lake, delivery, files)
+    return files

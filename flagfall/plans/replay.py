@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import is_among, join_null_safe, stack
+from flagfall.operators.joins import join_null_safe, stack
 from flagfall.operators.rules import ERROR_TYPE, ERRORS, RuleSet, is_first_error
 from flagfall.plans import silver
 from flagfall.plans.lake import Lake
@@ -41,11 +41,12 @@ def replay_quarantine(
     new_trips = materialize(_not_yet_in(lake.silver_valid.read(), rules.valid(repaired)))
     ledger = materialize(_ledger(rejects, new_trips, rules))
 
-    lake.silver_valid.append(silver.as_silver(new_trips, run, lake.silver_valid.stored_partitions()))
+    lake.silver_valid.append(silver.as_silver(new_trips, run))
     still_rejected = silver.quarantined(repaired, run, rules)
-    codes = quarantine.partitions_of(stack([stored.where(repairable), still_rejected]))
-    untouched = stored.where(is_among(ERROR_TYPE, codes) & ~repairable)
-    quarantine.rewrite_partitions(stack([untouched, still_rejected]), codes)
+    touched = stack([stored.where(repairable), still_rejected]).select(*quarantine.partitions)
+    folders = set(map(tuple, touched.distinct().collect()))
+    untouched = quarantine.read_whole_rows(folders, stored.schema).where(~repairable)
+    quarantine.rewrite_partitions(stack([untouched, still_rejected]), folders)
     return ledger
 
 

@@ -1,14 +1,15 @@
 """Bring stored tables up to date after files are sent again, without rebuilding them.
 
 The pickup time is part of the trip key, so all repeats of a trip share a pickup date whatever files
-they are in. Recomputing the dates that a resend touches therefore gives the same as a full rebuild.
-Only lists of file names, dates and partitions are ever collected.
+they are in. Recomputing the dates that a resend touches therefore gives the same as a full rebuild,
+and only the months that hold such a date are read. Only file names, dates and partitions are collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +17,24 @@ from pyspark.sql.types import StructType
 
 from flagfall.concurrency import together
 from flagfall.operators.joins import is_among, join_null_safe, stack
-from flagfall.operators.rules import RuleSet
-from flagfall.plans import gold, silver
+from flagfall.operators.rules import ERROR_TYPE, RuleSet
+from flagfall.operators.schema import adapt
+from flagfall.plans import gate, gold, silver
 from flagfall.plans.bronze import load_months
+from flagfall.plans.date_index import DateIndex
+from flagfall.plans.holds import Holds
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
 from flagfall.sources.landing import Landing
-from flagfall.sources.workspace import materialize
+from flagfall.sources.table import Table
+from flagfall.sources.workspace import materialize, small_table
 from flagfall.totals import daily_totals
 from flagfall.trips import (
     FILE_MONTH,
+    PICKUP,
     QUALITY_RULES,
     SORT_KEY,
     SOURCE_FILE,
-    clean_keys,
     month_in_name,
     monthly_file,
     pickup_date,
@@ -51,24 +56,28 @@ def apply_resend(
     schema: StructType | None = None,
     rules: RuleSet = QUALITY_RULES,
 ) -> DataFrame:
-    """Reload some months into a built lake and update all that depends on them. Returns the quality audit rows.
+    """Load or reload some months and update all that depends on them. Returns the quality audit rows.
 
-    After a stop, call it again. The daily revenue goes before silver, because until then silver
-    still shows which dates the old versions of the files had trips on.
+    The daily revenue and the trips by pickup date are updated if the lake has them, and begun along with
+    an empty silver. Behind a quality gate, the files are judged afresh. After a stop, call it again: silver
+    goes after the tables by date, because until then it shows which dates the old files had trips on.
     """
     files = [monthly_file(month) for month in months]
     load_months(landing, lake, months, run, schema)
-    bronze = lake.bronze_trips.read()
-    lake.silver_valid.finish_rewrite()
-    if lake.daily_revenue.exists():
-        refresh_daily_revenue(lake, bronze, affected_dates(lake.silver_valid.read(), bronze, files, rules), rules)
-    together(
-        lake.spark,
-        lambda: recompute_silver(lake, bronze, files, run, rules),
-        lambda: refresh_quarantine(lake, bronze, files, run, rules),
-    )
-    gold.build_gold(lake)
-    return silver.audit_stored(lake, run)
+    gate.judge_again(lake, rows_of_files(lake.bronze_trips, files), files, run, rules)
+    dates = affected_dates(lake, files, rules)
+    fresh = materialize(clean_trips_on(lake, dates, rules))
+
+    is_first = not lake.silver_valid.exists()
+    steps = [lambda: refresh_quarantine(lake, files, run, rules)]
+    if is_first or lake.daily_revenue.exists():
+        steps.append(lambda: refresh_daily_revenue(lake, fresh, dates))
+    if is_first or lake.silver_by_date.exists():
+        by_date = silver.gathered_by_date(silver.stamped(fresh, run))
+        steps.append(lambda: lake.silver_by_date.replace_partitions(by_date, dates))
+    together(lake.spark, *steps)
+    recompute_silver(lake, fresh, dates, files, run)
+    return together(lake.spark, lambda: silver.audit_stored(lake, run), lambda: gold.build_gold(lake))[0]
 
 
 def file_names(delivery: DataFrame) -> list[str]:
@@ -76,132 +85,122 @@ def file_names(delivery: DataFrame) -> list[str]:
     return sorted(row[0] for row in delivery.select(SOURCE_FILE).distinct().collect())
 
 
-def with_files_replaced(bronze: DataFrame, delivery: DataFrame, files: Collection[str]) -> DataFrame:
-    """Bronze once the delivery's files have replaced their earlier versions or been added."""
-    return stack([bronze.where(~is_among(SOURCE_FILE, files)), delivery])
+def rows_of_files(table: Table, files: Collection[str]) -> DataFrame:
+    """The named files' rows in a table that is partitioned by file month. No other month is opened."""
+    rows = table.read_partitions(map(month_in_name, files), table.stored_schema())
+    return rows.where(is_among(SOURCE_FILE, files))
+
+
+def replace_in_bronze(lake: Lake, delivery: DataFrame, files: Collection[str]) -> None:
+    """Let a delivery's bronze rows replace the earlier versions of its files, or add them."""
+    table, months = lake.bronze_trips, set(map(month_in_name, files))
+    table.finish_rewrite()
+    others = table.read_whole_rows(months, delivery.schema).where(~is_among(SOURCE_FILE, files))
+    table.rewrite_partitions(stack([others, delivery]), months)
+
+
+def affected_dates(lake: Lake, files: Collection[str], rules: RuleSet = QUALITY_RULES) -> set[date]:
+    """The pickup dates on which the named files have valid rows in bronze, or trips in silver."""
+    lake.silver_valid.finish_rewrite()
+    tables = [table for table in (lake.bronze_trips, lake.silver_valid) if table.exists()]
+    return _pickup_dates(*(rules.valid(rows_of_files(table, files)) for table in tables))
+
+
+def clean_trips_on(lake: Lake, dates: Collection[date], rules: RuleSet = QUALITY_RULES) -> DataFrame:
+    """The trips that silver should hold for some pickup dates, as bronze rows. Held files give none."""
+    rows = DateIndex(lake.bronze_trips, lake.bronze_dates).read(dates, lake.bronze_trips.stored_schema())
+    return without_repeats(rules.valid(rows).where(~Holds.of(lake).is_held()))
 
 
 def recompute_silver(
-    lake: Lake, bronze: DataFrame, files: Collection[str], run: Run, rules: RuleSet = QUALITY_RULES
+    lake: Lake, fresh: DataFrame, dates: Collection[date], files: Collection[str], run: Run
 ) -> list[str | None]:
-    """Make silver equal to a rebuild from ``bronze``, in which the named files have been replaced.
+    """Make ``fresh``, the stored `clean_trips_on` the dates that the files affect, silver's trips on those dates.
 
     Besides the files' own months, a month is rewritten only if it gains a trip that a resent file
     withdrew, or loses one that a resent file now claims. Trips on other dates keep their run stamps
     and hashes, even if bronze has gained a column since. Returns the rewritten months.
     """
-    table = lake.silver_valid
-    table.finish_rewrite()
-    stored = table.read()
-    affected = is_among(pickup_date(), affected_dates(stored, bronze, files, rules))
-    fresh = materialize(without_repeats(rules.valid(bronze).where(affected)))
-
-    months = {month_in_name(name) for name in files}
+    table, months = lake.silver_valid, set(map(month_in_name, files))
+    placed = [*SORT_KEY, SOURCE_FILE, FILE_MONTH]
+    stale = DateIndex(table, lake.silver_dates).read(dates, fresh.select(*placed).schema)
     before, after = (
-        rows.where(~is_among(FILE_MONTH, months)).selectExpr(*SORT_KEY, SOURCE_FILE, FILE_MONTH, f"{sign} AS sign")
-        for rows, sign in ((stored.where(affected), -1), (fresh, 1))
+        rows.where(~is_among(FILE_MONTH, months)).selectExpr(*placed, f"{sign} AS sign")
+        for rows, sign in ((stale, -1), (fresh, 1))
     )
-    moved = before.union(after).groupBy(*SORT_KEY, SOURCE_FILE, FILE_MONTH).agg(F.sum("sign").alias("gain"))
+    moved = before.union(after).groupBy(*placed).agg(F.sum("sign").alias("gain"))
     months.update(table.partitions_of(moved.where("gain != 0")))
 
-    rewritten = is_among(FILE_MONTH, months)
-    recomputed = silver.as_silver(fresh.where(rewritten), run, months)
-    table.rewrite_partitions(stack([stored.where(rewritten & ~affected), recomputed]), months)
+    recomputed = silver.as_silver(fresh.where(is_among(FILE_MONTH, months)), run)
+    affected = small_table(lake.spark, [(day,) for day in dates], "_affected DATE")
+    kept = table.read_whole_rows(months, recomputed.schema).join(affected, pickup_date() == F.col("_affected"), "anti")
+    table.rewrite_partitions(stack([kept, recomputed]).sortWithinPartitions(FILE_MONTH, PICKUP), months)
     return sorted(months, key=str)
 
 
 def upsert_silver(lake: Lake, delivery: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
-    """Merge a delivery's bronze rows into silver by trip key, deleting nothing.
+    """Merge a delivery's bronze rows into silver by trip key, deleting nothing. Held files stay out.
 
-    New trips are inserted, and trips with a restated fare or tip are replaced; both are marked in
-    ``_merge_action``. Only months with such a change are rewritten. Returns silver as read back.
+    New trips are inserted, and trips with a restated fare or tip are replaced. Only months with such a
+    change are rewritten. Returns silver as read back, with what this run did to each trip in ``_merge_action``.
     """
     table = lake.silver_valid
     table.finish_rewrite()
-    stored, valid = table.read(), rules.valid(delivery)
-    current = stored.where(is_among(pickup_date(), _pickup_dates(valid))).selectExpr(
-        *SORT_KEY, f"struct({', '.join(RESTATABLE)}) AS _stated", f"{FILE_MONTH} AS _stored_month"
-    )
+    schema = table.stored_schema()
+    valid = rules.valid(adapt(delivery, schema)).where(~Holds.of(lake).is_held())
+    stated = f"struct({', '.join(RESTATABLE)})"
+    current = DateIndex(table, lake.silver_dates).read(_pickup_dates(valid), schema)
+    current = current.selectExpr(*SORT_KEY, f"{stated} AS _stated", f"{FILE_MONTH} AS _stored_month")
     changes = materialize(
         join_null_safe(without_repeats(valid), current, SORT_KEY, "left")
-        .where(f"NOT _stated <=> struct({', '.join(RESTATABLE)})")
+        .where(f"NOT _stated <=> {stated}")
         .withColumn(MERGE_ACTION, F.expr(f"if(_stated IS NULL, '{INSERTED}', '{UPDATED}')"))
         .drop("_stated")
     )
     superseded = changes.where(f"{MERGE_ACTION} = '{UPDATED}'").selectExpr(*SORT_KEY, f"_stored_month AS {FILE_MONTH}")
 
     months = table.partitions_of(changes.select(FILE_MONTH).union(superseded.select(FILE_MONTH)))
-    kept = join_null_safe(stored.where(is_among(FILE_MONTH, months)), superseded.drop(FILE_MONTH), SORT_KEY, "anti")
-    merged = stack([kept, silver.as_silver(changes.drop("_stored_month"), run, months)])
-    table.rewrite_partitions(merged, months)
-    return table.read(merged.schema)
+    kept = join_null_safe(table.read_whole_rows(months, schema), superseded.drop(FILE_MONTH), SORT_KEY, "anti")
+    merged = stack([kept, silver.stamped(changes.drop("_stored_month"), run)])
+    table.rewrite_partitions(silver.clustered(merged), months)
 
+    stored = table.read(stack([table.read(schema), merged]).schema)
+    action = F.when(F.col("_quality_run_id") == run.id, F.col(MERGE_ACTION))
+    return stored.withColumn(MERGE_ACTION, F.coalesce(action, F.lit(UNCHANGED)))
 
-def refresh_quarantine(
-    lake: Lake, bronze: DataFrame, files: Collection[str], run: Run, rules: RuleSet = QUALITY_RULES
-) -> DataFrame:
-    """Swap the rejects of the named files for those of their new versions in ``bronze``.
 
-    Other files are not validated again. Returns each code's stored rows before and after.
-    """
+def refresh_quarantine(lake: Lake, files: Collection[str], run: Run, rules: RuleSet = QUALITY_RULES) -> None:
+    """Swap the rejects of the named files for those of their versions in bronze. Other months aren't touched."""
     table = lake.silver_quarantine
     table.finish_rewrite()
-    stored = table.read()
-    before = materialize(_rows_per_code(stored, rules, "rows_before"))
-    refreshed = with_files_replaced(stored, silver.quarantined(_of_files(bronze, files), run, rules), files)
-    table.rewrite_partitions(refreshed, {*rules.codes, *table.stored_partitions()})
-    return before.join(_rows_per_code(table.read(refreshed.schema), rules, "rows_after"), "error_type")
-
+    rejects = silver.quarantined(rows_of_files(lake.bronze_trips, files), run, rules)
+    folders = set(product({*rules.codes, *table.stored_partitions()}, map(month_in_name, files)))
+    others = table.read_whole_rows(folders, rejects.schema).where(~is_among(SOURCE_FILE, files))
+    table.rewrite_partitions(stack([others, rejects]), folders)
 
-def build_daily_revenue(lake: Lake, bronze: DataFrame, rules: RuleSet = QUALITY_RULES) -> None:
-    """Store the trips and revenue of every pickup date and location, a partition for each date."""
-    lake.daily_revenue.replace_partitions(_daily_revenue(bronze, rules), lake.daily_revenue.stored_partitions())
 
+def rows_per_code(lake: Lake, name: str, rules: RuleSet = QUALITY_RULES) -> DataFrame:
+    """Each ``error_type`` with the number of rows that the quarantine has for it now, under the given name."""
+    quarantine = lake.silver_quarantine.read(f"{ERROR_TYPE} STRING")
+    counts = quarantine.selectExpr(*(f"count_if({ERROR_TYPE} = '{code}') AS {code}" for code in rules.codes))
+    return materialize(counts.unpivot([], None, ERROR_TYPE, name))
 
-def refresh_daily_revenue(
-    lake: Lake, bronze: DataFrame, dates: Collection[date], rules: RuleSet = QUALITY_RULES
-) -> DataFrame:
-    """Recompute some dates of the daily revenue table from ``bronze``; see `affected_dates`.
 
-    Returns the table as read back, with each group's ``previous_trip_count``. That column is not
-    stored, so refreshing twice stores the same as once.
-    """
-    table, group = lake.daily_revenue, ["trip_date", "pulocationid"]
-    fresh = _daily_revenue(bronze.where(is_among(pickup_date(), dates)), rules)
-    refreshed = is_among("trip_date", dates)
-    previous = materialize(table.read(fresh.schema).where(refreshed).selectExpr(*group, "trip_count AS previous"))
-    table.replace_partitions(fresh, dates)
-    previous_count = F.when(refreshed, F.expr("nvl(previous, 0)")).otherwise(F.col("trip_count"))
-    return (
-        table.read(fresh.schema)
-        .join(previous, group, "left")
-        .select(*fresh.columns, previous_count.alias("previous_trip_count"))
-    )
+def build_daily_revenue(lake: Lake, clean: DataFrame) -> DataFrame:
+    """Store the trips and revenue of every pickup date and location, a partition for each date, and read it back."""
+    return lake.daily_revenue.replace(_daily_revenue(clean))
 
 
-def affected_dates(
-    old: DataFrame, new: DataFrame, files: Collection[str], rules: RuleSet = QUALITY_RULES
-) -> list[date]:
-    """The pickup dates of the valid rows in the old or the new version of the named files."""
-    return _pickup_dates(*(rules.valid(_of_files(version, files)) for version in (old, new)))
+def refresh_daily_revenue(lake: Lake, clean: DataFrame, dates: Collection[date]) -> None:
+    """Replace some dates of the daily revenue table, given the `clean_trips_on` them."""
+    lake.daily_revenue.replace_partitions(_daily_revenue(clean), dates)
 
 
-def _daily_revenue(bronze: DataFrame, rules: RuleSet) -> DataFrame:
+def _daily_revenue(clean: DataFrame) -> DataFrame:
     """One file per date. Without a task count, Spark would leave all those small files to one task."""
-    tasks = bronze.sparkSession.sparkContext.defaultParallelism
-    return daily_totals(clean_keys(bronze, rules)).repartition(tasks, "trip_date")
-
+    return daily_totals(clean).repartition(clean.sparkSession.sparkContext.defaultParallelism, "trip_date")
 
-def _of_files(rows: DataFrame, files: Collection[str]) -> DataFrame:
-    """Naming the months as well lets Spark skip all other partitions."""
-    return rows.where(is_among(FILE_MONTH, {month_in_name(name) for name in files}) & is_among(SOURCE_FILE, files))
 
-
-def _pickup_dates(*trips: DataFrame) -> list[date]:
+def _pickup_dates(*trips: DataFrame) -> set[date]:
     dates = stack(rows.select(pickup_date().alias("date")) for rows in trips)
-    return sorted(row.date for row in dates.distinct().collect())
-
-
-def _rows_per_code(quarantine: DataFrame, rules: RuleSet, name: str) -> DataFrame:
-    counts = quarantine.selectExpr(*(f"count_if(error_type = '{code}') AS {code}" for code in rules.codes))
-    return counts.unpivot([], None, "error_type", name)
+    return {row.date for row in dates.distinct().collect()}

@@ -6,27 +6,25 @@ bad row never displaces a good one.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
-from flagfall.functions.content import business_columns, content_hash
+from flagfall.functions.content import content_hash
 from flagfall.operators.rules import ERRORS, RuleSet, one_row_per_error
 from flagfall.plans import audit
+from flagfall.plans.holds import Holds
 from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
-from flagfall.trips import FILE_MONTH, PICKUP, QUALITY_RULES, pickup_date, without_repeats
+from flagfall.trips import FILE_MONTH, PICKUP, QUALITY_RULES, SOURCE_FILE, pickup_date, without_repeats
 
 RECORD_HASH = "_record_hash"
-MAX_MONTHS_PER_TASK = 8
 
 
 def with_record_hash(rows: DataFrame) -> DataFrame:
     """Add a hash of all delivered columns, by which a row can be traced across layers and files."""
-    return rows.withColumn(RECORD_HASH, content_hash(business_columns(rows)))
+    return rows.withColumn(RECORD_HASH, content_hash(rows))
 
 
 def with_quality_run(rows: DataFrame, run: Run) -> DataFrame:
@@ -34,22 +32,28 @@ def with_quality_run(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumns(run.stamp("_quality_run_id", "_processed_at_utc"))
 
 
-def gathered_by_month(clean: DataFrame, months: Collection) -> DataFrame:
-    """Prepare trips of the given file months for writing.
+def gathered_by_date(trips: DataFrame) -> DataFrame:
+    """Add ``pickup_date`` and bring each date's trips together. Spark splits a date that is too large for a task."""
+    return trips.withColumn("pickup_date", pickup_date()).hint("rebalance", "pickup_date")
 
-    Deduplication scatters each month over all tasks, which gives a file per task and month. With a
-    few months those are still large. With many, a second shuffle costs less than the small files.
-    """
-    return clean if len(months) <= MAX_MONTHS_PER_TASK else clean.hint("rebalance", FILE_MONTH)
+
+def clustered(trips: DataFrame) -> DataFrame:
+    """Lay trips out for silver: few files for each month, each with a few dates in order of pickup."""
+    gathered = trips.withColumn("_date", pickup_date()).hint("rebalance", FILE_MONTH, "_date")
+    return gathered.drop("_date").sortWithinPartitions(FILE_MONTH, PICKUP)
+
+
+def stamped(clean: DataFrame, run: Run) -> DataFrame:
+    """Clean bronze rows with the columns that silver adds."""
+    return with_quality_run(with_record_hash(clean).withColumn(ERRORS, F.array().cast("array<string>")), run)
 
 
-def as_silver(clean: DataFrame, run: Run, months: Collection) -> DataFrame:
-    """Clean bronze rows of the given file months as silver stores them.
+def as_silver(clean: DataFrame, run: Run) -> DataFrame:
+    """Clean bronze rows as silver stores them.
 
     The hash comes last, so it is neither shuffled nor computed for discarded repeats.
     """
-    hashed = with_record_hash(gathered_by_month(clean, months))
-    return with_quality_run(hashed.withColumn(ERRORS, F.array().cast("array<string>")), run)
+    return stamped(clustered(clean), run)
 
 
 def quarantined(bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
@@ -57,10 +61,13 @@ def quarantined(bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) ->
     return one_row_per_error(with_quality_run(rules.rejected(with_record_hash(bronze)), run))
 
 
-def write_valid(lake: Lake, bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
-    """Rebuild the valid table, with one row per trip across all files, and return it as read back."""
-    months = lake.bronze_trips.stored_partitions() or lake.bronze_trips.partitions_of(bronze)
-    return lake.silver_valid.replace(as_silver(without_repeats(rules.valid(bronze)), run, months))
+def write_valid(
+    lake: Lake, bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES, holds: Holds = Holds()
+) -> DataFrame:
+    """Rebuild the valid table, with one row per trip across all files that aren't held, and read it back."""
+    stored = lake.silver_valid.replace(as_silver(without_repeats(rules.valid(bronze).where(~holds.is_held())), run))
+    holds.store(lake)
+    return stored
 
 
 def write_quarantine(lake: Lake, bronze: DataFrame, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
@@ -69,10 +76,11 @@ def write_quarantine(lake: Lake, bronze: DataFrame, run: Run, rules: RuleSet = Q
 
 
 def audit_stored(lake: Lake, run: Run) -> DataFrame:
-    """Audit what bronze, the valid table and the quarantine now hold. Returns the audit rows."""
-    raw, clean = (table.read(f"{PICKUP} TIMESTAMP_NTZ") for table in (lake.bronze_trips, lake.silver_valid))
-    quarantine = lake.silver_quarantine.read(f"{ERRORS} ARRAY<STRING>, error_type STRING")
-    return audit.record_quality(lake, audit.quality_metrics(raw, clean, quarantine, run), run)
+    """Audit what bronze, the valid table and the quarantine now hold, by file and in total. Returns the totals."""
+    raw, clean = (table.read(f"{SOURCE_FILE} STRING") for table in (lake.bronze_trips, lake.silver_valid))
+    quarantine = lake.silver_quarantine.read(f"{SOURCE_FILE} STRING, {ERRORS} ARRAY<STRING>, error_type STRING")
+    files = audit.record_files(lake, audit.file_outcomes(raw, clean, quarantine, Holds.of(lake).is_held()), run)
+    return audit.record_quality(lake, audit.with_error_counts(audit.outcome_totals(files), quarantine, run), run)
 
 
 def build_silver(lake: Lake, run: Run, rules: RuleSet = QUALITY_RULES) -> DataFrame:
@@ -89,8 +97,7 @@ def write_by_pickup_date(lake: Lake, clean: DataFrame) -> DataFrame:
 
     Returns the control totals of each stored partition.
     """
-    dated = clean.withColumn("pickup_date", pickup_date())
-    stored = lake.silver_by_date.replace(dated.hint("rebalance", "pickup_date"))
+    stored = lake.silver_by_date.replace(gathered_by_date(clean))
     return stored.groupBy("pickup_date").agg(
         F.count("*").alias("trip_count"),
         amount_sum("total_amount").alias("total_revenue"),

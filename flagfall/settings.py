@@ -8,12 +8,12 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from flagfall.operators.rules import RuleSet
 from flagfall.plans.lake import Lake
 from flagfall.sources.landing import Landing
-from flagfall.trips import QUALITY_RULES, TRIP_SCHEMA
+from flagfall.trips import ALL_LAYOUTS_SCHEMA, QUALITY_RULES, TRIP_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,7 @@ class Settings:
     zone_folder: str | None = None
     months: Sequence[str] = ()
     declared_types: bool = False
+    columns: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str] = field(default_factory=dict)
     rules: Mapping[str, str] = field(default_factory=dict)
 
@@ -46,4 +47,13 @@ class Settings:
         return QUALITY_RULES.plus(self.rules)
 
     def trip_schema(self) -> StructType | None:
-        return TRIP_SCHEMA if self.declared_types else None
+        """The types that batch loads convert to, if any."""
+        return self._with_columns(TRIP_SCHEMA) if self.declared_types else None
+
+    def stream_schema(self) -> StructType:
+        """The columns that streams read."""
+        return self._with_columns(ALL_LAYOUTS_SCHEMA)
+
+    def _with_columns(self, known: StructType) -> StructType:
+        own = (StructField(name, DataType.fromDDL(kind)) for name, kind in self.columns.items())
+        return StructType(list({column.name.lower(): column for column in (*known, *own)}.values()))

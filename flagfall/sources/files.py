@@ -50,12 +50,20 @@ class Location:
         """The size of this file, or of all files under this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def version(self) -> str:
+        """A text that changes when this file, or the files in this folder, are replaced or added to."""
+        status = self.file_system.getFileStatus(self.hadoop_path)
+        first = self.any_name() if status.isDirectory() else None
+        inner = f" {first} {(self / first).version()}" if first else ""
+        return f"{status.getModificationTime()} {self.total_bytes()}{inner}"
+
     def make_folder(self) -> Location:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
     def move_to(self, target: Location) -> None:
-        """Rename this to a path that is still free, in a folder that exists."""
+        """Rename this to a path that is still free."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 

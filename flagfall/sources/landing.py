@@ -8,6 +8,8 @@ whatever the name starts with.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,12 +22,13 @@ from pyspark.sql.types import StructType
 from flagfall.concurrency import together
 from flagfall.functions.parsing import CSV_DIALECT, text_schema
 from flagfall.operators.joins import stack
-from flagfall.operators.schema import conform, with_wall_clock_times
+from flagfall.operators.schema import conform, type_clashes, with_wall_clock_times
 from flagfall.sources.files import Location
-from flagfall.trips import SOURCE_FILE, TRIP_SCHEMA, month_of_file, monthly_file
-from flagfall.zones import LOOKUP_FILE, ZONE_COLUMNS, with_numeric_id
+from flagfall.trips import ALL_LAYOUTS_SCHEMA, SOURCE_FILE, month_of_file, monthly_file
+from flagfall.zones import LOOKUP_FILE, ZONE_COLUMNS, UnusableLookup, with_numeric_id
 
 _NAMED = f"{SOURCE_FILE}="
+_CONVERTED = ".converted"
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,13 @@ class Landing:
         """The months whose file has landed."""
         return [month for name in self.deliveries() if (month := month_of_file(name))]
 
+    def versions(self) -> dict[str, str]:
+        """For the lookup and each monthly file, by name: a text that changes when it is replaced."""
+        lookup = self.zone_folder / LOOKUP_FILE
+        _require_landed([lookup])
+        monthly = {name: self._locate(name).version() for name in map(monthly_file, self.months())}
+        return {LOOKUP_FILE: lookup.version(), **monthly}
+
     def require(self, months: Sequence[str]) -> Landing:
         """Fail, naming all that are missing, unless the months' files and the lookup have landed."""
         _require_landed([*self._trip_files(months).values(), self.zone_folder / LOOKUP_FILE])
@@ -66,29 +76,71 @@ class Landing:
         _require_landed(files.values())
 
         def read(name: str) -> DataFrame:
-            rows = with_wall_clock_times(self.spark.read.parquet(files[name].path))
+            rows = with_wall_clock_times(self._read_delivery(name))
             return (conform(rows, schema) if schema else rows).withColumn(SOURCE_FILE, F.lit(name))
 
         return stack(together(self.spark, *(partial(read, name) for name in files)))
 
-    def stream_trips(self, schema: StructType = TRIP_SCHEMA, bytes_per_batch: int | None = 256 << 30) -> DataFrame:
-        """Every delivery's rows as a stream, oldest files first. A file is read once, even if it is replaced."""
+    def stream_trips(
+        self, schema: StructType = ALL_LAYOUTS_SCHEMA, bytes_per_batch: int | None = 256 << 30
+    ) -> DataFrame:
+        """Every delivery's rows as a stream, oldest files first, whatever the files are called.
+
+        A file is read once, even if it is replaced. A delivery that has a copy from `convert` is passed over,
+        also in a batch that it has stopped. See `require_layout` for what the schema must cover.
+        """
         reader = self.spark.readStream.schema(schema).options(
             recursiveFileLookup=True,
-            pathGlobFilter="*.parquet",
             # Spark would otherwise ignore a file that is moved in with a date over a week old.
             maxFileAge="36500d",
         )
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(self.trip_folder.path).withColumn(SOURCE_FILE, self._delivery_name())
+        rows = reader.parquet(self.trip_folder.path).withColumn(SOURCE_FILE, self._delivery_name())
+        # A condition on nothing but the path keeps Spark from opening the file.
+        return rows.where(~F.col(SOURCE_FILE).isin(LOOKUP_FILE, *self._converted()))
+
+    def require_layout(self, schema: StructType) -> Landing:
+        """Fail if a stream with this schema would lose a column of some delivery, or be stopped by its type."""
+        declared = {name.lower() for name in schema.names}
+
+        def faults(name: str) -> list[str]:
+            found = self._read_delivery(name).schema
+            undeclared = [f"{column} isn't declared" for column in found.names if column.lower() not in declared]
+            return [f"in {name}, {fault}" for fault in [*undeclared, *type_clashes(found, schema)]]
+
+        names = sorted(set(self.deliveries()) - set(self._converted()))
+        if found := sum(together(self.spark, *(partial(faults, name) for name in names)), []):
+            raise ValueError(f"Declare new columns in the settings and convert other layouts: {'; '.join(found)}")
+        return self
+
+    def convert(self, name: str, schema: StructType = ALL_LAYOUTS_SCHEMA) -> str:
+        """Land a copy of a delivery with the declared types, for streams to read in its place. Returns its name."""
+        unfinished = self.trip_folder / f"_converting-{uuid.uuid4().hex}"
+        conform(with_wall_clock_times(self._read_delivery(name)), schema).write.parquet(unfinished.path)
+        unfinished.move_to(self.trip_folder / f"{name}{_CONVERTED}")
+        return f"{name}{_CONVERTED}"
 
     def read_zones(self) -> DataFrame:
-        """One row per non-blank data line of the lookup, with text exactly as written."""
+        """One row per non-blank data line of the lookup, with text exactly as written.
+
+        Columns are found by their names in the header, in any case and order, and further ones follow.
+        Each line is read on its own, so a stray quote spoils no other.
+        """
         file = self.zone_folder / LOOKUP_FILE
         _require_landed([file])
-        reader = self.spark.read.schema(text_schema(ZONE_COLUMNS)).options(header=True, **CSV_DIALECT)
-        return with_numeric_id(reader.csv(file.path)).withColumn(SOURCE_FILE, F.lit(LOOKUP_FILE))
+        fields = self.spark.read.options(header=True, **CSV_DIALECT).csv(file.path)
+        if missing := sorted(set(ZONE_COLUMNS) - {name.lower() for name in fields.columns}):
+            raise UnusableLookup(f"The header of {file.path} lacks {missing}")
+        ordered = conform(fields, StructType.fromDDL(text_schema(ZONE_COLUMNS)))
+        return with_numeric_id(ordered).withColumn(SOURCE_FILE, F.lit(LOOKUP_FILE))
+
+    def _converted(self) -> list[str]:
+        return [name.removesuffix(_CONVERTED) for name in self.deliveries() if name.endswith(_CONVERTED)]
+
+    def _read_delivery(self, name: str) -> DataFrame:
+        """Characters that Spark would take for a pattern of names are escaped."""
+        return self.spark.read.parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._locate(name).path))
 
     def _trip_files(self, months: Sequence[str]) -> dict[str, Location]:
         if not months:

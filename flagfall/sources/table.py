@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,8 @@ class UnfinishedRewrite(RuntimeError):
 class Table:
     """``partitions`` maps each partition column to its SQL type, outermost first.
 
-    Methods that take partition values mean the outermost column, whose values must be plain enough
-    to be folder names: months, dates, codes.
+    Methods that take partition values mean the outermost column, or with a tuple the first few. The
+    values must be plain enough to be folder names: months, dates, codes.
     """
 
     location: Location
@@ -73,11 +73,17 @@ class Table:
         """
         if schema is not None:
             return self.read_folders([self.location], schema)
-        self._require_finished()
-        rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        guessed = dict(rows.dtypes)
-        casts = {name: F.col(name).cast(kind) for name, kind in self.partitions.items() if guessed[name] != kind}
-        return rows.withColumns(casts) if casts else rows
+        return self._read_merged([self.path])
+
+    def stored_schema(self, values: Collection = ()) -> StructType:
+        """The columns of some stored partitions, or of the whole table, from just one file in each folder."""
+        folders = (self.location / name for name in self._innermost([*map(self._folder_name, values)] or [""]))
+        return self._read_merged([(folder / name).path for folder in folders if (name := folder.any_name())]).schema
+
+    def read_whole_rows(self, values: Iterable, otherwise: StructType) -> DataFrame:
+        """The rows of some partitions with every column that they have, or no rows with the given ones."""
+        paths = sorted(folder.path for folder in map(self.partition, set(values)) if folder.any_name())
+        return self._read_merged(paths) if paths else self.read_folders([], otherwise)
 
     def read_partitions(self, values: Iterable, schema: StructType | str) -> DataFrame:
         """The rows of some partitions. Unlike a filter on `read`, this doesn't even list the others."""
@@ -108,7 +114,7 @@ class Table:
         A partition listed in ``values`` that receives no rows is emptied, where Spark alone would
         keep its old ones. Use `rewrite_partitions` for rows that derive from this table itself.
         """
-        folders = [self.partition(value) for value in values]
+        folders = [self.location / name for name in self._innermost(map(self._folder_name, values))]
         old_files = [(folder, folder / name) for folder in folders if (name := folder.any_name())]
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partitions).parquet(self.path)
@@ -129,24 +135,26 @@ class Table:
         rewrite_id = uuid.uuid4().hex
         staged = Table(self._rewrites / rewrite_id / "staged", self.partitions)
         staged.append(rows)
-        if unlisted := set(staged.location.names()) - set(map(self._folder_name, values)):
+        listed = set(map(self._folder_name, values))
+        if unlisted := set(staged._innermost([""])) - set(staged._innermost(listed)):
             raise ValueError(f"The rows would also replace {sorted(unlisted)} in {self.path}")
-        for value in values:
-            if self.partition(value).exists() and not staged.partition(value).exists():
-                self._write_no_rows(rows, staged.partition(value))
+        for name in self._innermost(listed):
+            if (self.location / name).exists() and not (staged.location / name).exists():
+                self._write_no_rows(rows, staged.location / name)
         # From the moment that this marker is in place, the rewrite counts as made.
         marker = self._rewrites / rewrite_id / "marker"
         marker.write_text(rewrite_id)
         marker.move_to(self._pending)
         self.finish_rewrite()
+        self._keep_readable(rows)
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that was stopped, if there is one. A job that rewrites a table starts with this."""
         if not self._pending.exists():
             return
         rewrite = self._rewrites / self._pending.read_text()
-        staged, replaced = rewrite / "staged", (rewrite / "replaced").make_folder()
-        for name in staged.names():
+        staged, replaced = rewrite / "staged", rewrite / "replaced"
+        for name in Table(staged, self.partitions)._innermost([""]):
             live = self.location / name
             if live.exists():
                 live.move_to(replaced / name)
@@ -176,7 +184,7 @@ class Table:
         ordered.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(self.path)
         return self.read_in_order(ordered.schema)
 
-    def read_in_order(self, schema: StructType | None = None) -> DataFrame:
+    def read_in_order(self, schema: StructType | str | None = None) -> DataFrame:
         """A published result, with each row's ``position`` in its file counted from 1."""
         return self.read(schema).withColumn(POSITION, F.expr("CAST(_metadata.row_index + 1 AS INT)"))
 
@@ -189,7 +197,26 @@ class Table:
         return self._rewrites / "pending"
 
     def _folder_name(self, value: object) -> str:
-        return f"{self.partition_column}={NULL_PARTITION if value is None else value}"
+        levels = zip(self.partitions, value if isinstance(value, tuple) else [value])
+        return "/".join(f"{column}={NULL_PARTITION if level is None else level}" for column, level in levels)
+
+    def _innermost(self, names: Iterable[str]) -> Iterator[str]:
+        """The folders of data files at or under the given ones, all as paths within the table."""
+        for name in names:
+            if name.count("=") == len(self.partitions):
+                yield name
+            else:
+                yield from self._innermost(f"{name}/{inner}".lstrip("/") for inner in self._subfolders(name))
+
+    def _subfolders(self, name: str) -> list[str]:
+        return [inner for inner in (self.location / name).names() if "=" in inner]
+
+    def _read_merged(self, paths: Sequence[str]) -> DataFrame:
+        self._require_finished()
+        rows = self.spark.read.options(mergeSchema=True, basePath=self.path).parquet(*paths)
+        guessed = dict(rows.dtypes)
+        casts = {name: F.col(name).cast(kind) for name, kind in self.partitions.items() if guessed[name] != kind}
+        return rows.withColumns(casts) if casts else rows
 
     def _require_finished(self) -> None:
         if self._pending.exists():

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flagfall.functions.parsing import csv_field_count, csv_fields, whole_number_in_text
-from flagfall.operators.ranking import ascending, first_per_group
+from flagfall.functions.parsing import CSV_DIALECT, csv_field_count, csv_fields, whole_number_in_text
+from flagfall.operators.ranking import POSITION, ascending, first_per_group, numbered
 
 DATASET = "taxi_zone_lookup"
 LOOKUP_FILE = "taxi_zone_lookup.csv"
@@ -21,6 +24,10 @@ LINE_SCHEMA = "edition_date DATE, line_no BIGINT, line_text STRING"
 TRIP_ENDS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 
 
+class UnusableLookup(ValueError):
+    """The lookup would make the reports wrong."""
+
+
 def zones_for(zones: DataFrame, end: str, prefix: str = "") -> DataFrame:
     """The lookup keyed by the trip column of one end, with a prefix on its names."""
     return zones.selectExpr(f"locationid AS {TRIP_ENDS[end]}", *(f"{name} AS {prefix}{name}" for name in ZONE_NAMES))
@@ -44,7 +51,7 @@ def require_unique_ids(zones: DataFrame) -> DataFrame:
     """Return the lookup, or fail if it lists an id twice: a join would count that id's trips twice."""
     repeated = zones.groupBy("locationid").count().where("locationid IS NOT NULL AND count > 1").take(10)
     if repeated:
-        raise ValueError(f"The zone lookup repeats ids, among them {sorted(row.locationid for row in repeated)}")
+        raise UnusableLookup(f"The zone lookup repeats ids, among them {sorted(row.locationid for row in repeated)}")
     return zones
 
 
@@ -53,6 +60,15 @@ def with_numeric_id(fields: DataFrame) -> DataFrame:
     return fields.withColumn("locationid", whole_number_in_text("locationid"))
 
 
+def as_edition(zones: DataFrame, takes_effect: date) -> DataFrame:
+    """A lookup as the data lines of a raw edition (see `LINE_SCHEMA`), which follow the header in line 1."""
+    return numbered(zones, ["locationid"]).select(
+        F.lit(takes_effect).alias("edition_date"),
+        (F.col(POSITION).cast("long") + 1).alias("line_no"),
+        F.to_csv(F.struct(*ZONE_COLUMNS), CSV_DIALECT).alias("line_text"),
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split raw editions of the lookup (see `LINE_SCHEMA`) into fields.
 

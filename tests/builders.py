@@ -79,10 +79,10 @@ def land(folder: str, trips: Iterable[dict], layout: pa.Schema = FILE_LAYOUT) ->
         pq.write_table(pa.Table.from_pylist([row for row in trips if row[SOURCE_FILE] == name], layout), file)
 
 
-def land_lookup(folder: str, *lines: str) -> None:
+def land_lookup(folder: str, *lines: str, header: str = LOOKUP_HEADER) -> None:
     """Write the zone lookup, with its header before the lines."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    Path(folder, LOOKUP_FILE).write_text("\n".join([LOOKUP_HEADER, *lines]) + "\n", encoding="utf-8")
+    Path(folder, LOOKUP_FILE).write_text("\n".join([header, *lines]) + "\n", encoding="utf-8")
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

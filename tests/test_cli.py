@@ -1,13 +1,14 @@
 import inspect
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from flagfall import cli
 from flagfall.catalog import QUERIES
 from flagfall.settings import Settings
 from tests import worked_example as example
-from tests.builders import land, trip, tuples
+from tests.builders import JANUARY, land, land_lookup, trip, tuples
 
 
 @pytest.fixture
@@ -58,6 +59,35 @@ def test_a_stream_catches_up_with_the_landed_files(spark, flagfall, lake):
     assert tuples(summary, "sum(trip_count)", "sum(total_revenue)") == [(6, 87.0)]
 
 
+def test_a_stream_refuses_to_lose_a_column_until_it_is_declared(spark, flagfall, inbox, lake, tmp_path):
+    land(inbox, [trip(ratecodeid=2.0, fee=1.5)], pa.schema({"ratecodeid": pa.float64(), "fee": pa.float64()}))
+    with pytest.raises(ValueError, match="fee isn't declared.*ratecodeid is double"):
+        flagfall("stream", "bronze")
+    config = tmp_path / "lake.toml"
+    config.write_text(config.read_text() + '\ncolumns.fee = "double"')
+    flagfall("convert", JANUARY)
+    flagfall("stream", "bronze")
+    stored = spark.read.parquet(f"{lake.root.path}/streams/bronze/trips")
+    assert tuples(stored, "count(*)", "max(ratecodeid)", "max(fee)") == [(14, 2, 1.5)]
+
+
+def test_a_lake_can_be_updated_checked_and_corrected_by_commands(flagfall, inbox, lake):
+    assert len(flagfall("update").split()) == 4 and "Nothing" in flagfall("update")
+    assert "false" not in flagfall("check")
+
+    land(inbox, [trip(VendorID=1, PULocationID=1, DOLocationID=2)], example.LAYOUT)
+    assert "INSERTED" in flagfall("upsert", "2026-01")
+    assert "2026-01-05" in flagfall("by-date")
+    assert JANUARY in flagfall("check")
+
+    flagfall("zone-history", "2026-01-01")
+    land_lookup(inbox, '1,North,"Quay, ""New""",outer')
+    assert 'Quay, "New"' in flagfall("lookup")
+    flagfall("zone-history", "2026-02-01")
+    versions = tuples(lake.zone_history.read().where("locationid = 1"), "zone", "is_current")
+    assert versions == [("Harbor", False), ('Quay, "New"', True)]
+
+
 def test_a_query_can_store_its_whole_result(spark, sample, tmp_path):
     cli.main(["query", "zone_revenue", sample, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() > cli.SHOWN_ROWS

@@ -6,6 +6,7 @@ import pytest
 
 from flagfall.plans import compaction, full_run, gate, gold, replay, resends, silver, zone_history
 from flagfall.plans.lake import Lake
+from flagfall.plans.run import Run
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.sources.workspace import small_table
@@ -40,8 +41,10 @@ def test_a_recompute_moves_trips_between_months_and_rewrites_no_other(spark, lak
     silver.write_valid(lake, bronze_rows(spark, [*unchanged, ride(2, FEBRUARY), ride(9, FEBRUARY)]), FIRST_RUN)
     untouched = {month: data_files(lake.silver_valid.partition(month).path) for month in ("2026-01", "2026-05")}
 
-    updated = bronze_rows(spark, [*unchanged, ride(1, FEBRUARY), ride(3, FEBRUARY)])
-    assert resends.recompute_silver(lake, updated, [FEBRUARY], SECOND_RUN) == ["2026-02", "2026-03", "2026-04"]
+    lake.bronze_trips.replace(bronze_rows(spark, [*unchanged, ride(1, FEBRUARY), ride(3, FEBRUARY)]))
+    dates = resends.affected_dates(lake, [FEBRUARY])
+    fresh = resends.clean_trips_on(lake, dates)
+    assert resends.recompute_silver(lake, fresh, dates, [FEBRUARY], SECOND_RUN) == ["2026-02", "2026-03", "2026-04"]
     credited = tuples(lake.silver_valid.read(), "vendorid", SOURCE_FILE)
     assert credited == [(1, JANUARY), (2, MARCH), (3, FEBRUARY), (4, MAY)]
     assert {month: data_files(lake.silver_valid.partition(month).path) for month in untouched} == untouched
@@ -56,20 +59,26 @@ def test_an_upsert_deletes_nothing_and_a_second_one_touches_no_file(spark, lake)
     merged = resends.upsert_silver(lake, delivery, SECOND_RUN)
     assert tuples(merged, "vendorid", FILE_MONTH, "tip_amount", resends.MERGE_ACTION) == [
         (1, "2026-03", None, "UPDATED"),
-        (2, "2026-02", 2.0, None),
-        (3, "2026-02", 2.0, None),
+        (2, "2026-02", 2.0, "UNCHANGED"),
+        (3, "2026-02", 2.0, "UNCHANGED"),
         (4, "2026-03", 2.0, "INSERTED"),
     ]
     files = data_files(lake.silver_valid.path)
     resends.upsert_silver(lake, delivery, SECOND_RUN)
     assert data_files(lake.silver_valid.path) == files
 
+    later = resends.upsert_silver(lake, bronze_rows(spark, [ride(6, MARCH)]), Run.resume("20260403T000000Z"))
+    assert tuples(later.where(f"{resends.MERGE_ACTION} != 'UNCHANGED'"), "vendorid") == [(6,)]
+
 
 def test_a_code_that_stops_occurring_leaves_the_quarantine(spark, lake):
     old = [ride(1, JANUARY, seconds=0), ride(2, FEBRUARY, trip_distance=-1.0)]
     silver.write_quarantine(lake, bronze_rows(spark, old), FIRST_RUN)
     new = [old[0], ride(2, FEBRUARY, total_amount=None)]
-    counts = resends.refresh_quarantine(lake, bronze_rows(spark, new), [FEBRUARY], SECOND_RUN)
+    lake.bronze_trips.replace(bronze_rows(spark, new))
+    before = resends.rows_per_code(lake, "rows_before")
+    resends.refresh_quarantine(lake, [FEBRUARY], SECOND_RUN)
+    counts = before.join(resends.rows_per_code(lake, "rows_after"), "error_type")
     assert tuples(counts.where("rows_before + rows_after > 0")) == [
         ("INVALID_TRIP_DURATION", 1, 1),
         ("NEGATIVE_TRIP_DISTANCE", 1, 0),
@@ -104,7 +113,7 @@ def test_applying_a_resend_equals_a_rebuild_and_leaves_other_dates_alone(spark,
     land_lookup(inbox, "1,North,Harbor,outer")
     land(inbox, [trip("2026-01-05"), trip("2026-01-09"), trip("2026-02-02", file=FEBRUARY), trip(None, file=FEBRUARY)])
     full_run.run_all(landing, lake, months, FIRST_RUN)
-    resends.build_daily_revenue(lake, lake.bronze_trips.read())
+    resends.build_daily_revenue(lake, lake.silver_valid.read())
     untouched = data_files(lake.daily_revenue.partition("2026-01-05").path)
 
     land(inbox, [trip("2026-01-09", file=FEBRUARY), trip("2026-01-09 12:00", file=FEBRUARY, total_amount=30.0)])

@@ -68,10 +68,14 @@ def test_content_hash_is_the_sha256_of_the_documented_text(spark):
         (None, datetime(2026, 1, 1, 0, 0, 0, 250000), 1e-4, "é "): "__NULL__||2026-01-01 00:00:00.25||1.0E-4||é ",
         (-2, None, 1.25e7, None): "-2||__NULL__||1.25E7||__NULL__",
         (0, None, -INFINITY, "N"): "0||__NULL__||-Infinity||N",
+        (3, None, 2e23, "N"): "3||__NULL__||2.0E23||N",
+        (4, None, -2.82879384806159e17, "N"): "4||__NULL__||-2.82879384806159E17||N",
+        (5, None, 5e-324, "N"): "5||__NULL__||5.0E-324||N",
+        (6, None, 1.7976931348623157e308, "N"): "6||__NULL__||1.7976931348623157E308||N",
     }
     cases = {row: hashlib.sha256(text.encode()).hexdigest() for row, text in texts.items()}
     schema = "id BIGINT, `at time` TIMESTAMP_NTZ, `a.b` DOUBLE, flag STRING"
-    assert_maps(spark, content.content_hash(["id", "at time", "a.b", "flag"]), schema, cases)
+    assert_maps(spark, content.content_hash(spark.createDataFrame([], schema)), schema, cases)
 
 
 def test_wall_clock_ignores_the_hour_that_the_session_zone_skips(spark):

@@ -12,13 +12,14 @@ from flagfall.plans.lake import Lake
 from flagfall.plans.run import Run
 from flagfall.sources.files import Location
 from flagfall.sources.landing import Landing
-from flagfall.trips import FILE_MONTH, QUALITY_RULES, SOURCE_FILE, monthly_file
+from flagfall.trips import FILE_MONTH, PICKUP, QUALITY_RULES, SOURCE_FILE, monthly_file
 from tests import worked_example as example
 from tests.builders import (
     FEBRUARY,
     FILE_LAYOUT,
     FIRST_RUN,
     JANUARY,
+    MARCH,
     NAN,
     SECOND_RUN,
     data_files,
@@ -67,12 +68,42 @@ def test_the_quality_audit_counts_a_row_once_however_many_errors_it_has(built):
     assert metrics == per_code | dict(TOTAL_RECORDS=13, VALID_RECORDS=7, INVALID_RECORDS=3, DUPLICATES_REMOVED=3)
 
 
+def test_the_file_audit_accounts_for_every_row_of_every_file(built):
+    assert tuples(built.file_audit.read().drop("audited_at_utc")) == [
+        (monthly_file("2024-01"), 5, 0, 4, 1, 0, FIRST_RUN.id),
+        (monthly_file("2024-02"), 5, 0, 3, 2, 0, FIRST_RUN.id),
+        (monthly_file("2024-03"), 3, 3, 0, 0, 0, FIRST_RUN.id),
+    ]
+
+
+def test_silver_files_are_in_order_of_pickup(built):
+    pickups = [pq.ParquetFile(file).read()[PICKUP].to_pylist() for file in data_files(built.silver_valid.path)]
+    assert len(pickups) == 2 and all(times == sorted(times) for times in pickups)
+
+
+def test_a_load_takes_the_stored_types_or_is_refused_before_any_write(landing, inbox, lake):
+    def layout_with(name, kind):
+        return FILE_LAYOUT.set(FILE_LAYOUT.get_field_index(name), pa.field(name, kind))
+
+    land(inbox, [trip()])
+    land(inbox, [trip(file=FEBRUARY)], layout_with("payment_type", pa.int32()))
+    land(inbox, [trip(file=MARCH, passenger_count=1.5)], layout_with("passenger_count", pa.float64()))
+    land_lookup(inbox, "1,North,Harbor,outer")
+    for month in ("2026-01", "2026-02"):
+        bronze.load_trips(landing, lake, [month], FIRST_RUN)
+    written = data_files(lake.root.path)
+    with pytest.raises(ValueError, match="passenger_count is double, not bigint"):
+        bronze.build_bronze(landing, lake, ["2026-03"], SECOND_RUN)
+    assert data_files(lake.root.path) == written
+    assert tuples(lake.bronze_trips.read(), "payment_type") == [(1,), (1,)]
+
+
 def test_stored_rows_carry_their_lineage_after_the_delivered_columns(built):
     loaded = [*example.LAYOUT.names, SOURCE_FILE, "_dataset", "_ingestion_run_id", "_ingested_at_utc"]
     checked = ["_record_hash", "_dq_errors", "_quality_run_id", "_processed_at_utc"]
     assert built.bronze_trips.read().columns == [*loaded, FILE_MONTH]
     assert built.silver_valid.read().columns == [*loaded, *checked, FILE_MONTH]
-    assert built.silver_quarantine.read().columns == [*loaded, FILE_MONTH, *checked, "error_type"]
+    assert built.silver_quarantine.read().columns == [*loaded, *checked, "error_type", FILE_MONTH]
 
 
 def test_a_run_that_dies_after_each_write_in_turn_ends_like_an_unbroken_one(landing, inbox, lake, monkeypatch):

@@ -54,12 +54,11 @@ def test_bronze_and_the_quarantine_need_no_shuffle(landing, inbox, plan_of):
     assert "regexp_extract" not in plan_of(rows)
 
 
-@pytest.mark.parametrize(("months", "shuffles"), [(3, 1), (120, 2)])
-def test_silver_drops_copies_before_shuffling_and_hashes_afterwards(spark, sample, plan_of, months, shuffles):
+def test_silver_drops_copies_before_shuffling_and_hashes_afterwards(spark, sample, plan_of):
     clean = without_repeats(bronze.as_bronze_trips(extract.valid_trips(spark, sample), FIRST_RUN))
-    plan = plan_of(silver.as_silver(clean, FIRST_RUN, range(months)))
+    plan = plan_of(silver.as_silver(clean, FIRST_RUN))
     steps = operators(plan)
-    assert steps.count("Exchange") == shuffles and steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert steps.count("Exchange") == 2 and steps.index("WindowGroupLimit") < steps.index("Exchange")
     assert plan.rindex("Exchange") < plan.index("sha2")
 
 
@@ -106,8 +105,8 @@ def test_reading_one_pickup_date_opens_only_its_partition(spark, lake, plan_of):
     assert re.search(r"PartitionFilters: .*pickup_date#\d+ = 2026-01-05", plan_of(one_day))
 
 
-def test_a_stream_looks_for_repeats_only_in_the_months_of_its_batch(spark, tmp_path):
+def test_a_stream_looks_for_repeats_only_on_the_dates_of_its_batch(spark, tmp_path):
     seen = SeenKeys(Location(spark, str(tmp_path)), schema_of(PICKUP))
     seen.add(raw_rows(spark, [trip("2026-01-05")]).select(PICKUP), 0)
-    months = seen.add(raw_rows(spark, [trip("2026-02-05")]).select(PICKUP), 1)
-    assert ["_month=2026-02-01" in file for file in seen.read(months).inputFiles()] == [True]
+    dates = seen.add(raw_rows(spark, [trip("2026-01-06")]).select(PICKUP), 1)
+    assert ["_date=2026-01-06" in file for file in seen.read(dates).inputFiles()] == [True]

@@ -11,6 +11,7 @@ from flagfall.sources import workspace
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table, UnfinishedRewrite
 from flagfall.trips import DROPOFF, PICKUP, SOURCE_FILE, TRIP_SCHEMA
+from flagfall.zones import UnusableLookup
 from tests.builders import FEBRUARY, FILE_LAYOUT, JANUARY, MARCH, data_files, land, land_lookup, raw_rows, trip, tuples
 
 ORIGINAL = [(1, "a"), (2, "b"), (3, "c"), (4, None)]
@@ -46,6 +47,13 @@ def test_listed_partitions_are_replaced_or_emptied_and_others_are_not_touched(sp
     assert data_files(table.partition("c").path) == untouched
 
 
+def test_inner_partitions_can_be_rewritten_or_emptied_on_their_own(spark, tmp_path):
+    table = Table(Location(spark, str(tmp_path / "table")), {"part": "string", "n": "int"})
+    table.replace(rows_of(spark, (1, "a"), (2, "a"), (None, "a"), (1, "b")).selectExpr("*", "'old' AS value"))
+    table.rewrite_partitions(rows_of(spark, (1, "a")).selectExpr("*", "'new' AS value"), [("a", 1), ("a", None), "b"])
+    assert tuples(table.read()) == [("new", "a", 1), ("old", "a", 2)]
+
+
 def test_a_write_that_fails_leaves_the_old_rows(spark, table):
     failing = spark.range(9).selectExpr("CAST(1 DIV (id - 8) AS INT) AS n", "'a' AS part")
     for write in (lambda: table.replace(failing), lambda: table.rewrite_partitions(failing, ["a"])):
@@ -133,6 +141,14 @@ def test_lookup_text_is_read_exactly_as_written(landing, inbox):
     ]
 
 
+def test_lookup_columns_are_found_by_their_names_in_the_header(landing, inbox):
+    land_lookup(inbox, "Harbor,outer,1,new,North", header="Zone,service_zone,LOCATIONID,Note,Borough")
+    assert tuples(landing.read_zones().drop(SOURCE_FILE)) == [(1, "North", "Harbor", "outer", "new")]
+    land_lookup(inbox, "1,Harbor,North,outer", header="LocationID,Zone,District,service_zone")
+    with pytest.raises(UnusableLookup, match="borough"):
+        landing.read_zones()
+
+
 def test_intermediate_results_are_stored_in_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(Path(workspace.shared_folder(spark)).name in file for file in files)
