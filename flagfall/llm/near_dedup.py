@@ -29,6 +29,7 @@ from flagfall.llm.linking import SEVERAL, sole_holders, unite_similar
 from flagfall.llm.staging import in_blocks, stage
 from flagfall.llm.superminhash import band_hashes, shingle_set, signatures
 from flagfall.operators.components import connected_components
+from flagfall.operators.joins import join_summary
 from flagfall.sources.workspace import materialize
 
 # What a node adds to a block's weight besides its shingles, so that blocks of tiny texts stay short too.
@@ -84,7 +85,7 @@ def _with_keepers(docs: DataFrame, matching: Matching) -> DataFrame:
     groups = _group_candidates(_candidates(nodes, texts, matching), matching)
     members = nodes.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
     members = materialize(members.select("fingerprint", "label", F.struct(*KEY).alias("key")))
-    keepers = members.join(members.groupBy("label").agg(F.min("key").alias("keeper")), "label")
+    keepers = join_summary(members, members.groupBy("label").agg(F.min("key").alias("keeper")), ["label"])
     joined = sketches.join(keepers, "fingerprint", "left")
     return joined.select(*KEY, "n_shingles", F.coalesce("keeper", F.struct(*KEY)).alias("keeper"))
 
@@ -115,14 +116,14 @@ def _group_candidates(candidates: DataFrame, matching: Matching) -> DataFrame:
 
     seats = seats.join(labels, "node")
     spread = seats.groupBy("bucket").agg(F.expr("min(label) < max(label) AND min(block) < max(block) AS unsettled"))
-    seats = materialize(seats.join(spread.where("unsettled"), "bucket", "semi"))
+    seats = materialize(join_summary(seats, spread.where("unsettled"), ["bucket"], "semi"))
     if seats.isEmpty():
         return labels
     seats = materialize(seats.join(_loners(candidates.join(seats, "node", "semi"), matching), "node", "anti"))
 
     group_sizes = seats.groupBy("bucket", "label").count()
     largest = group_sizes.groupBy("bucket").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    outsiders = seats.join(largest, "bucket").where("label != largest AND node != pivot")
+    outsiders = join_summary(seats, largest, ["bucket"]).where("label != largest AND node != pivot")
     blocks = seats.select("bucket", "block").distinct()
     elsewhere = outsiders.withColumnRenamed("block", "home").join(blocks, "bucket").where("block != home")
     visits = materialize(elsewhere.select("node", "block").distinct())
