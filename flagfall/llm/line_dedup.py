@@ -22,6 +22,7 @@ from flagfall.llm.batches import map_texts
 from flagfall.llm.corpus import KEY, KEY_SCHEMA
 from flagfall.llm.expressions import let
 from flagfall.llm.staging import stage
+from flagfall.operators.joins import join_summary
 from flagfall.sources.workspace import materialize
 
 MIN_LINE_CHARS = 10
@@ -59,7 +60,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     shortened = F.array_join(let(F.split("row.text", "\n"), kept), "\n")
     text = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row.text"))
-    joined = corpus.keyed_rows(docs).join(bitmaps, KEY, "left")
+    joined = join_summary(corpus.keyed_rows(docs), bitmaps, KEY, "left")
     return joined.select(F.col("row").withField("text", text).alias("row"), "n_lines", "n_dropped")
 
 
@@ -90,7 +91,7 @@ def _later_occurrences(lines: DataFrame) -> DataFrame:
     streamed = stage(ranged.mapInArrow(_skip_first_occurrences, f"hash binary, {KEY_SCHEMA}, position int"))
     claims = streamed.where(F.col("hash").isNotNull())
     owners = claims.groupBy("hash").agg(F.min(F.struct(*KEY)).alias("owner"))
-    lost_claims = claims.join(owners, "hash").where(F.struct(*KEY) != F.col("owner")).drop("owner")
+    lost_claims = join_summary(claims, owners, ["hash"]).where(F.struct(*KEY) != F.col("owner")).drop("owner")
     return streamed.where(F.col("hash").isNull()).unionByName(lost_claims).drop("hash")
 
 

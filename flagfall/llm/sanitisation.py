@@ -27,6 +27,7 @@ from flagfall.llm.batches import map_texts, slice_bounds
 from flagfall.llm.corpus import KEY, KEY_SCHEMA
 from flagfall.llm.personal_data import Span, entity, find_identifiers
 from flagfall.llm.staging import stage
+from flagfall.operators.joins import join_summary
 
 TERM = "term"
 REMOVED = "[REMOVED]"
@@ -69,7 +70,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     exposed = stage(texts.where(has_identifier))
     risks = _risks_by_document(texts, exposed, disclosure)
     rewrite = partial(_rewrite, disclosure=disclosure)
-    rewritten = map_texts(exposed.join(risks, KEY, "left"), rewrite, f"id long, spans {_SPANS}, text string")
+    rewritten = map_texts(join_summary(exposed, risks, KEY, "left"), rewrite, f"id long, spans {_SPANS}, text string")
     untouched = texts.where(~has_identifier).select("id", F.array().cast(_SPANS).alias("spans"), "text")
     return rewritten.unionByName(untouched).select(corpus.doc_id(), "spans", "text")
 
@@ -93,12 +94,9 @@ def _risks_by_document(texts: DataFrame, exposed: DataFrame, disclosure: Disclos
     )
     information = F.log2(F.lit(texts.count()) / F.col("n_entity"))
     disclosed = information + F.log2(F.col("n_both") / F.col("n_term"))
-    risky = (
-        together.where(F.col("n_texts") >= disclosure.min_texts)
-        .join(entity_counts, "entity")
-        .join(term_counts, "term")
-        .where((disclosed > 0) & (disclosed >= information / disclosure.alpha))
-    )
+    supported = together.where(F.col("n_texts") >= disclosure.min_texts)
+    counts = join_summary(join_summary(supported, entity_counts, ["entity"]), term_counts, ["term"])
+    risky = counts.where((disclosed > 0) & (disclosed >= information / disclosure.alpha))
     found = neighbours.join(stage(risky.select("entity", "term")), ["entity", "term"], "semi")
     return found.groupBy(*KEY).agg(F.collect_set(F.struct("entity", "term")).alias("risks"))
 

@@ -30,6 +30,7 @@ from flagfall.llm.batches import map_groups, map_texts
 from flagfall.llm.corpus import KEY, KEY_SCHEMA
 from flagfall.llm.expressions import indexes, let
 from flagfall.llm.staging import stage
+from flagfall.operators.joins import join_summary
 from flagfall.sources.workspace import materialize
 
 _CONTENT = ["anchor", "digest"]
@@ -74,7 +75,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     removed = found.groupBy(*KEY).agg(F.collect_set(in_text).alias("spans"))
 
     schema = "id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-    result = map_texts(texts.join(removed, KEY, "left"), _remove, schema)
+    result = map_texts(join_summary(texts, removed, KEY, "left"), _remove, schema)
     return result.select(corpus.doc_id(), "n_bytes", "spans", "kept")
 
 
@@ -94,12 +95,12 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``bytes`` of the segments whose anchor has different ones, and the number of those ``variants``."""
     contested = variants.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
     request = F.struct(*_CONTENT, "copies", "variants", "place.start", "place.length")
-    requests = variants.join(contested, "anchor").groupBy("place.id", "place.version")
+    requests = join_summary(variants, contested, ["anchor"]).groupBy("place.id", "place.version")
 
     def cut_out(text: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("bytes", F.substring(text, one.start + 1, one.length)))
 
-    holders = requests.agg(F.collect_list(request).alias("wanted")).join(texts, KEY)
+    holders = join_summary(texts, requests.agg(F.collect_list(request).alias("wanted")), KEY)
     return stage(holders.select(F.inline(let(F.col("text"), cut_out))).drop("start", "length").distinct())
 
 
@@ -143,7 +144,7 @@ def _count_windows(rivals: DataFrame, window: int) -> DataFrame:
     digests = F.transform(starts, lambda start: F.xxhash64(F.substring("bytes", start + 1, window)))
     windows = rivals.select(*_CONTENT, "copies", F.posexplode(digests).alias("start", "window"))
     recurring = windows.groupBy("anchor", "window").count().where("count > 1")
-    repeated = windows.where("copies = 1").join(recurring, ["anchor", "window"], "semi")
+    repeated = join_summary(windows.where("copies = 1"), recurring, ["anchor", "window"], "semi")
     return repeated.groupBy(*_CONTENT).agg(F.min("start").alias("first"), (F.max("start") + window).alias("end"))
 
 
