@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from flagfall.llm import corpus
 from flagfall.llm.corpus import KEY
 from flagfall.llm.expressions import indexes, let
+from flagfall.operators.joins import join_summary
 from flagfall.sources.workspace import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -75,7 +76,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, search: Containment
     """For each row: ``doc_id``, whether it is ``contaminated``, the ``item_ids`` and their highest ``containment``."""
     per_document = find_leaks(docs, items, search).groupBy(*KEY)
     leaks = per_document.agg(F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("containment").alias("most"))
-    joined = docs.select(*corpus.key()).join(leaks, KEY, "left")
+    joined = join_summary(docs.select(*corpus.key()), leaks, KEY, "left")
     return joined.select(
         corpus.doc_id(),
         F.col("most").isNotNull().alias("contaminated"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flagfall.llm import corpus
 from flagfall.llm.corpus import KEY
 from flagfall.llm.expressions import indexes, let, sorted_spans
+from flagfall.operators.joins import join_summary
 
 # Secrets of a known form: a value assigned to a telling name, a cloud access key id, and a long hexadecimal key.
 KNOWN_FORMS = {
@@ -91,7 +92,7 @@ def find_secrets(
     span = F.struct("kind", (F.col("end") - F.col("length")).alias("start"), "end")
     found = secrets.groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
     spans = sorted_spans(F.coalesce("spans", F.array()), [kind for kind, _, _ in scans])
-    return docs.select(*corpus.key()).join(found, KEY, "left").select(corpus.doc_id(), spans.alias("spans"))
+    return join_summary(docs.select(*corpus.key()), found, KEY, "left").select(corpus.doc_id(), spans.alias("spans"))
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:

@@ -71,8 +71,10 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     fits = F.col("variants") <= repeats.max_variants
     partly = _merge_ranges(rivals.where(fits), repeats).unionByName(_count_windows(rivals.where(~fits), repeats.window))
     found = suspects.join(stage(copied.unionByName(partly)), _CONTENT)
-    in_text = F.expr("struct(start + first AS start, start + end AS end)")
-    removed = found.groupBy(*KEY).agg(F.collect_set(in_text).alias("spans"))
+    # Spans that start within one window's length overlap. Joining them first keeps a periodic text's list short.
+    cells = found.groupBy(*KEY, F.expr(f"(start + first) DIV {repeats.window}"))
+    spans = cells.agg(F.expr("struct(min(start + first) AS start, max(start + end) AS end) AS span"))
+    removed = spans.groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
 
     schema = "id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
     result = map_texts(join_summary(texts, removed, KEY, "left"), _remove, schema)

@@ -55,7 +55,7 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of an id and a text, with null in the other usual columns and with clashing further ones."""
-    usual = {name: F.lit(None).cast(kind) for name, kind in dict(lang="string", source="string", n_chars="long").items()}
+    usual = {"lang": F.expr("string(NULL)"), "source": F.expr("string(NULL)"), "n_chars": F.expr("bigint(NULL)")}
     further = dict.fromkeys(CLASHING_COLUMNS, F.lit("unrelated"))
     return small_table(spark, list(rows), "doc_id BIGINT, text STRING").withColumns(usual | further)
 

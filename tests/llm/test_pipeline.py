@@ -14,7 +14,7 @@ QUERIES = [
 
 
 def write_corpus(spark, folder, rows=(), judged=(), benchmark=()):
-    tables = {"documents": documents(spark, rows), "labels": labels(spark, judged), "benchmark": items(spark, benchmark)}
+    tables = dict(documents=documents(spark, rows), labels=labels(spark, judged), benchmark=items(spark, benchmark))
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)

@@ -75,7 +75,8 @@ def test_odd_rows_can_be_learnt_from_and_all_get_a_score(spark):
     scores = documents(spark, ODD_ROWS).select(assess(fitted)["score"]).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for (score,) in scores)
     assert all(a == b for a, b in pairwise(score for score, (_, text) in zip(scores, ODD_ROWS) if not text))
-    assert bag(quality_classifier.drop_low_quality(documents(spark, ROWS[:4]), fitted)) == bag(documents(spark, ROWS[1:4]))
+    kept = quality_classifier.drop_low_quality(documents(spark, ROWS[:4]), fitted)
+    assert bag(kept) == bag(documents(spark, ROWS[1:4]))
 
 
 def test_without_labels_every_row_stays(spark):

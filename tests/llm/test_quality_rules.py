@@ -31,7 +31,8 @@ def test_measures_equal_plain_counts_on_random_fragments_and_odd_rows(spark):
     rows = [(n, "".join(draw.choices(fragments, k=draw.randrange(80)))) for n in range(1000)]
     at_limit = f"v w x y z {prose(1, 40)} v w x y z"
     rows += [*ODD_ROWS, (1, at_limit), (2, at_limit.replace(". ", ".", 1)), (3, "again " * 50_000)]
-    assert bag(quality_rules.measure(documents(spark, rows)), *MEASURES) == Counter(plain_measures(*row) for row in rows)
+    measured = quality_rules.measure(documents(spark, rows))
+    assert bag(measured, *MEASURES) == Counter(plain_measures(*row) for row in rows)
 
 
 def test_the_tolerated_failures_are_those_of_the_exact_binomial_tail(spark):
@@ -48,7 +49,7 @@ def test_the_tolerated_failures_are_those_of_the_exact_binomial_tail(spark):
 
 
 def test_no_stratum_loses_more_good_documents_than_allowed_where_good_and_bad_overlap(spark):
-    # Good shares are uniform up to 0.5 and the twice as many bad ones from 0.3 to 0.8, so fewest errors would cut at 0.3.
+    # Good shares are uniform up to 0.5 and twice as many bad ones from 0.3 to 0.8. Cutting at 0.3 would err least.
     measured = spark.range(180_000).selectExpr(
         "id AS doc_id",
         "CAST(id % 20 AS STRING) AS stratum",

@@ -50,7 +50,8 @@ def test_incremental_counts_give_the_entropy_of_the_best_window(spark, character
     draw, window = random.Random(1), characters.window
     keys = ["".join(draw.choices(characters.alphabet, k=window)) for _ in range(200)]
     texts = [*keys, "A" * 40, *(f"{'AB' * n}{keys[n]}{'C' * (30 - n)}" for n in range(30))]
-    peaks = [row[0] for row in documents(spark, enumerate(texts)).select(peak_entropy(F.col("text"), characters)).collect()]
+    docs = documents(spark, enumerate(texts))
+    peaks = [row[0] for row in docs.select(peak_entropy(F.col("text"), characters)).collect()]
     best = [max(entropy(text[at : at + window]) for at in range(len(text) - window + 1)) for text in texts]
     assert peaks == pytest.approx(best, abs=1e-9)
     assert sum(peak >= characters.min_bits for peak in peaks[:200]) >= 194

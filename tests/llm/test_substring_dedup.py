@@ -66,7 +66,8 @@ def test_removal_equals_counting_every_window(spark, repeats):
     texts += [f"{prose(n, n % 40)} {prose(8, 48)} {prose(-n, n % 7)}" for n in range(100, 160)]
     texts += [edited(prose(9, 300), 6, seed) for seed in range(15)]
     rows = [*enumerate(texts), *ODD_ROWS, (9999, prose(9250, 100))]
-    assert bag(remove_repeats(documents(spark, rows), repeats)) == Counter(removal_by_counting_every_window(rows, window))
+    result = remove_repeats(documents(spark, rows), repeats)
+    assert bag(result) == Counter(removal_by_counting_every_window(rows, window))
 
 
 def test_the_sample_matches_a_count_of_every_window(spark, sample):
