@@ -7,15 +7,13 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
-from flagfall.functions.wallclock import month_start
-from flagfall.operators.ranking import numbered
+from flagfall.operators.ranking import first_per_group, numbered
 from flagfall.operators.rules import RuleSet
 from flagfall.plans.reports import WINNER_TIE_BREAK, dearest_day_first
 from flagfall.sources.files import Location
 from flagfall.sources.table import Table
-from flagfall.streaming.job import BY_MONTH, MONTH, StreamJob
+from flagfall.streaming.job import BATCH, BY_BATCH, StreamJob, append_batch
 from flagfall.trips import PICKUP, QUALITY_RULES, TRIP_KEY, pickup_date, schema_of
 
 # Rows are combined before the shuffle, so the state needs few partitions however large the batches.
@@ -23,14 +21,15 @@ STATE_PARTITIONS = 4
 
 
 class RunningSummary(StreamJob):
-    """Stores a streaming aggregation after each batch, by the month of its first column."""
+    """Stores the groups of a streaming aggregation that each batch changes. A group's latest version counts."""
 
-    output_mode = "complete"
-    schema: StructType | str
+    output_mode = "update"
+    schema: str
+    key: tuple[str, ...]
 
     def __init__(self, folder: Location, rules: RuleSet = QUALITY_RULES) -> None:
         super().__init__(folder, rules)
-        self.summary = Table(folder / "summary", BY_MONTH)
+        self.summary = Table(folder / "summary", BY_BATCH)
 
     def start(
         self, raw: DataFrame, every: str | None = None, state_partitions: int = STATE_PARTITIONS
@@ -39,16 +38,18 @@ class RunningSummary(StreamJob):
         return super().start(_in_own_session(raw, state_partitions), every)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.summary.replace_partitions(batch.withColumn(MONTH, month_start(batch.columns[0])))
+        append_batch(self.summary, batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.summary.read(self.schema).drop(MONTH)
+        versions = self.summary.read(f"{self.schema}, {BATCH} BIGINT")
+        return first_per_group(versions, self.key, [F.desc(BATCH)]).drop(BATCH)
 
 
 class DailyWinners(RunningSummary):
     """Keeps each day's most expensive trip. Ties are settled as in the batch report, never by arrival."""
 
-    schema = StructType([StructField("trip_date", DateType()), *schema_of(*TRIP_KEY)])
+    schema = ", ".join(["trip_date DATE", *(f"{c.name} {c.dataType.simpleString()}" for c in schema_of(*TRIP_KEY))])
+    key = ("trip_date",)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         # The lowest standing wins. The flags put NaN totals first and null values last.
@@ -72,6 +73,7 @@ class RejectRates(RunningSummary):
         "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, vendorid BIGINT, row_count BIGINT,"
         " invalid_rows BIGINT, invalid_share DOUBLE, alarm BOOLEAN"
     )
+    key = ("window_start", "vendorid")
 
     def __init__(
         self,

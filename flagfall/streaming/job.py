@@ -13,13 +13,11 @@ from flagfall.sources.files import Location
 from flagfall.sources.table import Table
 from flagfall.trips import QUALITY_RULES
 
-# Partition columns: the batch that stored a row, and the date or the first date of the month that it is about.
+# Partition columns: the batch that stored a row, and the pickup date that it is about.
 BATCH = "_batch_id"
 DATE = "_date"
-MONTH = "_month"
 BY_BATCH = {BATCH: "bigint"}
 BY_DATE = {DATE: "date"}
-BY_MONTH = {MONTH: "date"}
 
 
 class StreamJob(ABC):
