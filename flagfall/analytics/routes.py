@@ -75,9 +75,10 @@ def route_duration_percentiles(trips: DataFrame, percents: Sequence[int] = (50,
 def route_price_outliers(trips: DataFrame, spreads: int = 3, min_trips: int = 8) -> DataFrame:
     """The trips whose total lies over ``spreads`` interquartile ranges above their route's upper quartile.
 
-    The quartiles are stored before they are joined to the trips. Spark then broadcasts them if they
-    are small, and otherwise can split a busy route over several tasks.
+    The trips are computed once. The quartiles are stored before they are joined to them. Spark then
+    broadcasts them if they are small, and otherwise can split a busy route over several tasks.
     """
+    trips = materialize(trips.select(*TRIP_KEY))
     places = {"q1_amount": "(group_size + 3) DIV 4", "q3_amount": "(3 * group_size + 3) DIV 4"}
     quartiles = materialize(values_at(trips, ROUTE, "total_amount", places).where(f"group_size >= {min_trips}"))
     limit = f"{{q3_amount}} + {spreads} * ({{q3_amount}} - {{q1_amount}})"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.wallclock import seconds_between
 from flagfall.operators.running import values_at
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import Passes, materialize
 from flagfall.trips import DROPOFF, PICKUP, ROUTE
 from flagfall.zones import TRIP_ENDS, zones_for
 
@@ -35,7 +35,7 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     # Time and leg count share one number, so that a plain minimum compares them in that order.
     base = 2 * legs.count() + 2
     best = legs.selectExpr("from_id", "to_id", f"seconds * {base} + 1 AS cost")
-    tasks, covered = legs.sparkSession.sparkContext.defaultParallelism, 1
+    tasks, covered, passes = legs.sparkSession.sparkContext.defaultParallelism, 1, Passes()
     while not (longest := best.where(f"cost % {base} = {covered}")).isEmpty():
         # The join multiplies rows by up to the number of zones, so even a small input is spread out.
         extended = (
@@ -45,7 +45,7 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
             .where("from_id != to_id")
             .selectExpr("from_id", "to_id", "head + tail AS cost")
         )
-        best = materialize(best.union(extended).groupBy("from_id", "to_id").agg(F.min("cost").alias("cost")))
+        best = passes.store(best.union(extended).groupBy("from_id", "to_id").agg(F.min("cost").alias("cost")))
         covered *= 2
     return best.join(legs, ["from_id", "to_id"], "left").selectExpr(
         "from_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import join_null_safe
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import Passes, materialize
 from flagfall.trips import ROUTE
 
 # Steps that run as one query before the shares are stored and compared.
@@ -34,13 +34,13 @@ def flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-9) -
     )
     moves = materialize(_moves(routes, locations, follow))
 
-    shares = locations.selectExpr("locationid", "1D AS share")
+    shares, passes = locations.selectExpr("locationid", "1D AS share"), Passes()
     while True:
         before = shares
         for _ in range(STEPS_PER_PASS):
             moved = join_null_safe(shares, moves, ["locationid"])
             shares = moved.groupBy(F.col("target").alias("locationid")).agg(F.expr("sum(share * chance) AS share"))
-        shares = materialize(shares)
+        shares = passes.store(shares)
         compared = shares.join(before.toDF("locationid", "before"), "locationid")
         total, change = compared.selectExpr("nvl(sum(share), 1)", "nvl(max(abs(before / share - 1)), 0)").first()
         if change <= tolerance:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import join_summary
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     star. A chain takes about log2 of its length in passes, and the edges never grow in number.
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    passes = Passes()
     while True:
-        links = materialize(links.distinct())
+        links = passes.store(links.distinct())
         both_ways = links.union(links.select("other", "node"))
         neighbourhoods = both_ways.groupBy("node").agg(
             F.expr("least(node, min(other)) AS lowest"), F.expr("count(*) AS degree")

@@ -6,7 +6,8 @@ WITH marked AS (
             <= count(*) FILTER (total_amount < 0 AND is_first) OVER charge AS is_reversed
     FROM marked
     WINDOW charge AS (
-        PARTITION BY vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, dolocationid, abs(total_amount))
+        PARTITION BY vendorid, lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, dolocationid,
+            abs(total_amount))
 )
 SELECT pickup_month,
     coalesce(sum(total_amount), 0) AS delivered_amount,

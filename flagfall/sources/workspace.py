@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -45,10 +46,27 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also measures the result:
     a later join broadcasts it only if it has turned out small. ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    return _store(rows, new_folder(rows.sparkSession, "step"), options)
+
+
+class Passes:
+    """Materializes the successive states of an iteration, and removes its own folders of all but the last two."""
+
+    def __init__(self) -> None:
+        self._folders: deque[Location] = deque()
+
+    def store(self, state: DataFrame) -> DataFrame:
+        self._folders.append(new_folder(state.sparkSession, "pass"))
+        stored = _store(state, self._folders[-1], {})
+        if len(self._folders) > 2:
+            outdated = self._folders.popleft()
+            outdated.file_system.delete(outdated.hadoop_path, True)
+        return stored
+
+
+def _store(rows: DataFrame, folder: Location, options: Mapping[str, str]) -> DataFrame:
     rows.write.mode("append").options(**options).parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

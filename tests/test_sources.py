@@ -154,6 +154,12 @@ def test_intermediate_results_are_stored_in_the_shared_folder(spark):
     assert files and all(Path(workspace.shared_folder(spark)).name in file for file in files)
 
 
+def test_an_iteration_keeps_only_its_last_two_states(spark):
+    passes = workspace.Passes()
+    files = [passes.store(spark.range(1)).inputFiles()[0] for _ in range(4)]
+    assert [Location(spark, file).exists() for file in files] == [False, False, True, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     # The addresses are made up for the test, and nothing connects to them.

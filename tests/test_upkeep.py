@@ -40,8 +40,9 @@ def test_an_update_of_one_month_in_twelve_reads_and_rewrites_only_what_it_affect
         *("2026-06-10", "2026-06-11", "2026-06-30"),
     }
     assert tuples(check_lake(lake), "bool_and(consistent)", "sum(stored_rows)") == [(True, 13 + 11 + 13)]
-    by_date, by_month = (tuples(table.read(), PICKUP, SOURCE_FILE) for table in (lake.silver_by_date, lake.silver_valid))
-    assert by_date == by_month and tuples(lake.revenue_by_pickup_zone.read(), "total_revenue") == [(12 * 12 + 30,)]
+    credited = [tuples(table.read(), PICKUP, SOURCE_FILE) for table in (lake.silver_by_date, lake.silver_valid)]
+    assert credited[0] == credited[1]
+    assert tuples(lake.revenue_by_pickup_zone.read(), "total_revenue") == [(12 * 12 + 30,)]
 
     read = resends.clean_trips_on(lake, [date(2026, 6, 30)])
     assert {re.search(r"=(\d+-\d+)/", file)[1] for file in read.inputFiles()} == {"2026-07"}
