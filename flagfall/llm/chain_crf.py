@@ -26,7 +26,9 @@ class ChainCrf:
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability that each item is good, given its whole chain."""
-        evidence = (with_neighbours(features, lengths) * self.weights).sum(axis=1)
+        parts = np.reshape(self.weights, (3, -1))
+        own, as_previous, as_next = (np.einsum("ij,j->i", features, part[:-1]) + part[-1] for part in parts)
+        evidence = own + _of_previous(as_previous, lengths) + _of_next(as_next, lengths)
         forward, backward = _forward_backward(evidence, lengths, self.stickiness)
         return _sigmoid(forward + backward - evidence)
 
@@ -55,10 +57,17 @@ class ChainCrf:
 def with_neighbours(features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each item's features and a 1, then the same for the items before and after it; zeros where there is none."""
     own = np.column_stack([features, np.ones(len(features))])
-    before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
-    ends = np.cumsum(lengths)
-    before[ends - lengths] = after[ends - 1] = 0
-    return np.hstack([own, before, after])
+    return np.hstack([own, _of_previous(own, lengths), _of_next(own, lengths)])
+
+
+def _of_previous(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    shifted = np.roll(values, 1, axis=0)
+    shifted[np.cumsum(lengths) - lengths] = 0
+    return shifted
+
+
+def _of_next(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return _of_previous(values[::-1], lengths[::-1])[::-1]
 
 
 def _forward_backward(evidence: np.ndarray, lengths: np.ndarray, stickiness: float) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm import corpus
 from flagfall.llm.corpus import KEY
-from flagfall.llm.expressions import indexes, let
+from flagfall.llm.expressions import elements, indexes, let
 from flagfall.operators.joins import join_summary
 from flagfall.sources.workspace import materialize
 
@@ -95,7 +95,7 @@ def _shingles(text: Column, width: int) -> Column:
 
     def hashes(words: Column) -> Column:
         count = F.greatest(F.size(words) - width + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(indexes(count), lambda at: F.xxhash64(F.slice(words, at + 1, width)))
+        return F.transform(indexes(count), lambda at: F.xxhash64(*elements(words, at, width)))
 
     return F.array_distinct(let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), hashes))
 

@@ -18,6 +18,11 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def elements(array: Column, first: Column, count: int) -> list[Column]:
+    """Some consecutive elements, null beyond the end. In a lambda, ``slice`` would copy the whole array each time."""
+    return [F.get(array, first + offset) for offset in range(count)]
+
+
 def sum_before(column: str, window: WindowSpec) -> Column:
     """The sum of a column over the earlier rows of an ordered window; 0 in its first row."""
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)

@@ -54,12 +54,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A row that loses nothing or has no bitmap is unchanged, so a null text stays null.
     """
-
-    def kept(lines: Column) -> Column:
-        return F.flatten(F.transform("keep", lambda run: F.slice(lines, run["first"] + 1, run["count"])))
-
-    shortened = F.array_join(let(F.split("row.text", "\n"), kept), "\n")
-    text = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row.text"))
+    kept = F.flatten(F.transform("keep", lambda run: F.sequence(run["first"], run["first"] + run["count"] - 1)))
+    kept_lines = let(F.split("row.text", "\n"), lambda lines: F.transform(kept, lambda at: lines[at]))
+    text = F.when(F.col("n_dropped") > 0, F.array_join(kept_lines, "\n")).otherwise(F.col("row.text"))
     joined = join_summary(corpus.keyed_rows(docs), bitmaps, KEY, "left")
     return joined.select(F.col("row").withField("text", text).alias("row"), "n_lines", "n_dropped")
 

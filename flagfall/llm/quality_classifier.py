@@ -30,13 +30,16 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_CHARACTER_KINDS) if chr(byte) in members), 255) for byte in range(256)
 )
 _N_FEATURES = len(_CHARACTER_KINDS) + 8
+# Each step of the fit takes as long as the longest chain, so longer ones are learnt from in parts.
+_LONGEST_TRAINING_CHAIN = 256
 
 
 @dataclass(frozen=True)
 class Training:
     """A model is fitted on a sample of at most ``max_documents`` whole documents and ``max_lines`` lines.
 
-    The sample is drawn by a hash of the id, so it is the same on every run. ``penalty`` is the L2 weight.
+    The sample is drawn by a hash of the id, so it is the same on every run. It takes no document that would
+    fill over a tenth of the lines. ``penalty`` is the L2 weight.
     """
 
     max_documents: int = 8_000
@@ -62,7 +65,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     features = examples["features"].combine_chunks()
     lengths = features.value_lengths().to_numpy().astype(np.int64) // _N_FEATURES
     good = np.repeat(examples["good"].to_numpy().astype(bool), lengths)
-    spliced = np.add.reduceat(lengths, np.arange(0, len(lengths), 2))
+    chain_starts = np.union1d((np.cumsum(lengths) - lengths)[::2], np.arange(0, len(good), _LONGEST_TRAINING_CHAIN))
+    spliced = np.diff(chain_starts, append=len(good))
     return ChainCrf.fit(features.flatten().to_numpy().reshape(-1, _N_FEATURES), spliced, good, training.penalty)
 
 
@@ -97,7 +101,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     drawn = usable.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(training.max_documents)
     texts = docs.select("doc_id", corpus.text().alias("text")).join(F.broadcast(materialize(drawn)), "doc_id")
     measures = {"version": F.xxhash64("text"), "n_lines": F.regexp_count("text", F.lit("\n")) + 1}
-    examples = materialize(texts.distinct().withColumns(measures).where(F.col("n_lines") <= training.max_lines))
+    examples = materialize(texts.distinct().withColumns(measures).where(F.col("n_lines") <= training.max_lines / 10))
 
     order = ["draw", "version"]
     sizes = examples.select(*order, "n_lines").orderBy(*order).limit(training.max_documents)

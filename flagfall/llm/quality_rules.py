@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm import corpus
-from flagfall.llm.expressions import indexes, let, sum_before
+from flagfall.llm.expressions import elements, indexes, let, sum_before
 from flagfall.sources.workspace import materialize
 
 MIN_WORDS = 10
@@ -169,4 +169,4 @@ def _repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats).otherwise(0)
 
     starts = indexes(F.size(words) - WINDOW_WORDS + 1)
-    return let(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, WINDOW_WORDS))), count)
+    return let(F.transform(starts, lambda at: F.concat_ws(" ", *elements(words, at, WINDOW_WORDS))), count)

@@ -47,7 +47,7 @@ class Disclosure:
 
     alpha: float = 1.5
     reach: int = 10
-    min_texts: int = 3
+    min_texts: int = 2
     stem_chars: int = 3
 
     def stem(self, term: str) -> str | None:

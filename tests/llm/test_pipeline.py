@@ -48,3 +48,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
 @pytest.mark.parametrize("job", [*QUERIES, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("query", [queries.repeated_lines, queries.benchmark_leaks, queries.rule_verdicts])
+def test_array_expressions_get_through_a_text_of_very_many_words_and_lines(spark, tmp_path, query):
+    lines = [f"line number {n}" for n in range(100_000)]
+    rows = [(1, "\n".join(lines[::2])), (2, "\n".join(lines))]
+    assert len(query(spark, write_corpus(spark, tmp_path, rows, benchmark=[(0, prose(0, 9))])).collect()) == 2
