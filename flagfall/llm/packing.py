@@ -7,6 +7,7 @@ of lengths, so it costs about one sequence more than its share of a single globa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -99,7 +100,9 @@ def pack_documents(
     pieces = map_texts(texts, cut, schema, ENCODER_BYTES).withColumn("ids_crc32", F.crc32("ids"))
     pieces = materialize(pieces if with_ids else pieces.drop("ids"))
 
-    dealt = in_blocks(pieces, [F.xxhash64("doc_id", "piece", "ids_crc32")], F.lit(1), group_pieces)
+    n_pieces = pieces.count() or 1
+    even_size = math.ceil(n_pieces / math.ceil(n_pieces / group_pieces))
+    dealt = in_blocks(pieces, [F.xxhash64("doc_id", "piece", "ids_crc32")], F.lit(1), even_size)
     placed = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
     groups = dealt.select("block", "row.*").groupBy("block")
     return groups.applyInArrow(lambda group: _pack_group(group, capacity, group_pieces), placed)
