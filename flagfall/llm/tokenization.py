@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,10 +23,13 @@ DEFAULT_FILE = "word_bpe_49k.json"
 # How much text to give an encoder at once. The more it gets, the more often its words repeat.
 ENCODER_BYTES = 20 << 20
 
-_WORDS_PER_CALL = 256
-# A word of one token that texts hardly ever hold. Where they do, words are tokenized one by one.
-_MARKER = "\x01"
-_SPACING_PROBE = " It's  one,\ttwo\r\n\nThree 45 \x0b\x0c(six) "
+_TEXTS_PER_CALL = 256
+
+# A plain word is a stem of Latin-1 letters, which no Unicode form changes, and a tail of punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = '.,;:!?")#$%&*'
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<tail>[{_PUNCTUATION}]*)$"
+_PROBE = f" It's  one,\tTwo\r\n\nThree. 45 \x0b\x0c(six) {_LETTERS} {' word'.join(_PUNCTUATION)} end{_PUNCTUATION} "
 
 
 @dataclass(frozen=True)
@@ -51,8 +56,9 @@ class Vocabulary:
 class Encoder:
     """Encodes the texts of one task, as little-endian unsigned ids of ``id_bytes`` bytes.
 
-    If the tokenizer discards white space, a text's ids are those of its words in turn. Each distinct word is
-    then tokenized only once, which is several times faster. Other tokenizers get whole texts.
+    If the tokenizer discards white space and parts letters from punctuation, a text's ids are those of its
+    words' stems and tails in turn. Each distinct one is then tokenized only once, which is several times faster.
+    A probe text shows whether that gives the tokenizer's own ids. If it doesn't, whole texts are passed to it.
     """
 
     def __init__(self, vocabulary: Vocabulary, id_bytes: int) -> None:
@@ -68,39 +74,54 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self._vocabulary.definition.value)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
-        encoded = self._ids_by_word(texts) if by_word else self._ids_one_by_one(texts)
+        encoded = self._ids_by_word(texts) if self._works_by_word() else self._text_ids(texts).to_pylist()
         end = np.array(self._vocabulary.end_id, self._id_type).tobytes()
         return [ids + end for ids in encoded]
 
-    def _ids(self, text: str) -> bytes:
-        [tokens] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(tokens.ids, self._id_type).tobytes()
-
-    def _ids_one_by_one(self, texts: pa.BinaryArray) -> Iterator[bytes]:
-        return (self._ids(text.as_py().decode(errors="replace")) for text in texts)
+    def _works_by_word(self) -> bool:
+        probe = pa.array([_PROBE.encode()])
+        has_steps = self._tokenizer.normalizer is not None and self._tokenizer.pre_tokenizer is not None
+        return has_steps and list(self._ids_by_word(probe)) == self._text_ids(probe).to_pylist()
 
     def _ids_by_word(self, texts: pa.BinaryArray) -> Iterator[bytes]:
         slices = [pc.ascii_split_whitespace(texts[first:end].view(pa.string())) for first, end in slice_bounds(texts)]
         words = pa.chunked_array(split.values for split in slices).dictionary_encode()
-        word_ids = self._word_ids(words.chunks[-1].dictionary.view(pa.binary()))
+        word_ids = self._word_ids(words.chunks[-1].dictionary)
         for split, coded in zip(slices, words.chunks, strict=True):
             by_text = pa.ListArray.from_arrays(split.offsets, word_ids.take(coded.indices))
             yield from pc.binary_join(by_text, b"").to_pylist()
 
-    def _word_ids(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        """Tokenize many words per call, each followed by a marker at which the ids are cut again."""
-        marker = np.frombuffer(self._ids(_MARKER), self._id_type)
-        parts = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), f" {_MARKER} ".encode())
-            ids = np.frombuffer(self._ids(f"{joined[0].as_py().decode(errors='replace')} {_MARKER}"), self._id_type)
-            marks = np.flatnonzero(ids == marker) if len(marker) == 1 else ()
-            if len(marks) == len(some):
-                bounds = np.append(0, marks - np.arange(len(marks))).astype(np.int32) * ids.itemsize
-                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.delete(ids, marks))]
-                parts.append(pa.Array.from_buffers(pa.binary(), len(some), buffers))
-            else:
-                parts.append(pa.array(self._ids_one_by_one(some), pa.binary()))
-        return pa.concat_arrays(parts)
+    def _word_ids(self, words: pa.StringArray) -> pa.BinaryArray:
+        """A word that isn't plain is all tail."""
+        stems, tails = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        stem_ids = _once_per_value(self._stem_ids, stems.fill_null(""))
+        tail_ids = _once_per_value(self._text_ids, pc.coalesce(tails, words).view(pa.binary()))
+        return pc.binary_join_element_wise(stem_ids, tail_ids, b"")
+
+    def _stem_ids(self, stems: pa.StringArray) -> pa.BinaryArray:
+        """Stems need no splitting, so they go straight to the tokenizer's model, spelt as it spells each letter."""
+        tokenizer, tokenize = self._tokenizer, self._tokenizer.model.tokenize
+        prepared = (tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c)) for c in _LETTERS)
+        spelling = {ord(letter): "".join(part for part, _ in parts) for letter, parts in zip(_LETTERS, prepared)}
+        return self._packed([token.id for token in tokenize(stem.translate(spelling))] for stem in stems.to_pylist())
+
+    def _text_ids(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        def tokenize(first: int) -> list:
+            decoded = [text.decode(errors="replace") for text in texts[first : first + _TEXTS_PER_CALL].to_pylist()]
+            return self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+
+        return self._packed(tokens.ids for first in range(0, len(texts), _TEXTS_PER_CALL) for tokens in tokenize(first))
+
+    def _packed(self, id_lists: Iterable[list[int]]) -> pa.BinaryArray:
+        ids, bounds = array("I"), array("i", [0])
+        for own in id_lists:
+            ids.fromlist(own)
+            bounds.append(len(ids))
+        data = np.array(ids, self._id_type)
+        buffers = [None, pa.py_buffer(np.array(bounds) * data.itemsize), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _once_per_value(convert: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    coded = values.dictionary_encode()
+    return convert(coded.dictionary).take(coded.indices)

@@ -19,6 +19,7 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored_rows
 
 # Fragments that normalising, lower-casing or splitting could get wrong.
 FRAGMENTS = [*" \t\n\r\x0b\x0c\x1c\x85  \x00aZ7'.ΣİẠ̊́̈́가क़字😀", "'ll", "<|endoftext|>"]
+FRAGMENTS += [*' ÀÞßÿ×ª,!")*', " Word", " été"]
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def ids_of(vocabulary):
 def test_the_encoder_gives_the_tokenizers_own_ids(spark, file):
     path, draw = os.path.join(os.environ["TOKENIZER_DIR"], file), random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(5000)]
-    texts += [" " * 3_000_000, "\x01 a"]
+    texts += [" " * 3_000_000, ""]
     tokenizer, encoder = Tokenizer.from_file(path), Encoder(Vocabulary.load(spark, path, end_id=7), 4)
     found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.binary()))]
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
@@ -71,7 +72,7 @@ def test_odd_rows_are_packed_in_several_groups_alike_under_any_partitioning(spar
     packed = packing.pack_documents(documents(spark, rows), vocabulary, capacity=256, group_pieces=100)
     pieces = packed.collect()
     assert_packs(pieces, rows, ids_of, 256)
-    assert max(Counter(row.sequence_id // 100 for row in pieces).values()) == 100
+    assert all(80 <= size <= 100 for size in Counter(row.sequence_id // 100 for row in pieces).values())
     again = packing.pack_documents(documents(spark, rows[::-1]).repartition(2), vocabulary, 256, 100)
     assert Counter(again.collect()) == Counter(pieces)
 
