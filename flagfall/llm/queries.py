@@ -65,7 +65,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "shards")
     training_shards.write_shards(corpus.documents(spark, data_dir), folder, Vocabulary.load(spark))
     records = training_shards.read_sequences(folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return records.join(training_shards.read_provenance(folder), "sequence_id")
+    return records.join(training_shards.read_provenance(folder), "slot")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

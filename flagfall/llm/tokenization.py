@@ -20,8 +20,8 @@ from flagfall.llm.batches import slice_bounds
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# How much text to give an encoder at once. The more it gets, the more often its words repeat.
-ENCODER_BYTES = 20 << 20
+# How much text to give an encoder at once. More text repeats more words, but takes ten times its size in memory.
+ENCODER_BYTES = 10 << 20
 
 _TEXTS_PER_CALL = 256
 

@@ -19,18 +19,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm import corpus
 from flagfall.llm.batches import map_texts
 from flagfall.llm.corpus import KEY
-from flagfall.llm.expressions import indexes, let, sum_before
+from flagfall.llm.expressions import indexes, let
 from flagfall.llm.feistel import FeistelPermutation
 from flagfall.llm.staging import release_shuffles, stage
 from flagfall.llm.tokenization import ENCODER_BYTES, Encoder, Vocabulary
 from flagfall.sources.files import Location
-from flagfall.sources.workspace import materialize, small_table
+from flagfall.sources.workspace import small_table
 
 # Lets a reader notice a wrong offset, and keeps ids of either width aligned.
 RECORD_END = "EOS\n"
@@ -110,7 +110,7 @@ def read_layout(folder: Location) -> ShardLayout:
 
 
 def read_sequences(folder: Location) -> DataFrame:
-    """Every stored record: ``slot``, ``shard``, ``byte_offset`` in its file, ``sequence_id`` and ``ids``."""
+    """Every stored record: ``slot``, ``shard``, ``byte_offset`` in its file and ``ids``."""
     layout = read_layout(folder)
     spark, stride = folder.spark, layout.record.itemsize
     if layout.n_shards:
@@ -122,18 +122,23 @@ def read_sequences(folder: Location) -> DataFrame:
         places = indexes((F.length(content) / stride).cast("int"))
         return F.transform(places, lambda place: F.substring(content, place * stride + 1, stride - len(RECORD_END)))
 
-    sequence_of = F.arrow_udf(lambda slots: pa.array(layout.slots.inverse(slots)), "long")
-    slotted = files.select("shard", F.posexplode(let(F.col("content"), records)).alias("place", "ids")).selectExpr(
+    return files.select("shard", F.posexplode(let(F.col("content"), records)).alias("place", "ids")).selectExpr(
         f"shard * {layout.shard_sequences}L + place AS slot", "shard", f"place * {stride}L AS byte_offset", "ids"
     )
-    return slotted.withColumn("sequence_id", sequence_of("slot"))
 
 
 def read_provenance(folder: Location) -> DataFrame:
-    """Each ``sequence_id`` with the ``doc_ids`` of its pieces in order, and its ``n_tokens`` without filling."""
-    spans = _with_sequences(folder.spark.read.parquet((folder / "documents").path), read_layout(folder))
+    """Each ``slot`` with its ``sequence_id``, its pieces' ``doc_ids`` in order and its ``n_tokens`` before filling."""
+    layout = read_layout(folder)
+
+    def with_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.add_column(0, "slot", pa.array(layout.slots.forward(batch["sequence_id"])))
+
+    spans = _with_sequences(folder.spark.read.parquet((folder / "documents").path), layout)
     doc_ids = F.sort_array(F.collect_list(F.struct("first", "doc_id")))["doc_id"]
-    return spans.groupBy("sequence_id").agg(doc_ids.alias("doc_ids"), F.sum("count").alias("n_tokens"))
+    sequences = spans.groupBy("sequence_id").agg(doc_ids.alias("doc_ids"), F.sum("count").alias("n_tokens"))
+    return sequences.mapInArrow(with_slots, "slot long, sequence_id long, doc_ids array<long>, n_tokens long")
 
 
 def training_order(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -172,8 +177,9 @@ def _token_stream(docs: DataFrame, encoder: Encoder, id_bytes: int, key: int) ->
     schema = "lane long, doc_id long, start long, length long, ids binary"
     tokens = stage(map_texts(ordered, _LaneEncoder(encoder, id_bytes), schema, ENCODER_BYTES))
 
-    totals = tokens.groupBy("lane").agg(F.sum("length").alias("total"))
-    lanes = materialize(totals.select("lane", sum_before("total", Window.orderBy("lane")).alias("lane_start")))
+    totals = tokens.groupBy("lane").agg(F.sum("length").alias("total")).toArrow().sort_by("lane")
+    starts = np.cumsum(totals["total"].to_numpy()) - totals["total"].to_numpy()
+    lanes = docs.sparkSession.createDataFrame(pa.table({"lane": totals["lane"], "lane_start": starts}))
     return tokens.join(F.broadcast(lanes), "lane").selectExpr("doc_id", "lane_start + start AS start", "length", "ids")
 
 
