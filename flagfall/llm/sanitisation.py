@@ -4,7 +4,8 @@ This follows Sánchez and Batet, "C-sanitized: a privacy model for document reda
 A document's protected entities are its identifiers. Among N documents, an entity c that n(c) of them name
 carries the information IC(c) = log(N / n(c)). A term t that n(t) documents use, n(c, t) of them next to c,
 discloses PMI(c; t) = log(N n(c, t) / (n(c) n(t))) of it. The term is risky if that is at least IC(c) / alpha.
-A risky term is generalised to its stem if the stem isn't risky, and is removed otherwise.
+A risky term next to its entity is generalised to its stem if the stem isn't risky, and is removed otherwise.
+So are its other occurrences in that document, which would disclose just as much.
 
 All counts cover the whole corpus. Only texts that hold an identifier are ever shuffled.
 """
@@ -98,7 +99,7 @@ def _risks_by_document(texts: DataFrame, exposed: DataFrame, disclosure: Disclos
     counts = join_summary(join_summary(supported, entity_counts, ["entity"]), term_counts, ["term"])
     risky = counts.where((disclosed > 0) & (disclosed >= information / disclosure.alpha))
     found = neighbours.join(stage(risky.select("entity", "term")), ["entity", "term"], "semi")
-    return found.groupBy(*KEY).agg(F.collect_set(F.struct("entity", "term")).alias("risks"))
+    return found.groupBy(*KEY).agg(F.collect_set("term").alias("risks"))
 
 
 def _count_terms(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
@@ -112,10 +113,14 @@ def _count_terms(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
     return pc.value_counts(pa.chunked_array(used(texts[first:end]) for first, end in slice_bounds(texts))).flatten()
 
 
+def _terms(text: str, identifiers: Sequence[Span]) -> list[re.Match]:
+    """The terms of a text. Identifiers themselves are none."""
+    return list(_TERM.finditer(_replace(text, ((span, None) for span in identifiers))))
+
+
 def _neighbours(text: str, identifiers: Sequence[Span], reach: int) -> Iterator[tuple[str, list[re.Match]]]:
-    """Each identifier's entity with the terms next to it. Identifiers themselves are no terms."""
-    blanked = _replace(text, ((span, None) for span in identifiers))
-    terms = list(_TERM.finditer(blanked))
+    """Each identifier's entity with the terms next to it."""
+    terms = _terms(text, identifiers)
     for span in identifiers:
         place = bisect_left(terms, span.start, key=re.Match.start)
         yield entity(text, span), terms[max(0, place - reach) : place + reach]
@@ -137,25 +142,20 @@ def _rewrite(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
         identifiers = find_identifiers(text)
         edits = {span: f"[{span.kind.upper()}]" for span in identifiers}
         if listed:
-            edits |= _term_edits(text, identifiers, {(risk["entity"], risk["term"]) for risk in listed}, disclosure)
+            edits |= _term_edits(text, identifiers, set(listed), disclosure)
         ordered = sorted(edits.items(), key=lambda edit: edit[0].start)
         spans.append([span for span, _ in ordered])
         texts.append(_replace(text, ordered))
     return [docs["id"], spans, texts]
 
 
-def _term_edits(text: str, identifiers: Sequence[Span], risks: set[tuple], disclosure: Disclosure) -> dict[Span, str]:
-    """What replaces each risky term. Its stem must be safe for every entity that it stands next to."""
-    entities_near: dict[Span, set[str]] = {}
-    for protected, terms in _neighbours(text, identifiers, disclosure.reach):
-        for term in terms:
-            entities_near.setdefault(Span(TERM, *term.span()), set()).add(protected)
+def _term_edits(text: str, identifiers: Sequence[Span], risks: set[str], disclosure: Disclosure) -> dict[Span, str]:
+    """What replaces each risky term, wherever in the text it stands: its stem, unless that is risky too."""
     edits = {}
-    for span, entities in entities_near.items():
-        term = text[span.start : span.end].lower()
-        if any((protected, term) in risks for protected in entities):
+    for match in _terms(text, identifiers):
+        if (term := match[0].lower()) in risks:
             stem = disclosure.stem(term)
-            edits[span] = stem if stem and all((protected, stem) not in risks for protected in entities) else REMOVED
+            edits[Span(TERM, *match.span())] = stem if stem and stem not in risks else REMOVED
     return edits
 
 

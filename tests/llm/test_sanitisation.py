@@ -60,6 +60,16 @@ def test_a_term_is_generalised_removed_or_kept_by_how_much_it_discloses(spark, a
     assert result[0].spans[:2] + result[0].spans[-1:] == [("term", 9, 16), ("term", 21, 28), ("email", 42, 56)]
 
 
+def test_a_revealing_term_also_goes_where_it_is_far_from_the_identifier(spark):
+    filler = " ".join(["and so on"] * 10)
+    exposed = [(n, f"Zorblat at zb@example.org {filler} signed ZORBLAT note{n}") for n in range(3)]
+    others = [(n, f"at {filler} signed") for n in range(3, 40)]
+    result = sanitise(documents(spark, exposed + others)).orderBy("doc_id").collect()
+    rewritten = [f"[REMOVED] at [EMAIL] {filler} signed [REMOVED] note{n}" for n in range(3)]
+    assert [row.text for row in result] == rewritten + [text for _, text in others]
+    assert result[0].spans == [("term", 0, 7), ("email", 11, 25), ("term", 133, 140)]
+
+
 def test_odd_rows_overlaps_and_copies(spark):
     exposed = [(None, "😀 +1 202.055.0.199 or 10.0.0.1@example.org!"), *[(1, "Zorblat pays 4111-1111-1111-1111")] * 5]
     expected = [(None, 4, "😀 [PHONE] or [EMAIL]!"), *[(1, 1, "Zorblat pays [CARD]")] * 5]
