@@ -2,7 +2,7 @@
 
 Secrets of a known form are matched by patterns. Others are found by their randomness: each long run of one
 class of characters is a candidate, and is reported if some window of it has a high Shannon entropy for that
-class and the allow-list doesn't explain it. Only the places of matches are shuffled, never texts or secrets.
+class and the allow-list doesn't explain it. The search shuffles only the places of matches, never secrets.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ KNOWN_FORMS = {
     "hex": "[0-9a-f]{24,}",
 }
 MIN_ASSIGNED_CHARS = 6
+MASK = "[SECRET]"
 
 # Candidates that only look random. Each pattern must match a whole candidate.
 ALLOW_LIST = (
@@ -73,6 +74,41 @@ def find_secrets(
     different kinds may overlap. The allow-list never hides a known form. A null or empty text has no spans,
     and repeated rows get the same ones.
     """
+    spans = sorted_spans(F.coalesce("spans", F.array()), [*KNOWN_FORMS, *(characters.kind for characters in classes)])
+    joined = join_summary(docs.select(*corpus.key()), _spans_by_document(docs, classes, allow_list), KEY, "left")
+    return joined.select(corpus.doc_id(), spans.alias("spans"))
+
+
+def mask_secrets(
+    docs: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
+) -> DataFrame:
+    """All rows and columns, with `MASK` in the text in place of what `find_secrets` finds.
+
+    Spans that overlap or touch get one mask. A text without secrets is unchanged, so a null one stays null.
+    """
+    joined = join_summary(corpus.keyed_rows(docs), _spans_by_document(docs, classes, allow_list), KEY, "left")
+    text, spans = F.col("row.text"), F.col("spans")
+    masked = F.when(spans.isNotNull(), F.array_join(_parts_between(text, spans), MASK)).otherwise(text)
+    return joined.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+
+
+def _parts_between(text: Column, spans: Column) -> Column:
+    """The text before, between and after the spans. A substring for each part would take quadratic time."""
+    gaps = F.zip_with(
+        F.array_prepend(F.sort_array(spans["end"]), 0),
+        F.array_append(F.sort_array(spans["start"]), F.length(text)),
+        lambda first, end: F.struct(first.cast("int").alias("first"), (end - first).cast("int").alias("count")),
+    )
+    uncovered = F.filter(gaps, lambda gap, at: (gap["count"] > 0) | (at == 0) | (at == F.size(spans)))
+
+    def part(characters: Column, gap: Column) -> Column:
+        return F.array_join(F.transform(indexes(gap["count"]), lambda at: characters[gap["first"] + at]), "")
+
+    return let(F.split(text, ""), lambda characters: F.transform(uncovered, lambda gap: part(characters, gap)))
+
+
+def _spans_by_document(docs: DataFrame, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> DataFrame:
+    """The key and the unordered ``spans`` of each distinct document that has a secret."""
     allowed = "|".join(rf"\A(?:{pattern})\z" for pattern in allow_list) or "(?!)"
 
     def is_known(kind: str) -> Callable[[Column], Column]:
@@ -90,9 +126,7 @@ def find_secrets(
     end = F.sum("advance").over(Window.partitionBy(*KEY, "kind").orderBy("number"))
     secrets = matches.distinct().withColumn("end", end).where("is_secret")
     span = F.struct("kind", (F.col("end") - F.col("length")).alias("start"), "end")
-    found = secrets.groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
-    spans = sorted_spans(F.coalesce("spans", F.array()), [kind for kind, _, _ in scans])
-    return join_summary(docs.select(*corpus.key()), found, KEY, "left").select(corpus.doc_id(), spans.alias("spans"))
+    return secrets.groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:

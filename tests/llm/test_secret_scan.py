@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.llm import queries
-from flagfall.llm.secret_scan import CHARACTER_CLASSES, find_secrets, peak_entropy
+from flagfall.llm.secret_scan import CHARACTER_CLASSES, find_secrets, mask_secrets, peak_entropy
 from tests.llm.corpora import ODD_ROWS, bag, documents, stored_rows
 
 PLAIN_FORMS = [
@@ -71,6 +71,17 @@ def test_random_strings_are_added_unless_the_allow_list_explains_them(spark):
     assert all(row.spans for row in find_secrets(docs, allow_list=()).collect())
 
 
+def test_masking_replaces_overlapping_secrets_once_and_leaves_all_else(spark):
+    cases = [
+        (1, f"😀 é {RANDOM_TOKEN}\nand token={RANDOM_TOKEN} 😀", "😀 é [SECRET]\nand [SECRET] 😀"),
+        *[(None, RANDOM_TOKEN, "[SECRET]")] * 2,
+        (2, "é secret: abcdef;" * 20_000, "é [SECRET];" * 20_000),
+    ]
+    masked = mask_secrets(documents(spark, ODD_ROWS + [(doc_id, text) for doc_id, text, _ in cases]))
+    assert bag(masked) == bag(documents(spark, ODD_ROWS + [(doc_id, text) for doc_id, _, text in cases]))
+    assert mask_secrets(documents(spark, [])).collect() == []
+
+
 def test_the_sample_has_the_plain_patterns_spans_and_runs_no_python(spark, sample, capsys):
     report = queries.secret_spans(spark, sample)
     expected = Counter()
