@@ -4,7 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns that they were given, whatever further ones there are. Nulls, repeated
 rows and empty tables are treated as `flagfall.llm` describes.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--progress FOLDER]
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm import corpus, decontamination, line_dedup, near_dedup, packing, quality_classifier
-from flagfall.llm.staging import stage
+from flagfall.llm.staging import Progress, stage
 from flagfall.llm.tokenization import Vocabulary
+from flagfall.sources.files import Location
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +65,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but each stage's result stays in the folder, and a later call goes on after the last finished one."""
+    progress = Progress.of(Location(spark, folder), corpus.version(spark, sf_dir))
+    docs = corpus.documents(spark, sf_dir)
+    for name, apply in STAGES:
+        if not progress.has(name):
+            progress.store(name, apply(spark, docs, sf_dir))
+        docs = progress.read(name)
+    return docs
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="an unused path for the packed pieces")
+    parser.add_argument("--progress", help="a folder that keeps each stage's result; give it again to resume")
     options = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.corpus).write.parquet(options.output)
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    if options.progress:
+        run_resumably(session, options.corpus, options.progress).write.parquet(options.output)
+    else:
+        run(session, options.corpus).write.parquet(options.output)

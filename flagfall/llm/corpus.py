@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.sources.files import Location
+
 # ``id`` is the doc_id made non-null, and ``version`` tells different texts of one id apart.
 KEY = ["id", "version"]
 KEY_SCHEMA = "id long, version long"
@@ -27,6 +29,12 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def version(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes when one of the three tables is replaced or added to."""
+    tables = (Location(spark, data_dir) / f"{name}.parquet" for name in ("documents", "labels", "benchmark"))
+    return "\n".join(f"{table.uri_path} {table.version()}" for table in tables)
+
+
 def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.expressions import sum_before
+from flagfall.sources.files import Location
 from flagfall.sources.workspace import materialize
 
 
@@ -18,6 +21,45 @@ def stage(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@dataclass(frozen=True)
+class Progress:
+    """The results of a job's named steps, in a folder that outlives the application.
+
+    Each attempt at a step writes a folder of its own, and counts once a marker names it. Nothing is ever removed.
+    """
+
+    folder: Location
+
+    @classmethod
+    def of(cls, folder: Location, inputs: str) -> Progress:
+        """The progress on some version of the ``inputs``. A folder that was begun on another is refused."""
+        progress = cls(folder)
+        if not (folder / "inputs").exists():
+            progress._mark("inputs", inputs)
+        elif (folder / "inputs").read_text() != inputs:
+            raise ValueError(f"{folder.path} holds the results of other inputs; name a new folder")
+        return progress
+
+    def has(self, step: str) -> bool:
+        return (self.folder / f"{step}.finished").exists()
+
+    def store(self, step: str, rows: DataFrame) -> None:
+        attempt = f"{step}-{uuid.uuid4().hex}"
+        rows.write.parquet((self.folder / attempt).path, compression="zstd")
+        self._mark(f"{step}.finished", attempt)
+        release_shuffles(rows.sparkSession)
+
+    def read(self, step: str) -> DataFrame:
+        attempt = (self.folder / f"{step}.finished").read_text()
+        return self.folder.spark.read.parquet((self.folder / attempt).path)
+
+    def _mark(self, name: str, text: str) -> None:
+        """Write a marker that appears whole or not at all."""
+        draft = self.folder / f"{name}.draft"
+        draft.write_text(text)
+        draft.move_to(self.folder / name)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished writes now.
 

@@ -1,4 +1,5 @@
 import inspect
+from unittest.mock import Mock
 
 import pytest
 
@@ -45,6 +46,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
     assert list(shortened) == [(prose(101, 50), len(prose(101, 50)), "unrelated")]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage_but_not_on_other_inputs(spark, tmp_path, monkeypatch):
+    folder, progress = write_corpus(spark, tmp_path / "corpus", ODD_ROWS), str(tmp_path / "progress")
+    first = Mock(side_effect=lambda spark, docs, _: docs.where("doc_id > 0"))
+    failing = Mock(side_effect=lambda spark, docs, _: docs.where("assert_true(doc_id != 9007, 'stopped') IS NULL"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, progress)
+
+    second = Mock(side_effect=lambda spark, docs, _: docs.where("text IS NOT NULL"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    for _ in range(2):
+        assert bag(corpus_pipeline.run_resumably(spark, folder, progress)) == bag(documents(spark, ODD_ROWS[1:9]))
+    assert first.call_count == second.call_count == 1
+
+    items(spark, [(1, "a further item")]).write.mode("append").parquet(f"{folder}/benchmark.parquet")
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run_resumably(spark, folder, progress)
+
+
 @pytest.mark.parametrize("job", [*QUERIES, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
