@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import Passes, materialize
 from flagfall.trips import ROUTE
 
 # Gains in modularity below this are rounding error.
@@ -33,13 +33,15 @@ def communities(valid: DataFrame, zones: DataFrame, min_gain: float = 9e-5) -> D
         .join(zones, "locationid", "left")
         .selectExpr("locationid", "trip_ends", "nvl(concat('borough ', borough), 'no borough') AS community")
     )
-    division, standing = _assess(by_borough, links, all_ends)
+    passes = Passes()
+    division, standing = _assess(by_borough, links, all_ends, passes)
     movers = standing.movers
     while standing.best_gain > max(min_gain, _NOISE):
-        trial, trial_standing = _assess(_after_best_moves(division, movers), links, all_ends)
+        trial, trial_standing = _assess(_after_best_moves(division, movers), links, all_ends, passes)
         if movers == 1 or trial_standing.modularity > standing.modularity + standing.best_gain / 2:
             division, standing, movers = trial, trial_standing, trial_standing.movers
         else:
+            passes.retract()
             movers //= 2
 
     named = division.groupBy("community").agg(
@@ -50,7 +52,7 @@ def communities(valid: DataFrame, zones: DataFrame, min_gain: float = 9e-5) -> D
     )
 
 
-def _assess(division: DataFrame, links: DataFrame, all_ends: int) -> tuple[DataFrame, Row]:
+def _assess(division: DataFrame, links: DataFrame, all_ends: int, passes: Passes) -> tuple[DataFrame, Row]:
     """The division with each location's best move and its gain, and a summary of them.
 
     All quantities are shares of all trip ends. A community's ``pull`` on a location is the traffic
@@ -66,7 +68,7 @@ def _assess(division: DataFrame, links: DataFrame, all_ends: int) -> tuple[DataF
     )
     sizes = division.groupBy(F.col("community").alias("target")).agg(F.expr(f"sum(trip_ends) / {all_ends} AS size"))
     own_size = f"(trip_ends / {all_ends})"
-    assessed = materialize(
+    assessed = passes.store(
         pulls.join(division, "locationid")
         .join(sizes, "target")
         .withColumn("fit", F.expr(f"pull - {own_size} * (size - if(target = community, {own_size}, 0))"))

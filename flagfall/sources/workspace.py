@@ -59,10 +59,17 @@ class Passes:
         self._folders.append(new_folder(state.sparkSession, "pass"))
         stored = _store(state, self._folders[-1], {})
         if len(self._folders) > 2:
-            outdated = self._folders.popleft()
-            outdated.file_system.delete(outdated.hadoop_path, True)
+            self._remove(self._folders.popleft())
         return stored
 
+    def retract(self) -> None:
+        """Remove the latest state, so that the iteration can go on from the one before it."""
+        self._remove(self._folders.pop())
+
+    @staticmethod
+    def _remove(own_folder: Location) -> None:
+        own_folder.file_system.delete(own_folder.hadoop_path, True)
+
 
 def _store(rows: DataFrame, folder: Location, options: Mapping[str, str]) -> DataFrame:
     rows.write.mode("append").options(**options).parquet(folder.path)

@@ -160,6 +160,15 @@ def test_an_iteration_keeps_only_its_last_two_states(spark):
     assert [Location(spark, file).exists() for file in files] == [False, False, True, True]
 
 
+def test_retracted_states_do_not_push_out_the_one_before_them(spark):
+    passes = workspace.Passes()
+    files = passes.store(spark.range(1).coalesce(1)).inputFiles()
+    for _ in range(3):
+        files += passes.store(spark.range(1).coalesce(1)).inputFiles()
+        passes.retract()
+    assert [Location(spark, file).exists() for file in files] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     # The addresses are made up for the test, and nothing connects to them.
