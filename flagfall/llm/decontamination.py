@@ -8,6 +8,9 @@ An item's sketch is its k lowest shingle hashes, a bottom-k MinHash. A document'
 the highest in any partition that it is large enough to contain. In each partition, k exceeds the number of
 shingles that a contained item may lack, so the search has no false negatives. Its candidates are then
 verified on all their shingles.
+
+That holds for any k of an item's shingles. So those of a template, which many items share, rank last:
+a document that merely has the template's words would otherwise meet every one of those items.
 """
 
 from __future__ import annotations
@@ -31,13 +34,15 @@ class Containment:
     """A document contains an item if it has ``percent`` or more of the item's distinct ``width``-word shingles.
 
     Words are runs of letters and digits, in any case. A sketch has ``spare_hashes`` more values than may
-    be missing, so one common phrase makes no candidate. An index of up to ``max_broadcast_shingles`` is
-    sent to every executor, and a larger one is joined by a shuffle. Neither affects the result.
+    be missing, so one common phrase makes no candidate. A shingle of ``template_items`` or more items counts
+    as a template's. An index of up to ``max_broadcast_shingles`` is sent to every executor, and a larger one
+    is joined by a shuffle. None of these three affects the result.
     """
 
     width: int = 5
     percent: int = 75
     spare_hashes: int = 3
+    template_items: int = 8
     max_broadcast_shingles: int = 2_000_000
 
 
@@ -47,7 +52,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Containment = Containm
     ``items`` has an ``item_id``, which may be null or repeated, and a ``text``. A text without words matches
     nothing. An item shorter than a shingle matches only a document of exactly its words.
     """
-    index = materialize(_index(items, search))
+    index = materialize(build_index(items, search))
     partitions = index.groupBy("size_class").agg(
         F.min("needed").alias("needed"), F.max(F.array_max("sketch")).alias("ceiling"), F.sum("size").alias("shingles")
     )
@@ -66,9 +71,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Containment = Containm
     candidates = materialize(hits.where("count >= min_hits").select(*KEY, "item"))
 
     suspects = texts.join(candidates, KEY, "semi").dropDuplicates(KEY).select(*KEY, F.explode(shingles).alias("hash"))
-    details = ["item_id", "size", "needed"]
-    common = suspects.join(postings("shingles", *details), "hash").groupBy(*KEY, "item", *details).count()
-    verified = common.where("count >= needed").join(candidates, [*KEY, "item"], "semi")
+    present = suspects.join(postings("shingles"), "hash", "semi")
+    pair = [*KEY, "item", "item_id", "size", "needed"]
+    wanted = candidates.join(index, "item").select(*pair, F.explode("shingles").alias("hash"))
+    verified = wanted.join(present, [*KEY, "hash"], "semi").groupBy(*pair).count().where("count >= needed")
     return materialize(verified.select(*KEY, "item_id", (F.col("count") / F.col("size")).alias("containment")))
 
 
@@ -100,17 +106,26 @@ def _shingles(text: Column, width: int) -> Column:
     return F.array_distinct(let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), hashes))
 
 
-def _index(items: DataFrame, search: Containment) -> DataFrame:
+def _ranked_sets(items: DataFrame, search: Containment) -> DataFrame:
+    """Each distinct ``item`` that has words, with its ``shingles`` by hash, but those of templates last."""
+    sets = items.select("item_id", F.sort_array(_shingles(corpus.text(), search.width)).alias("shingles")).distinct()
+    numbered = sets.withColumn("item", F.monotonically_increasing_id())
+    entries = materialize(numbered.select("item", "item_id", F.explode("shingles").alias("hash")))
+    templates = entries.groupBy("hash").count().where(F.col("count") >= search.template_items)
+    ranked = F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)), "hash")))["hash"]
+    return join_summary(entries, templates, ["hash"], "left").groupBy("item", "item_id").agg(ranked.alias("shingles"))
+
+
+def build_index(items: DataFrame, search: Containment) -> DataFrame:
     """Each distinct item's shingles and sketch, and how many of each a document that contains it must have."""
 
     def may_lack(size: Column) -> Column:
         return F.floor(size.cast("long") * (100 - search.percent) / 100).cast("int")
 
     size = F.col("size")
-    sets = items.select("item_id", F.sort_array(_shingles(corpus.text(), search.width)).alias("shingles")).distinct()
     return (
-        sets.withColumns({"item": F.monotonically_increasing_id(), "size": F.size("shingles")})
-        .where(size > 0)
+        _ranked_sets(items, search)
+        .withColumn("size", F.size("shingles"))
         .withColumn("size_class", F.ceil(F.log2(size)))
         .withColumn("sketch", F.slice("shingles", 1, may_lack(F.pow(2.0, "size_class")) + search.spare_hashes))
         .withColumns({"needed": size - may_lack(size), "min_hits": F.size("sketch") - may_lack(size)})

@@ -38,6 +38,19 @@ def test_items_of_every_size_are_found_exactly_down_to_the_threshold(spark, max_
     assert bag(found) == report_by_comparing_all_pairs(rows, benchmark)
 
 
+def test_a_template_that_all_items_share_is_in_no_sketch_but_counts_towards_containment(spark):
+    template = prose(0, 12)
+    benchmark = [(n, f"{template} {prose(n, 24)}") for n in range(1, 200)] + [(200, template)]
+    index = decontamination.build_index(items(spark, benchmark), Containment())
+    shared = set(index.where("item_id = 200").first().shingles)
+    assert len(shared) == 8 and not any(shared & set(item.sketch) for item in index.where("item_id < 200").collect())
+
+    rows = [(n, f"{template} {prose(1000 + n, 30)}") for n in range(50)]
+    rows += [(50 + cut, " ".join(benchmark[cut][1].split()[: 36 - cut])) for cut in range(12)]
+    found = decontamination.contamination_report(documents(spark, rows), items(spark, benchmark))
+    assert bag(found) == report_by_comparing_all_pairs(rows, benchmark)
+
+
 def test_only_contaminated_rows_are_dropped_and_an_empty_benchmark_drops_none(spark):
     docs = documents(spark, ODD_ROWS)
     kept = decontamination.drop_contaminated(docs, items(spark, [(1, prose(9006, 12)), (2, prose(9008, 12))]))
