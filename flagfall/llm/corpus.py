@@ -65,6 +65,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key(), F.struct("*").alias("row"))
 
 
+def rows_with_text(keyed: DataFrame, new_text: Column) -> DataFrame:
+    """The documents that `keyed_rows` wrapped, with another text."""
+    return keyed.select(F.col("row").withField("text", new_text).alias("row")).select("row.*")
+
+
+def with_current_lengths(docs: DataFrame) -> DataFrame:
+    """The documents with ``n_chars`` counted again, if they have that column."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def verdicts(judged: DataFrame) -> DataFrame:
     """One row per labelled ``doc_id``, which is ``good`` if all its labels are 1. Nulls are no labels."""
     known = judged.select("doc_id", "quality").dropna()

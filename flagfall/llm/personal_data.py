@@ -1,10 +1,14 @@
-"""Find the personal data that has a fixed form: e-mail addresses, IP addresses, card numbers and phone numbers."""
+"""Find identifiers: e-mail addresses, IP addresses, card and phone numbers by their form, and names by a list."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
+NAME = "name"
+WORD = re.compile(r"\w+")
+
 
 class Span(NamedTuple):
     """A stretch of a text in code points, without its ``end``."""
@@ -14,6 +18,31 @@ class Span(NamedTuple):
     end: int
 
 
+class Names:
+    """Words and phrases to protect, such as people or diagnoses. They match as whole words in any case and spacing."""
+
+    def __init__(self, names: Iterable[str] = ()) -> None:
+        self._listed = set(map(_words, names)) - {()}
+        self._first_words = {words[0] for words in self._listed}
+        self._lengths = sorted(set(map(len, self._listed)))
+
+    def find(self, text: str) -> list[Span]:
+        """Every occurrence of every name, also where they overlap."""
+        matches = list(WORD.finditer(text)) if self._listed else []
+        words = tuple(match[0].lower() for match in matches)
+        return [
+            Span(NAME, matches[at].start(), matches[at + length - 1].end())
+            for at, word in enumerate(words)
+            if word in self._first_words
+            for length in self._lengths
+            if at + length <= len(words) and words[at : at + length] in self._listed
+        ]
+
+
+def _words(text: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, WORD.findall(text)))
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -48,18 +77,20 @@ _FORMS = {
 KINDS = tuple(_FORMS)
 
 
-def find_identifiers(text: str) -> list[Span]:
-    """The leftmost matches of each kind that pass its test, by start and then kind. Kinds may overlap."""
+def find_identifiers(text: str, names: Names = Names()) -> list[Span]:
+    """The leftmost matches of each form that pass its test, and the names, by start and then kind. They may overlap."""
     spans = [
         Span(kind, *match.span())
         for kind, (signs, pattern, is_valid) in _FORMS.items()
         if any(sign in text for sign in signs)
         for match in filter(is_valid, pattern.finditer(text))
     ]
-    return sorted(spans, key=lambda span: span.start)
+    return sorted(spans + names.find(text), key=lambda span: span.start)
 
 
 def entity(text: str, span: Span) -> str:
     """What an identifier stands for, whatever its case and spacing."""
     written = text[span.start : span.end]
+    if span.kind == NAME:
+        written = " ".join(_words(written))
     return f"{span.kind}:{_digits(written) if span.kind in ('card', 'phone') else written.lower()}"

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm import corpus
+from flagfall.llm.corpus import KEY
 from flagfall.llm.expressions import elements, indexes, let, sum_before
 from flagfall.sources.workspace import materialize
 
@@ -46,7 +47,7 @@ class RiskLimit:
 
 
 def measure(docs: DataFrame, stratum: str | None = None) -> DataFrame:
-    """For each row: ``doc_id``, its ``stratum`` as text, the measures below, and ``base_failed``.
+    """For each row: its key, ``doc_id``, its ``stratum`` as text, the measures below, and ``base_failed``.
 
     ``n_words`` are separated by ASCII white space and have ``word_chars`` code points, of which ``n_symbols``
     are among ``#*$%&|<>`` and ``n_capitals`` are capitals. ``n_lines`` hold a word, and ``n_dup_lines`` of them
@@ -55,6 +56,7 @@ def measure(docs: DataFrame, stratum: str | None = None) -> DataFrame:
     """
     text = corpus.text()
     parts = docs.select(
+        *corpus.key(),
         "doc_id",
         (F.col(stratum) if stratum else F.lit(None)).cast("string").alias("stratum"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
@@ -71,9 +73,9 @@ def measure(docs: DataFrame, stratum: str | None = None) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(F.col("words"), _repeated_words),
     }
-    measured = parts.select("doc_id", "stratum", *(count.cast("long").alias(name) for name, count in counts.items()))
+    measures = (count.cast("long").alias(name) for name, count in counts.items())
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    return measured.withColumn("base_failed", failed)
+    return parts.select(*KEY, "doc_id", "stratum", *measures).withColumn("base_failed", failed)
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit()) -> DataFrame:
@@ -119,8 +121,24 @@ def apply_rules(
     ignored, and a document with conflicting ones is bad.
     """
     measured = materialize(measure(docs, stratum))
+    return judge(measured, calibrate(measured, labels, limit))
+
+
+def drop_rejected(
+    docs: DataFrame, labels: DataFrame, stratum: str | None = None, limit: RiskLimit = RiskLimit()
+) -> DataFrame:
+    """The rows that `apply_rules` keeps, with all their columns. Null and empty texts go.
+
+    Rows that repeat an id and a text stay or go together, and stay if any of their strata keeps them.
+    """
+    kept = apply_rules(docs, labels, stratum, limit).where("kept")
+    return corpus.keyed_rows(docs).join(materialize(kept.select(*KEY).distinct()), KEY, "semi").select("row.*")
+
+
+def judge(measured: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Add ``failed_rules`` and ``kept`` to measured rows. A stored result of `calibrate` serves later rows too."""
     as_map = F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
-    cutoffs = materialize(calibrate(measured, labels, limit).groupBy(F.col("stratum").alias("of")).agg(as_map))
+    cutoffs = materialize(calibration.groupBy(F.col("stratum").alias("of")).agg(as_map))
     failed = F.map_keys(F.map_filter(_levels(), lambda rule, level: level > F.try_element_at("cutoffs", rule)))
     judged = measured.join(cutoffs, F.expr("stratum <=> of"), "left").withColumn("failed_rules", failed)
     return judged.drop("of", "cutoffs").withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))

@@ -1,7 +1,7 @@
 """Remove personal identifiers, and the words around them from which a reader could infer them anyway.
 
 This follows Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
-A document's protected entities are its identifiers. Among N documents, an entity c that n(c) of them name
+A document's protected entities are its identifiers and listed names. An entity c that n(c) of N documents name
 carries the information IC(c) = log(N / n(c)). A term t that n(t) documents use, n(c, t) of them next to c,
 discloses PMI(c; t) = log(N n(c, t) / (n(c) n(t))) of it. The term is risky if that is at least IC(c) / alpha.
 A risky term next to its entity is generalised to its stem if the stem isn't risky, and is removed otherwise.
@@ -20,20 +20,19 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm import corpus
 from flagfall.llm.batches import map_texts, slice_bounds
 from flagfall.llm.corpus import KEY, KEY_SCHEMA
-from flagfall.llm.personal_data import Span, entity, find_identifiers
+from flagfall.llm.personal_data import WORD, Names, Span, entity, find_identifiers
 from flagfall.llm.staging import stage
 from flagfall.operators.joins import join_summary
 
 TERM = "term"
 REMOVED = "[REMOVED]"
 
-_TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _COUNTED_BYTES = 16 << 20
 
@@ -44,12 +43,14 @@ class Disclosure:
 
     "Next to" means within ``reach`` terms on either side. A term that stands next to an entity in fewer than
     ``min_texts`` different texts is a coincidence. A stem is a term's first ``stem_chars`` characters and ``*``.
+    The ``names`` are protected just as the identifiers of a fixed form are.
     """
 
     alpha: float = 1.5
     reach: int = 10
     min_texts: int = 2
     stem_chars: int = 3
+    names: Names = Names()
 
     def stem(self, term: str) -> str | None:
         return f"{term[: self.stem_chars]}*" if len(term) > self.stem_chars else None
@@ -67,17 +68,33 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     frequencies, but as one text towards ``min_texts``.
     """
     texts = corpus.keyed_texts(docs)
-    has_identifier = F.arrow_udf(_has_identifier, "boolean")("text")
-    exposed = stage(texts.where(has_identifier))
-    risks = _risks_by_document(texts, exposed, disclosure)
-    rewrite = partial(_rewrite, disclosure=disclosure)
-    rewritten = map_texts(join_summary(exposed, risks, KEY, "left"), rewrite, f"id long, spans {_SPANS}, text string")
-    untouched = texts.where(~has_identifier).select("id", F.array().cast(_SPANS).alias("spans"), "text")
+    has_identifier = _has_identifier(disclosure.names)
+    rewritten = _rewritten(texts, stage(texts.where(has_identifier)), disclosure)
+    untouched = texts.where(~has_identifier).withColumn("spans", F.array().cast(_SPANS))
     return rewritten.unionByName(untouched).select(corpus.doc_id(), "spans", "text")
 
 
-def _has_identifier(texts: pa.Array) -> pa.Array:
-    return pa.array([bool(find_identifiers(text.as_py())) for text in texts], pa.bool_())
+def mask_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+    """All rows and columns, with the text as `sanitise` leaves it, but a null text stays null."""
+    has_identifier = _has_identifier(disclosure.names)
+    exposed = stage(corpus.keyed_rows(docs.where(has_identifier)))
+    rewritten = _rewritten(corpus.keyed_texts(docs), exposed.select(*KEY, "row.text"), disclosure)
+    joined = join_summary(exposed, rewritten.select(*KEY, "text").dropDuplicates(KEY), KEY)
+    return corpus.rows_with_text(joined, F.col("text")).union(docs.where(~has_identifier))
+
+
+def _has_identifier(names: Names) -> Column:
+    @F.arrow_udf("boolean")
+    def has_identifier(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(find_identifiers(text.as_py(), names)) for text in texts], pa.bool_())
+
+    return has_identifier(corpus.text())
+
+
+def _rewritten(texts: DataFrame, exposed: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """The key, ``spans`` and sanitised ``text`` of the ``exposed`` rows, judged by the counts in all ``texts``."""
+    with_risks = join_summary(exposed, _risks_by_document(texts, exposed, disclosure), KEY, "left")
+    return map_texts(with_risks, partial(_rewrite, disclosure=disclosure), f"{KEY_SCHEMA}, spans {_SPANS}, text string")
 
 
 def _risks_by_document(texts: DataFrame, exposed: DataFrame, disclosure: Disclosure) -> DataFrame:
@@ -106,7 +123,7 @@ def _count_terms(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
     """In how many of these documents each term and stem occurs."""
 
     def used(texts: pa.Array) -> pa.Array:
-        terms = (set(map(str.lower, _TERM.findall(text))) for text in texts.to_pylist())
+        terms = (set(map(str.lower, WORD.findall(text))) for text in texts.to_pylist())
         return pa.array([disclosure.with_stems(own) for own in terms], pa.list_(pa.string())).flatten()
 
     texts = docs["text"]
@@ -115,7 +132,7 @@ def _count_terms(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
 
 def _terms(text: str, identifiers: Sequence[Span]) -> list[re.Match]:
     """The terms of a text. Identifiers themselves are none."""
-    return list(_TERM.finditer(_replace(text, ((span, None) for span in identifiers))))
+    return list(WORD.finditer(_replace(text, ((span, None) for span in identifiers))))
 
 
 def _neighbours(text: str, identifiers: Sequence[Span], reach: int) -> Iterator[tuple[str, list[re.Match]]]:
@@ -130,7 +147,7 @@ def _contexts(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
     contexts = []
     for text in docs["text"].to_pylist():
         terms_of: dict[str, set[str]] = {}
-        for protected, terms in _neighbours(text, find_identifiers(text), disclosure.reach):
+        for protected, terms in _neighbours(text, find_identifiers(text, disclosure.names), disclosure.reach):
             terms_of.setdefault(protected, set()).update(term[0].lower() for term in terms)
         contexts.append([(protected, disclosure.with_stems(terms)) for protected, terms in terms_of.items()])
     return [docs["id"], docs["version"], contexts]
@@ -139,14 +156,14 @@ def _contexts(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
 def _rewrite(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
     spans, texts = [], []
     for text, listed in zip(docs["text"].to_pylist(), docs["risks"].to_pylist()):
-        identifiers = find_identifiers(text)
+        identifiers = find_identifiers(text, disclosure.names)
         edits = {span: f"[{span.kind.upper()}]" for span in identifiers}
         if listed:
             edits |= _term_edits(text, identifiers, set(listed), disclosure)
         ordered = sorted(edits.items(), key=lambda edit: edit[0].start)
         spans.append([span for span, _ in ordered])
         texts.append(_replace(text, ordered))
-    return [docs["id"], spans, texts]
+    return [docs["id"], docs["version"], spans, texts]
 
 
 def _term_edits(text: str, identifiers: Sequence[Span], risks: set[str], disclosure: Disclosure) -> dict[Span, str]:

@@ -89,7 +89,7 @@ def mask_secrets(
     joined = join_summary(corpus.keyed_rows(docs), _spans_by_document(docs, classes, allow_list), KEY, "left")
     text, spans = F.col("row.text"), F.col("spans")
     masked = F.when(spans.isNotNull(), F.array_join(_parts_between(text, spans), MASK)).otherwise(text)
-    return joined.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    return corpus.rows_with_text(joined, masked)
 
 
 def _parts_between(text: Column, spans: Column) -> Column:

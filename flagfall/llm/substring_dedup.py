@@ -16,8 +16,10 @@ Segments or windows of one anchor count as equal if their 64-bit digests are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +60,24 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     so they may cut through a character.
     """
     texts = corpus.keyed_bytes(docs)
+    schema = "id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
+    result = map_texts(join_summary(texts, _repeated_spans(texts, repeats), KEY, "left"), _remove, schema)
+    return result.select(corpus.doc_id(), "n_bytes", "spans", "kept")
+
+
+def drop_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+    """All rows and columns, with what `remove_repeats` keeps as the text. A character that it cuts goes whole.
+
+    A text without repeats is unchanged, so a null one stays null. One that is all repeats becomes empty.
+    """
+    joined = join_summary(corpus.keyed_rows(docs), _repeated_spans(corpus.keyed_bytes(docs), repeats), KEY, "left")
+    affected = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
+    shortened = F.arrow_udf(_kept_characters, "string")(affected, "spans")
+    return corpus.rows_with_text(joined, F.coalesce(shortened, "row.text"))
+
+
+def _repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The key of each distinct document that has a repeat, and unordered, overlapping ``spans`` that cover them."""
     schema = f"{KEY_SCHEMA}, start int, length int, anchor long, digest long"
     segments = materialize(map_texts(texts, partial(_cut, window=repeats.window), schema))
     recurring = stage(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
@@ -74,11 +94,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     # Spans that start within one window's length overlap. Joining them first keeps a periodic text's list short.
     cells = found.groupBy(*KEY, F.expr(f"(start + first) DIV {repeats.window}"))
     spans = cells.agg(F.expr("struct(min(start + first) AS start, max(start + end) AS end) AS span"))
-    removed = spans.groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
-
-    schema = "id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-    result = map_texts(join_summary(texts, removed, KEY, "left"), _remove, schema)
-    return result.select(corpus.doc_id(), "n_bytes", "spans", "kept")
+    return spans.groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
 
 
 def _cut(docs: pa.RecordBatch, window: int) -> list:
@@ -151,16 +167,25 @@ def _count_windows(rivals: DataFrame, window: int) -> DataFrame:
 
 
 def _remove(docs: pa.RecordBatch) -> list:
-    sizes, merged, kept = [], [], []
-    for text, spans in zip(docs["text"].to_pylist(), docs["spans"]):
-        sizes.append(len(text))
-        if not spans.is_valid:
-            merged.append([])
-            kept.append(text)
-            continue
-        starts, ends = (np.sort(spans.values.field(name).to_numpy()) for name in ("start", "end"))
-        gaps = np.flatnonzero(starts[1:] > ends[:-1])
-        starts, ends = [int(starts[0]), *starts[gaps + 1].tolist()], [*ends[gaps].tolist(), int(ends[-1])]
-        merged.append(list(zip(starts, ends)))
-        kept.append(b"".join(text[end:start] for end, start in zip([0, *ends], [*starts, len(text)])))
-    return [docs["id"], sizes, merged, kept]
+    texts, removed = docs["text"].to_pylist(), list(map(_maximal_runs, docs["spans"]))
+    kept = [b"".join(_parts_between(text, runs)) for text, runs in zip(texts, removed)]
+    return [docs["id"], list(map(len, texts)), removed, kept]
+
+
+def _kept_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def kept(text: bytes, own: pa.ListScalar) -> str:
+        return "".join(part.decode(errors="ignore") for part in _parts_between(text, _maximal_runs(own)))
+
+    return pa.array((kept(text.as_py(), own) if own.is_valid else None for text, own in zip(texts, spans)), pa.string())
+
+
+def _maximal_runs(spans: pa.ListScalar) -> list[tuple[int, int]]:
+    if not spans.is_valid:
+        return []
+    starts, ends = (np.sort(spans.values.field(name).to_numpy()) for name in ("start", "end"))
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    return list(zip([int(starts[0]), *starts[gaps + 1].tolist()], [*ends[gaps].tolist(), int(ends[-1])]))
+
+
+def _parts_between(text: bytes, runs: Sequence[tuple[int, int]]) -> Iterator[bytes]:
+    return (text[first:end] for (_, first), (end, _) in pairwise([(0, 0), *runs, (len(text), len(text))]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,15 @@ def items(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, list(rows), "item_id BIGINT, text STRING")
 
 
+def write_corpus(
+    spark: SparkSession, folder: Path, rows: Iterable = (), judged: Iterable = (), benchmark: Iterable = ()
+) -> str:
+    tables = dict(documents=documents(spark, rows), labels=labels(spark, judged), benchmark=items(spark, benchmark))
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def stored_rows(folder: str, table: str = "documents") -> list[tuple]:
     """The first two columns of a sample's table."""
     return list(zip(*(column.to_pylist() for column in pq.read_table(f"{folder}/{table}.parquet").columns[:2])))

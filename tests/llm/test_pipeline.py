@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from flagfall.llm import queries
-from tests.llm.corpora import ODD_ROWS, bag, documents, edited, items, labels, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, edited, items, prose, write_corpus
 
 QUERIES = [
     function
@@ -14,13 +14,6 @@ QUERIES = [
 ]
 
 
-def write_corpus(spark, folder, rows=(), judged=(), benchmark=()):
-    tables = dict(documents=documents(spark, rows), labels=labels(spark, judged), benchmark=items(spark, benchmark))
-    for name, table in tables.items():
-        table.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"))

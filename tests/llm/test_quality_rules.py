@@ -75,6 +75,19 @@ def test_rules_reject_only_in_strata_with_enough_labels(spark):
     assert bag(quality_rules.apply_rules(docs, judged, "lang"), "doc_id", "kept", "failed_rules") == expected
 
 
+def test_stored_cutoffs_judge_later_rows_and_a_share_on_the_cutoff_passes(spark):
+    calibration = small_table(spark, [(None, "symbols", 100)], "stratum STRING, rule STRING, cutoff BIGINT")
+    later = documents(spark, [(1, "a b c d e f g h i #"), (2, "a b c d e f g h # #")])
+    judged = quality_rules.judge(quality_rules.measure(later), calibration)
+    assert bag(judged, "doc_id", "kept", "failed_rules") == Counter([(1, True, ()), (2, False, ("symbols",))])
+
+
+def test_rejected_rows_are_dropped_by_their_text_and_the_others_keep_all_columns(spark):
+    rows = [*ODD_ROWS, (9007, "too short"), (None, "again " * 50)]
+    passing = [row for row in rows if not plain_measures(*row)[-1]]
+    assert bag(quality_rules.drop_rejected(documents(spark, rows), labels(spark, []))) == bag(documents(spark, passing))
+
+
 def test_the_sample_has_the_plain_counts(spark, sample):
     verdicts = queries.rule_verdicts(spark, sample)
     assert bag(verdicts, *MEASURES) == Counter(plain_measures(*row) for row in stored_rows(sample))

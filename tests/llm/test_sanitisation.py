@@ -8,8 +8,8 @@ from hashlib import sha256
 import pytest
 
 from flagfall.llm import queries
-from flagfall.llm.personal_data import KINDS, find_identifiers
-from flagfall.llm.sanitisation import Disclosure, sanitise
+from flagfall.llm.personal_data import KINDS, Names, find_identifiers
+from flagfall.llm.sanitisation import Disclosure, mask_personal_data, sanitise
 from tests.llm.corpora import ODD_ROWS, bag, documents, stored_rows
 
 
@@ -77,6 +77,28 @@ def test_odd_rows_overlaps_and_copies(spark):
     assert found == Counter([*expected, *((doc_id, 0, text or "") for doc_id, text in ODD_ROWS)])
 
 
+def test_names_match_as_whole_words_in_any_case_and_spacing():
+    names = Names(["Ann Lee", "lee", "Ann Lee Roe", "", "?"])
+    assert names.find("Joann Leeds, ANN\n Lee") == [("name", 13, 21), ("name", 18, 21)]
+    assert names.find("") == Names().find("Ann Lee") == []
+
+
+def test_a_listed_name_is_protected_with_the_terms_that_reveal_it(spark):
+    spellings = ["Grey Fever", "grey  fever", "GREY-FEVER"]
+    exposed = [(n, f"the ward gives zolvex for {written} note{n}") for n, written in enumerate(spellings)]
+    others = [(n, "the ward gives water for fever") for n in range(3, 40)]
+    result = sanitise(documents(spark, exposed + others), Disclosure(names=Names(["grey fever"])))
+    rewritten = [(n, f"the ward gives [REMOVED] for [NAME] note{n}") for n in range(3)]
+    assert bag(result, "doc_id", "text") == Counter(rewritten + others)
+
+
+def test_masking_keeps_every_row_and_every_other_column(spark):
+    exposed = [(None, "at 10.0.0.1"), *[(1, "mail zb@example.org")] * 3, (1, "call +1 202 555 0199")]
+    masked = [(None, "at [IP]"), *[(1, "mail [EMAIL]")] * 3, (1, "call [PHONE]")]
+    result, expected = mask_personal_data(documents(spark, ODD_ROWS + exposed)), documents(spark, ODD_ROWS + masked)
+    assert result.dtypes == expected.dtypes and bag(result) == bag(expected)
+
+
 def test_the_sample_has_the_plain_patterns_spans_and_none_in_clean_texts(spark, sample):
     found = {row.doc_id: row for row in queries.personal_data_spans(spark, sample).collect()}
     for doc_id, text in stored_rows(sample):

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from flagfall.llm import bwt, minimizers, queries
-from flagfall.llm.substring_dedup import Repeats, remove_repeats
+from flagfall.llm.substring_dedup import Repeats, drop_repeated_passages, remove_repeats
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, stored_rows
 
 
@@ -70,6 +70,13 @@ def test_removal_equals_counting_every_window(spark, repeats):
     assert bag(result) == Counter(removal_by_counting_every_window(rows, window))
 
 
+def test_dropping_passages_keeps_other_columns_and_leaves_no_half_characters(spark):
+    # In UTF-8, é and © end in the same byte, and ä and ö begin with the same.
+    rows = [(1, f"Aé{prose(5, 50)}äB"), (2, f"C©{prose(5, 50)}öD"), *ODD_ROWS]
+    expected = [(1, "AB"), (2, "CD"), *((doc_id, "" if doc_id == 9006 else text) for doc_id, text in ODD_ROWS)]
+    assert bag(drop_repeated_passages(documents(spark, rows))) == bag(documents(spark, expected))
+
+
 def test_the_sample_matches_a_count_of_every_window(spark, sample):
     expected = Counter(
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
