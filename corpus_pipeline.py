@@ -12,7 +12,6 @@ from __future__ import annotations
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flagfall.llm import corpus, decontamination, line_dedup, near_dedup, packing, quality_classifier
 from flagfall.llm.staging import Progress, stage
@@ -27,10 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that an earlier document has. Every row stays, and ``n_chars`` follows its text."""
-    shortened = line_dedup.drop_repeated_lines(docs)
-    if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return corpus.with_current_lengths(line_dedup.drop_repeated_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
