@@ -1,11 +1,11 @@
-"""Remove personal identifiers, and the words around them from which a reader could infer them anyway.
+"""Remove personal identifiers, and the words of their documents from which a reader could infer them anyway.
 
 This follows Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016).
 A document's protected entities are its identifiers and listed names. An entity c that n(c) of N documents name
-carries the information IC(c) = log(N / n(c)). A term t that n(t) documents use, n(c, t) of them next to c,
+carries the information IC(c) = log(N / n(c)). A term t that n(t) documents use, n(c, t) of them naming c,
 discloses PMI(c; t) = log(N n(c, t) / (n(c) n(t))) of it. The term is risky if that is at least IC(c) / alpha.
-A risky term next to its entity is generalised to its stem if the stem isn't risky, and is removed otherwise.
-So are its other occurrences in that document, which would disclose just as much.
+In every document that holds both, however far apart, each occurrence of a risky term is generalised to its stem
+if the stem isn't risky, and is removed otherwise.
 
 All counts cover the whole corpus. Only texts that hold an identifier are ever shuffled.
 """
@@ -13,8 +13,7 @@ All counts cover the whole corpus. Only texts that hold an identifier are ever s
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,13 +40,12 @@ _COUNTED_BYTES = 16 << 20
 class Disclosure:
     """With ``alpha`` 1 only terms that give an entity away entirely are risky; higher values protect more.
 
-    "Next to" means within ``reach`` terms on either side. A term that stands next to an entity in fewer than
-    ``min_texts`` different texts is a coincidence. A stem is a term's first ``stem_chars`` characters and ``*``.
+    A term that occurs with an entity in fewer than ``min_texts`` different texts is a coincidence.
+    A stem is a term's first ``stem_chars`` characters and ``*``.
     The ``names`` are protected just as the identifiers of a fixed form are.
     """
 
     alpha: float = 1.5
-    reach: int = 10
     min_texts: int = 2
     stem_chars: int = 3
     names: Names = Names()
@@ -98,24 +96,30 @@ def _rewritten(texts: DataFrame, exposed: DataFrame, disclosure: Disclosure) ->
 
 
 def _risks_by_document(texts: DataFrame, exposed: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """The key of each document that has a risky term or stem next to its entity, and all those ``risks``."""
-    schema = f"{KEY_SCHEMA}, contexts array<struct<entity: string, terms: array<string>>>"
-    contexts = stage(map_texts(exposed, partial(_contexts, disclosure=disclosure), schema))
-    mentions = contexts.select(*KEY, F.inline("contexts"))
-    neighbours = mentions.select(*KEY, "entity", F.explode("terms").alias("term"))
+    """The key of each document that has a term or stem that is risky for one of its entities, and those ``risks``."""
+    schema = f"{KEY_SCHEMA}, entities array<string>, terms array<string>"
+    contents = stage(map_texts(exposed, partial(_contents, disclosure=disclosure), schema))
+    n_texts = F.count_distinct("version").alias("n_texts")
+    is_supported = F.col("n_texts") >= disclosure.min_texts
+    information = F.log2(F.lit(texts.count()) / F.col("n_entity"))
+
+    def is_risky(n_both: str) -> Column:
+        disclosed = information + F.log2(F.col(n_both) / F.col("n_term"))
+        return (disclosed > 0) & (disclosed >= information / disclosure.alpha)
+
+    mentions = contents.select(*KEY, F.explode("entities").alias("entity"))
+    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), n_texts)
+    recurring = stage(join_summary(mentions.distinct(), entity_counts.where(is_supported).drop("n_texts"), ["entity"]))
 
     counted = map_texts(texts, partial(_count_terms, disclosure=disclosure), "term string, n long", _COUNTED_BYTES)
     term_counts = counted.groupBy("term").agg(F.sum("n").alias("n_term"))
-    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    together = neighbours.groupBy("entity", "term").agg(
-        F.count("*").alias("n_both"), F.count_distinct("version").alias("n_texts")
-    )
-    information = F.log2(F.lit(texts.count()) / F.col("n_entity"))
-    disclosed = information + F.log2(F.col("n_both") / F.col("n_term"))
-    supported = together.where(F.col("n_texts") >= disclosure.min_texts)
-    counts = join_summary(join_summary(supported, entity_counts, ["entity"]), term_counts, ["term"])
-    risky = counts.where((disclosed > 0) & (disclosed >= information / disclosure.alpha))
-    found = neighbours.join(stage(risky.select("entity", "term")), ["entity", "term"], "semi")
+    uses = contents.join(recurring, KEY, "semi").select(*KEY, F.explode("terms").alias("term"))
+    # A term that would be harmless even if all of the entity's documents used it needn't be counted with it.
+    pairs = stage(join_summary(uses, term_counts, ["term"]).join(recurring, KEY).where(is_risky("n_entity")))
+
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both"), n_texts)
+    risky = together.where(is_supported & is_risky("n_both")).select("entity", "term")
+    found = join_summary(pairs, risky, ["entity", "term"], "semi")
     return found.groupBy(*KEY).agg(F.collect_set("term").alias("risks"))
 
 
@@ -135,22 +139,14 @@ def _terms(text: str, identifiers: Sequence[Span]) -> list[re.Match]:
     return list(WORD.finditer(_replace(text, ((span, None) for span in identifiers))))
 
 
-def _neighbours(text: str, identifiers: Sequence[Span], reach: int) -> Iterator[tuple[str, list[re.Match]]]:
-    """Each identifier's entity with the terms next to it."""
-    terms = _terms(text, identifiers)
-    for span in identifiers:
-        place = bisect_left(terms, span.start, key=re.Match.start)
-        yield entity(text, span), terms[max(0, place - reach) : place + reach]
-
-
-def _contexts(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
-    contexts = []
+def _contents(docs: pa.RecordBatch, disclosure: Disclosure) -> list:
+    """Each document's key, its distinct entities, and all its distinct terms and stems."""
+    entities, terms = [], []
     for text in docs["text"].to_pylist():
-        terms_of: dict[str, set[str]] = {}
-        for protected, terms in _neighbours(text, find_identifiers(text, disclosure.names), disclosure.reach):
-            terms_of.setdefault(protected, set()).update(term[0].lower() for term in terms)
-        contexts.append([(protected, disclosure.with_stems(terms)) for protected, terms in terms_of.items()])
-    return [docs["id"], docs["version"], contexts]
+        identifiers = find_identifiers(text, disclosure.names)
+        entities.append(list({entity(text, span) for span in identifiers}))
+        terms.append(disclosure.with_stems({term[0].lower() for term in _terms(text, identifiers)}))
+    return [docs["id"], docs["version"], entities, terms]
 
 
 def _rewrite(docs: pa.RecordBatch, disclosure: Disclosure) -> list:

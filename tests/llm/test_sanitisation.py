@@ -1,5 +1,6 @@
 """All names, addresses and numbers in these tests are made up."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -70,6 +71,38 @@ def test_a_revealing_term_also_goes_where_it_is_far_from_the_identifier(spark):
     assert result[0].spans == [("term", 0, 7), ("email", 11, 25), ("term", 133, 140)]
 
 
+def test_a_term_that_only_ever_stands_far_from_the_identifier_goes(spark):
+    filler = " ".join(["and so on"] * 100)
+    exposed = [(n, f"Zorblat {filler} zb@example.org note{n}") for n in range(3)]
+    others = [(n, filler) for n in range(3, 40)]
+    rewritten = [(n, f"[REMOVED] {filler} [EMAIL] note{n}") for n in range(3)]
+    assert bag(sanitise(documents(spark, exposed + others)), "doc_id", "text") == Counter(rewritten + others)
+
+
+def test_the_terms_that_go_are_those_of_a_count_of_all_pairs_in_whole_texts(spark):
+    draw, rows = random.Random(2), []
+    for n in range(300):
+        people = draw.sample(range(40), draw.choice([0, 0, 0, 1, 2]))
+        words = [f"w{int(100 * draw.random() ** 4)}" for _ in range(60)] + [f"n{draw.randrange(20)}"]
+        words += [f"person{p}@example.org" for p in people] + [f"n{p}" for p in people if draw.random() < 0.7]
+        rows.append((n, draw.sample(words, len(words))))
+    rows += rows[:30]
+    counts = Counter(word for _, words in rows for word in set(words))
+
+    def is_risky(address, term):
+        both = [n for n, words in rows if address in words and term in words]
+        information = math.log2(len(rows) / counts[address])
+        return len(set(both)) >= 2 and information + math.log2(len(both) / counts[term]) >= information / 1.5
+
+    def rewritten(words):
+        risks = {term for address in words if "@" in address for term in set(words) if is_risky(address, term)}
+        return " ".join("[EMAIL]" if "@" in word else "[REMOVED]" if word in risks else word for word in words)
+
+    expected = Counter((n, rewritten(words)) for n, words in rows)
+    assert sum("[REMOVED]" in text for _, text in expected) > 30
+    assert bag(sanitise(documents(spark, [(n, " ".join(words)) for n, words in rows])), "doc_id", "text") == expected
+
+
 def test_odd_rows_overlaps_and_copies(spark):
     exposed = [(None, "😀 +1 202.055.0.199 or 10.0.0.1@example.org!"), *[(1, "Zorblat pays 4111-1111-1111-1111")] * 5]
     expected = [(None, 4, "😀 [PHONE] or [EMAIL]!"), *[(1, 1, "Zorblat pays [CARD]")] * 5]
