@@ -40,8 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each row's tokens in sequences of 2,048, and return one row per piece. A null text is one token."""
-    return packing.pack_documents(docs, Vocabulary.load(spark), with_ids=False)
+    """Place each row's tokens in sequences of 2,048, and return each piece with its ids. A null text is one token."""
+    return packing.pack_documents(docs, Vocabulary.load(spark))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,14 @@ from pyspark.sql.types import LongType, StructType
 
 from flagfall.llm import corpus
 from flagfall.llm.batches import map_texts
-from flagfall.llm.staging import in_blocks
+from flagfall.llm.staging import in_blocks, stage
 from flagfall.llm.tokenization import ENCODER_BYTES, Encoder, Vocabulary
-from flagfall.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 32_768
 
-_ID_BYTES = 4
+_ID_TYPE = "<u4"
+_PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class OpenBins:
@@ -82,24 +83,31 @@ def pack_documents(
     vocabulary: Vocabulary,
     capacity: int = SEQUENCE_TOKENS,
     group_pieces: int = GROUP_PIECES,
-    with_ids: bool = True,
 ) -> DataFrame:
     """Place every token of every row in a sequence of at most ``capacity`` tokens.
 
     Returns for each piece ``doc_id``, its number ``piece`` from 0, its ``start`` and ``length`` in the
     document's tokens, its ``ids`` as little-endian 32-bit integers, their ``ids_crc32``, its ``sequence_id``
-    and its ``offset`` there. Without ``with_ids`` only the layout is made, and no token is shuffled.
+    and its ``offset`` there. The ids are stored and shuffled once each, as narrow as the vocabulary allows.
 
     A document is its tokens and the end id, so a null or empty text is one token. Only documents longer than
     a sequence are cut, into full pieces and a rest. A repeated row is packed as often as it occurs.
     The result doesn't depend on how the input is partitioned.
     """
-    schema = "doc_id long, piece int, start long, length long, ids binary"
+    id_bytes = 2 if vocabulary.size <= 1 << 16 else 4
     texts = docs.select(F.col("doc_id").cast("long"), corpus.text().cast("binary").alias("text"))
-    cut = partial(_cut, encoder=Encoder(vocabulary, _ID_BYTES), capacity=capacity)
-    pieces = map_texts(texts, cut, schema, ENCODER_BYTES).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = materialize(pieces if with_ids else pieces.drop("ids"))
+    cut = partial(_cut, encoder=Encoder(vocabulary, id_bytes), id_bytes=id_bytes, capacity=capacity)
+    pieces = stage(map_texts(texts, cut, _PIECE, ENCODER_BYTES).withColumn("serial", F.monotonically_increasing_id()))
+    labels = pieces.select("serial", "doc_id", "piece", "length", F.crc32("ids").alias("ids_crc32"))
 
+    places = stage(_places(stage(labels), capacity, group_pieces).select("serial", "sequence_id", "offset"))
+    # The places grow with the corpus, so they aren't broadcast. Hashing them spares sorting the ids.
+    placed = pieces.join(places.hint("shuffle_hash"), "serial").drop("serial").withColumnRenamed("ids", "text")
+    widened = map_texts(placed, partial(_widen, id_bytes=id_bytes), f"{_PIECE}, sequence_id long, offset long")
+    return widened.select(*pieces.drop("serial").columns, F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def _places(pieces: DataFrame, capacity: int, group_pieces: int) -> DataFrame:
     n_pieces = pieces.count() or 1
     even_size = math.ceil(n_pieces / math.ceil(n_pieces / group_pieces))
     dealt = in_blocks(pieces, [F.xxhash64("doc_id", "piece", "ids_crc32")], F.lit(1), even_size)
@@ -116,15 +124,21 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(docs: pa.RecordBatch, encoder: Encoder, capacity: int) -> list:
+def _cut(docs: pa.RecordBatch, encoder: Encoder, id_bytes: int, capacity: int) -> list:
     pieces = []
     for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"])):
-        for number, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
-            part = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
-            pieces.append((doc_id, number, start, len(part) // _ID_BYTES, part))
+        for number, start in enumerate(range(0, len(ids) // id_bytes, capacity)):
+            part = ids[start * id_bytes : (start + capacity) * id_bytes]
+            pieces.append((doc_id, number, start, len(part) // id_bytes, part))
     return [list(column) for column in zip(*pieces)]
 
 
+def _widen(pieces: pa.RecordBatch, id_bytes: int) -> list:
+    """All columns, with the ids of each piece's ``text`` as 32-bit integers."""
+    ids = [np.frombuffer(own, f"<u{id_bytes}").astype(_ID_TYPE).tobytes() for own in pieces["text"].to_pylist()]
+    return [ids if name == "text" else pieces[name] for name in pieces.schema.names]
+
+
 def _pack_group(group: pa.Table, capacity: int, group_pieces: int) -> pa.Table:
     first_sequence = group["block"][0].as_py() * group_pieces
     ties = [(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")]

@@ -82,7 +82,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing.pack_documents(corpus.documents(spark, data_dir), Vocabulary.load(spark), with_ids=False)
+    return packing.pack_documents(corpus.documents(spark, data_dir), Vocabulary.load(spark)).drop("ids")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 import inspect
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from flagfall.llm import queries
+from flagfall.llm import packing, queries
+from flagfall.llm.tokenization import Vocabulary
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, items, prose, write_corpus
 
 QUERIES = [
@@ -39,6 +42,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
     assert list(shortened) == [(prose(101, 50), len(prose(101, 50)), "unrelated")]
 
 
+def test_sequences_can_be_built_from_the_last_stages_output_alone(spark, empty_corpus):
+    texts = [prose(1, 80), prose(2, 20)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, enumerate(texts)), empty_corpus)
+    (sequence,) = packing.assemble_sequences(packed).collect()
+    tokenizer = Tokenizer.from_str(Vocabulary.load(spark).definition.value)
+    expected = [token for text in texts for token in (*tokenizer.encode(text, add_special_tokens=False).ids, 0)]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == expected
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage_but_not_on_other_inputs(spark, tmp_path, monkeypatch):
     folder, progress = write_corpus(spark, tmp_path / "corpus", ODD_ROWS), str(tmp_path / "progress")
     first = Mock(side_effect=lambda spark, docs, _: docs.where("doc_id > 0"))
