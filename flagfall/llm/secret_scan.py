@@ -2,7 +2,8 @@
 
 Secrets of a known form are matched by patterns. Others are found by their randomness: each long run of one
 class of characters is a candidate, and is reported if some window of it has a high Shannon entropy for that
-class and the allow-list doesn't explain it. The search shuffles only the places of matches, never secrets.
+class and the allow-list doesn't explain it. A run that is shorter than a window is scored whole.
+The search shuffles only the places of matches, never secrets.
 """
 
 from __future__ import annotations
@@ -41,12 +42,16 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``window`` or more characters of an ASCII ``alphabet`` are secrets from ``min_bits`` a character on."""
+    """Runs of ``shortest`` or more characters of an ASCII ``alphabet`` are candidates.
+
+    One is a secret if a ``window`` of it has ``min_bits`` a character. For a shorter run, see `threshold`.
+    """
 
     kind: str
     alphabet: str
     min_bits: float
     window: int = 24
+    shortest: int = 16
 
     @property
     def pattern(self) -> str:
@@ -54,14 +59,26 @@ class CharacterClass:
         codes = set(map(ord, self.alphabet))
         firsts, lasts = (sorted(code for code in codes if code + step not in codes) for step in (-1, 1))
         ranges = "".join(rf"\x{first:02x}-\x{last:02x}" for first, last in zip(firsts, lasts))
-        return f"[{ranges}]{{{self.window},}}"
+        return f"[{ranges}]{{{min(self.shortest, self.window)},}}"
+
+    def threshold(self, length: Column) -> Column:
+        """``min_bits``, less what a random run of this length falls short of a random window on average."""
+        means = [self._mean_entropy(size) for size in range(1, self.window + 1)]
+        thresholds = F.lit([self.min_bits - (means[-1] - mean) for mean in means])
+        return F.element_at(thresholds, F.least(length, F.lit(self.window)))
+
+    def _mean_entropy(self, length: int) -> float:
+        """In a random run, each character's count is binomial."""
+        share = 1 / len(self.alphabet)
+        chances = {n: math.comb(length, n) * share**n * (1 - share) ** (length - n) for n in range(1, length + 1)}
+        return sum(chance * n / length * math.log2(length / n) for n, chance in chances.items()) / share
 
 
-# About 99 in 100 random windows of each class reach its threshold.
+# About 99 in 100 random windows or shorter runs of each class reach their threshold.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 3.5),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.85),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.85, shortest=20),
 )
 
 
@@ -117,7 +134,9 @@ def _spans_by_document(docs: DataFrame, classes: Sequence[CharacterClass], allow
         return lambda match: F.lit(True)
 
     def is_random(characters: CharacterClass) -> Callable[[Column], Column]:
-        return lambda match: ~match.rlike(allowed) & (peak_entropy(match, characters) >= characters.min_bits)
+        return lambda match: (
+            ~match.rlike(allowed) & (peak_entropy(match, characters) >= characters.threshold(F.length(match)))
+        )
 
     scans = [(kind, pattern, is_known(kind)) for kind, pattern in KNOWN_FORMS.items()]
     scans += [(characters.kind, characters.pattern, is_random(characters)) for characters in classes]
@@ -134,6 +153,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     A window of w characters with counts c has the entropy log2(w) - sum(c log2 c) / w. Each step changes
     the counts of the character that leaves and the one that enters, and so only two terms of that sum.
+    A run that is shorter than the class's window is its own only window.
     """
     window = characters.window
     terms = [count * math.log2(count) if count else 0.0 for count in range(window + 1)]
@@ -156,7 +176,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         return F.aggregate(indexes(F.size(symbols)), empty, slide, lambda last: F.least(last.lowest, last.total))
 
     symbols = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(characters.alphabet), character) - 1)
-    return math.log2(window) - let(symbols, lowest_sum) / window
+    width = F.least(F.length(candidate), F.lit(window))
+    return F.log2(width) - let(symbols, lowest_sum) / width
 
 
 def _matches(kind: str, pattern: str, is_secret: Callable[[Column], Column]) -> Column:

@@ -71,6 +71,29 @@ def test_random_strings_are_added_unless_the_allow_list_explains_them(spark):
     assert all(row.spans for row in find_secrets(docs, allow_list=()).collect())
 
 
+def test_keys_that_are_shorter_than_the_window_are_found(spark):
+    cases = [
+        (f"é {RANDOM_TOKEN[:22]}==", (("entropy_base64", 2, 24),)),
+        (f"Bearer {RANDOM_TOKEN[:20]}", (("entropy_base64", 7, 27),)),
+        ("seed K5QW7ZT2MX4RJ3WN.", (("entropy_base32", 5, 21),)),
+        ("key 9f3a7c1e5b08d2a4.", (("entropy_hex", 4, 20),)),
+        (f"{'Ab1' * 7} {'A2' * 8} internationalisations ResponseHeaderFilter 3141592653589793", ()),
+    ]
+    found = find_secrets(documents(spark, enumerate(text for text, _ in cases)))
+    assert bag(found) == Counter(enumerate(spans for _, spans in cases))
+
+
+@pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
+def test_short_runs_are_scored_whole_and_nearly_all_random_ones_reach_their_threshold(spark, characters):
+    draw, lengths = random.Random(2), range(characters.shortest, characters.window)
+    keys = ["".join(draw.choices(characters.alphabet, k=length)) for length in lengths for _ in range(500)]
+    scores = peak_entropy(F.col("text"), characters), characters.threshold(F.length("text"))
+    scored = documents(spark, enumerate(keys)).select(*scores).collect()
+    assert [peak for peak, _ in scored] == pytest.approx(list(map(entropy, keys)), abs=1e-9)
+    reached = Counter(len(key) for key, (peak, threshold) in zip(keys, scored) if peak >= threshold)
+    assert min(reached[length] for length in lengths) >= 485
+
+
 def test_masking_replaces_overlapping_secrets_once_and_leaves_all_else(spark):
     cases = [
         (1, f"😀 é {RANDOM_TOKEN}\nand token={RANDOM_TOKEN} 😀", "😀 é [SECRET]\nand [SECRET] 😀"),
