@@ -1,21 +1,21 @@
 """Pack documents into training sequences without cutting any that would fit one.
 
-This is best-fit decreasing as in Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Pieces
-are dealt at random into large groups, which tasks pack independently. Each group has about the corpus's mix
-of lengths, so it costs about one sequence more than its share of a single global packing.
+This is best-fit decreasing as in Ding et al., "Fewer Truncations Improve Language Modeling" (2024).
+It is one packing of the whole corpus. Its course depends only on how many pieces have each length, so it is
+planned from those counts, and each piece looks up its place by its rank. The plan's size is bounded by the
+capacity of a sequence, however many pieces there are.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from flagfall.llm import corpus
 from flagfall.llm.batches import map_texts
@@ -23,14 +23,13 @@ from flagfall.llm.staging import in_blocks, stage
 from flagfall.llm.tokenization import ENCODER_BYTES, Encoder, Vocabulary
 
 SEQUENCE_TOKENS = 2048
-GROUP_PIECES = 32_768
 
 _ID_TYPE = "<u4"
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class OpenBins:
-    """Bins by their remaining room, under a segment tree that finds the tightest fit in logarithmic time.
+    """Ranges of bins by their remaining room, under a segment tree that finds the tightest fit in logarithmic time.
 
     Leaf r holds r while some bin has exactly that room, and 0 otherwise. Other nodes hold their children's maximum.
     """
@@ -38,24 +37,24 @@ class OpenBins:
     def __init__(self, capacity: int) -> None:
         self._first_leaf = 1 << capacity.bit_length()
         self._most_room = [0] * (2 * self._first_leaf)
-        self._bins: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self._bins: list[list[range]] = [[] for _ in range(capacity + 1)]
 
-    def add(self, number: int, room: int) -> None:
-        self._bins[room].append(number)
+    def add(self, numbers: range, room: int) -> None:
+        self._bins[room].append(numbers)
         self._set_leaf(room, room)
 
-    def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove a bin with the least room that holds a positive ``length``; return its number and room."""
+    def take_tightest(self, length: int) -> tuple[range, int] | None:
+        """Remove a range of bins with the least room that holds a positive ``length``; return it and that room."""
         if self._most_room[1] < length:
             return None
         node = 1
         while node < self._first_leaf:
             node = 2 * node if self._most_room[2 * node] >= length else 2 * node + 1
         room = node - self._first_leaf
-        number = self._bins[room].pop()
+        numbers = self._bins[room].pop()
         if not self._bins[room]:
             self._set_leaf(room, 0)
-        return number, room
+        return numbers, room
 
     def _set_leaf(self, room: int, value: int) -> None:
         node = self._first_leaf + room
@@ -65,25 +64,44 @@ class OpenBins:
             node //= 2
 
 
+class Plan:
+    """Where items go that come as (length, count) and each take the tightest bin that holds them.
+
+    The bin that took an item stays the tightest for the next of that length for as long as it fits. So one step
+    fills a whole range of bins with equal room, and each length makes at most two further ranges.
+    """
+
+    def __init__(self, counts: Iterable[tuple[int, int]], capacity: int) -> None:
+        open_bins, steps, rank = OpenBins(capacity), [], 0
+        open_bins.add(range(sys.maxsize), capacity)
+        for length, count in counts:
+            end = rank + count
+            while rank < end:
+                numbers, room = open_bins.take_tightest(length)
+                per_bin = min(room // length, end - rank)
+                filled = numbers[: (end - rank) // per_bin]
+                if untouched := numbers[len(filled) :]:
+                    open_bins.add(untouched, room)
+                open_bins.add(filled, room - per_bin * length)
+                steps.append((rank, filled.start, per_bin, capacity - room, length))
+                rank += per_bin * len(filled)
+        self._steps = np.array(steps, np.int64).reshape(-1, 5)
+
+    def locate(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bin and the offset there of the items with these ranks, counted from 0."""
+        steps = self._steps[np.searchsorted(self._steps[:, 0], ranks, side="right") - 1]
+        first_rank, first_bin, per_bin, first_offset, length = steps.T
+        bins_before, items_before = np.divmod(ranks - first_rank, per_bin)
+        return first_bin + bins_before, first_offset + items_before * length
+
+
 def best_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
     """The bin of each item and its offset there, when the items in turn go to the tightest bin that holds them."""
-    open_bins, opened = OpenBins(capacity), 0
-    numbers, offsets = [], []
-    for length in lengths:
-        number, room = open_bins.take_tightest(length) or (opened, capacity)
-        opened = max(opened, number + 1)
-        open_bins.add(number, room - length)
-        numbers.append(number)
-        offsets.append(capacity - room)
-    return numbers, offsets
-
-
-def pack_documents(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    capacity: int = SEQUENCE_TOKENS,
-    group_pieces: int = GROUP_PIECES,
-) -> DataFrame:
+    numbers, offsets = Plan(((length, 1) for length in lengths), capacity).locate(np.arange(len(lengths)))
+    return numbers.tolist(), offsets.tolist()
+
+
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place every token of every row in a sequence of at most ``capacity`` tokens.
 
     Returns for each piece ``doc_id``, its number ``piece`` from 0, its ``start`` and ``length`` in the
@@ -98,24 +116,15 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), corpus.text().cast("binary").alias("text"))
     cut = partial(_cut, encoder=Encoder(vocabulary, id_bytes), id_bytes=id_bytes, capacity=capacity)
     pieces = stage(map_texts(texts, cut, _PIECE, ENCODER_BYTES).withColumn("serial", F.monotonically_increasing_id()))
-    labels = pieces.select("serial", "doc_id", "piece", "length", F.crc32("ids").alias("ids_crc32"))
+    labels = pieces.select("serial", "doc_id", "piece", "length", F.xxhash64("ids").alias("digest"))
 
-    places = stage(_places(stage(labels), capacity, group_pieces).select("serial", "sequence_id", "offset"))
+    places = stage(_places(stage(labels), capacity))
     # The places grow with the corpus, so they aren't broadcast. Hashing them spares sorting the ids.
     placed = pieces.join(places.hint("shuffle_hash"), "serial").drop("serial").withColumnRenamed("ids", "text")
     widened = map_texts(placed, partial(_widen, id_bytes=id_bytes), f"{_PIECE}, sequence_id long, offset long")
     return widened.select(*pieces.drop("serial").columns, F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
-def _places(pieces: DataFrame, capacity: int, group_pieces: int) -> DataFrame:
-    n_pieces = pieces.count() or 1
-    even_size = math.ceil(n_pieces / math.ceil(n_pieces / group_pieces))
-    dealt = in_blocks(pieces, [F.xxhash64("doc_id", "piece", "ids_crc32")], F.lit(1), even_size)
-    placed = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
-    groups = dealt.select("block", "row.*").groupBy("block")
-    return groups.applyInArrow(lambda group: _pack_group(group, capacity, group_pieces), placed)
-
-
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``pieces`` at whose borders attention should stop."""
     return packed.groupBy("sequence_id").agg(
@@ -139,10 +148,14 @@ def _widen(pieces: pa.RecordBatch, id_bytes: int) -> list:
     return [ids if name == "text" else pieces[name] for name in pieces.schema.names]
 
 
-def _pack_group(group: pa.Table, capacity: int, group_pieces: int) -> pa.Table:
-    first_sequence = group["block"][0].as_py() * group_pieces
-    ties = [(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")]
-    pieces = group.drop_columns("block").sort_by([("length", "descending"), *ties])
-    numbers, offsets = best_fit(pieces["length"].to_pylist(), capacity)
-    sequence_ids = pa.array([first_sequence + number for number in numbers], pa.int64())
-    return pieces.append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offsets, pa.int64()))
+def _places(labels: DataFrame, capacity: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` for each piece's ``serial``, with the longest pieces placed first."""
+    # There are at most ``capacity`` different lengths.
+    plan = Plan(sorted(labels.groupBy("length").count().collect(), reverse=True), capacity)
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def locate(ranks: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(plan.locate(ranks.to_numpy()), ["sequence_id", "offset"])
+
+    ranked = in_blocks(labels, [-F.col("length"), *map(F.col, ("doc_id", "piece", "digest"))], F.lit(1), 1)
+    return ranked.select("row.serial", locate("block").alias("place")).select("serial", "place.*")

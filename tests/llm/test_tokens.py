@@ -52,6 +52,39 @@ def test_the_segment_tree_finds_the_bin_that_a_scan_finds(capacity):
         rooms[number] = tightest - length
 
 
+def fillings(numbers, lengths):
+    return sorted(np.bincount(numbers, lengths).tolist())
+
+
+def fillings_by_scan(lengths, capacity):
+    """How full best-fit decreasing leaves its bins, when it looks at every bin for every item."""
+    filled = []
+    for length in sorted(lengths, reverse=True):
+        if fullest := max((own for own in filled if own + length <= capacity), default=0):
+            filled.remove(fullest)
+        filled.append(fullest + length)
+    return sorted(filled)
+
+
+@pytest.mark.parametrize("capacity", [1, 7, 64, 100])
+def test_a_plan_from_counts_fills_the_bins_as_placing_each_item_does(capacity):
+    draw = random.Random(capacity)
+    for _ in range(50):
+        lengths = sorted(draw.choices(draw.choices(range(1, capacity + 1), k=draw.randint(1, 30)), k=300), reverse=True)
+        numbers, offsets = packing.Plan(Counter(lengths).items(), capacity).locate(np.arange(300))
+        assert fillings(numbers, lengths) == fillings_by_scan(lengths, capacity)
+        filled = Counter()
+        for number, offset, length in zip(numbers, offsets, lengths):
+            assert offset == filled[number]
+            filled[number] += length
+
+
+def test_a_large_corpus_leaves_no_part_filled_sequences_that_could_be_combined(spark, vocabulary):
+    docs = spark.range(35 * 2048).selectExpr("id AS doc_id", "'' AS text")
+    filled = packing.pack_documents(docs, vocabulary).groupBy("sequence_id").sum("length")
+    assert bag(filled) == Counter((number, 2048) for number in range(35))
+
+
 def assert_packs(pieces, rows, ids_of, capacity):
     """Every token is placed once and without gaps. Returns the sequences used and the fewest conceivable."""
     expected = Counter()
@@ -67,13 +100,14 @@ def assert_packs(pieces, rows, ids_of, capacity):
     return len(filled), sum(filled.values()) / capacity
 
 
-def test_odd_rows_are_packed_in_several_groups_alike_under_any_partitioning(spark, vocabulary, ids_of):
+def test_odd_rows_are_packed_in_one_pass_alike_under_any_partitioning(spark, vocabulary, ids_of):
     rows = [*ODD_ROWS, *[(1, "a " * 255)] * 150, (2, "a " * 256), *((n, prose(n, n)) for n in range(3, 90))]
-    packed = packing.pack_documents(documents(spark, rows), vocabulary, capacity=256, group_pieces=100)
+    packed = packing.pack_documents(documents(spark, rows), vocabulary, capacity=256)
     pieces = packed.collect()
     assert_packs(pieces, rows, ids_of, 256)
-    assert all(80 <= size <= 100 for size in Counter(row.sequence_id // 100 for row in pieces).values())
-    again = packing.pack_documents(documents(spark, rows[::-1]).repartition(2), vocabulary, 256, 100)
+    lengths = [row.length for row in pieces]
+    assert fillings([row.sequence_id for row in pieces], lengths) == fillings_by_scan(lengths, 256)
+    again = packing.pack_documents(documents(spark, rows[::-1]).repartition(2), vocabulary, 256)
     assert Counter(again.collect()) == Counter(pieces)
 
     expected = defaultdict(bytes)
