@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 HASH_SEPARATOR = "||"
 HASH_NULL = "__NULL__"
 
+FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
+
 
 def quoted(name: str) -> str:
     """A column name made safe for SQL, for columns that come from delivered files."""
@@ -33,6 +35,15 @@ def content_hash(rows: DataFrame) -> Column:
     return F.expr(f"sha2(concat_ws('{HASH_SEPARATOR}', {fields}), 256)")
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits, as the two columns `FINGERPRINT`, that stand for equally typed values in a comparison.
+
+    As in a grouping, nulls are equal, NaNs are equal and -0.0 is 0.0. ``xxhash64`` skips nulls, so they are marked.
+    """
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return [F.expr(f"xxhash64({seed}, {values})").alias(half) for seed, half in enumerate(FINGERPRINT)]
+
+
 def _shortest_decimal(double: str) -> str:
     """SQL for the shortest text that reads back as the double.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.concurrency import together
+from flagfall.functions.content import FINGERPRINT, fingerprint
 from flagfall.operators.joins import is_among, join_null_safe, stack
 from flagfall.operators.rules import ERROR_TYPE, RuleSet
 from flagfall.operators.schema import adapt
@@ -66,16 +67,17 @@ def apply_resend(
     load_months(landing, lake, months, run, schema)
     gate.judge_again(lake, rows_of_files(lake.bronze_trips, files), files, run, rules)
     dates = affected_dates(lake, files, rules)
-    fresh = materialize(clean_trips_on(lake, dates, rules))
-
     is_first = not lake.silver_valid.exists()
-    steps = [lambda: refresh_quarantine(lake, files, run, rules)]
+
+    def store_fresh() -> DataFrame:
+        clean = clean_trips_on(lake, dates, rules)
+        if is_first or lake.silver_by_date.exists():
+            return refresh_by_date(lake, clean, dates, run)
+        return materialize(clean)
+
+    fresh, _ = together(lake.spark, store_fresh, lambda: refresh_quarantine(lake, files, run, rules))
     if is_first or lake.daily_revenue.exists():
-        steps.append(lambda: refresh_daily_revenue(lake, fresh, dates))
-    if is_first or lake.silver_by_date.exists():
-        by_date = silver.gathered_by_date(silver.stamped(fresh, run))
-        steps.append(lambda: lake.silver_by_date.replace_partitions(by_date, dates))
-    together(lake.spark, *steps)
+        refresh_daily_revenue(lake, fresh, dates)
     recompute_silver(lake, fresh, dates, files, run)
     return together(lake.spark, lambda: silver.audit_stored(lake, run), lambda: gold.build_gold(lake))[0]
 
@@ -112,6 +114,17 @@ def clean_trips_on(lake: Lake, dates: Collection[date], rules: RuleSet = QUALITY
     return without_repeats(rules.valid(rows).where(~Holds.of(lake).is_held()))
 
 
+def refresh_by_date(lake: Lake, clean: DataFrame, dates: Collection[date], run: Run) -> DataFrame:
+    """Replace some dates of the trips by pickup date, given the `clean_trips_on` them.
+
+    Returns those trips as read back, with silver's columns and each date in order of pickup.
+    """
+    ordered = silver.gathered_by_date(clean).drop("pickup_date").sortWithinPartitions(PICKUP)
+    rows = silver.stamped(ordered, run).withColumn("pickup_date", pickup_date())
+    lake.silver_by_date.replace_partitions(rows, dates)
+    return lake.silver_by_date.read_partitions(dates, rows.schema).drop("pickup_date")
+
+
 def recompute_silver(
     lake: Lake, fresh: DataFrame, dates: Collection[date], files: Collection[str], run: Run
 ) -> list[str | None]:
@@ -119,22 +132,27 @@ def recompute_silver(
 
     Besides the files' own months, a month is rewritten only if it gains a trip that a resent file
     withdrew, or loses one that a resent file now claims. Trips on other dates keep their run stamps
-    and hashes, even if bronze has gained a column since. Returns the rewritten months.
+    and hashes, even if bronze has gained a column since. They and the trips from `refresh_by_date` are already
+    laid out by date, so both are copied without a shuffle or a sort. Returns the rewritten months.
     """
     table, months = lake.silver_valid, set(map(month_in_name, files))
     placed = [*SORT_KEY, SOURCE_FILE, FILE_MONTH]
     stale = DateIndex(table, lake.silver_dates).read(dates, fresh.select(*placed).schema)
     before, after = (
-        rows.where(~is_among(FILE_MONTH, months)).selectExpr(*placed, f"{sign} AS sign")
+        rows.where(~is_among(FILE_MONTH, months)).select(FILE_MONTH, *fingerprint(placed), F.lit(sign).alias("sign"))
         for rows, sign in ((stale, -1), (fresh, 1))
     )
-    moved = before.union(after).groupBy(*placed).agg(F.sum("sign").alias("gain"))
-    months.update(table.partitions_of(moved.where("gain != 0")))
-
-    recomputed = silver.as_silver(fresh.where(is_among(FILE_MONTH, months)), run)
+    # A trip that stays where it was is on both sides, so its fingerprint cancels out.
+    differs = " OR ".join(["sum(sign) != 0", *(f"bit_xor({half}) != 0" for half in FINGERPRINT)])
+    moved = before.union(after).groupBy(FILE_MONTH).agg(F.expr(differs).alias("differs"))
+    months.update(table.partitions_of(moved.where("differs")))
+
+    recomputed = fresh.where(is_among(FILE_MONTH, months))
+    if silver.RECORD_HASH not in fresh.columns:
+        recomputed = silver.as_silver(recomputed, run)
     affected = small_table(lake.spark, [(day,) for day in dates], "_affected DATE")
     kept = table.read_whole_rows(months, recomputed.schema).join(affected, pickup_date() == F.col("_affected"), "anti")
-    table.rewrite_partitions(stack([kept, recomputed]).sortWithinPartitions(FILE_MONTH, PICKUP), months)
+    table.rewrite_partitions(stack([kept, recomputed]), months)
     return sorted(months, key=str)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from flagfall.operators.joins import join_null_safe
 from flagfall.operators.ranking import POSITION
 from flagfall.sources.files import Location
+from flagfall.sources.writing import write_partitioned
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -116,8 +117,7 @@ class Table:
         """
         folders = [self.location / name for name in self._innermost(map(self._folder_name, values))]
         old_files = [(folder, folder / name) for folder in folders if (name := folder.any_name())]
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partitions).parquet(self.path)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
         for folder, old_file in old_files:
             if old_file.exists():
                 self._write_no_rows(rows, folder)
@@ -167,8 +167,7 @@ class Table:
         Appends normally share one working folder, so one would also commit whatever a killed one left
         there. An attempt number of its own gives each a separate folder.
         """
-        writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.partitionBy(*self.partitions).parquet(self.path)
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": secrets.randbits(31)})
 
     def append_once(self, entries: DataFrame, key: Sequence[str]) -> None:
         """Add a run's few log entries, except those whose key is already stored.
@@ -211,6 +210,9 @@ class Table:
     def _subfolders(self, name: str) -> list[str]:
         return [inner for inner in (self.location / name).names() if "=" in inner]
 
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, object]) -> None:
+        write_partitioned(rows, self.path, self.partitions, mode, options)
+
     def _read_merged(self, paths: Sequence[str]) -> DataFrame:
         self._require_finished()
         rows = self.spark.read.options(mergeSchema=True, basePath=self.path).parquet(*paths)

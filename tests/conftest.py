@@ -3,9 +3,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from flagfall.plans.lake import Lake
 from flagfall.sources.landing import Landing
@@ -66,3 +67,31 @@ def inbox(tmp_path: Path) -> str:
 @pytest.fixture
 def landing(spark: SparkSession, inbox: str) -> Landing:
     return Landing.at(spark, inbox)
+
+
+class Write(NamedTuple):
+    path: str
+    plan: str
+    sorts_by_partition: bool
+
+
+@pytest.fixture
+def partitioned_writes(monkeypatch: pytest.MonkeyPatch) -> list[Write]:
+    """Every partitioned Parquet write that the test makes, on any thread or session."""
+    writes, partitioned = [], set()
+    partition_by, parquet = DataFrameWriter.partitionBy, DataFrameWriter.parquet
+
+    def note_columns(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+        if columns:
+            partitioned.add(writer)
+        return partition_by(writer, *columns)
+
+    def note_write(writer: DataFrameWriter, path: str) -> None:
+        if writer in partitioned:
+            open_files = writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+            writes.append(Write(path, writer._df._jdf.queryExecution().executedPlan().toString(), open_files == "0"))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_columns)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_write)
+    return writes
