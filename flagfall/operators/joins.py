@@ -1,6 +1,6 @@
 """Ways to combine tables: unions by name, joins on keys that may be null, and filters by a list.
 
-No join here or elsewhere in the library forces a broadcast. Spark broadcasts a side when its
+Only a `Sieve`, whose size is bounded, forces a broadcast. Elsewhere Spark broadcasts a side when its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
 """
 

@@ -20,6 +20,7 @@ from flagfall.functions.content import FINGERPRINT, fingerprint
 from flagfall.operators.joins import is_among, join_null_safe, stack
 from flagfall.operators.rules import ERROR_TYPE, RuleSet
 from flagfall.operators.schema import adapt
+from flagfall.operators.sieve import Sieve
 from flagfall.plans import gate, gold, silver
 from flagfall.plans.bronze import load_months
 from flagfall.plans.date_index import DateIndex
@@ -168,6 +169,7 @@ def upsert_silver(lake: Lake, delivery: DataFrame, run: Run, rules: RuleSet = QU
     valid = rules.valid(adapt(delivery, schema)).where(~Holds.of(lake).is_held())
     stated = f"struct({', '.join(RESTATABLE)})"
     current = DateIndex(table, lake.silver_dates).read(_pickup_dates(valid), schema)
+    current, _ = Sieve.of_keys(valid, SORT_KEY).split(current)
     current = current.selectExpr(*SORT_KEY, f"{stated} AS _stated", f"{FILE_MONTH} AS _stored_month")
     changes = materialize(
         join_null_safe(without_repeats(valid), current, SORT_KEY, "left")
@@ -178,9 +180,11 @@ def upsert_silver(lake: Lake, delivery: DataFrame, run: Run, rules: RuleSet = QU
     superseded = changes.where(f"{MERGE_ACTION} = '{UPDATED}'").selectExpr(*SORT_KEY, f"_stored_month AS {FILE_MONTH}")
 
     months = table.partitions_of(changes.select(FILE_MONTH).union(superseded.select(FILE_MONTH)))
-    kept = join_null_safe(table.read_whole_rows(months, schema), superseded.drop(FILE_MONTH), SORT_KEY, "anti")
-    merged = stack([kept, silver.stamped(changes.drop("_stored_month"), run)])
-    table.rewrite_partitions(silver.clustered(merged), months)
+    doubtful, untouched = Sieve.of_keys(superseded, SORT_KEY).split(table.read_whole_rows(months, schema))
+    kept = join_null_safe(doubtful, superseded.drop(FILE_MONTH), SORT_KEY, "anti")
+    # The untouched trips are already laid out by date, so they are copied without a shuffle.
+    merged = stack([untouched, silver.clustered(stack([kept, silver.stamped(changes.drop("_stored_month"), run)]))])
+    table.rewrite_partitions(merged, months)
 
     stored = table.read(stack([table.read(schema), merged]).schema)
     action = F.when(F.col("_quality_run_id") == run.id, F.col(MERGE_ACTION))

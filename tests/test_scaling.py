@@ -1,8 +1,10 @@
 """How many rows the stored jobs sort, shuffle and hash, which their results can't show."""
 
-from flagfall.plans import upkeep
+from flagfall.operators.sieve import Sieve
+from flagfall.plans import resends, silver, upkeep
+from flagfall.sources.workspace import small_table
 from flagfall.sources.writing import MAX_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
-from tests.builders import FEBRUARY, FIRST_RUN, land, land_lookup, trip, tuples
+from tests.builders import FEBRUARY, FIRST_RUN, NAN, SECOND_RUN, bronze_rows, land, land_lookup, trip, tuples
 
 
 def test_an_update_shuffles_and_hashes_trips_once_for_both_tables(landing, inbox, lake, partitioned_writes):
@@ -26,3 +28,20 @@ def test_a_write_fills_more_folders_than_it_keeps_open_and_leaves_the_session_as
     session.conf.set(OPEN_FILES_SETTING, 2)
     write_partitioned(rows.limit(3), str(tmp_path / "few"), ["part"], "append")
     assert session.conf.get(OPEN_FILES_SETTING) == "2"
+
+
+def test_a_sieve_catches_keys_that_a_grouping_takes_as_equal(spark):
+    keys = [None, None, NAN, -NAN, 0.0, -0.0, 1.0, 2.0]
+    rows = small_table(spark, list(enumerate(keys)), "n INT, key DOUBLE")
+    for sieve in (Sieve.of_repeats(rows, ["key"]), Sieve.of_keys(rows.where("n IN (0, 2, 4)"), ["key"])):
+        assert [sorted(row.n for row in side.collect()) for side in sieve.split(rows)] == [[0, 1, 2, 3, 4, 5], [6, 7]]
+
+
+def test_an_upsert_shuffles_no_untouched_trip_to_rewrite_its_month(spark, lake, monkeypatch):
+    silver.write_valid(lake, bronze_rows(spark, [trip(vendorid=n) for n in range(50)]), FIRST_RUN)
+    clustered, counts = silver.clustered, []
+    monkeypatch.setattr(silver, "clustered", lambda trips: counts.append(trips.count()) or clustered(trips))
+    delivery = bronze_rows(spark, [trip(vendorid=1, tip_amount=3.0), trip(vendorid=2), trip(vendorid=None)])
+    actions = resends.upsert_silver(lake, delivery, SECOND_RUN).groupBy(resends.MERGE_ACTION).count()
+    assert tuples(actions) == [("INSERTED", 1), ("UNCHANGED", 49), ("UPDATED", 1)]
+    assert counts == [2]
