@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.content import business_columns
 from flagfall.operators.ranking import ascending, first_per_group
+from flagfall.operators.sieve import Sieve
 from flagfall.sources.workspace import materialize
 
 
@@ -40,6 +41,15 @@ def deduplicate(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ())
     return first_per_group(rows, key, ascending(*order)) if order else rows.dropDuplicates(key)
 
 
+def deduplicate_sparse(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+    """`deduplicate` for rows of which few repeat. Those with a key of their own are neither sorted nor shuffled.
+
+    The keys are counted right away and the rows are read again afterwards, so they must be the same each time.
+    """
+    doubtful, single = Sieve.of_repeats(rows, usable_key(rows, key)).split(rows)
+    return deduplicate(doubtful, key, prefer).union(single)
+
+
 def count_copies(rows: DataFrame, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """One row per key with its number of ``copies`` and the ``carry`` columns of one of them."""
     key = usable_key(rows, key)

@@ -12,9 +12,12 @@ from flagfall.sources.table import Table
 from flagfall.sources.workspace import new_folder
 from flagfall.trips import FILE_MONTH
 
+# Most of a silver file is record hashes. Snappy can't shrink their hex digits, and Zstandard halves them.
+_HASHED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
-def _stored(folder: str, partitions: dict[str, str] | None = None):
-    return field(metadata={"folder": folder, "partitions": partitions or {}})
+
+def _stored(folder: str, partitions: dict[str, str] | None = None, options: dict[str, str] | None = None):
+    return field(metadata={"folder": folder, "partitions": partitions or {}, "options": options or {}})
 
 
 @dataclass(frozen=True)
@@ -25,9 +28,9 @@ class Lake:
     bronze_zones: Table = _stored("bronze/zones")
     zone_editions: Table = _stored("bronze/zone_editions", {"edition_date": "date"})
 
-    silver_valid: Table = _stored("silver/trips", {FILE_MONTH: "string"})
-    silver_quarantine: Table = _stored("silver/quarantine", {ERROR_TYPE: "string", FILE_MONTH: "string"})
-    silver_by_date: Table = _stored("silver/trips_by_date", {"pickup_date": "date"})
+    silver_valid: Table = _stored("silver/trips", {FILE_MONTH: "string"}, _HASHED)
+    silver_quarantine: Table = _stored("silver/quarantine", {ERROR_TYPE: "string", FILE_MONTH: "string"}, _HASHED)
+    silver_by_date: Table = _stored("silver/trips_by_date", {"pickup_date": "date"}, _HASHED)
     zone_history: Table = _stored("silver/zone_history")
     known_trips: Table = _stored("silver/known_trips")
 
@@ -54,7 +57,10 @@ class Lake:
             raise ValueError(f"No tables named {unknown}; the lake has {list(layouts)}")
         locations = {name: folder / layout["folder"] for name, layout in layouts.items()}
         locations |= {name: Location(spark, path) for name, path in paths.items()}
-        return cls(folder, **{name: Table(locations[name], layout["partitions"]) for name, layout in layouts.items()})
+        tables = {
+            name: Table(locations[name], layout["partitions"], layout["options"]) for name, layout in layouts.items()
+        }
+        return cls(folder, **tables)
 
     @classmethod
     def new(cls, spark: SparkSession) -> Lake:

@@ -32,11 +32,13 @@ class Table:
     """``partitions`` maps each partition column to its SQL type, outermost first.
 
     Methods that take partition values mean the outermost column, or with a tuple the first few. The
-    values must be plain enough to be folder names: months, dates, codes.
+    values must be plain enough to be folder names: months, dates, codes. ``options`` go to the
+    Parquet writer when partitions are written or rows appended.
     """
 
     location: Location
     partitions: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -133,7 +135,7 @@ class Table:
         if not values:
             return
         rewrite_id = uuid.uuid4().hex
-        staged = Table(self._rewrites / rewrite_id / "staged", self.partitions)
+        staged = Table(self._rewrites / rewrite_id / "staged", self.partitions, self.options)
         staged.append(rows)
         listed = set(map(self._folder_name, values))
         if unlisted := set(staged._innermost([""])) - set(staged._innermost(listed)):
@@ -211,7 +213,7 @@ class Table:
         return [inner for inner in (self.location / name).names() if "=" in inner]
 
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, object]) -> None:
-        write_partitioned(rows, self.path, self.partitions, mode, options)
+        write_partitioned(rows, self.path, self.partitions, mode, {**self.options, **options})
 
     def _read_merged(self, paths: Sequence[str]) -> DataFrame:
         self._require_finished()

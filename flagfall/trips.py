@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.functions.wallclock import calendar_date
-from flagfall.operators.dedup import deduplicate
+from flagfall.operators.dedup import deduplicate_sparse
 from flagfall.operators.rules import RuleSet
 
 DATASET = "green_taxi_trips"
@@ -142,7 +142,7 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 
 def without_repeats(rows: DataFrame) -> DataFrame:
     """One whole row per trip key."""
-    return deduplicate(rows, SORT_KEY, SURVIVOR_ORDER)
+    return deduplicate_sparse(rows, SORT_KEY, SURVIVOR_ORDER)
 
 
 def clean_keys(raw: DataFrame, rules: RuleSet = QUALITY_RULES) -> DataFrame:

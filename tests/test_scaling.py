@@ -1,10 +1,26 @@
 """How many rows the stored jobs sort, shuffle and hash, which their results can't show."""
 
+import pyarrow.parquet as pq
+import pytest
+
+from flagfall.catalog import QUERIES
+from flagfall.operators import dedup
 from flagfall.operators.sieve import Sieve
 from flagfall.plans import resends, silver, upkeep
 from flagfall.sources.workspace import small_table
 from flagfall.sources.writing import MAX_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
-from tests.builders import FEBRUARY, FIRST_RUN, NAN, SECOND_RUN, bronze_rows, land, land_lookup, trip, tuples
+from tests.builders import (
+    FEBRUARY,
+    FIRST_RUN,
+    NAN,
+    SECOND_RUN,
+    bronze_rows,
+    data_files,
+    land,
+    land_lookup,
+    trip,
+    tuples,
+)
 
 
 def test_an_update_shuffles_and_hashes_trips_once_for_both_tables(landing, inbox, lake, partitioned_writes):
@@ -45,3 +61,29 @@ def test_an_upsert_shuffles_no_untouched_trip_to_rewrite_its_month(spark, lake,
     actions = resends.upsert_silver(lake, delivery, SECOND_RUN).groupBy(resends.MERGE_ACTION).count()
     assert tuples(actions) == [("INSERTED", 1), ("UNCHANGED", 49), ("UPDATED", 1)]
     assert counts == [2]
+
+
+def test_silver_stores_a_record_hash_in_fewer_bytes_than_it_has_digits(spark, lake):
+    silver.write_valid(lake, bronze_rows(spark, [trip(vendorid=n) for n in range(1000)]), FIRST_RUN)
+    [file] = data_files(lake.silver_valid.path)
+    metadata = pq.read_metadata(file)
+    hashes = metadata.row_group(0).column(metadata.schema.names.index(silver.RECORD_HASH))
+    assert hashes.total_compressed_size < 40 * metadata.num_rows
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "silver_file_audit",
+    ],
+)
+def test_only_repeated_trips_are_sorted_to_choose_a_survivor(spark, awkward, monkeypatch, name):
+    first_per_group, copies = dedup.first_per_group, set()
+
+    def note_copies(rows, key, order):
+        copies.update(row["count"] for row in rows.groupBy(*key).count().select("count").collect())
+        return first_per_group(rows, key, order)
+
+    monkeypatch.setattr(dedup, "first_per_group", note_copies)
+    QUERIES[name](spark, awkward)
+    assert min(copies) > 1
