@@ -12,6 +12,7 @@ from flagfall.concurrency import together
 from flagfall.functions.amounts import amount_sum
 from flagfall.functions.content import quoted
 from flagfall.operators.joins import join_null_safe
+from flagfall.operators.sieve import Sieve
 from flagfall.sources.table import NULL_PARTITION, Table
 from flagfall.sources.workspace import small_table
 
@@ -69,9 +70,11 @@ def compact(source: Table, target: Table, file_bytes: int = TARGET_FILE_BYTES) -
 def with_contents(report: DataFrame, trips: Table) -> DataFrame:
     """Add each partition's rows, distinct rows and total amount to a report, to check the copy by."""
     rows, column = trips.read(), trips.partition_column
+    doubtful, single = Sieve.of_repeats(rows, rows.columns).split(rows)
     contents = (
-        rows.groupBy(*map(quoted, rows.columns))
+        doubtful.groupBy(*map(quoted, rows.columns))
         .agg(F.count("*").alias("_copies"))
+        .union(single.withColumn("_copies", F.lit(1)))
         .groupBy(column)
         .agg(
             F.sum("_copies").alias("row_count"),

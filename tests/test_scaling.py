@@ -6,9 +6,10 @@ import pytest
 from flagfall.catalog import QUERIES
 from flagfall.operators import dedup
 from flagfall.operators.sieve import Sieve
-from flagfall.plans import resends, silver, upkeep
+from flagfall.plans import compaction, resends, silver, upkeep
 from flagfall.sources.workspace import small_table
 from flagfall.sources.writing import MAX_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
+from flagfall.trips import FILE_MONTH
 from tests.builders import (
     FEBRUARY,
     FIRST_RUN,
@@ -87,3 +88,19 @@ def test_only_repeated_trips_are_sorted_to_choose_a_survivor(spark, awkward, mon
     monkeypatch.setattr(dedup, "first_per_group", note_copies)
     QUERIES[name](spark, awkward)
     assert min(copies) > 1
+
+
+def test_counting_distinct_rows_groups_only_those_that_repeat(spark, lake, monkeypatch):
+    copies = [trip(vendorid=None, trip_distance=NAN)] * 3
+    stored = lake.bronze_trips.replace(bronze_rows(spark, [*copies, *(trip(vendorid=n) for n in range(20))]))
+    group_by, grouped_whole = type(stored).groupBy, []
+
+    def note_rows(rows, *columns):
+        if len(columns) == len(stored.columns):
+            grouped_whole.append(rows.count())
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(type(stored), "groupBy", note_rows)
+    contents = compaction.with_contents(small_table(spark, [("2026-01",)], f"{FILE_MONTH} STRING"), lake.bronze_trips)
+    assert tuples(contents, "row_count", "distinct_rows", "total_amount_sum") == [(23, 21, 23 * 12.0)]
+    assert grouped_whole == [3]
