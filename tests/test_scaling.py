@@ -1,5 +1,7 @@
 """How many rows the stored jobs sort, shuffle and hash, which their results can't show."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,12 +9,14 @@ from flagfall.catalog import QUERIES
 from flagfall.operators import dedup
 from flagfall.operators.sieve import Sieve
 from flagfall.plans import compaction, resends, silver, upkeep
-from flagfall.sources.workspace import small_table
+from flagfall.sources.table import Table
+from flagfall.sources.workspace import materialize, small_table
 from flagfall.sources.writing import MAX_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
-from flagfall.trips import FILE_MONTH
+from flagfall.trips import FILE_MONTH, PICKUP, SOURCE_FILE
 from tests.builders import (
     FEBRUARY,
     FIRST_RUN,
+    MARCH,
     NAN,
     SECOND_RUN,
     bronze_rows,
@@ -104,3 +108,25 @@ def test_counting_distinct_rows_groups_only_those_that_repeat(spark, lake, monke
     contents = compaction.with_contents(small_table(spark, [("2026-01",)], f"{FILE_MONTH} STRING"), lake.bronze_trips)
     assert tuples(contents, "row_count", "distinct_rows", "total_amount_sum") == [(23, 21, 23 * 12.0)]
     assert grouped_whole == [3]
+
+
+def shuffle_keys(rows):
+    return " ".join(re.findall(r"hashpartitioning\(.*", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_a_month_that_swaps_one_trip_for_another_is_found_without_shuffling_trips(spark, lake, monkeypatch):
+    march = [trip(vendorid=1, file=MARCH), trip(vendorid=2, file=MARCH)]
+    silver.write_valid(lake, bronze_rows(spark, [*march, trip(vendorid=1, file=FEBRUARY)]), FIRST_RUN)
+    lake.bronze_trips.replace(bronze_rows(spark, [*march, trip(vendorid=2, file=FEBRUARY)]))
+    dates = resends.affected_dates(lake, [FEBRUARY])
+    fresh = materialize(resends.clean_trips_on(lake, dates))
+    partitions_of, keys = Table.partitions_of, []
+
+    def note_keys(table, rows):
+        keys.append(shuffle_keys(rows))
+        return partitions_of(table, rows)
+
+    monkeypatch.setattr(Table, "partitions_of", note_keys)
+    assert resends.recompute_silver(lake, fresh, dates, [FEBRUARY], SECOND_RUN) == ["2026-02", "2026-03"]
+    assert tuples(lake.silver_valid.read(), "vendorid", SOURCE_FILE) == [(1, MARCH), (2, FEBRUARY)]
+    assert keys and PICKUP not in " ".join(keys)
