@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.amounts import rounded_amount
+from flagfall.functions.content import fingerprint
 from flagfall.operators.joins import stack
 from flagfall.operators.rules import ERROR_TYPE, RuleSet, one_row_per_error
 from flagfall.plans.holds import Holds
@@ -40,13 +41,16 @@ def check_lake(lake: Lake, rules: RuleSet = QUALITY_RULES) -> DataFrame:
 
 
 def _differences(lake: Lake, table: str, expected: DataFrame, part: str, compared: Sequence[Column | str]) -> DataFrame:
-    """Both sides are counted in one grouping, so a row with very many copies is reduced before the shuffle."""
+    """Both sides are counted in one grouping, so a row with very many copies is reduced before the shuffle.
+
+    Only the rows' fingerprints are shuffled.
+    """
     sides = stack(
         rows.select(F.col(part).cast("string").alias("table_part"), *compared, F.lit(is_stored).alias("is_stored"))
         for rows, is_stored in ((lake.table(table).read(expected.schema), True), (expected, False))
     )
     return (
-        sides.groupBy(*sides.drop("is_stored").columns)
+        sides.groupBy("table_part", *fingerprint(sides.drop("table_part", "is_stored").columns))
         .agg(F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS expected"))
         .groupBy(F.lit(table).alias("table_name"), "table_part")
         .agg(

@@ -9,6 +9,7 @@ from flagfall.catalog import QUERIES
 from flagfall.operators import dedup
 from flagfall.operators.sieve import Sieve
 from flagfall.plans import compaction, resends, silver, upkeep
+from flagfall.quality.integrity import check_lake
 from flagfall.sources.table import Table
 from flagfall.sources.workspace import materialize, small_table
 from flagfall.sources.writing import MAX_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
@@ -130,3 +131,13 @@ def test_a_month_that_swaps_one_trip_for_another_is_found_without_shuffling_trip
     assert resends.recompute_silver(lake, fresh, dates, [FEBRUARY], SECOND_RUN) == ["2026-02", "2026-03"]
     assert tuples(lake.silver_valid.read(), "vendorid", SOURCE_FILE) == [(1, MARCH), (2, FEBRUARY)]
     assert keys and PICKUP not in " ".join(keys)
+
+
+def test_an_integrity_check_shuffles_no_trip_columns_yet_sees_a_null_that_moved(spark, lake):
+    before = bronze_rows(spark, [trip(fare_amount=None, tip_amount=2.0), trip(vendorid=2, tip_amount=0.0)])
+    after = bronze_rows(spark, [trip(fare_amount=2.0, tip_amount=None), trip(vendorid=2, tip_amount=-0.0)])
+    silver.write_valid(lake, before, FIRST_RUN)
+    lake.bronze_trips.replace(after)
+    report = check_lake(lake)
+    assert tuples(report.where("table_name = 'silver_valid'"), "missing_rows", "surplus_rows") == [(1, 1)]
+    assert PICKUP not in shuffle_keys(report)
