@@ -56,4 +56,7 @@ def _word() -> Column:
 
 
 def _words(hashes: DataFrame) -> DataFrame:
-    return materialize(hashes.groupBy(_word().alias("_sieve_word")).agg(F.expr(f"bit_or({_BITS}) AS _sieve_bits")))
+    """Read back as an RDD, so that the ``inputFiles`` of sieved rows are still just the files that they come from."""
+    spark = hashes.sparkSession
+    stored = materialize(hashes.groupBy(_word().alias("_sieve_word")).agg(F.expr(f"bit_or({_BITS}) AS _sieve_bits")))
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
