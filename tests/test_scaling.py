@@ -8,7 +8,7 @@ import pytest
 from flagfall.catalog import QUERIES
 from flagfall.operators import dedup
 from flagfall.operators.sieve import Sieve
-from flagfall.plans import compaction, resends, silver, upkeep
+from flagfall.plans import compaction, gate, resends, silver, upkeep
 from flagfall.quality.integrity import check_lake
 from flagfall.sources.table import Table
 from flagfall.sources.workspace import materialize, small_table
@@ -142,3 +142,17 @@ def test_an_integrity_check_shuffles_no_trip_columns_yet_sees_a_null_that_moved(
     report = check_lake(lake)
     assert tuples(report.where("table_name = 'silver_valid'"), "missing_rows", "surplus_rows") == [(1, 1)]
     assert PICKUP not in shuffle_keys(report)
+
+
+def test_a_gate_sorts_only_the_repeats_of_published_files(spark, lake, monkeypatch):
+    first_per_group, sorted_rows = dedup.first_per_group, []
+
+    def note_rows(rows, key, order):
+        sorted_rows.extend(tuples(rows, "vendorid", SOURCE_FILE))
+        return first_per_group(rows, key, order)
+
+    monkeypatch.setattr(dedup, "first_per_group", note_rows)
+    held, published = [trip(vendorid=2), trip(seconds=0)], [trip(vendorid=n, file=MARCH) for n in (1, 1, 2, 3)]
+    decisions = gate.publish_with_gate(lake, bronze_rows(spark, [*held, *published]), FIRST_RUN)
+    assert tuples(decisions, "status", "published_trips") == [("HELD", 0), ("PUBLISHED", 3)]
+    assert sorted_rows == [(1, MARCH), (1, MARCH)]
