@@ -53,7 +53,7 @@ def replay_quarantine(
 def _not_yet_in(silver_trips: DataFrame, released: DataFrame) -> DataFrame:
     """Looking the few released keys up in silver first spares silver a shuffle."""
     known = join_null_safe(silver_trips.select(*SORT_KEY), released.select(*SORT_KEY), SORT_KEY, "semi")
-    return without_repeats(join_null_safe(released, known, SORT_KEY, "anti"))
+    return join_null_safe(without_repeats(released), known, SORT_KEY, "anti")
 
 
 def _ledger(rejects: DataFrame, new_trips: DataFrame, rules: RuleSet) -> DataFrame:
