@@ -83,6 +83,7 @@ def test_silver_stores_a_record_hash_in_fewer_bytes_than_it_has_digits(spark, la
         "silver_file_audit",
         "gold_layer",
         "quarantine_replay",
+        "surviving_rows",
     ],
 )
 def test_only_repeated_trips_are_sorted_to_choose_a_survivor(spark, awkward, monkeypatch, name):
