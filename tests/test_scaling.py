@@ -84,6 +84,7 @@ def test_silver_stores_a_record_hash_in_fewer_bytes_than_it_has_digits(spark, la
         "gold_layer",
         "quarantine_replay",
         "surviving_rows",
+        "silver_layer",
     ],
 )
 def test_only_repeated_trips_are_sorted_to_choose_a_survivor(spark, awkward, monkeypatch, name):
