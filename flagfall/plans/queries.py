@@ -140,7 +140,7 @@ def silver_month_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.write_valid(lake, bronze, run)
     files = _resend_into_bronze(lake, data_dir, run)
     dates = resends.affected_dates(lake, files)
-    resends.recompute_silver(lake, materialize(resends.clean_trips_on(lake, dates)), dates, files, run)
+    resends.recompute_silver(lake, resends.clean_trips_on(lake, dates), dates, files, run)
     return lake.silver_valid.read().select(*TRIP_KEY, *resends.RESTATABLE, SOURCE_FILE, FILE_MONTH)
 
 

@@ -70,13 +70,13 @@ def apply_resend(
     dates = affected_dates(lake, files, rules)
     is_first = not lake.silver_valid.exists()
 
-    def store_fresh() -> DataFrame:
+    def fresh_trips() -> DataFrame:
         clean = clean_trips_on(lake, dates, rules)
         if is_first or lake.silver_by_date.exists():
             return refresh_by_date(lake, clean, dates, run)
-        return materialize(clean)
+        return clean
 
-    fresh, _ = together(lake.spark, store_fresh, lambda: refresh_quarantine(lake, files, run, rules))
+    fresh, _ = together(lake.spark, fresh_trips, lambda: refresh_quarantine(lake, files, run, rules))
     if is_first or lake.daily_revenue.exists():
         refresh_daily_revenue(lake, fresh, dates)
     recompute_silver(lake, fresh, dates, files, run)
@@ -129,12 +129,14 @@ def refresh_by_date(lake: Lake, clean: DataFrame, dates: Collection[date], run:
 def recompute_silver(
     lake: Lake, fresh: DataFrame, dates: Collection[date], files: Collection[str], run: Run
 ) -> list[str | None]:
-    """Make ``fresh``, the stored `clean_trips_on` the dates that the files affect, silver's trips on those dates.
+    """Make ``fresh``, the `clean_trips_on` the dates that the files affect, silver's trips on those dates.
 
     Besides the files' own months, a month is rewritten only if it gains a trip that a resent file
     withdrew, or loses one that a resent file now claims. Trips on other dates keep their run stamps
     and hashes, even if bronze has gained a column since. They and the trips from `refresh_by_date` are already
     laid out by date, so both are copied without a shuffle or a sort. Returns the rewritten months.
+
+    ``fresh`` needs no stored copy: it is read once for the keys of other months, and once for the months to rewrite.
     """
     table, months = lake.silver_valid, set(map(month_in_name, files))
     placed = [*SORT_KEY, SOURCE_FILE, FILE_MONTH]

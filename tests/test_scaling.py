@@ -1,6 +1,7 @@
 """How many rows the stored jobs sort, shuffle and hash, which their results can't show."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from flagfall.catalog import QUERIES
 from flagfall.operators import dedup
 from flagfall.operators.sieve import Sieve
-from flagfall.plans import compaction, gate, resends, silver, upkeep
+from flagfall.plans import compaction, full_run, gate, resends, silver, upkeep
 from flagfall.quality.integrity import check_lake
+from flagfall.sources import workspace
 from flagfall.sources.table import Table
 from flagfall.sources.workspace import materialize, small_table
 from flagfall.sources.writing import MAX_OPEN_FILES, OPEN_FILES_SETTING, write_partitioned
@@ -137,6 +139,33 @@ def test_a_month_that_swaps_one_trip_for_another_is_found_without_shuffling_trip
     assert keys and PICKUP not in " ".join(keys)
 
 
+@pytest.fixture
+def shared_folder(tmp_path, monkeypatch) -> Path:
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
+def scratch_columns(shared_folder):
+    return {name for file in shared_folder.glob("flagfall-step-*/*.parquet") for name in pq.read_schema(file).names}
+
+
+def test_recomputing_months_stores_no_scratch_copy_of_their_trips(spark, awkward, shared_folder):
+    QUERIES["silver_month_recompute"](spark, awkward)
+    columns = scratch_columns(shared_folder)
+    assert columns and PICKUP not in columns
+
+
+def test_a_resend_stores_no_scratch_copy_of_the_trips_on_its_dates(landing, inbox, lake, shared_folder):
+    land(inbox, [trip(vendorid=1, file=FEBRUARY), trip(vendorid=1, file=MARCH), trip(vendorid=2, file=MARCH)])
+    land_lookup(inbox, "1,North,Harbor,outer")
+    full_run.run_all(landing, lake, ["2026-02", "2026-03"], FIRST_RUN)
+    land(inbox, [trip(vendorid=2, file=FEBRUARY)])
+    resends.apply_resend(landing, lake, ["2026-02"], SECOND_RUN)
+    assert tuples(lake.silver_valid.read(), "vendorid", SOURCE_FILE) == [(1, MARCH), (2, FEBRUARY)]
+    columns = scratch_columns(shared_folder)
+    assert columns and PICKUP not in columns
+
+
 def test_an_integrity_check_shuffles_no_trip_columns_yet_sees_a_null_that_moved(spark, lake):
     before = bronze_rows(spark, [trip(fare_amount=None, tip_amount=2.0), trip(vendorid=2, tip_amount=0.0)])
     after = bronze_rows(spark, [trip(fare_amount=2.0, tip_amount=None), trip(vendorid=2, tip_amount=-0.0)])
